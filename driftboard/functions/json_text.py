@@ -5,9 +5,7 @@ Spark's parsers stop after the first value and ignore whatever follows it. The r
 value, so a single pass both reads and validates it.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,39 +13,38 @@ _END_KEY = "__end_of_text__"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_end_mark(text: Column) -> Column:
+def _with_end_mark(text: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":true}}]'))
 
 
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """A one-row generator, which the optimizer cannot copy into later filters."""
-    return F.explode(F.transform(F.array(value), use))
+def _with_evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by a one-row generator, which the optimizer can't copy into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def parse_object(text: Column, fields: T.StructType) -> Column:
-    """The declared fields of a JSON object; null unless the text is one complete object.
+def with_object(rows: DataFrame, text: str, fields: T.StructType, name: str) -> DataFrame:
+    """Add the declared fields of a JSON object; null unless the text is one complete object.
 
-    A missing or mistyped field is null by itself. The result is a generator, so it has to be
-    selected as a column of its own before its fields are used.
+    A missing or mistyped field is null by itself.
     """
     marked = T.StructType([*fields, T.StructField(_END_KEY, T.BooleanType())])
     values = F.from_json(_with_end_mark(text), T.ArrayType(marked), _STANDARD_JSON)
-    return _evaluated_once(values, lambda pair: F.when(F.get(pair, 1)[_END_KEY], F.get(pair, 0)))
+    only_value = F.when(F.get(name, 1)[_END_KEY], F.get(name, 0))
+    return _with_evaluated_once(rows, name, values).withColumn(name, only_value)
 
 
-def parse_array(text: Column, element: T.StructType) -> Column:
-    """A JSON array of objects; null unless the text is one complete array.
+def with_array(rows: DataFrame, text: str, element: T.StructType, name: str) -> DataFrame:
+    """Add a JSON array of objects; null unless the text is one complete array.
 
     An element that isn't an object is null. A field declared as a variant tells an absent key
-    (SQL null) from a JSON null. Like :func:`parse_object`, the result is a generator.
+    (SQL null) from a JSON null.
     """
-    return _evaluated_once(
-        F.try_parse_json(_with_end_mark(text)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, f"$[1].{_END_KEY}", "boolean"),
-            F.try_variant_get(pair, "$[0]", T.ArrayType(element).simpleString()),
-        ),
+    values = F.try_parse_json(_with_end_mark(text))
+    only_value = F.when(
+        F.try_variant_get(name, f"$[1].{_END_KEY}", "boolean"),
+        F.try_variant_get(name, "$[0]", T.ArrayType(element).simpleString()),
     )
+    return _with_evaluated_once(_with_evaluated_once(rows, name, values), name, only_value)
 
 
 def read_as(value: Column, data_type: T.DataType) -> Column:

@@ -42,7 +42,7 @@ class IncrementalWarehouse:
         self.raw, self.root, self.top = raw, root, top
         self.spark = raw.sparkSession
 
-        predictions = warehouse.merge_predictions(_copies(raw))
+        predictions = _predictions(warehouse.as_copies(raw))
         arrivals = _arrivals(predictions)
         self.predictions = self._table("predictions", predictions)
         self.arrivals = self._table("arrivals", arrivals)
@@ -76,7 +76,7 @@ class IncrementalWarehouse:
 
     def _apply(self, load_date: date) -> None:
         change = load_date.isoformat()
-        copies = _copies(self.raw.filter(on_day("loaded_at", load_date))).persist()
+        copies = warehouse.as_copies(self.raw.filter(on_day("loaded_at", load_date))).persist()
         try:
             days = self.predictions.rewrite_days(change, lambda: self._merged_predictions(copies))
         finally:
@@ -89,9 +89,9 @@ class IncrementalWarehouse:
                 self.daily_mart.rewrite_days(change, lambda: self._summarised(affected))
 
     def _merged_predictions(self, copies: DataFrame) -> tuple[DataFrame, list[date]]:
-        days = distinct_days(copies, F.col(DAY_COLUMN))
-        stored = self.predictions.read_days(days).drop("prediction_key")
-        return warehouse.merge_predictions(stored.unionByName(copies)), days
+        days = distinct_days(copies, _event_day())
+        stored = self.predictions.read_days(days).select(*copies.columns)
+        return _predictions(stored.unionByName(copies)), days
 
     def _merged_arrivals(self, changed: list[date]) -> tuple[DataFrame, list[date]]:
         """Rebuild the arrivals within one trip gap of a changed day, and keep all others.
@@ -118,9 +118,12 @@ class IncrementalWarehouse:
         return f"{self.root}/applied/{self.top.name.lower()}"
 
 
-def _copies(raw: DataFrame) -> DataFrame:
-    day = F.coalesce(utc_date("event_ts"), F.lit(_UNDATED))
-    return warehouse.as_copies(warehouse.stage(raw)).withColumn(DAY_COLUMN, day)
+def _event_day() -> Column:
+    return F.coalesce(utc_date("event_ts"), F.lit(_UNDATED))
+
+
+def _predictions(copies: DataFrame) -> DataFrame:
+    return warehouse.merge_predictions(copies).withColumn(DAY_COLUMN, _event_day())
 
 
 def _arrivals(predictions: DataFrame) -> DataFrame:

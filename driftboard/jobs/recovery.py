@@ -37,7 +37,7 @@ def replay(
     history, which the log can't restore. ``table`` must be a compacted or published table, not one
     that a stream is writing.
     """
-    parsed = messages.parse_records(spread(log.read(spark), "msg_offset"), kind)
+    parsed = messages.parse_records(spread(log.read(spark)), kind)
     flaw = F.coalesce("flaw", F.when(F.isnull("ingested_at"), "no_ingested_at"))
     parsed = parsed.withColumns(
         {"flaw": flaw, "value_str": F.when(flaw.isNotNull(), F.col("value_str"))}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftboard.functions.json_text import parse_object
+from driftboard.functions.json_text import with_object
 from driftboard.functions.keys import content_fingerprint
 from driftboard.functions.times import parse_instant, utc_date, utc_hour
 from driftboard.operators.joins import with_group_minimum
@@ -30,8 +30,7 @@ def with_json_fields(rows: DataFrame, text: str, fields: Iterable[T.StructField]
         path = f"parsed.{name}"
         return parse_instant(F.col(path)).alias(name) if name in times else path
 
-    parsed = rows.select("*", parse_object(F.col(text), as_written).alias("parsed"))
-    return parsed.select("*", *map(typed, types))
+    return with_object(rows, text, as_written, "parsed").select("*", *map(typed, types))
 
 
 def parse_records(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftboard.functions.json_text import parse_array, read_as, to_object
+from driftboard.functions.json_text import read_as, to_object, with_array
 from driftboard.functions.times import format_instant, parse_instant
 from driftboard.sources import schemas
 from driftboard.sources.schemas import MessageKind
@@ -59,8 +59,7 @@ DISRUPTIONS = Endpoint(
 
 
 def _parsed_bodies(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
-    items = parse_array(F.col("body"), endpoint.element).alias("items")
-    return polls.select("*", items).drop("body")
+    return with_array(polls, "body", endpoint.element, "items").drop("body")
 
 
 def _elements(polls: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -35,14 +35,11 @@ STAGED_FIELDS = schemas.record(
     time_to_live=INSTANT,
 )
 
-# Which copy of a prediction survives; the fingerprint only makes the choice repeatable.
-SURVIVOR_ORDER = (
-    "ingested_at",
-    "time_to_station",
-    "expected_arrival",
-    "loaded_at",
-    "row_fingerprint",
-)
+# Which copy of a prediction survives.
+SURVIVOR_ORDER = ("ingested_at", "time_to_station", "expected_arrival", "loaded_at")
+
+# What a prediction says, without the display texts that make up most of a row.
+PREDICTION_FACTS = (*rules.PREDICTION_KEY, *SURVIVOR_ORDER)
 
 # The source cuts its times to whole seconds, so a forecast may be off by this much.
 COUNTDOWN_TOLERANCE_S = 1
@@ -98,10 +95,11 @@ def contradicts_countdown() -> Column:
 def predictions(staged: DataFrame) -> DataFrame:
     """The first copy received of each prediction for an identified train, with a surrogate key.
 
-    Spark keeps only each key's best row before the shuffle, so a mass of copies isn't a hot key.
+    The fingerprint breaks any remaining tie, which makes the choice repeatable. Spark keeps only
+    each key's best row before the shuffle, so a mass of copies isn't a hot key.
     """
-    copies = Window.partitionBy(*reversed(rules.PREDICTION_KEY))
-    place = F.row_number().over(copies.orderBy(*map(F.asc_nulls_last, SURVIVOR_ORDER)))
+    order = map(F.asc_nulls_last, (*SURVIVOR_ORDER, "row_fingerprint"))
+    place = F.row_number().over(Window.partitionBy(*reversed(rules.PREDICTION_KEY)).orderBy(*order))
     return (
         staged.filter(is_identified())
         .withColumn("place", place)
@@ -110,14 +108,14 @@ def predictions(staged: DataFrame) -> DataFrame:
     )
 
 
-def as_copies(staged: DataFrame) -> DataFrame:
-    """Each staged row of an identified train as a prediction that has been loaded once."""
-    return staged.filter(is_identified()).withColumns(
-        {
-            "n_copies": F.lit(1).cast("long"),
-            "first_loaded_at": F.col("loaded_at"),
-            "last_loaded_at": F.col("loaded_at"),
-        }
+def as_copies(raw: DataFrame) -> DataFrame:
+    """The facts of each raw row of an identified train, as a prediction loaded once."""
+    identified = stage(raw, PREDICTION_FACTS).filter(is_identified())
+    return identified.select(
+        *PREDICTION_FACTS,
+        F.lit(1).cast("long").alias("n_copies"),
+        F.col("loaded_at").alias("first_loaded_at"),
+        F.col("loaded_at").alias("last_loaded_at"),
     )
 
 
@@ -127,14 +125,12 @@ def merge_predictions(copies: DataFrame) -> DataFrame:
     Its rows can be merged again with later copies, which is what makes it incremental.
     """
     tallies = {"n_copies": F.sum, "first_loaded_at": F.min, "last_loaded_at": F.max}
-    placed = (*rules.PREDICTION_KEY, *SURVIVOR_ORDER, *tallies)
-    details = F.struct(*(name for name in copies.columns if name not in placed))
-    survivor = F.min(F.struct(nulls_last(*SURVIVOR_ORDER).alias("order"), details.alias("details")))
+    survivor = F.min(nulls_last(*SURVIVOR_ORDER))
     return (
         copies.groupBy(*reversed(rules.PREDICTION_KEY))
         .agg(survivor.alias("survivor"), *(add(name).alias(name) for name, add in tallies.items()))
-        .select("*", "survivor.order.*", "survivor.details.*")
-        .select(prediction_key().alias("prediction_key"), *copies.columns)
+        .select("*", "survivor.*")
+        .select(prediction_key().alias("prediction_key"), *PREDICTION_FACTS, *tallies)
     )
 
 

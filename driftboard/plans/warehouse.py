@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftboard import rules
 from driftboard.jobs import warehouse as builds
 from driftboard.jobs.incremental import IncrementalWarehouse, Layer
 from driftboard.operators import audits, warehouse
@@ -11,14 +10,7 @@ from driftboard.sources.dataset import Dataset
 from driftboard.sources.scratch import new_folder
 from driftboard.sources.staged import DAY_COLUMN
 
-_PREDICTION = (
-    "prediction_key",
-    *rules.PREDICTION_KEY,
-    "ingested_at",
-    "time_to_station",
-    "expected_arrival",
-    "loaded_at",
-)
+_PREDICTION = ("prediction_key", *warehouse.PREDICTION_FACTS)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,3 +31,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine, and so share its disk."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

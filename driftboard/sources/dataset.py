@@ -38,7 +38,7 @@ class Dataset:
 
     def read_for_parsing(self, table: str) -> DataFrame:
         """A table of JSON texts, laid out so that all cores share the parsing."""
-        return spread(self.read(table), by=TABLES[table].names[0])
+        return spread(self.read(table))
 
     def log(self, table: str) -> FolderLog:
         """A topic table as a message log."""

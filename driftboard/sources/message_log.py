@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftboard.functions.times import MILLISECOND, floor_to
+from driftboard.functions.times import HOUR, MILLISECOND, floor_to
 from driftboard.sources import parquet, schemas
 from driftboard.sources.splits import spread
 
@@ -34,10 +34,10 @@ class KafkaLog:
     topic: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
-        options = self.read_options(max_records)
+        options = self.read_options(spark, max_records)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
@@ -45,12 +45,16 @@ class KafkaLog:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**options).save()
 
-    def read_options(self, max_records: int | None = None) -> dict[str, str]:
-        """Connector options that read the topic from its oldest retained record."""
+    def read_options(self, spark: SparkSession, max_records: int | None = None) -> dict[str, str]:
+        """Connector options that read the topic from its oldest retained record.
+
+        Topics are keyed by line, so a busy line's partition is split among tasks by offset range.
+        """
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
         }
         if max_records:
             options["maxOffsetsPerTrigger"] = str(max_records)
@@ -71,7 +75,8 @@ class FolderLog:
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         max_files = max_records and max(1, max_records // self.records_per_file)
         records = parquet.read_stream(spark, self.path, schemas.LOG_RECORD, max_files)
-        return spread(records, "msg_offset", sized_like=self.read(spark))
+        # An hour's records stay together, so that bronze gets one file for them and not one a core.
+        return spread(records, floor_to("msg_ts", HOUR), sized_like=self.read(spark))
 
     def append(self, messages: DataFrame) -> None:
         stored = parquet.read_or_empty(messages.sparkSession, self.path, schemas.LOG_RECORD)

@@ -1,13 +1,14 @@
 """Working folders on storage that every executor shares and that outlives any one of them."""
 
 import functools
-import re
 import tempfile
 import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftboard.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,11 +19,10 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return Path(_process_folder().name).as_uri()
 

@@ -1,18 +1,18 @@
 """Keeping all cores busy when costly parsing starts from very few input splits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-# The shuffle pays for itself only if at least three quarters of the cores would otherwise idle.
-_CORES_PER_SPLIT = 4
+# The shuffle pays for itself only if at least half of the cores would otherwise idle.
+_CORES_PER_SPLIT = 2
 
 
-def spread(rows: DataFrame, by: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Hash a scan over all cores if it has far fewer splits than cores; else leave it alone.
+def spread(rows: DataFrame, *by: Column, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if it has far fewer splits than cores; else leave it alone.
 
     JSON compresses so well that one small file can take seconds to parse. An input of any real
-    size has enough splits and is never shuffled here. A stream has no splits of its own, so it is
-    judged by ``sized_like``, a batch read of the same files.
+    size has enough splits and is never shuffled here. Rows that agree in ``by`` stay together. A
+    stream has no splits of its own, so it is judged by ``sized_like``, a batch of the same files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows.repartition(cores, by) if splits * _CORES_PER_SPLIT <= cores else rows
+    return rows.repartition(cores, *by) if 0 < splits * _CORES_PER_SPLIT <= cores else rows

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(location) and store.getFileStatus(location).isFile()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a mounted disk, and not on HDFS or in an object store."""
+    store, _ = _locate(spark, path)
+    return store.getUri().getScheme() == "file"
+
+
 def has_commit_log(spark: SparkSession, table: str) -> bool:
     """Whether a stream writes this table, so that Spark reads only the files it has logged."""
     return exists(spark, f"{table}/_spark_metadata")

@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftboard.functions.times import interval
-
-# Used for every stream unless the session says otherwise. State is kept off the heap, so its size
-# isn't limited by memory, and sessions are merged before the shuffle, so a hot key arrives small.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+from driftboard.streaming.settings import stream_defaults
 
 _FAILURE_POLL_S = 0.2
 
@@ -102,13 +93,5 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(pace.interval))
-
-    # A query copies the session's settings as it starts, so the session can be put back at once.
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
+    with stream_defaults(spark, checkpoint):
         return writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
