@@ -20,7 +20,6 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # The parts of an ISO 8601 time.
 _DATE = r"\d{4}-\d\d-\d\d"
 _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_TO_SECOND = _TO_MINUTE + r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -48,13 +47,14 @@ def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as an instant: UTC if it names no zone, null if it is unreadable.
 
     A bare cast would use the session's zone, and would take ``2025`` or ``10:00`` for instants.
-    The first branch spares the usual ``...Z`` form the regular expressions.
+    A time with seconds, the usual form, is told by its separators, which is several times cheaper
+    than a regular expression; the cast then checks its digits.
     """
-    plainly_utc = text.endswith("Z") & (F.instr(text, "-") == 5) & (F.octet_length(text) >= 20)
+    has_seconds = (F.instr(text, "-") == 5) & (F.locate(":", text, 15) == 17)
+    has_zone = text.endswith("Z") | text.contains("+") | (F.locate("-", text, 18) > 0)
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     with_zone = (
-        F.when(plainly_utc, text)
-        .when(text.rlike(f"^{_TO_SECOND}$"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(f"^{_TO_SECOND}{_ZONE}$"), text)
+        F.when(has_seconds & (F.octet_length(text) >= 19), zoned)
         .when(text.rlike(f"^{_TO_MINUTE}$"), F.concat(text, F.lit(":00Z")))
         .when(text.rlike(f"^{_TO_MINUTE}{_ZONE}$"), F.overlay(text, F.lit(":00"), 17, 0))
         .when(text.rlike(f"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z")))

@@ -15,17 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftboard import rules
-from driftboard.functions.times import DAY, midnight, on_day, shift, utc_date
+from driftboard.functions.times import DAY, midnight, shift, utc_date
 from driftboard.operators import reliability, warehouse
 from driftboard.operators.timeline import distinct_days
-from driftboard.sources import storage
-from driftboard.sources.staged import DAY_COLUMN, StagedTable
+from driftboard.sources import parquet, storage
+from driftboard.sources.scratch import new_folder
+from driftboard.sources.staged import DAY_COLUMN, StagedTable, day_folder, stored_days
 
 logger = logging.getLogger(__name__)
 
 # The partition of predictions that have no readable event time.
 _UNDATED = date(1970, 1, 1)
 
+_LOAD_DATE = "load_date"
+
 
 class Layer(IntEnum):
     """How far up the tables are kept current; each layer needs those below it."""
@@ -60,38 +63,40 @@ class IncrementalWarehouse:
 
         An increment is taken in once, so its date must be over: later loads of it would be missed.
         """
-        due = self._due_dates(run_date)
+        copies = warehouse.as_copies(self._waiting_rows(run_date))
+        # One pass parses all increments; the folder names then tell their dates and days.
+        inbox = new_folder(self.spark, "increments")
+        dated = copies.withColumns({_LOAD_DATE: utc_date("loaded_at"), DAY_COLUMN: _event_day()})
+        dated.write.partitionBy(_LOAD_DATE, DAY_COLUMN).parquet(inbox)
+
+        due = stored_days(self.spark, inbox, _LOAD_DATE)
         for load_date in due:
-            self._apply(load_date)
+            folder = day_folder(inbox, load_date, _LOAD_DATE)
+            increment = parquet.read(self.spark, folder, copies.schema)
+            self._apply(load_date.isoformat(), increment, stored_days(self.spark, folder))
             storage.touch(self.spark, f"{self._ledger}/{load_date.isoformat()}")
         return due
 
-    def _due_dates(self, run_date: date | None) -> list[date]:
+    def _waiting_rows(self, run_date: date | None) -> DataFrame:
         waiting = self.raw
         if applied := self.applied_dates():
             waiting = waiting.filter(F.col("loaded_at") >= midnight(applied[-1] + DAY))
         if run_date is not None:
             waiting = waiting.filter(F.col("loaded_at") < midnight(run_date + DAY))
-        return distinct_days(waiting, utc_date("loaded_at"))
-
-    def _apply(self, load_date: date) -> None:
-        change = load_date.isoformat()
-        copies = warehouse.as_copies(self.raw.filter(on_day("loaded_at", load_date))).persist()
-        try:
-            days = self.predictions.rewrite_days(change, lambda: self._merged_predictions(copies))
-        finally:
-            copies.unpersist()
+        return waiting
+
+    def _apply(self, change: str, copies: DataFrame, days: list[date]) -> None:
+        self.predictions.rewrite_days(change, lambda: (self._merged_predictions(copies, days), days))
         logger.info("the loads of %s touch %d days of predictions", change, len(days))
 
-        if days and self.top >= Layer.ARRIVALS:
+        if self.top >= Layer.ARRIVALS:
             affected = self.arrivals.rewrite_days(change, lambda: self._merged_arrivals(days))
             if self.top >= Layer.DAILY_MART:
                 self.daily_mart.rewrite_days(change, lambda: self._summarised(affected))
 
-    def _merged_predictions(self, copies: DataFrame) -> tuple[DataFrame, list[date]]:
-        days = distinct_days(copies, _event_day())
+    def _merged_predictions(self, copies: DataFrame, days: list[date]) -> DataFrame:
         stored = self.predictions.read_days(days).select(*copies.columns)
-        return _predictions(stored.unionByName(copies)), days
+        return _predictions(stored.unionByName(copies))
 
     def _merged_arrivals(self, changed: list[date]) -> tuple[DataFrame, list[date]]:
         """Rebuild the arrivals within one trip gap of a changed day, and keep all others.

@@ -54,9 +54,9 @@ def expose_staging(raw: DataFrame) -> DataFrame:
     return _as_view(warehouse.stage(raw), ARRIVALS_VIEW)
 
 
-def build_predictions(raw: DataFrame, root: str) -> DataFrame:
+def build_predictions(staged: DataFrame, root: str) -> DataFrame:
     """Replace the prediction table, so that copies are merged once and not by every reader."""
-    return parquet.replace_table(warehouse.predictions(expose_staging(raw)), f"{root}/predictions")
+    return parquet.replace_table(warehouse.predictions(staged), f"{root}/predictions")
 
 
 def build_arrivals(predictions: DataFrame, root: str) -> DataFrame:
@@ -76,8 +76,9 @@ def run_data_tests(raw: DataFrame, lines: DataFrame, predictions: DataFrame) ->
     ]
     no_duplicates = data_tests.unique("row_fingerprint").warn_up_to(TOLERATED_DUPLICATES)
     key_tests = [data_tests.not_null("prediction_key"), data_tests.unique("prediction_key")]
+    tested_fields = warehouse.stage(raw, (*_NEVER_NULL, "event_type"))
     return stack(
-        data_tests.run_tests("staging", warehouse.stage(raw, (*_NEVER_NULL, "event_type")), row_tests),
+        data_tests.run_tests("staging", tested_fields, row_tests),
         data_tests.run_tests("staging", warehouse.stage(raw, fields=()), [no_duplicates]),
         data_tests.run_tests("predictions", predictions, key_tests),
     )
@@ -86,7 +87,7 @@ def run_data_tests(raw: DataFrame, lines: DataFrame, predictions: DataFrame) ->
 def build_and_test(raw: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Build lines, staging and predictions, and return the report of their tests."""
     stored_lines = load_lines(lines, root)
-    return run_data_tests(raw, stored_lines, build_predictions(raw, root))
+    return run_data_tests(raw, stored_lines, build_predictions(expose_staging(raw), root))
 
 
 def repair_load_clock(raw: DataFrame, destination: str, zone: str = loads.LOADER_ZONE) -> DataFrame:

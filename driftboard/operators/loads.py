@@ -118,9 +118,6 @@ def repair_clock(raw: DataFrame, diagnosis: DataFrame) -> DataFrame:
         _as_first_stamped(raw)
         .withColumnRenamed("loaded_at", "stored_loaded_at")
         .join(corrections, "stored_loaded_at", "left")
-        .select(
-            "raw_json",
-            F.coalesce("repaired_loaded_at", "stored_loaded_at").alias("loaded_at"),
-            "stored_loaded_at",
-        )
+        .withColumn("loaded_at", F.coalesce("repaired_loaded_at", "stored_loaded_at"))
+        .drop("repaired_loaded_at")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftboard.functions.json_text import read_as, to_object, with_array
-from driftboard.functions.times import format_instant, parse_instant
+from driftboard.functions.measures import total
+from driftboard.functions.times import format_instant, parse_instant, utc_date
 from driftboard.sources import schemas
 from driftboard.sources.schemas import MessageKind
 
@@ -23,9 +24,10 @@ WHOLE_BODY = -1
 
 @dataclass(frozen=True)
 class Endpoint:
-    """An API endpoint: the messages it yields, its elements' shape and what they must hold."""
+    """An API endpoint: its messages, what it is asked for, and what its elements must hold."""
 
     kind: MessageKind
+    asked_for: str
     element: T.StructType
     first_missing_key: Callable[[Column], Column]
 
@@ -47,12 +49,14 @@ def _first_absent_in_line(line: Column) -> Column:
 
 ARRIVALS = Endpoint(
     schemas.ARRIVAL,
+    "line_id",
     schemas.PREDICTION_ELEMENT,
     lambda prediction: _first_absent(prediction, schemas.PREDICTION_REQUIRED.names),
 )
-STATUSES = Endpoint(schemas.STATUS, schemas.LINE_ELEMENT, _first_absent_in_line)
+STATUSES = Endpoint(schemas.STATUS, "mode_name", schemas.LINE_ELEMENT, _first_absent_in_line)
 DISRUPTIONS = Endpoint(
     schemas.DISRUPTION,
+    "line_id",
     schemas.DISRUPTION_ELEMENT,
     lambda disruption: _first_absent(disruption, ["category"]),
 )
@@ -95,6 +99,31 @@ def rejects(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
     )
 
 
+def health(polls: DataFrame, endpoint: Endpoint, lines: DataFrame) -> DataFrame:
+    """Per day and line or mode that was asked for, how the endpoint answered.
+
+    ``is_listed`` is false where the poller asked for something that the list of lines doesn't have.
+    """
+    n_items = F.array_size("items")
+    lacking = F.filter("items", lambda item: endpoint.first_missing_key(item).isNotNull())
+    listed = lines.select(endpoint.asked_for, F.lit(True).alias("is_listed")).distinct()
+    return (
+        _parsed_bodies(polls, endpoint)
+        .groupBy(endpoint.asked_for, utc_date("polled_at").alias("day"))
+        .agg(
+            F.count("*").alias("n_polls"),
+            F.count_if(n_items.isNull()).alias("n_unreadable"),
+            F.count_if(n_items == 0).alias("n_empty"),
+            total(n_items).alias("n_elements"),
+            total(F.array_size(lacking)).alias("n_rejected"),
+        )
+        .join(listed, endpoint.asked_for, "left")
+        .fillna(False, ["is_listed"])
+        .withColumnRenamed(endpoint.asked_for, "asked_for")
+        .select(F.lit(endpoint.kind.topic).alias("source"), "*")
+    )
+
+
 def _version_and_type(kind: MessageKind) -> list[Column]:
     return [
         F.lit(schemas.SCHEMA_VERSION).alias("schema_version"),

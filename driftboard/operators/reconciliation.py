@@ -1,5 +1,6 @@
 """Checks that what went into the log came out in the warehouse."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -78,6 +79,54 @@ def _with_empty_days(days: DataFrame) -> DataFrame:
     return spanned.withColumn("day", F.explode("days")).select("day", *counts)
 
 
+def offset_counts(records: DataFrame) -> DataFrame:
+    """Per hour, the log's real record count beside the count that its offsets suggest.
+
+    A broker can count without reading any record: the first offset stamped at or after an hour's
+    end, minus that for its start. Gaps in the offsets and records out of order make that wrong, and
+    ``overcount`` shows by how much.
+    """
+    hour = floor_to("msg_ts", HOUR).alias("hour_start")
+    newest_first = Window.partitionBy("msg_partition").orderBy(F.desc("hour_start"))
+    end_of_log = F.max("last_offset").over(Window.partitionBy("msg_partition")) + 1
+    at_start = F.min("first_offset").over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    at_end = F.min("first_offset").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        records.groupBy("msg_partition", hour)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        .withColumn("n_by_offsets", F.coalesce(at_end, end_of_log) - at_start)
+        .groupBy("hour_start")
+        .agg(*(F.sum(name).alias(name) for name in ("n_records", "n_by_offsets")))
+        .withColumn("overcount", F.col("n_by_offsets") - F.col("n_records"))
+    )
+
+
+def summary_totals(arrivals: DataFrame, summaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Per summary table and UTC day, whether it accounts for exactly that day's arrivals.
+
+    Each summary has the columns ``day``, ``n_total`` and ``n_completed``.
+    """
+    counts = ("n_total", "n_completed")
+    actual = (
+        arrivals.groupBy(utc_date("last_event_seen").alias("day"))
+        .agg(F.count("*").alias("n_arrivals"), F.count_if("completed").alias("n_arrivals_completed"))
+        .withColumn("summary", F.explode(F.lit(list(summaries))))
+    )
+    claimed = [
+        rows.groupBy(F.lit(summary).alias("summary"), "day").agg(
+            *(F.sum(name).alias(name) for name in counts)
+        )
+        for summary, rows in summaries.items()
+    ]
+    conserved = F.struct("n_arrivals", "n_arrivals_completed") == F.struct(*counts)
+    both = side_by_side(["summary", "day"], actual, *claimed)
+    return both.fillna(0).withColumn("conserved", conserved)
+
+
 def stage_counts(parsed: DataFrame, raw: DataFrame) -> DataFrame:
     """How many records, rows, predictions, arrivals and windows each stage accounts for.
 

@@ -1,14 +1,15 @@
 """The warehouse's layers: schemaless raw rows, typed staging rows, predictions and arrivals."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftboard import rules
 from driftboard.functions.keys import nulls_last, prediction_key
 from driftboard.functions.measures import is_identified
-from driftboard.functions.times import seconds_between
+from driftboard.functions.times import parse_instant, seconds_between
 from driftboard.operators.arrivals import arrivals_from_predictions
 from driftboard.operators.messages import with_json_fields
 from driftboard.sources import schemas
@@ -55,33 +56,37 @@ def as_raw_rows(rows: DataFrame) -> DataFrame:
 
 def unpack_raw_rows(raw: DataFrame) -> DataFrame:
     """The exact inverse of :func:`as_raw_rows` for arrival messages, beside the load time."""
-    fields = [
-        F.variant_get("raw", f"$.{field.name}", field.dataType.simpleString()).alias(field.name)
-        for field in schemas.ARRIVAL.fields
-    ]
-    return raw.select(*fields, "loaded_at")
+    return raw.select(*map(_unpacked, schemas.ARRIVAL.fields.names), "loaded_at")
 
 
-def as_json_text(raw: DataFrame) -> DataFrame:
-    """A raw table with ``raw_json``, whether it was stored as that text or as a variant."""
-    if "raw_json" in raw.columns:
-        return raw
-    return raw.withColumn("raw_json", F.to_json("raw", {"timeZone": "UTC"})).drop("raw")
-
-
-def stage(raw: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+def stage(raw: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Open raw rows into typed columns, with the load time and a fingerprint of the whole row.
 
-    Nothing is filtered, and an unreadable field is null. Naming the ``fields`` that are needed
-    spares the parser the others.
+    A row is either JSON text in ``raw_json`` or a variant in ``raw``. Nothing is filtered, and an
+    unreadable field is null. Naming the ``fields`` that are needed spares the parser the others.
     """
     wanted = [field for field in STAGED_FIELDS if fields is None or field.name in fields]
-    opened = with_json_fields(raw, "raw_json", wanted) if wanted else raw
+    if "raw_json" in raw.columns:
+        opened = with_json_fields(raw, "raw_json", wanted) if wanted else raw
+    else:
+        text = F.to_json("raw", {"timeZone": "UTC"}).alias("raw_json")
+        opened = raw.select(*map(_staged_from_variant, wanted), "loaded_at", text)
     return opened.select(
         *(field.name for field in wanted), "loaded_at", F.md5("raw_json").alias("row_fingerprint")
     ).withColumnRenamed("id", "source_prediction_id")
 
 
+def _unpacked(name: str) -> Column:
+    as_landed = schemas.ARRIVAL.fields[name].dataType
+    return F.try_variant_get("raw", f"$.{name}", as_landed.simpleString()).alias(name)
+
+
+def _staged_from_variant(field: T.StructField) -> Column:
+    if field.dataType == schemas.ARRIVAL.fields[field.name].dataType:
+        return _unpacked(field.name)
+    return parse_instant(_unpacked(field.name)).alias(field.name)
+
+
 def countdown_offset() -> Column:
     """The seconds by which a staged row's forecast differs from its event time plus countdown."""
     return seconds_between("event_ts", "expected_arrival") - F.col("time_to_station")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftboard.jobs.publishing import publish
 from driftboard.operators import audits, messages, polls
 from driftboard.operators.joins import stack
-from driftboard.plans.inputs import json_table
+from driftboard.plans.inputs import json_table, lines
 from driftboard.sources import schemas
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.message_log import FolderLog
@@ -26,6 +26,10 @@ _TOPICS = {
 }
 
 
+def _responses(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, polls.Endpoint]]:
+    return [(json_table(spark, data_dir, table), endpoint) for table, endpoint in _POLLS.items()]
+
+
 def _published(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     root, topic = new_folder(spark, "publish"), _POLLS[table].kind.topic
     responses = json_table(spark, data_dir, table)
@@ -57,7 +61,13 @@ def publish_disruption_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def poll_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses and elements that can't become messages, with the key that they lack."""
-    return stack(*(polls.rejects(json_table(spark, data_dir, t), api) for t, api in _POLLS.items()))
+    return stack(*(polls.rejects(rows, api) for rows, api in _responses(spark, data_dir)))
+
+
+def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each endpoint answered day by day, and whether the poller asked for known lines."""
+    listed = lines(spark, data_dir)
+    return stack(*(polls.health(rows, api, listed) for rows, api in _responses(spark, data_dir)))
 
 
 def bronze_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftboard import rules
 from driftboard.operators import status
-from driftboard.operators.arrivals import arrivals_from_rows
+from driftboard.operators.arrivals import arrivals_from_predictions, predictions_from_rows
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.scratch import materialise
+from driftboard.sources.splits import spread_by
 
 
 def board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +15,11 @@ def board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("board_rows")
 
 
+def rows_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed arrival messages, for a plan that sorts or groups them by train and station."""
+    return spread_by(board_rows(spark, data_dir), *rules.STOP_KEY)
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of lines."""
     return Dataset(spark, data_dir).read("transit_lines")
@@ -23,9 +30,14 @@ def json_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Dataset(spark, data_dir).read_for_parsing(table)
 
 
+def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct predictions for identified trains."""
+    return predictions_from_rows(rows_by_stop(spark, data_dir))
+
+
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All arrivals, for a plan that reads them once."""
-    return arrivals_from_rows(board_rows(spark, data_dir))
+    return arrivals_from_predictions(predictions(spark, data_dir))
 
 
 def stored_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.models import early_warning, first_sighting, station_types
-from driftboard.operators.arrivals import predictions_from_rows
 from driftboard.operators.signals import line_health
 from driftboard.plans import inputs
 from driftboard.sources.scratch import materialise, new_folder
@@ -18,13 +17,13 @@ def early_warning_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each train's forecast will slip, as predicted when it first appears."""
-    predictions = predictions_from_rows(inputs.board_rows(spark, data_dir))
+    predictions = inputs.predictions(spark, data_dir)
     return first_sighting.forecast_delays(predictions, new_folder(spark, "model"))
 
 
 def completion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each train vanishes before arriving, as predicted when it first appears."""
-    predictions = predictions_from_rows(inputs.board_rows(spark, data_dir))
+    predictions = inputs.predictions(spark, data_dir)
     return first_sighting.forecast_vanishing(predictions, new_folder(spark, "model"))
 
 

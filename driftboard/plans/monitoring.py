@@ -39,6 +39,11 @@ def reconcile_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.verdicts(records, json_table(spark, data_dir, "warehouse_raw"))
 
 
+def offset_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, whether counting the arrival log by its offsets alone can be trusted."""
+    return reconciliation.offset_counts(Dataset(spark, data_dir).read("arrival_topic"))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count at each stage from log to windows and warehouse, so that silent loss shows."""
     records = json_table(spark, data_dir, "arrival_topic")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.operators import network, reliability
-from driftboard.operators.arrivals import arrivals_from_predictions, predictions_from_rows
+from driftboard.operators.arrivals import arrivals_from_predictions
 from driftboard.plans import inputs
 
 
@@ -14,7 +14,7 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly trains reach each station in each direction, and the wait that this means."""
-    predictions = predictions_from_rows(inputs.board_rows(spark, data_dir))
+    predictions = inputs.predictions(spark, data_dir)
     return network.headways(arrivals_from_predictions(predictions, last=("direction",)))
 
 

@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.operators import calibration, collection, messages, profiling, sketches
-from driftboard.operators.arrivals import predictions_from_rows
-from driftboard.plans.inputs import board_rows, json_table
+from driftboard.plans.inputs import board_rows, json_table, predictions, rows_by_stop
 from driftboard.sources import parquet, schemas
 from driftboard.sources.scratch import materialise, new_folder
 
@@ -41,27 +40,27 @@ def watermark_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cutoff_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the stream has fewer arrivals than the batch: those it still holds."""
-    return calibration.stream_cutoff(board_rows(spark, data_dir))
+    return calibration.stream_cutoff(rows_by_stop(spark, data_dir))
 
 
 def key_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences between a train's predictions for a station: the basis for the trip gap."""
-    return calibration.prediction_gaps(board_rows(spark, data_dir))
+    return calibration.prediction_gaps(rows_by_stop(spark, data_dir))
 
 
 def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival counts and delays with trips split after 5, 10 and 15 minutes of silence."""
-    return calibration.gap_sensitivity(board_rows(spark, data_dir))
+    return calibration.gap_sensitivity(rows_by_stop(spark, data_dir))
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a displayed countdown can be trusted, by line and minutes left."""
-    return calibration.forecast_errors(predictions_from_rows(board_rows(spark, data_dir)))
+    return calibration.forecast_errors(predictions(spark, data_dir))
 
 
 def delay_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast drift beside two other definitions of delay, line by line."""
-    return calibration.compare_delay_definitions(predictions_from_rows(board_rows(spark, data_dir)))
+    return calibration.compare_delay_definitions(predictions(spark, data_dir))
 
 
 def lowest_countdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +95,12 @@ def busiest_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows share a value of each candidate key for a prediction."""
-    return profiling.key_multiplicity(board_rows(spark, data_dir))
+    return profiling.key_multiplicity(rows_by_stop(spark, data_dir))
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's surplus rows by cause: other platforms, repeated fetches and plain copies."""
-    return profiling.duplicate_causes(board_rows(spark, data_dir))
+    return profiling.duplicate_causes(rows_by_stop(spark, data_dir))
 
 
 def collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftboard.jobs import marts
+from driftboard.jobs import marts, silver
 from driftboard.operators import collection, network, reliability, sketches
 from driftboard.plans import inputs
 from driftboard.sources.scratch import new_folder
@@ -19,6 +19,13 @@ def mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.publish_daily(arrivals, lines, new_folder(spark, "marts"))
 
 
+def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish windows and marts, and show day by day that each accounts for every arrival."""
+    root = new_folder(spark, "marts")
+    silver.rebuild_arrivals(inputs.rows_by_stop(spark, data_dir), f"{root}/arrivals")
+    return marts.publish_summaries(spark, f"{root}/arrivals", inputs.lines(spark, data_dir), root)
+
+
 def line_reliability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed line, ranked by its share of arrivals that completed on time."""
     return reliability.rank_lines(inputs.arrivals(spark, data_dir), inputs.lines(spark, data_dir))
@@ -49,7 +56,8 @@ def delay_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reliability windows, flagged where the start or end of collection cut them short."""
     windows = reliability.by_window(inputs.arrivals(spark, data_dir))
-    return collection.flag_edge_windows(windows, collection.runs(inputs.board_rows(spark, data_dir)))
+    runs = collection.runs(inputs.board_rows(spark, data_dir))
+    return collection.flag_edge_windows(windows, runs)
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

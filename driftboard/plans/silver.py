@@ -21,13 +21,14 @@ def _caught_up_stream(spark: SparkSession, data_dir: str) -> ArrivalStream:
 
 def arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store every train arrival, with its completion flag and forecast drift."""
-    return silver.rebuild_arrivals(inputs.board_rows(spark, data_dir), new_folder(spark, "arrivals"))
+    rows = inputs.rows_by_stop(spark, data_dir)
+    return silver.rebuild_arrivals(rows, new_folder(spark, "arrivals"))
 
 
 def reliability_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the arrivals, then publish their five-minute figures per line and station."""
     root = new_folder(spark, "silver")
-    silver.rebuild_arrivals(inputs.board_rows(spark, data_dir), f"{root}/arrivals")
+    silver.rebuild_arrivals(inputs.rows_by_stop(spark, data_dir), f"{root}/arrivals")
     return silver.publish_windows(spark, f"{root}/arrivals", f"{root}/windows")
 
 

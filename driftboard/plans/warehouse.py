@@ -38,14 +38,16 @@ def raw_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first copy received of each prediction, with a surrogate key."""
-    stored = builds.build_predictions(_raw(spark, data_dir), new_folder(spark, "warehouse"))
+    root = new_folder(spark, "warehouse")
+    stored = builds.build_predictions(staging_arrivals(spark, data_dir), root)
     return stored.select(*_PREDICTION, "event_type", "platform_name", "row_fingerprint")
 
 
 def warehouse_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the predictions, then build and store the arrivals from them."""
+    """Store the predictions without their display texts, then build and store the arrivals."""
     root = new_folder(spark, "warehouse")
-    return builds.build_arrivals(builds.build_predictions(_raw(spark, data_dir), root), root)
+    facts = warehouse.stage(_raw(spark, data_dir), warehouse.PREDICTION_FACTS)
+    return builds.build_arrivals(builds.build_predictions(facts, root), root)
 
 
 def warehouse_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Keyed message logs: a Kafka topic, or a Parquet folder with the same record layout."""
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftboard.functions.times import HOUR, MILLISECOND, floor_to
-from driftboard.sources import parquet, schemas
-from driftboard.sources.splits import spread
+from driftboard.functions.times import DAY, HOUR, MILLISECOND, floor_to, midnight, on_day
+from driftboard.sources import parquet, schemas, storage
+from driftboard.sources.splits import spread_by
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -16,8 +17,8 @@ _KAFKA_SCHEME = "kafka://"
 class MessageLog(Protocol):
     """An append-only log whose records have the columns of ``schemas.LOG_RECORD``."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every retained record, as a batch."""
+    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
+        """The retained records as a batch: all of them, or those sent on one UTC day."""
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         """Every retained and future record, in batches of about ``max_records``."""
@@ -33,8 +34,9 @@ class KafkaLog:
     servers: str
     topic: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
+    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
+        options = self.read_options(spark, day=day)
+        return _sent_on(from_kafka(spark.read.format("kafka").options(**options).load()), day)
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         options = self.read_options(spark, max_records)
@@ -45,10 +47,14 @@ class KafkaLog:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(**options).save()
 
-    def read_options(self, spark: SparkSession, max_records: int | None = None) -> dict[str, str]:
-        """Connector options that read the topic from its oldest retained record.
+    def read_options(
+        self, spark: SparkSession, max_records: int | None = None, day: date | None = None
+    ) -> dict[str, str]:
+        """Connector options that read the topic from its oldest retained record, or from a day.
 
         Topics are keyed by line, so a busy line's partition is split among tasks by offset range.
+        The broker finds a day by its time index. Reading goes on through the day after it, because
+        a record can be logged behind one that was stamped later.
         """
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -58,6 +64,11 @@ class KafkaLog:
         }
         if max_records:
             options["maxOffsetsPerTrigger"] = str(max_records)
+        if day is not None:
+            del options["startingOffsets"]
+            options["startingTimestamp"] = _epoch_millis(day)
+            options["endingTimestamp"] = _epoch_millis(day + 2 * DAY)
+            options["startingOffsetsByTimestampStrategy"] = "latest"
         return options
 
 
@@ -69,14 +80,16 @@ class FolderLog:
     partitions: int = 11
     records_per_file: int = 100_000
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return parquet.read(spark, self.path, schemas.LOG_RECORD)
+    def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
+        return _sent_on(parquet.read(spark, self.path, schemas.LOG_RECORD), day)
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         max_files = max_records and max(1, max_records // self.records_per_file)
         records = parquet.read_stream(spark, self.path, schemas.LOG_RECORD, max_files)
+        if not storage.is_file(spark, self.path):
+            return records
         # An hour's records stay together, so that bronze gets one file for them and not one a core.
-        return spread(records, floor_to("msg_ts", HOUR), sized_like=self.read(spark))
+        return spread_by(records, floor_to("msg_ts", HOUR), like=self.read(spark))
 
     def append(self, messages: DataFrame) -> None:
         stored = parquet.read_or_empty(messages.sparkSession, self.path, schemas.LOG_RECORD)
@@ -111,3 +124,11 @@ def open_log(address: str) -> MessageLog:
     if not (servers and topic):
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {address}")
     return KafkaLog(servers, topic)
+
+
+def _sent_on(records: DataFrame, day: date | None) -> DataFrame:
+    return records if day is None else records.filter(on_day("msg_ts", day))
+
+
+def _epoch_millis(day: date) -> str:
+    return str(int(midnight(day).timestamp()) * 1000)

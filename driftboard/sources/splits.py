@@ -1,4 +1,8 @@
-"""Keeping all cores busy when costly parsing starts from very few input splits."""
+"""Keeping all cores busy when costly work starts from very few input splits.
+
+The feed compresses so well that one small file can take seconds to parse or sort. An input of any
+real size has enough splits and is never shuffled here.
+"""
 
 from pyspark.sql import Column, DataFrame
 
@@ -6,13 +10,25 @@ from pyspark.sql import Column, DataFrame
 _CORES_PER_SPLIT = 2
 
 
-def spread(rows: DataFrame, *by: Column, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan out to all cores if it has far fewer splits than cores; else leave it alone.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out evenly to all cores if it has far fewer splits than there are cores."""
+    cores = _cores(rows)
+    return rows.repartition(cores) if 0 < _splits(rows) * _CORES_PER_SPLIT <= cores else rows
+
 
-    JSON compresses so well that one small file can take seconds to parse. An input of any real
-    size has enough splits and is never shuffled here. Rows that agree in ``by`` stay together. A
-    stream has no splits of its own, so it is judged by ``sized_like``, a batch of the same files.
+def spread_by(rows: DataFrame, *keys: Column | str, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out by key, but only if it is a single split.
+
+    One task would have had all of that split anyway, so no key is hot enough to make this worse.
+    A stream has no splits of its own and is judged by ``like``, a batch of the same fixed input.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows.repartition(cores, *by) if 0 < splits * _CORES_PER_SPLIT <= cores else rows
+    is_one_split = _splits(rows if like is None else like) == 1
+    return rows.repartition(_cores(rows), *keys) if is_one_split else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _splits(scan: DataFrame) -> int:
+    return scan.rdd.getNumPartitions()

@@ -1,9 +1,9 @@
 """Alerts for trains that slip badly on a line with no recently declared disruption.
 
 A stream-stream join would pair every late train with every status message of its line, in one task
-per line. Instead one query reads both streams and carries two small tables between batches: the
-late trains that still wait for the status stream to reach their time, and one row of declared cover
-per line and half hour.
+per line. Instead one query reads both streams and carries a small table between batches: how far the
+status stream has come, the late trains that still wait for it to reach their time, and one row of
+declared cover per line and half hour.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from driftboard import rules
 from driftboard.functions.measures import is_long_delay
-from driftboard.functions.times import floor_to, shift
+from driftboard.functions.times import from_micros, micros
 from driftboard.operators import signals
 from driftboard.operators.joins import stack
 from driftboard.operators.status import declared_statuses
@@ -33,6 +33,8 @@ ALERT = T.StructType(
     [schemas.ARRIVAL_TRIP[name] for name in (*rules.ARRIVAL_KEY, "last_event_seen", "delay_s")]
 )
 _COVER = schemas.record(line_id=TEXT, slot=INSTANT, covered_from=INSTANT, covered_until=INSTANT)
+_CLOCK = schemas.record(event_ts=INSTANT)
+_CARRIED = T.StructType([*ALERT, *_COVER.fields[1:], *_CLOCK])
 
 
 @dataclass(frozen=True)
@@ -61,11 +63,12 @@ class AlertStream:
 
     def close(self) -> None:
         """Decide the trains that still wait, once the stream has used up both its inputs."""
-        last_step = self._waiting.last_step()
+        last_step = self._carried.last_step()
         if last_step is not None and last_step % 2 == 0:
             step = last_step + 1
-            self._raise_alerts(self._waiting.before(step), self._cover.before(step), step)
-            self._waiting.save(step, parquet.empty_frame(self.spark, ALERT))
+            known = self._carried.before(step)
+            self._raise_alerts(_late_trains(known), _cover(known), step)
+            self._carried.save(step, known.filter(F.isnull("last_event_seen")))
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
@@ -74,31 +77,38 @@ class AlertStream:
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         # Batches take the even steps, which leaves one after each for closing.
         step = 2 * batch_id
-        seen = F.col("last_event_seen")
-        late_trains = batch.filter(seen.isNotNull() & F.isnotnull("line_id")).select(*ALERT.names)
-        candidates = self._waiting.before(step).unionByName(late_trains)
-        cover = signals.merge_cover(
-            self._cover.before(step).unionByName(signals.declared_cover(batch))
-        )
-
-        decided_until = batch.agg(shift(F.max("event_ts"), -self.patience)).scalar()
-        is_due = F.coalesce(seen <= decided_until, F.lit(False))
-        self._raise_alerts(candidates.filter(is_due), cover, step)
-        waiting = self._waiting.save(step, candidates.filter(~is_due))
-
-        # Arrivals finalise in order of time, so none still to come is older than these.
-        needed_from = F.coalesce(waiting.agg(F.min(seen)).scalar(), batch.agg(F.max(seen)).scalar())
-        is_spent = F.col("slot") < floor_to(needed_from, rules.DECLARATION_HORIZON)
-        self._cover.save(step, cover.filter(~F.coalesce(is_spent, F.lit(False))))
+        known = stack(self._carried.before(step), batch, signals.declared_cover(batch))
+        seen = F.unix_micros("last_event_seen")
+        clock, oldest, newest = known.agg(
+            F.max(F.unix_micros("event_ts")), F.min(seen), F.max(seen)
+        ).first()
+        waiting, cover = _late_trains(known), _cover(known)
+
+        if clock is not None and oldest is not None:
+            decided_until = clock - micros(self.patience)
+            if oldest <= decided_until:
+                self._raise_alerts(waiting.filter(seen <= decided_until), cover, step)
+                waiting = waiting.filter(seen > decided_until)
+            # Arrivals finalise in order of time, so none still to come is older than the newest.
+            needed_from = from_micros(min(decided_until, newest)) - rules.DECLARATION_HORIZON
+            cover = cover.filter(F.col("slot") > needed_from)
+
+        ticks = [] if clock is None else [(from_micros(clock),)]
+        self._carried.save(step, stack(waiting, cover, parquet.small_frame(self.spark, ticks, _CLOCK)))
 
     def _raise_alerts(self, candidates: DataFrame, cover: DataFrame, step: int) -> None:
         alerts = signals.unexplained(candidates, cover).withColumn("step", F.lit(step))
         parquet.replace_partitions(alerts, self.table, ["step"])
 
     @property
-    def _waiting(self) -> CarriedRows:
-        return CarriedRows(self.spark, f"{self.checkpoint}/waiting", ALERT)
+    def _carried(self) -> CarriedRows:
+        return CarriedRows(self.spark, f"{self.checkpoint}/carried", _CARRIED)
 
-    @property
-    def _cover(self) -> CarriedRows:
-        return CarriedRows(self.spark, f"{self.checkpoint}/cover", _COVER)
+
+def _late_trains(known: DataFrame) -> DataFrame:
+    on_a_line = F.isnotnull("last_event_seen") & F.isnotnull("line_id")
+    return known.filter(on_a_line).select(*ALERT.names)
+
+
+def _cover(known: DataFrame) -> DataFrame:
+    return signals.merge_cover(known.filter(F.isnotnull("slot")))
