@@ -4,11 +4,13 @@ import math
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from driftboard.plans.equivalent_sql import statement
 from driftboard.sources.dataset import TABLES
 
 
@@ -24,6 +26,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The result of the library's SQL statement of that name."""
+    return run_sql(data_dir, statement(name))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, with times as UTC readings without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -31,6 +38,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def records_of(result: DataFrame | pa.Table) -> list[SimpleNamespace]:
+    """Like :func:`rows_of`, with each row's values as attributes."""
+    names = result.schema.names
+    return [SimpleNamespace(**dict(zip(names, row))) for row in rows_of(result)]
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same multiset of rows, floats up to their last digits."""
     assert actual.columns == list(expected.schema.names)
