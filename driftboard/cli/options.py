@@ -57,7 +57,8 @@ def path(name: str, meaning: str) -> Option:
 
 def log(name: str, meaning: str) -> Option:
     """A required message log."""
-    return option(name, f"{meaning}: kafka://HOST:PORT/TOPIC or a folder", required=True, type=open_log)
+    meaning += ": kafka://HOST:PORT/TOPIC or a folder"
+    return option(name, meaning, required=True, type=open_log)
 
 
 def duration(text: str) -> timedelta:

@@ -52,7 +52,7 @@ def _paced(default: Pace) -> Option:
             "catch up in one batch, so that no row counts as late, then stop",
             action="store_true",
         )(mode)
-        option("--max-records", "log records a batch", type=int, default=default.max_records)(parser)
+        option("--max-records", "records a batch", type=int, default=default.max_records)(parser)
         option("--max-files", "bronze files a batch", type=int, default=default.max_files)(parser)
 
     return add_options

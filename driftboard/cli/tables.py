@@ -18,6 +18,7 @@ from driftboard.cli.options import (
     TABLE,
     TOPIC,
     command,
+    instant,
     log,
     option,
     path,
@@ -90,7 +91,7 @@ def build_warehouse_arrivals(spark: SparkSession, args: Namespace) -> None:
 @command(
     RAW,
     ROOT,
-    option("--run-date", "last load date to take in; by default yesterday", type=date.fromisoformat),
+    option("--run-date", "last load date; by default yesterday", type=date.fromisoformat),
 )
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge each day's new loads into predictions, arrivals and the daily mart, oldest first."""
@@ -112,11 +113,18 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(spark, args.bronze, args.table, schemas.MESSAGE_KINDS[args.topic])
 
 
-@command(TOPIC, LOG, TABLE, path("--set-aside", "table for what can't be replayed"), *REPORTING)
+@command(
+    TOPIC,
+    LOG,
+    TABLE,
+    path("--set-aside", "table for what can't be replayed"),
+    option("--since", "spare hours that begin earlier, such as a half-expired one", type=instant),
+    *REPORTING,
+)
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hours of a compacted bronze table that the retained log covers."""
     kind = schemas.MESSAGE_KINDS[args.topic]
-    hours = recovery.replay(spark, args.log, args.table, args.set_aside, kind)
+    hours = recovery.replay(spark, args.log, args.table, args.set_aside, kind, args.since)
     report(hours.filter("replaced").orderBy("date", "hour"), args)
 
 

@@ -20,7 +20,7 @@ from driftboard.operators import reliability, warehouse
 from driftboard.operators.timeline import distinct_days
 from driftboard.sources import parquet, storage
 from driftboard.sources.scratch import new_folder
-from driftboard.sources.staged import DAY_COLUMN, StagedTable, day_folder, stored_days
+from driftboard.sources.staged import DAY_COLUMN, NewDays, StagedTable, day_folder, stored_days
 
 logger = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ class IncrementalWarehouse:
         return waiting
 
     def _apply(self, change: str, copies: DataFrame, days: list[date]) -> None:
-        self.predictions.rewrite_days(change, lambda: (self._merged_predictions(copies, days), days))
+        self.predictions.rewrite_days(change, lambda: self._merged_predictions(copies, days))
         logger.info("the loads of %s touch %d days of predictions", change, len(days))
 
         if self.top >= Layer.ARRIVALS:
@@ -94,11 +94,11 @@ class IncrementalWarehouse:
             if self.top >= Layer.DAILY_MART:
                 self.daily_mart.rewrite_days(change, lambda: self._summarised(affected))
 
-    def _merged_predictions(self, copies: DataFrame, days: list[date]) -> DataFrame:
+    def _merged_predictions(self, copies: DataFrame, days: list[date]) -> NewDays:
         stored = self.predictions.read_days(days).select(*copies.columns)
-        return _predictions(stored.unionByName(copies))
+        return _predictions(stored.unionByName(copies)), days
 
-    def _merged_arrivals(self, changed: list[date]) -> tuple[DataFrame, list[date]]:
+    def _merged_arrivals(self, changed: list[date]) -> NewDays:
         """Rebuild the arrivals within one trip gap of a changed day, and keep all others.
 
         Such an arrival consists of predictions of changed days and of stored arrivals that are as
@@ -111,7 +111,7 @@ class IncrementalWarehouse:
         rebuilt = _arrivals(self.predictions.read_days(days)).filter(reopened)
         return self.arrivals.read_days(days).filter(~reopened).unionByName(rebuilt), days
 
-    def _summarised(self, days: list[date]) -> tuple[DataFrame, list[date]]:
+    def _summarised(self, days: list[date]) -> NewDays:
         return reliability.by_day(self.arrivals.read_days(days)), days
 
     def _table(self, name: str, like: DataFrame) -> StagedTable:

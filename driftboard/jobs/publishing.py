@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from driftboard.functions.measures import total
 from driftboard.operators import polls
+from driftboard.sources import schemas
 from driftboard.sources.message_log import MessageLog
 from driftboard.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
 
-_BUILDERS = {
-    "arrivals": (polls.ARRIVALS, polls.arrival_messages),
+# Statuses and disruptions hardly change between polls, so each content is sent only once.
+_SENT_ONCE = {
     "status": (polls.STATUSES, polls.status_messages),
     "disruptions": (polls.DISRUPTIONS, polls.disruption_messages),
 }
@@ -34,12 +35,20 @@ def publish(responses: DataFrame, topic: str, log: MessageLog, rejects: str) ->
 
     Messages are stored before they are sent, so a task that is retried sends the same ones again.
     """
-    endpoint, build_messages = _BUILDERS[topic]
-    polls.rejects(responses, endpoint).write.mode("append").parquet(rejects)
-    outbox = materialise(build_messages(responses), "outbox")
+    outbox, rejected = _sort_out(responses, topic)
+    rejected.write.mode("append").parquet(rejects)
     log.append(outbox)
 
     skipped = total("n_skipped") if "n_skipped" in outbox.columns else F.lit(0)
     n_sent, n_skipped = outbox.agg(F.count("*"), skipped).first()
     logger.info("%s: %d messages sent, %d repeats skipped", topic, n_sent, n_skipped)
     return Published(outbox, n_sent, n_skipped)
+
+
+def _sort_out(responses: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
+    """The stored messages and the rejects. Predictions, the bulk of the feed, are parsed once."""
+    if topic == schemas.ARRIVAL.topic:
+        drafts = materialise(polls.arrival_drafts(responses), "outbox")
+        return polls.accepted(drafts), polls.rejected(drafts, polls.ARRIVALS)
+    endpoint, distinct_messages = _SENT_ONCE[topic]
+    return materialise(distinct_messages(responses), "outbox"), polls.rejects(responses, endpoint)

@@ -1,12 +1,14 @@
 """Putting bronze right after a bug or a killed batch."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftboard.functions.measures import total
+from driftboard.functions.times import HOUR, floor_to
 from driftboard.operators import messages
 from driftboard.operators.joins import lookup
 from driftboard.sources import parquet, schemas, storage
@@ -17,7 +19,7 @@ from driftboard.sources.splits import spread
 
 logger = logging.getLogger(__name__)
 
-_HOUR = schemas.HOUR_PARTITION.names
+_PARTITION = schemas.HOUR_PARTITION.names
 _DATA_FILE = schemas.record(
     schemas.HOUR_PARTITION, path=schemas.TEXT, n_rows=schemas.BIGINT, committed=T.BooleanType()
 )
@@ -29,6 +31,7 @@ def replay(
     table: str,
     set_aside: str,
     kind: MessageKind = schemas.ARRIVAL,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the hours of a bronze table that the retained log covers; one row per hour results.
 
@@ -36,6 +39,9 @@ def replay(
     receipt time go to ``set_aside`` with the bad records: their partition holds rows from all of
     history, which the log can't restore. ``table`` must be a compacted or published table, not one
     that a stream is writing.
+
+    If part of the log's oldest hour has expired, replacing that hour would lose rows. Hours that
+    begin before ``since`` are left alone.
     """
     parsed = messages.parse_records(spread(log.read(spark)), kind)
     flaw = F.coalesce("flaw", F.when(F.isnull("ingested_at"), "no_ingested_at"))
@@ -44,21 +50,24 @@ def replay(
     )
     snapshot = materialise(parsed, "replay")
 
-    rows = messages.with_hour_partition(snapshot.filter(F.isnull("flaw")).select(*kind.fields.names))
-    parquet.replace_partitions(parquet.cluster_by(rows, _HOUR), table, _HOUR)
+    good = snapshot.filter(F.isnull("flaw")).select(*kind.fields.names)
+    if since is not None:
+        good = good.filter(floor_to("ingested_at", HOUR) >= since)
+    rows = messages.with_hour_partition(good)
+    parquet.replace_partitions(parquet.cluster_by(rows, _PARTITION), table, _PARTITION)
     parquet.replace_table(messages.as_quarantined(snapshot), set_aside)
 
-    replaced = rows.select(*_HOUR, F.lit(True).alias("replaced")).distinct()
+    replaced = rows.select(*_PARTITION, F.lit(True).alias("replaced")).distinct()
     hours = (
         parquet.read(spark, table, kind.bronze)
-        .groupBy(*_HOUR)
+        .groupBy(*_PARTITION)
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("line_id").alias("n_lines"),
             F.max("event_ts").alias("max_event_ts"),
         )
     )
-    return lookup(hours, replaced, _HOUR).fillna(False, ["replaced"])
+    return lookup(hours, replaced, _PARTITION).fillna(False, ["replaced"])
 
 
 def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRIVAL) -> DataFrame:
@@ -69,7 +78,8 @@ def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRI
     """
     if not storage.has_commit_log(spark, table):
         raise ValueError(f"{table} has no commit log to compare its files with")
-    days = [f"{table}/{name}" for name in storage.child_names(spark, table) if name[:5] == "date="]
+    names = storage.child_names(spark, table)
+    days = [f"{table}/{name}" for name in names if name.startswith("date=")]
     if not days:
         return parquet.empty_frame(spark, _DATA_FILE)
 
@@ -102,13 +112,13 @@ def audit_orphans(
     orphans = parquet.replace_table(files.filter(is_orphan).drop("committed"), report)
     logger.info("%d orphan files in %s", orphans.count(), table)
 
-    committed = parquet.cluster_by(parquet.read(spark, table, kind.bronze), _HOUR)
-    published = parquet.replace_table(committed, copy, _HOUR)
-    hours = files.groupBy(*_HOUR).agg(
+    committed = parquet.cluster_by(parquet.read(spark, table, kind.bronze), _PARTITION)
+    published = parquet.replace_table(committed, copy, _PARTITION)
+    hours = files.groupBy(*_PARTITION).agg(
         F.sum("n_rows").alias("n_listed"),
         total(F.when(~is_orphan, F.col("n_rows"))).alias("n_committed"),
         total(F.when(is_orphan, F.col("n_rows"))).alias("n_orphaned"),
         F.bool_or(is_orphan).alias("has_orphans"),
     )
-    copied = published.groupBy(*_HOUR).agg(F.count("*").alias("n_published"))
-    return lookup(hours, copied, _HOUR).fillna(0, ["n_published"])
+    copied = published.groupBy(*_PARTITION).agg(F.count("*").alias("n_published"))
+    return lookup(hours, copied, _PARTITION).fillna(0, ["n_published"])

@@ -16,9 +16,9 @@ WARNING_HORIZON = timedelta(minutes=15)
 # Delays linger after a disruption is called off, and for this long they don't herald a new one.
 _RECOVERY_S = 1800
 
-FOREST = Forest(
-    ("avg_delay_s", "delay_rise_s", "incomplete_share", "n_total", "settled_s"), depth=4, min_leaf=30
-)
+_FEATURES = ("avg_delay_s", "delay_rise_s", "incomplete_share", "n_total", "settled_s")
+
+FOREST = Forest(_FEATURES, depth=4, min_leaf=30)
 
 
 def labelled_windows(health: DataFrame, periods: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def labelled_windows(health: DataFrame, periods: DataFrame) -> DataFrame:
         .filter(~F.coalesce("disrupted", F.lit(False)))
     )
     return with_onset_ahead(undeclared, periods, "window_end", WARNING_HORIZON).select(
-        "line_id", "window_start", "window_end", F.col("onset_ahead").alias("label"), *FOREST.features
+        "line_id", "window_start", "window_end", F.col("onset_ahead").alias("label"), *_FEATURES
     )
 
 

@@ -34,7 +34,8 @@ def line_conditions(predictions: DataFrame) -> DataFrame:
     Drift is the seconds that forecasts slipped per second that passed. ``minutes_watched`` tells
     how long collection has been going, and so how likely it is to stop before the train arrives.
     """
-    steps = with_previous(predictions, rules.STOP_KEY, ["event_ts"], ["event_ts", "expected_arrival"])
+    compared = ["event_ts", "expected_arrival"]
+    steps = with_previous(predictions, rules.STOP_KEY, ["event_ts"], compared)
     passed = seconds_between("previous_event_ts", "event_ts")
     slipped = seconds_between("previous_expected_arrival", "expected_arrival")
     same_trip = (passed <= rules.TRIP_GAP.total_seconds()) & slipped.isNotNull()
@@ -61,9 +62,12 @@ def line_conditions(predictions: DataFrame) -> DataFrame:
 def sightings(predictions: DataFrame) -> DataFrame:
     """Each arrival's outcome beside what was known when it was first seen."""
     seen = F.col("first_event_seen")
-    arrivals = arrivals_from_predictions(predictions, first=("time_to_station",)).withColumns(
-        {"minute": floor_to(seen, MINUTE), "weekday_hour": F.when(~is_weekend(seen), utc_hour(seen))}
-    )
+    timing = {
+        "minute": floor_to(seen, MINUTE),
+        "weekday_hour": F.when(~is_weekend(seen), utc_hour(seen)),
+    }
+    arrivals = arrivals_from_predictions(predictions, first=("time_to_station",))
+    arrivals = arrivals.withColumns(timing)
     described = lookup(arrivals, line_conditions(predictions), ["line_id", "minute"])
     return described.select(*rules.ARRIVAL_KEY, "completed", "delay_s", *_FEATURES)
 

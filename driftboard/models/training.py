@@ -78,7 +78,9 @@ class Forest:
         return array_to_vector(F.array(*values)).alias("features")
 
 
-def report_quality(spark: SparkSession, model_dir: str, metrics: Mapping[str, float | None]) -> None:
+def report_quality(
+    spark: SparkSession, model_dir: str, metrics: Mapping[str, float | None]
+) -> None:
     """Log a model's test metrics and store them beside it."""
     logger.info("test quality of %s: %s", model_dir, dict(metrics))
     rows = [(name, None if value is None else float(value)) for name, value in metrics.items()]

@@ -111,8 +111,6 @@ def unknown_lines(raw: DataFrame, lines: DataFrame) -> DataFrame:
 def countdown_violations(raw: DataFrame) -> DataFrame:
     """The warehouse rows whose forecast isn't their event time plus countdown."""
     fields = (*rules.PREDICTION_KEY, "time_to_station", "expected_arrival")
-    return (
-        warehouse.stage(raw, fields)
-        .filter(warehouse.contradicts_countdown())
-        .select("row_fingerprint", *fields, "loaded_at", warehouse.countdown_offset().alias("off_s"))
-    )
+    violations = warehouse.stage(raw, fields).filter(warehouse.contradicts_countdown())
+    offset = warehouse.countdown_offset().alias("off_s")
+    return violations.select("row_fingerprint", *fields, "loaded_at", offset)

@@ -41,9 +41,8 @@ def parse_records(
     Naming the ``fields`` that are needed spares the parser the others.
     """
     wanted = set(kind.fields.names if fields is None else fields) | {"event_type", "event_ts"}
-    texts = records.select(
-        "msg_partition", "msg_offset", "msg_ts", F.col("msg_value").cast("string").alias("value_str")
-    )
+    text = F.col("msg_value").cast("string").alias("value_str")
+    texts = records.select("msg_partition", "msg_offset", "msg_ts", text)
     flaw = (
         F.when(F.isnull("value_str") | (F.octet_length("value_str") == 0), "empty")
         .when(F.isnull("parsed"), "not_object")

@@ -163,7 +163,7 @@ def _touching(nodes: DataFrame, line_segments: DataFrame) -> DataFrame:
         .join(others, ["window_start", "naptan_id"], "left_semi")
         .select("vertex", F.struct("window_start", "naptan_id").alias("other"))
     )
-    near_in_time = F.array(shift("window_start", -step), "window_start", shift("window_start", step))
+    near_in_time = F.array(*(shift("window_start", steps * step) for steps in (-1, 0, 1)))
     stretches = line_segments.select(
         "line_id", F.col("from_naptan_id").alias("naptan_id"), "to_naptan_id"
     )

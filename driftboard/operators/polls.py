@@ -67,36 +67,47 @@ def _parsed_bodies(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def _elements(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
-    numbered = F.posexplode("items").alias("item_no", "item")
-    return _parsed_bodies(polls, endpoint).select("*", numbered).drop("items")
+    """One row per element with the key that it lacks, if any, and one per unreadable response."""
+    n_items, item_no = F.col("n_items"), F.col("item_no")
+    numbered = F.posexplode_outer("items").alias("item_no", "item")
+    return (
+        _parsed_bodies(polls, endpoint)
+        .withColumn("n_items", F.array_size("items"))
+        .select("*", numbered)
+        .filter(n_items.isNull() | item_no.isNotNull())
+        .withColumns(
+            {
+                "item_no": F.coalesce(item_no, F.lit(WHOLE_BODY)),
+                "missing_key": F.when(n_items > 0, endpoint.first_missing_key(F.col("item"))),
+                "n_following": n_items - item_no - 1,
+            }
+        )
+        .drop("items", "n_items")
+    )
 
 
-def _accepted(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
-    return _elements(polls, endpoint).filter(F.isnull(endpoint.first_missing_key(F.col("item"))))
+def _is_rejected() -> Column:
+    return (F.col("item_no") == WHOLE_BODY) | F.isnotnull("missing_key")
 
 
-def rejects(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The unreadable responses, and the elements that lack a required key.
+def accepted(elements: DataFrame) -> DataFrame:
+    """Those elements, or drafts of messages, that have all their required keys."""
+    return elements.filter(~_is_rejected()).drop("missing_key", "n_following")
+
+
+def rejected(elements: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """All that :func:`accepted` leaves out, by position and missing key.
 
     ``n_following`` is what a poller that gave up at the element would have lost after it.
     """
-    missing_keys = F.transform("items", endpoint.first_missing_key)
-    return (
-        _parsed_bodies(polls, endpoint)
-        .select(
-            "poll_id",
-            F.array_size("items").alias("n_items"),
-            F.posexplode_outer(missing_keys).alias("item_no", "missing_key"),
-        )
-        .filter(F.isnull("n_items") | F.isnotnull("missing_key"))
-        .select(
-            F.lit(endpoint.kind.topic).alias("source"),
-            "poll_id",
-            F.coalesce("item_no", F.lit(WHOLE_BODY)).alias("item_no"),
-            "missing_key",
-            (F.col("n_items") - F.col("item_no") - 1).alias("n_following"),
-        )
-    )
+    source = F.lit(endpoint.kind.topic).alias("source")
+    flawed = elements.filter(_is_rejected())
+    return flawed.select(source, "poll_id", "item_no", "missing_key", "n_following")
+
+
+def rejects(polls: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The unreadable responses, and the elements that lack a required key."""
+    return rejected(_elements(polls, endpoint), endpoint)
 
 
 def health(polls: DataFrame, endpoint: Endpoint, lines: DataFrame) -> DataFrame:
@@ -144,17 +155,19 @@ def _camel_case(name: str) -> str:
     return re.sub(r"_(.)", lambda match: match[1].upper(), name)
 
 
-def arrival_messages(polls: DataFrame) -> DataFrame:
-    """One keyed message per accepted prediction, beside its typed fields.
+def arrival_drafts(polls: DataFrame) -> DataFrame:
+    """One keyed message per prediction, beside its typed fields, still to be :func:`accepted`.
 
     Repeats are all kept. The message holds each value as the source wrote it, even a mistyped one.
     """
     payload = schemas.ARRIVAL.payload
     values = {name: F.col(f"item.{_camel_case(name)}") for name in payload.names}
     event_ts = F.col("item.timestamp")
-    return _accepted(polls, ARRIVALS).select(
+    return _elements(polls, ARRIVALS).select(
         "poll_id",
         "item_no",
+        "missing_key",
+        "n_following",
         read_as(values["line_id"], schemas.TEXT).alias("msg_key"),
         _message_text(schemas.ARRIVAL, event_ts, [v.alias(name) for name, v in values.items()]),
         *_version_and_type(schemas.ARRIVAL),
@@ -229,7 +242,7 @@ def disruption_messages(polls: DataFrame) -> DataFrame:
         *(F.to_json(source).alias(f"{name}_json") for name, source in lists.items()),
     )
     firsts = (
-        _accepted(polls, DISRUPTIONS)
+        accepted(_elements(polls, DISRUPTIONS))
         .select(
             "line_id",
             read_as(F.col("item.category"), schemas.TEXT).alias("category"),

@@ -111,11 +111,10 @@ def summary_totals(arrivals: DataFrame, summaries: Mapping[str, DataFrame]) -> D
     Each summary has the columns ``day``, ``n_total`` and ``n_completed``.
     """
     counts = ("n_total", "n_completed")
-    actual = (
-        arrivals.groupBy(utc_date("last_event_seen").alias("day"))
-        .agg(F.count("*").alias("n_arrivals"), F.count_if("completed").alias("n_arrivals_completed"))
-        .withColumn("summary", F.explode(F.lit(list(summaries))))
+    days = arrivals.groupBy(utc_date("last_event_seen").alias("day")).agg(
+        F.count("*").alias("n_arrivals"), F.count_if("completed").alias("n_arrivals_completed")
     )
+    actual = days.withColumn("summary", F.explode(F.lit(list(summaries))))
     claimed = [
         rows.groupBy(F.lit(summary).alias("summary"), "day").agg(
             *(F.sum(name).alias(name) for name in counts)
@@ -156,7 +155,8 @@ def stage_counts(parsed: DataFrame, raw: DataFrame) -> DataFrame:
         )
     )
     loading = raw.agg(F.count("*").alias("warehouse"))
-    return stack(*(row.unpivot([], row.columns, "stage", "n") for row in (landing, building, loading)))
+    totals = (landing, building, loading)
+    return stack(*(row.unpivot([], row.columns, "stage", "n") for row in totals))
 
 
 def compare_arrivals(from_log: DataFrame, from_warehouse: DataFrame) -> DataFrame:

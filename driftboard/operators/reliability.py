@@ -150,8 +150,8 @@ def rank_long_delays(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """All long delays, numbered across the network from the worst, with their line's details."""
     columns = (*rules.ARRIVAL_KEY, "delay_s")
     order = [F.desc("delay_s"), *map(F.asc_nulls_last, ("first_event_seen", *rules.STOP_KEY))]
-    ranked = with_global_rank(arrivals.filter(is_long_delay()).select(*columns), order, "delay_rank")
-    named = ranked.join(lines, "line_id", "left")
+    long_delays = arrivals.filter(is_long_delay()).select(*columns)
+    named = with_global_rank(long_delays, order, "delay_rank").join(lines, "line_id", "left")
     return named.select("delay_rank", *columns, "line_name", "mode_name")
 
 

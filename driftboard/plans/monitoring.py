@@ -55,8 +55,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def engines_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals built from the log beside those built in the warehouse, and where they differ."""
     records = json_table(spark, data_dir, "arrival_topic")
-    staged = warehouse.stage(json_table(spark, data_dir, "warehouse_raw"), SOURCE_FIELDS)
+    copies = warehouse.as_copies(json_table(spark, data_dir, "warehouse_raw"))
     return reconciliation.compare_arrivals(
         arrivals_from_rows(messages.good_messages(records, schemas.ARRIVAL, SOURCE_FIELDS)),
-        warehouse.arrivals(warehouse.predictions(staged)),
+        warehouse.arrivals(warehouse.merge_predictions(copies)),
     )

@@ -1,9 +1,9 @@
 """Alerts for trains that slip badly on a line with no recently declared disruption.
 
 A stream-stream join would pair every late train with every status message of its line, in one task
-per line. Instead one query reads both streams and carries a small table between batches: how far the
-status stream has come, the late trains that still wait for it to reach their time, and one row of
-declared cover per line and half hour.
+per line. Instead one query reads both streams and carries a small table between batches: how far
+the status stream has come, the late trains that still wait for it to reach their time, and one row
+of declared cover per line and half hour.
 """
 
 from dataclasses import dataclass
@@ -93,8 +93,9 @@ class AlertStream:
             needed_from = from_micros(min(decided_until, newest)) - rules.DECLARATION_HORIZON
             cover = cover.filter(F.col("slot") > needed_from)
 
-        ticks = [] if clock is None else [(from_micros(clock),)]
-        self._carried.save(step, stack(waiting, cover, parquet.small_frame(self.spark, ticks, _CLOCK)))
+        reached = [] if clock is None else [(from_micros(clock),)]
+        kept = stack(waiting, cover, parquet.small_frame(self.spark, reached, _CLOCK))
+        self._carried.save(step, kept)
 
     def _raise_alerts(self, candidates: DataFrame, cover: DataFrame, step: int) -> None:
         alerts = signals.unexplained(candidates, cover).withColumn("step", F.lit(step))

@@ -172,10 +172,9 @@ class LineScoreStream:
 
 
 def _tally(arrivals: DataFrame) -> DataFrame:
-    return (
-        arrivals.filter(F.isnotnull("line_id"))
-        .groupBy("line_id", "last_event_seen")
-        .agg(*arrival_counts(*_COUNTS.names, "n_measured"), F.sum(measured_delay()).alias("summed_s"))
+    instants = arrivals.filter(F.isnotnull("line_id")).groupBy("line_id", "last_event_seen")
+    return instants.agg(
+        *arrival_counts(*_COUNTS.names, "n_measured"), F.sum(measured_delay()).alias("summed_s")
     )
 
 

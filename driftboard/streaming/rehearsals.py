@@ -56,7 +56,8 @@ def late_row_drops(
     """
     spark, inbox = board_rows.sparkSession, f"{root}/inbox"
     storage.make_folder(spark, inbox)
-    query = ArrivalStream(spark, inbox, f"{root}/arrivals", f"{root}/checkpoint", delay).start(_EAGER)
+    stream = ArrivalStream(spark, inbox, f"{root}/arrivals", f"{root}/checkpoint", delay)
+    query = stream.start(_EAGER)
     drops, reported = [], -1
     with stopping(query):
         received = F.coalesce("ingested_at", "event_ts")

@@ -1,3 +1,5 @@
+from datetime import timezone
+
 import pytest
 
 from driftboard.jobs import compaction, recovery
@@ -83,6 +85,14 @@ def test_a_replay_replaces_only_the_hours_that_the_log_covers(spark, bronze, tmp
     assert rows_of(reasons) == [("empty",), ("no_ingested_at",)]
 
 
+def test_a_replay_can_spare_an_hour_that_has_partly_expired(spark, bronze, tmp_path):
+    values = [board_row(3000), board_row(HOUR_S)]
+    log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
+    oldest_retained = at(3000).replace(tzinfo=timezone.utc)
+    hours = recovery.replay(spark, log, str(bronze), f"{tmp_path}/aside", since=oldest_retained)
+    assert rows_of(hours.select("hour", "n_rows")) == [(12, 80), (13, 1), (None, 4)]
+
+
 def test_orphan_files_are_reported_left_in_place_and_not_published(spark, tmp_path):
     values = [board_row(0), board_row(0), board_row(HOUR_S)]
     log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))

@@ -50,7 +50,8 @@ def site(tmp_path):
 def test_an_older_status_never_overwrites_a_newer_one(spark, site):
     stream = CurrentStatusStream(spark, site.log, *site.outputs)
     site.resume(stream, [status(60, 6, reason="Signal fault"), status(60, 10)])
-    site.resume(stream, [status(60, 6), status(0, 1), status(99, None), status(0, 9, line_id="teal")])
+    older, unusable, other_line = status(0, 1), status(99, None), status(0, 9, line_id="teal")
+    site.resume(stream, [status(60, 6), older, unusable, other_line])
     site.replay_last_batch(stream)
     current = stream.read().select("line_id", "status_severity", "reason", "msg_offset")
     assert rows_of(current) == [("amber", 6, None, 2), ("teal", 9, None, 5)]
@@ -67,7 +68,8 @@ def test_feed_quality_counts_each_record_once_however_late(spark, site):
 
 def test_a_line_is_scored_over_its_own_latest_hour(spark, site):
     stream = LineScoreStream(spark, site.bronze, *site.outputs)
-    site.resume(stream, rows=[*trip(0), *trip(0, line_id="teal"), *trip(1500, 60), *trip(3600, 200)])
+    trips = [*trip(0), *trip(1500, delay_s=60), *trip(HOUR_S, delay_s=200)]
+    site.resume(stream, rows=[*trips, *trip(0, line_id="teal")])
     site.resume(stream, rows=[board_row(2 * HOUR_S)])
     site.replay_last_batch(stream)
     assert rows_of(stream.read()) == [

@@ -20,10 +20,8 @@ EVENT = record(key=TEXT, time=INSTANT, value=BIGINT)
 def events(seed, count):
     """Events on a grid of half minutes, unique in key and time, with long empty stretches."""
     random = Random(seed)
-    places = {
-        (random.choice(["a", "a", "b", None]), 30 * random.randint(0, 300) + random.choice([0, 10**5]))
-        for _ in range(count)
-    }
+    keys = random.choices(["a", "a", "b", None], k=count)
+    places = {(key, 30 * random.randint(0, 300) + random.choice([0, 10**5])) for key in keys}
     return [
         {"key": key, "time": at(seconds), "value": random.choice([None, *range(5)])}
         for key, seconds in sorted(places, key=repr)
@@ -40,8 +38,8 @@ def test_previous_rows_are_those_of_a_plain_window(spark):
 def test_each_probe_gets_the_latest_change_at_or_before_it(spark):
     probes, changes = events(2, 300) * 2, events(3, 80)
     since = frame(spark, changes, EVENT).withColumnRenamed("time", "since")
-    joined = timeline.as_of(frame(spark, probes, EVENT).drop("value"), since, ["key"], "time", "since")
-    found = records_of(joined)
+    asked = frame(spark, probes, EVENT).drop("value")
+    found = records_of(timeline.as_of(asked, since, ["key"], "time", "since"))
     assert len(found) == len(probes)
     for row in found:
         earlier = [

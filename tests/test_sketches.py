@@ -54,7 +54,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     found = rows_of(profiling.approx_distinct_rollup(spark, data_dir))
     assert len(found) == len(groups)
     for level, line, day, n_rows, *estimates in found:
-        keys = [(r.line_id, r.vehicle_id, r.naptan_id, r.event_ts) for r in groups[level, line, day]]
+        rows = groups[level, line, day]
+        keys = [(row.line_id, row.vehicle_id, row.naptan_id, row.event_ts) for row in rows]
         assert n_rows == len(keys)
         for estimate, exact in zip(estimates, [len(set(keys)), len({key[:2] for key in keys})]):
             assert abs(estimate - exact) <= max(3, 0.05 * exact)

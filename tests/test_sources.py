@@ -34,9 +34,10 @@ def test_connector_rows_become_log_records(spark):
 
 def test_a_folder_log_keeps_a_key_in_one_partition_with_rising_offsets(spark, tmp_path):
     log = FolderLog(f"{tmp_path}/log")
+    shape = record(msg_key=TEXT, msg_value=TEXT, ingested_at=INSTANT)
     for value, seconds in (("first", 0), ("second", DAY_S)):
         message = {"msg_key": "amber", "msg_value": value, "ingested_at": at(seconds)}
-        log.append(frame(spark, [message], record(msg_key=TEXT, msg_value=TEXT, ingested_at=INSTANT)))
+        log.append(frame(spark, [message], shape))
     first, second = rows_of(log.read(spark))
     assert first[0] < second[0] and first[1] == second[1]
     assert rows_of(log.read(spark, NOON.date()).select("msg_value")) == [(b"first",)]

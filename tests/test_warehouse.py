@@ -84,7 +84,8 @@ def test_gaps_in_the_offsets_make_a_count_by_offsets_too_high(spark):
 def test_a_summary_that_lacks_a_day_is_not_conserved(spark):
     arrivals = arrivals_from_rows(frame(spark, [*trip(0), *trip(DAY_S)], schemas.ARRIVAL.fields))
     daily = reliability.by_day(arrivals)
-    totals = reconciliation.summary_totals(arrivals, {"daily": daily.filter(daily.day == NOON.date())})
+    first_day_only = daily.filter(daily.day == NOON.date())
+    totals = reconciliation.summary_totals(arrivals, {"daily": first_day_only})
     assert [(row.n_arrivals, row.n_total, row.conserved) for row in records_of(totals)] == [
         (1, 1, True),
         (1, 0, False),
