@@ -1,11 +1,17 @@
 """Profiles of the landed rows: why they multiply, and what the rules keep and leave out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftboard import rules
-from driftboard.functions.measures import is_identified, is_kept, is_unattributable, statistics
-from driftboard.operators.joins import labels, stack
+from driftboard.functions.measures import (
+    is_identified,
+    is_kept,
+    is_unattributable,
+    statistics,
+    total,
+)
+from driftboard.operators.joins import stack
 
 # Keys that might identify a prediction, each one column finer than the one before.
 CANDIDATE_KEYS = {
@@ -93,17 +99,23 @@ def key_multiplicity(board_rows: DataFrame) -> DataFrame:
     counted, levels = board_rows.filter(is_identified()).withColumn("n", F.lit(1)), []
     for candidate, key in reversed(CANDIDATE_KEYS.items()):
         counted = counted.groupBy(*key).agg(F.sum("n").alias("n"))
-        levels.append(counted.select(F.lit(candidate).alias("candidate"), "n"))
-    every_candidate = labels(board_rows.sparkSession, "candidate", list(CANDIDATE_KEYS))
-    return (
-        stack(every_candidate, *levels)
-        .groupBy("candidate")
-        .agg(
-            F.count("n").alias("n_keys"),
-            F.count_if(F.col("n") > 1).alias("n_repeated"),
-            *statistics("n", "rows", *_SPREAD),
-        )
-    )
+        sizes = counted.groupBy("n").agg(F.count("*").alias("n_keys"))
+        levels.append(sizes.agg(F.lit(candidate).alias("candidate"), *_describe_sizes()))
+    return stack(*reversed(levels))
+
+
+def _describe_sizes() -> list[Column]:
+    """Statistics of rows per key, from the number of keys that have each number of rows."""
+    n, n_keys = F.col("n"), F.col("n_keys")
+    return [
+        total(n_keys).alias("n_keys"),
+        total(F.when(n > 1, n_keys)).alias("n_repeated"),
+        F.min(n).alias("min_rows"),
+        (F.sum(n * n_keys) / F.sum(n_keys)).alias("avg_rows"),
+        F.percentile(n, 0.5, n_keys).alias("p50_rows"),
+        F.percentile(n, 0.99, n_keys).alias("p99_rows"),
+        F.max(n).alias("max_rows"),
+    ]
 
 
 def duplicate_causes(board_rows: DataFrame) -> DataFrame:

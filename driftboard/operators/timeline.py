@@ -1,7 +1,7 @@
 """Operators over a key's history in time order that never sort a whole key in one task.
 
 Each cuts the history into clock slots and does the row-level work per key and slot. What has to
-cross a slot boundary travels in one or two rows per slot, so the only per-key step is bounded by
+cross a slot boundary travels in one row per slot, so the only per-key step is bounded by
 the calendar and not by the amount of data.
 """
 
@@ -32,22 +32,26 @@ def with_previous(
 
     ``order`` starts with a timestamp column and must be unique within a key.
     """
-    in_slot = Window.partitionBy("_slot", *keys).orderBy(*order)
-    across_slots = Window.partitionBy(*keys).orderBy(*order)
-
-    def lagged(window):
-        return {f"previous_{name}": F.lag(name).over(window) for name in columns}
+    previous = {name: f"previous_{name}" for name in columns}
+    slotted = rows.withColumn("_slot", floor_to(order[0], slot)).repartition("_slot", *keys)
 
-    marked = rows.withColumn("_slot", floor_to(order[0], slot)).withColumns(
-        {
-            "_opens": F.lag(order[0]).over(in_slot).isNull(),
-            "_closes": F.lead(order[0]).over(in_slot).isNull(),
-            **lagged(in_slot),
-        }
+    in_slot = Window.partitionBy("_slot", *keys).orderBy(*order)
+    followers = slotted.select(
+        *rows.columns,
+        *(F.lag(name).over(in_slot).alias(lagged) for name, lagged in previous.items()),
+        F.lag(order[0]).over(in_slot).isNotNull().alias("_follows"),
+    ).filter("_follows")
+
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    slot_ends = slotted.groupBy("_slot", *keys).agg(
+        *(F.min_by(name, position).alias(name) for name in rows.columns if name not in keys),
+        *(F.max_by(name, position).alias(lagged) for name, lagged in previous.items()),
+    )
+    across_slots = Window.partitionBy(*keys).orderBy("_slot")
+    openers = slot_ends.select(
+        *rows.columns, *(F.lag(name).over(across_slots).alias(name) for name in previous.values())
     )
-    edges = marked.filter(F.col("_opens") | F.col("_closes"))
-    openers = edges.withColumns(lagged(across_slots)).filter("_opens")
-    return marked.filter(~F.col("_opens")).unionByName(openers).drop("_slot", "_opens", "_closes")
+    return followers.drop("_follows").unionByName(openers)
 
 
 def as_of(
