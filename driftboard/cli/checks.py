@@ -1,4 +1,4 @@
-"""Commands that judge the data. Each prints its whole report first, and only then fails."""
+"""Commands that judge the data. Each prints its report first, and only then fails."""
 
 from argparse import Namespace
 from datetime import date, datetime, timezone
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.cli.options import (
+    BRONZE,
     FAILED,
     LINES,
     LOG,
@@ -17,11 +18,13 @@ from driftboard.cli.options import (
     command,
     instant,
     option,
+    path,
     report,
 )
-from driftboard.jobs import warehouse
-from driftboard.operators import loads, reconciliation
+from driftboard.jobs import lag, warehouse
+from driftboard.operators import calibration, loads, reconciliation
 from driftboard.operators.data_tests import ERROR
+from driftboard.sources import parquet, schemas
 from driftboard.sources.scratch import materialise
 
 DAY = option("--day", "only this UTC day, as YYYY-MM-DD", type=date.fromisoformat)
@@ -63,10 +66,40 @@ def reconcile_hours(spark: SparkSession, args: Namespace) -> None:
     report(reconciliation.by_hour(records, raw, args.day).orderBy("hour_start"), args)
 
 
+@command(LOG, RAW, DAY, *REPORTING)
+def reconcile_messages(spark: SparkSession, args: Namespace) -> int:
+    """Fail if any good message in the log is missing from the warehouse, and show when."""
+    records, raw = args.log.read(spark), spark.read.parquet(args.raw)
+    windows = reconciliation.by_message(records, raw, args.day)
+    return _judge(windows, F.col("n_missing") > 0, args, "window_start")
+
+
 @command(RAW, option("--loaded-since", "only rows loaded from then on", type=instant), *REPORTING)
 def load_latency(spark: SparkSession, args: Namespace) -> None:
     """Show per hour of receipt how long rows took to reach the warehouse."""
     report(loads.latency_by_hour(spark.read.parquet(args.raw), args.loaded_since), args)
 
 
-COMMANDS = (build_warehouse, check_freshness, reconcile, reconcile_hours, load_latency)
+@command(LOG, path("--event-types", "table for the record count of each event type"), *REPORTING)
+def measure_lag(spark: SparkSession, args: Namespace) -> None:
+    """Show how far receipt lags behind event time in the arrival log."""
+    report(lag.measure_lag(args.log.read(spark), args.event_types), args)
+
+
+@command(BRONZE, *REPORTING)
+def explain_cutoff(spark: SparkSession, args: Namespace) -> None:
+    """Show how many of bronze's arrivals the stream has finalised, and how many it holds."""
+    rows = parquet.read(spark, args.bronze, schemas.ARRIVAL.fields)
+    report(calibration.stream_cutoff(rows), args)
+
+
+COMMANDS = (
+    build_warehouse,
+    check_freshness,
+    reconcile,
+    reconcile_hours,
+    reconcile_messages,
+    load_latency,
+    measure_lag,
+    explain_cutoff,
+)

@@ -4,7 +4,7 @@ import argparse
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +74,19 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def yesterday() -> date:
+    """The latest UTC day that is over."""
+    return datetime.now(timezone.utc).date() - timedelta(days=1)
+
+
+def past_day(text: str) -> date:
+    """A UTC day that is over, so that nothing more can be loaded on it."""
+    day = date.fromisoformat(text)
+    if day > yesterday():
+        raise argparse.ArgumentTypeError(f"{day} isn't over yet")
+    return day
+
+
 def setting(text: str) -> tuple[str, str]:
     """A ``key=value`` pair."""
     key, value = text.split("=", 1)

@@ -2,7 +2,6 @@
 
 import logging
 from argparse import Namespace
-from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +20,11 @@ from driftboard.cli.options import (
     instant,
     log,
     option,
+    past_day,
     path,
     report,
+    yesterday,
 )
-from driftboard.functions.times import DAY
 from driftboard.jobs import compaction, marts, publishing, recovery, silver, warehouse
 from driftboard.jobs.incremental import IncrementalWarehouse
 from driftboard.operators.loads import LOADER_ZONE
@@ -88,14 +88,10 @@ def build_warehouse_arrivals(spark: SparkSession, args: Namespace) -> None:
     warehouse.build_arrivals(spark.read.parquet(f"{args.root}/predictions"), args.root)
 
 
-@command(
-    RAW,
-    ROOT,
-    option("--run-date", "last load date; by default yesterday", type=date.fromisoformat),
-)
+@command(RAW, ROOT, option("--run-date", "last load date; by default yesterday", type=past_day))
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge each day's new loads into predictions, arrivals and the daily mart, oldest first."""
-    run_date = args.run_date or datetime.now(timezone.utc).date() - DAY
+    run_date = args.run_date or yesterday()
     applied = IncrementalWarehouse(spark.read.parquet(args.raw), args.root).catch_up(run_date)
     logger.info("%d load dates taken in, up to %s", len(applied), run_date)
 

@@ -112,8 +112,7 @@ def audit_orphans(
     orphans = parquet.replace_table(files.filter(is_orphan).drop("committed"), report)
     logger.info("%d orphan files in %s", orphans.count(), table)
 
-    committed = parquet.cluster_by(parquet.read(spark, table, kind.bronze), _PARTITION)
-    published = parquet.replace_table(committed, copy, _PARTITION)
+    published = parquet.replace_table(parquet.read(spark, table, kind.bronze), copy, _PARTITION)
     hours = files.groupBy(*_PARTITION).agg(
         F.sum("n_rows").alias("n_listed"),
         total(F.when(~is_orphan, F.col("n_rows"))).alias("n_committed"),

@@ -8,6 +8,7 @@ from driftboard.functions.measures import all_vanished, statistics
 from driftboard.functions.times import SECOND, floor_to, seconds_between, shift
 from driftboard.operators import graph
 from driftboard.operators.joins import lookup
+from driftboard.operators.sessions import Span, sessionise
 from driftboard.operators.timeline import with_previous
 from driftboard.sources.scratch import materialise
 
@@ -21,6 +22,15 @@ LONGEST_LEG_S = 900
 # A stretch has to be seen this often before routes rely on it.
 MIN_LEGS = 2
 
+_JOURNEY = Span(
+    start="started_at",
+    end="ended_at",
+    first=("first_naptan_id",),
+    last=("last_naptan_id",),
+    greatest=("worst_delay_s",),
+    summed=("n_calls",),
+)
+
 
 def stations(board_rows: DataFrame) -> DataFrame:
     """One row per station, named by its most frequent spelling."""
@@ -115,6 +125,29 @@ def segments(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def journeys(arrivals: DataFrame) -> DataFrame:
+    """Each vehicle's runs along its line, from arrivals that carry their last ``direction``.
+
+    A journey is a vehicle's calls in one direction, up to a pause longer than the longest leg.
+    """
+    vehicle = ("line_id", "vehicle_id", "direction")
+    instants = (
+        _calls(arrivals)
+        .filter(F.isnotnull("direction"))
+        .groupBy(*vehicle, F.col("called_at").alias("started_at"))
+        .agg(
+            F.max("called_at").alias("ended_at"),
+            F.min("naptan_id").alias("first_naptan_id"),
+            F.max("naptan_id").alias("last_naptan_id"),
+            F.count("*").alias("n_calls"),
+            F.max("delay_s").alias("worst_delay_s"),
+        )
+    )
+    return sessionise(instants, vehicle, _JOURNEY, LONGEST_LEG_S * SECOND).select(
+        *instants.columns, seconds_between("started_at", "ended_at").alias("duration_s")
+    )
+
+
 def travel_times(line_segments: DataFrame) -> DataFrame:
     """The fastest typical journey between every two connected stations; changes cost nothing."""
     names = {"origin": "from_naptan_id", "target": "to_naptan_id", "cost": "travel_s"}

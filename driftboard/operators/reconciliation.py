@@ -12,24 +12,28 @@ from driftboard.functions.times import HOUR, floor_to, on_day, utc_date
 from driftboard.operators import reliability
 from driftboard.operators.arrivals import ARRIVAL_COLUMNS, arrivals_from_rows
 from driftboard.operators.joins import side_by_side, stack
-from driftboard.operators.messages import quarantined_records
+from driftboard.operators.messages import good_messages, quarantined_records
 from driftboard.operators.warehouse import stage
 from driftboard.sources import schemas
 
+# The fields that tell one arrival message from another.
+_MESSAGE_IDENTITY = (*rules.PREDICTION_KEY, "ingested_at", "platform_name", "time_to_station")
+
 
 def _sent_on(records: DataFrame, day: date | None) -> DataFrame:
     return records if day is None else records.filter(on_day("msg_ts", day))
 
 
+def _received_on(messages: DataFrame, day: date | None) -> DataFrame:
+    received = messages.filter(F.isnotnull("ingested_at"))
+    return received if day is None else received.filter(on_day("ingested_at", day))
+
+
 def by_hour(records: DataFrame, raw: DataFrame, day: date | None = None) -> DataFrame:
     """Log records by the hour they were sent, beside warehouse rows by the hour of receipt."""
-    in_scope = F.isnotnull("ingested_at") if day is None else on_day("ingested_at", day)
     sent = _sent_on(records, day).select(F.col("msg_ts").alias("at"), F.lit(1).alias("sent"))
-    loaded = (
-        stage(raw, ["ingested_at"])
-        .filter(in_scope)
-        .select(F.col("ingested_at").alias("at"), F.lit(1).alias("loaded"))
-    )
+    received = _received_on(stage(raw, ["ingested_at"]), day)
+    loaded = received.select(F.col("ingested_at").alias("at"), F.lit(1).alias("loaded"))
     return (
         stack(sent, loaded)
         .groupBy(floor_to("at", HOUR).alias("hour_start"))
@@ -79,6 +83,31 @@ def _with_empty_days(days: DataFrame) -> DataFrame:
     return spanned.withColumn("day", F.explode("days")).select("day", *counts)
 
 
+def by_message(records: DataFrame, raw: DataFrame, day: date | None = None) -> DataFrame:
+    """Per five minutes of receipt, the good messages that the warehouse lacks or has too often.
+
+    A file that was never loaded and one that was loaded twice can cancel out in the totals; here
+    they can't. The windows with ``n_missing`` above 0 are the ones to load again.
+    """
+    sent, loaded = F.col("sent"), F.col("loaded")
+    both = stack(
+        good_messages(records, schemas.ARRIVAL, _MESSAGE_IDENTITY).withColumn("sent", F.lit(1)),
+        stage(raw, _MESSAGE_IDENTITY).withColumn("loaded", F.lit(1)),
+    )
+    return (
+        _received_on(both, day)
+        .groupBy(*_MESSAGE_IDENTITY)
+        .agg(F.count(sent).alias("sent"), F.count(loaded).alias("loaded"))
+        .groupBy(floor_to("ingested_at", rules.WINDOW_LENGTH).alias("window_start"))
+        .agg(
+            F.sum(sent).alias("n_topic"),
+            F.sum(loaded).alias("n_warehouse"),
+            total(F.when(sent > loaded, sent - loaded)).alias("n_missing"),
+            total(F.when(loaded > sent, loaded - sent)).alias("n_surplus"),
+        )
+    )
+
+
 def offset_counts(records: DataFrame) -> DataFrame:
     """Per hour, the log's real record count beside the count that its offsets suggest.
 

@@ -39,6 +39,12 @@ def reconcile_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.verdicts(records, json_table(spark, data_dir, "warehouse_raw"))
 
 
+def reconcile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five minutes, the messages that never reached the warehouse or reached it too often."""
+    records = json_table(spark, data_dir, "arrival_topic")
+    return reconciliation.by_message(records, json_table(spark, data_dir, "warehouse_raw"))
+
+
 def offset_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, whether counting the arrival log by its offsets alone can be trusted."""
     return reconciliation.offset_counts(Dataset(spark, data_dir).read("arrival_topic"))

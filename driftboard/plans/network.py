@@ -7,6 +7,10 @@ from driftboard.operators.arrivals import arrivals_from_predictions
 from driftboard.plans import inputs
 
 
+def _directed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals_from_predictions(inputs.predictions(spark, data_dir), last=("direction",))
+
+
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in the feed, each under its most frequent spelling."""
     return network.stations(inputs.board_rows(spark, data_dir))
@@ -14,8 +18,12 @@ def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly trains reach each station in each direction, and the wait that this means."""
-    predictions = inputs.predictions(spark, data_dir)
-    return network.headways(arrivals_from_predictions(predictions, last=("direction",)))
+    return network.headways(_directed_arrivals(spark, data_dir))
+
+
+def vehicle_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of a vehicle along its line, with its ends, its calls and its worst delay."""
+    return network.journeys(_directed_arrivals(spark, data_dir))
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:

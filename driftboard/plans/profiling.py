@@ -1,26 +1,17 @@
 """What the feed looks like, and the evidence for each rule that is applied to it."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from driftboard.operators import calibration, collection, messages, profiling, sketches
+from driftboard.jobs.lag import measure_lag
+from driftboard.operators import calibration, collection, profiling, sketches
 from driftboard.plans.inputs import board_rows, json_table, predictions, rows_by_stop
-from driftboard.sources import parquet, schemas
-from driftboard.sources.scratch import materialise, new_folder
-
-logger = logging.getLogger(__name__)
+from driftboard.sources.scratch import new_folder
 
 
 def skew_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far receipt lags behind event time in the arrival log: the basis for the watermark."""
     records = json_table(spark, data_dir, "arrival_topic")
-    parsed = messages.parse_records(records, schemas.ARRIVAL, ["ingested_at"])
-    clocks = materialise(parsed.select("event_type", "event_ts", "ingested_at"), "clocks")
-    report = new_folder(spark, "event-types")
-    parquet.replace_table(clocks.groupBy("event_type").count(), report)
-    logger.info("the record counts per event type are in %s", report)
-    return calibration.skew_summary(clocks)
+    return measure_lag(records, new_folder(spark, "event-types"))
 
 
 def skew_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

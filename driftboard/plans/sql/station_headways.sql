@@ -1,13 +1,9 @@
--- uses: station_calls, kept_rows
-WITH directions AS (
-    SELECT line_id, vehicle_id, naptan_id, event_ts AS last_event_seen, min(direction) AS direction
-    FROM kept_rows WHERE direction IS NOT NULL GROUP BY 1, 2, 3, 4
-),
-gaps AS (
+-- uses: directed_calls
+WITH gaps AS (
     SELECT line_id, naptan_id, direction,
            called_at - lag(called_at)
                OVER (PARTITION BY line_id, naptan_id, direction ORDER BY called_at) AS headway
-    FROM station_calls JOIN directions USING (line_id, vehicle_id, naptan_id, last_event_seen)
+    FROM directed_calls
 )
 SELECT line_id, naptan_id, direction, count(*) AS n_headways, avg(headway) AS avg_headway_s,
        max(headway) AS max_headway_s, count(*) FILTER (headway <= 60) AS n_bunched,

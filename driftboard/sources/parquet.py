@@ -41,6 +41,8 @@ def read_stream(
     """Follow the Parquet files of a folder, or one such file, reading each of them once."""
     reader = spark.readStream.schema(schema)
     reader = reader.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    # By default a backfilled file would be skipped if it is dated a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if storage.is_file(spark, path):

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from driftboard import rules
 from driftboard.functions.measures import is_arrival_message, is_kept
-from driftboard.functions.times import MINUTE, floor_to, micros_between
+from driftboard.functions.times import MILLISECOND, MINUTE, floor_to, micros_between, shift
 from driftboard.operators import percentiles, warehouse
-from driftboard.operators.calibration import receipt_skew
+from driftboard.operators.calibration import fronts, receipt_skew
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.sources.schemas import BIGINT, INSTANT, INT
 from driftboard.streaming.bronze import BronzeLanding, RawLoad
 from driftboard.streaming.runner import Pace, catch_up, stopping
-from driftboard.streaming.silver import ArrivalStream
+from driftboard.streaming.silver import SILVER_PACE, ArrivalStream
 
 # Start the next batch as soon as there is input.
 _EAGER = Pace(interval=timedelta(0))
@@ -51,8 +51,9 @@ def late_row_drops(
 
     ``watermark`` is the one in force when the delivery came. ``n_dropped_rows`` counts its kept
     rows at or behind it, and ``n_dropped_predictions`` is the stream's own count of what it
-    dropped. Only a row that falls into a later batch than its peers can be late, so more
-    deliveries come closer to live running. The arrivals are left in ``<root>/arrivals``.
+    dropped. Only a row that falls into a later batch than its peers can be late, so a few large
+    deliveries drop little; ``n_late_if_live`` counts the rows that the stream's usual ten-second
+    batches would find late. The arrivals are left in ``<root>/arrivals``.
     """
     spark, inbox = board_rows.sparkSession, f"{root}/inbox"
     storage.make_folder(spark, inbox)
@@ -69,15 +70,22 @@ def late_row_drops(
             drops.append((number, watermark if drops else None, dropped))
             reported = batches[-1].batchId
 
+    delivered = parquet.read(spark, inbox, schemas.record(schemas.ARRIVAL.fields, delivery=INT))
+    return _count_late_rows(delivered, parquet.small_frame(spark, drops, _DROPS), delay)
+
+
+def _count_late_rows(delivered: DataFrame, drops: DataFrame, delay: timedelta) -> DataFrame:
+    live_watermark = shift(floor_to("front", MILLISECOND), -delay)
     return (
-        parquet.read(spark, inbox, schemas.record(schemas.ARRIVAL.fields, delivery=INT))
-        .join(parquet.small_frame(spark, drops, _DROPS), "delivery")
+        delivered.withColumn("slot", floor_to("ingested_at", SILVER_PACE.interval))
+        .join(fronts(delivered.dropna(subset="ingested_at"), SILVER_PACE.interval), "slot", "left")
+        .join(drops, "delivery")
         .groupBy(*_DROPS.names)
         .agg(
-            F.count("*").alias("n_rows"),
             F.count_if(F.col("event_ts") <= F.col("watermark")).alias("n_dropped_rows"),
+            F.count_if(F.col("event_ts") <= live_watermark).alias("n_late_if_live"),
+            F.count("*").alias("n_rows"),
         )
-        .select("delivery", "watermark", "n_rows", "n_dropped_rows", "n_dropped_predictions")
     )
 
 

@@ -1,3 +1,5 @@
+import os
+import time
 from collections import defaultdict
 from datetime import timedelta
 
@@ -12,7 +14,7 @@ from driftboard.streaming import rehearsals
 from driftboard.streaming.bronze import BronzeLanding, RawLoad
 from driftboard.streaming.runner import BACKLOG, Pace, wait_for
 from tests.comparison import assert_same_rows, records_of, rows_of
-from tests.feed import HOUR_S, board_row, deliver, frame, log_records, raw_rows
+from tests.feed import DAY_S, HOUR_S, board_row, deliver, frame, log_records, raw_rows
 
 
 @pytest.fixture
@@ -75,6 +77,18 @@ def test_each_parquet_file_is_loaded_once_with_one_load_time(spark, tmp_path):
     assert from_variants.select("row_fingerprint").distinct().count() == 3
 
 
+def test_a_backfilled_file_is_loaded_however_old_it_is(spark, tmp_path):
+    landing = tmp_path / "landing"
+    load = RawLoad(spark, str(landing), f"{tmp_path}/raw", f"{tmp_path}/checkpoint")
+    deliver(landing, [board_row(0)])
+    wait_for(load.start(BACKLOG))
+    deliver(landing / "backfill", [board_row(60)])
+    a_year_ago = time.time() - 365 * DAY_S
+    os.utime(next((landing / "backfill").iterdir()), (a_year_ago, a_year_ago))
+    wait_for(load.start(BACKLOG))
+    assert load.read().count() == 2
+
+
 def test_latency_covers_every_message_and_exceeds_its_receipt_lag(spark, tmp_path):
     values = [*(board_row(600 * step) for step in range(6)), None]
     records = frame(spark, log_records(values), schemas.LOG_RECORD)

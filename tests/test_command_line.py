@@ -35,6 +35,11 @@ def test_streams_have_their_own_default_pace():
     assert pace_of("stream-arrivals --bronze b --backlog") == BACKLOG
 
 
+def test_a_day_that_is_not_over_cannot_be_refreshed():
+    with pytest.raises(SystemExit, match="2"):
+        cli.main("refresh --raw r --root t --run-date 9999-01-01".split())
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS, ids=lambda command: command.name)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -61,6 +66,7 @@ def test_polled_responses_become_windows_marts_and_warehouse_arrivals(run, store
         "build-warehouse-arrivals --root @warehouse",
         "check-freshness --raw @raw",
         "reconcile --log @log --raw @raw",
+        "reconcile-messages --log @log --raw @raw",
     ):
         assert run(line) == 0, line
     assert stored("windows", "window_end", "avg_delay_s") == [(at(900), 30)]
@@ -68,6 +74,47 @@ def test_polled_responses_become_windows_marts_and_warehouse_arrivals(run, store
     assert stored("warehouse/arrivals", "delay_s") == [(30,)]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stream-windows --bronze {}/board_rows.parquet --length 1h --gap 5m --delay 30s",
+        "stream-predictions --bronze {}/board_rows.parquet",
+        "stream-line-scores --bronze {}/board_rows.parquet",
+        "stream-status-contents --log {}/status_topic.parquet",
+        "stream-current-status --log {}/status_topic.parquet",
+        "stream-feed-quality --log {}/arrival_topic.parquet",
+        "stream-alerts --bronze {0}/board_rows.parquet --status-log {0}/status_topic.parquet",
+        "land --topic disruptions --log {}/disruption_topic.parquet --quarantine @bad",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_stream_command_fills_its_table(run, stored, odd_dir, line):
+    assert run(f"{line.format(odd_dir)} --table @table --checkpoint @checkpoint --backlog") == 0
+    assert stored("table", "*")
+
+
+def test_upkeep_commands_work_on_the_tables_of_the_chain(run, stored, tmp_path):
+    deliver(tmp_path / "log", log_records([*trip(0), board_row(HOUR_S)]), schemas.LOG_RECORD)
+    deliver(tmp_path / "statuses", log_records([feed.status(600, 6)]), schemas.LOG_RECORD)
+    deliver(tmp_path / "raw", raw_rows(trip(0), -8 * HOUR_S), schemas.RAW_TEXT_ROW)
+    for line in (
+        "log-to-windows --log @log --root @chain",
+        "audit-orphans --bronze @chain/bronze/arrivals --table @bronze --orphans @orphans",
+        "replay --log @log --table @bronze --set-aside @aside --since 2025-03-03T12:00",
+        "rebuild-arrivals --bronze @bronze --table @arrivals --gap 5m",
+        "publish-lead-times --arrivals @arrivals --status-log @statuses --root @marts",
+        "explain-cutoff --bronze @bronze --output @cutoff",
+        "measure-lag --log @log --event-types @types --output @lag",
+        "repair-clock --raw @raw --table @repaired",
+    ):
+        assert run(line) == 0, line
+    assert stored("arrivals", "n_predictions") == [(1,)] * 3
+    assert stored("marts/disruption_lead_time", "declared_at", "n_windows") == [(at(600), 2)]
+    assert stored("cutoff", "n_final", "n_held") == [(1, 1)]
+    assert (stored("lag", "p99_s"), stored("types", "*")) == ([(5,)], [("arrival", 3)])
+    assert stored("repaired", "loaded_at") == [(at(0),)] * 2
+
+
 def test_reconciling_a_day_ends_with_that_days_exit_code(run, stored, tmp_path):
     sent = [board_row(0), board_row(DAY_S), board_row(DAY_S)]
     deliver(tmp_path / "log", log_records(sent), schemas.LOG_RECORD)

@@ -114,4 +114,4 @@ def test_a_rehearsal_reports_the_rows_that_fall_behind_the_watermark(spark, tmp_
     first, second = records_of(rehearsals.late_row_drops(rows, str(tmp_path), deliveries=2))
     assert (first.watermark, first.n_rows, first.n_dropped_rows) == (None, 5, 0)
     assert (second.watermark, second.n_rows, second.n_dropped_rows) == (at(480), 4, 2)
-    assert second.n_dropped_predictions == 1
+    assert (second.n_dropped_predictions, second.n_late_if_live) == (1, 2)

@@ -75,6 +75,13 @@ def test_wall_clock_stamps_are_repaired_once_also_at_clock_changes(spark, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/twice"), once)
 
 
+def test_a_lost_message_and_a_doubled_one_do_not_cancel_out(spark):
+    lost, doubled = board_row(0), board_row(0, line_id=None)
+    records = frame(spark, log_records([lost, doubled, None]), schemas.LOG_RECORD)
+    windows = reconciliation.by_message(records, raw_table(spark, raw_rows([doubled] * 2, 60)))
+    assert rows_of(windows) == [(at(0), 2, 2, 1, 1)]
+
+
 def test_gaps_in_the_offsets_make_a_count_by_offsets_too_high(spark):
     records = log_records([board_row(0)] * 2) + log_records([board_row(HOUR_S)], first_offset=5)
     counts = reconciliation.offset_counts(frame(spark, records, schemas.LOG_RECORD))
