@@ -14,10 +14,12 @@ from driftboard import rules
 from driftboard.functions.measures import is_arrival_message, is_kept
 from driftboard.functions.times import MILLISECOND, MINUTE, floor_to, micros_between, shift
 from driftboard.operators import percentiles, warehouse
+from driftboard.operators.arrivals import SOURCE_FIELDS
 from driftboard.operators.calibration import fronts, receipt_skew
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.sources.schemas import BIGINT, INSTANT, INT
+from driftboard.sources.scratch import materialise
 from driftboard.streaming.bronze import BronzeLanding, RawLoad
 from driftboard.streaming.runner import Pace, catch_up, stopping
 from driftboard.streaming.silver import SILVER_PACE, ArrivalStream
@@ -28,32 +30,52 @@ _EAGER = Pace(interval=timedelta(0))
 _DROPS = schemas.record(delivery=INT, watermark=INSTANT, n_dropped_predictions=BIGINT)
 
 
-def _deliveries(rows: DataFrame, time: Column, count: int, root: str) -> Iterator[int]:
-    """Cut rows by time into about equal parts, and put one more into the inbox at each step."""
-    spark = rows.sparkSession
+def _part_number(rows: DataFrame, time: str, n_parts: int) -> Column:
+    """Which of about equal parts, cut at whole minutes and numbered from 1, a row falls in."""
     minute = F.unix_seconds(floor_to(time, MINUTE))
-    fractions = [(part + 1) / count for part in range(count)]
+    fractions = [(part + 1) / n_parts for part in range(n_parts)]
     ends = rows.agg(F.percentile(minute, fractions)).first()[0] or []
-    delivery = sum(((minute > end).cast("int") for end in ends), F.lit(1))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{root}/outbox")
+    return sum(((minute > end).cast("int") for end in ends), F.lit(1))
 
-    for number in range(1, count + 1):
-        staged, delivered = (f"{root}/{box}/delivery={number}" for box in ("outbox", "inbox"))
-        if storage.exists(spark, staged):
-            storage.move_into_place(spark, staged, delivered)
-            yield number
+
+def _deliveries(rows: DataFrame, root: str) -> Iterator[int]:
+    """Store rows by their ``delivery`` number, and put one more into the inbox at each step."""
+    spark, outbox, inbox = rows.sparkSession, f"{root}/outbox", f"{root}/inbox"
+    rows.write.partitionBy("delivery").parquet(outbox)
+    folders = (name.partition("=") for name in storage.child_names(spark, outbox))
+    for number in sorted(int(value) for key, _, value in folders if key == "delivery"):
+        storage.move_into_place(spark, f"{outbox}/delivery={number}", f"{inbox}/delivery={number}")
+        yield number
+
+
+def _in_merged_batches(board_rows: DataFrame, n_parts: int, delay: timedelta) -> DataFrame:
+    """Number the kept rows' deliveries so that the same rows are late as in live running.
+
+    Live, the stream takes a batch every ten seconds, 8,640 a day. Merging batches changes nothing
+    for a row that was in time, but would let a late one through. Such a row therefore waits for the
+    next delivery, by which time the watermark has passed it here as well.
+    """
+    kept = board_rows.filter(is_kept())
+    rows = kept.withColumn("received", F.coalesce("ingested_at", "event_ts"))
+    live_batches = fronts(rows, "received", SILVER_PACE.interval)
+    live_watermark = shift(floor_to("front", MILLISECOND), -delay)
+    waits = F.when(F.col("event_ts") <= live_watermark, 1).otherwise(0)
+    return (
+        rows.withColumn("slot", floor_to("received", SILVER_PACE.interval))
+        .join(materialise(live_batches, "fronts"), "slot")
+        .select(*SOURCE_FIELDS, (_part_number(rows, "received", n_parts) + waits).alias("delivery"))
+    )
 
 
 def late_row_drops(
-    board_rows: DataFrame, root: str, deliveries: int = 4, delay: timedelta = rules.WATERMARK_DELAY
+    board_rows: DataFrame, root: str, n_parts: int = 2, delay: timedelta = rules.WATERMARK_DELAY
 ) -> DataFrame:
-    """Run the arrivals stream in order of receipt and report, per delivery, what came too late.
+    """Run the arrivals stream in order of receipt and report, per delivery, what it dropped.
 
-    ``watermark`` is the one in force when the delivery came. ``n_dropped_rows`` counts its kept
-    rows at or behind it, and ``n_dropped_predictions`` is the stream's own count of what it
-    dropped. Only a row that falls into a later batch than its peers can be late, so a few large
-    deliveries drop little; ``n_late_if_live`` counts the rows that the stream's usual ten-second
-    batches would find late. The arrivals are left in ``<root>/arrivals``.
+    The stream drops the same rows as it would have live, and leaves the same arrivals in
+    ``<root>/arrivals``. ``watermark`` is the one in force when a delivery came, ``n_dropped_rows``
+    counts the rows at or behind it, and ``n_dropped_predictions`` is the stream's own count, which
+    it takes after merging copies.
     """
     spark, inbox = board_rows.sparkSession, f"{root}/inbox"
     storage.make_folder(spark, inbox)
@@ -61,8 +83,7 @@ def late_row_drops(
     query = stream.start(_EAGER)
     drops, reported = [], -1
     with stopping(query):
-        received = F.coalesce("ingested_at", "event_ts")
-        for number in _deliveries(board_rows.filter(is_kept()), received, deliveries, root):
+        for number in _deliveries(_in_merged_batches(board_rows, n_parts, delay), root):
             catch_up(query)
             batches = [p for p in query.recentProgress if p.batchId > reported and p.numInputRows]
             watermark = datetime.fromisoformat(batches[0].eventTime["watermark"])
@@ -70,26 +91,19 @@ def late_row_drops(
             drops.append((number, watermark if drops else None, dropped))
             reported = batches[-1].batchId
 
-    delivered = parquet.read(spark, inbox, schemas.record(schemas.ARRIVAL.fields, delivery=INT))
-    return _count_late_rows(delivered, parquet.small_frame(spark, drops, _DROPS), delay)
-
-
-def _count_late_rows(delivered: DataFrame, drops: DataFrame, delay: timedelta) -> DataFrame:
-    live_watermark = shift(floor_to("front", MILLISECOND), -delay)
     return (
-        delivered.withColumn("slot", floor_to("ingested_at", SILVER_PACE.interval))
-        .join(fronts(delivered.dropna(subset="ingested_at"), SILVER_PACE.interval), "slot", "left")
-        .join(drops, "delivery")
+        parquet.read(spark, inbox, schemas.record(schemas.ARRIVAL.fields, delivery=INT))
+        .join(parquet.small_frame(spark, drops, _DROPS), "delivery")
         .groupBy(*_DROPS.names)
         .agg(
-            F.count_if(F.col("event_ts") <= F.col("watermark")).alias("n_dropped_rows"),
-            F.count_if(F.col("event_ts") <= live_watermark).alias("n_late_if_live"),
             F.count("*").alias("n_rows"),
+            F.count_if(F.col("event_ts") <= F.col("watermark")).alias("n_dropped_rows"),
         )
+        .select("delivery", "watermark", "n_rows", "n_dropped_rows", "n_dropped_predictions")
     )
 
 
-def event_to_warehouse_latency(records: DataFrame, root: str, deliveries: int = 3) -> DataFrame:
+def event_to_warehouse_latency(records: DataFrame, root: str, n_parts: int = 3) -> DataFrame:
     """Run bronze and the warehouse load side by side, and describe the time from event to query.
 
     A row's latency is its recorded lag from event to receipt, plus the measured time from its
@@ -100,13 +114,14 @@ def event_to_warehouse_latency(records: DataFrame, root: str, deliveries: int =
     storage.make_folder(spark, inbox)
     bronze = BronzeLanding.under(root, spark, FolderLog(inbox), schemas.ARRIVAL)
     load = RawLoad(spark, bronze.table, f"{root}/raw", f"{root}/checkpoints/raw")
+    numbered = records.withColumn("delivery", _part_number(records, "msg_ts", n_parts))
     transit = F.lit(None).cast("long")
 
     landing, quarantining = bronze.start(_EAGER)
     with stopping(landing, quarantining):
         loading = load.start(_EAGER)
         with stopping(loading):
-            for _ in _deliveries(records, F.col("msg_ts"), deliveries, root):
+            for _ in _deliveries(numbered, root):
                 sent_at = F.lit(datetime.now(timezone.utc))
                 catch_up(landing)
                 catch_up(loading)

@@ -1,4 +1,5 @@
-from datetime import timedelta
+from collections import defaultdict
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from driftboard.streaming.dedupe import PredictionStream
 from driftboard.streaming.runner import BACKLOG, wait_for
 from driftboard.streaming.silver import ArrivalStream, WindowStream
 from tests import odd_feed
-from tests.comparison import records_of, rows_of, stated
+from tests.comparison import assert_same_rows, records_of, rows_of, stated
 from tests.feed import HOUR_S, at, board_row, deliver, frame, log_records, trip
 
 
@@ -107,11 +108,36 @@ def test_the_chain_changes_nothing_without_new_messages(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/bronze/arrivals").count() == 5
 
 
-def test_a_rehearsal_reports_the_rows_that_fall_behind_the_watermark(spark, tmp_path):
-    early = [board_row(seconds) for seconds in (0, 200, 400, 500, 600)]
-    delayed = [board_row(seconds, ingested_at=at(900)) for seconds in (300, 300, 550, 890)]
-    rows = frame(spark, early + delayed, schemas.ARRIVAL.fields)
-    first, second = records_of(rehearsals.late_row_drops(rows, str(tmp_path), deliveries=2))
-    assert (first.watermark, first.n_rows, first.n_dropped_rows) == (None, 5, 0)
-    assert (second.watermark, second.n_rows, second.n_dropped_rows) == (at(480), 4, 2)
-    assert (second.n_dropped_predictions, second.n_late_if_live) == (1, 2)
+def test_a_rehearsal_drops_the_same_rows_as_a_live_run(spark, folders, resume, tmp_path):
+    events_by_receipt = {0: [0], 400: [400], 420: [280, 280, 281], 900: [100, 890], 9000: [9000]}
+    batches = [
+        [board_row(seconds, ingested_at=at(received)) for seconds in events]
+        for received, events in events_by_receipt.items()
+    ]
+    live_stream = ArrivalStream(spark, *folders)
+    for batch in batches:
+        resume(live_stream, batch)
+    assert written(live_stream) == [("042", 4)]
+
+    rows = frame(spark, [row for batch in batches for row in batch], schemas.ARRIVAL.fields)
+    report = rehearsals.late_row_drops(rows, f"{tmp_path}/rehearsal")
+    totals = report.groupBy().sum("n_rows", "n_dropped_rows", "n_dropped_predictions")
+    assert rows_of(totals) == [(8, 3, 2)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rehearsal/arrivals"), live_stream.read())
+
+
+def test_dropped_rows_are_those_behind_the_watermark_of_their_live_batch(spark, data_dir):
+    batches = defaultdict(list)
+    for row in records_of(stated(data_dir, "kept_rows")):
+        received = row.ingested_at or row.event_ts
+        batches[(received - at(0)) // timedelta(seconds=10)].append(row.event_ts)
+    watermark, n_late = datetime.min, 0
+    for _, events in sorted(batches.items()):
+        n_late += sum(event <= watermark for event in events)
+        newest = max(events) - timedelta(microseconds=max(events).microsecond % 1000)
+        watermark = max(watermark, newest - timedelta(minutes=2))
+
+    report = records_of(live.stream_late_row_drops(spark, data_dir))
+    assert sum(row.n_rows for row in report) == sum(map(len, batches.values()))
+    assert sum(row.n_dropped_rows for row in report) == n_late
+    assert 0 < sum(row.n_dropped_predictions for row in report) <= n_late
