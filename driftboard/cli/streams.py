@@ -31,7 +31,7 @@ from driftboard.streaming.dashboards import (
     LineScoreStream,
 )
 from driftboard.streaming.dedupe import PredictionStream, StatusContentStream
-from driftboard.streaming.runner import BACKLOG, Pace, wait_for
+from driftboard.streaming.runner import BACKLOG, Pace, follow, wait_for
 from driftboard.streaming.silver import SILVER_PACE, ArrivalStream, WindowStream
 
 CHECKPOINT = path("--checkpoint", "folder for the stream's progress; each table needs its own")
@@ -84,7 +84,7 @@ def load_raw(spark: SparkSession, args: Namespace) -> None:
 def stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Append each train arrival to a table once the watermark has finalised it."""
     stream = ArrivalStream(spark, args.bronze, args.table, args.checkpoint, args.delay, args.gap)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
 
 
 @command(BRONZE, TABLE, CHECKPOINT, DELAY, GAP)
@@ -98,28 +98,28 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
     """Append each reliability window to a table as soon as it is final."""
     timing = args.delay, args.gap, args.length
     stream = WindowStream(spark, args.bronze, args.table, args.checkpoint, *timing)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
 
 
 @command(BRONZE, _paced(SILVER_PACE), DELAY)
 def stream_predictions(spark: SparkSession, args: Namespace) -> None:
     """Append one row per prediction to a table, however often it was fetched."""
     stream = PredictionStream(spark, args.bronze, args.table, args.checkpoint, args.delay)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
 
 
 @command(BRONZE, _paced(SILVER_PACE))
 def stream_line_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep each line's on-time score over its latest hour."""
     stream = LineScoreStream(spark, args.bronze, args.table, args.checkpoint)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
 
 
 @command(LOG, _paced(LANDING_PACE))
 def stream_status_contents(spark: SparkSession, args: Namespace) -> None:
     """Pass each distinct status content on once a day."""
     stream = StatusContentStream(spark, args.log, args.table, args.checkpoint)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
 
 
 @command(LOG, _paced(MONITORING_PACE))
@@ -145,7 +145,7 @@ def stream_feed_quality(spark: SparkSession, args: Namespace) -> None:
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each long delay on a line with no recently declared disruption."""
     stream = AlertStream(spark, args.bronze, args.status_log, args.table, args.checkpoint)
-    wait_for(stream.start(chosen_pace(args)))
+    follow(stream.start, chosen_pace(args))
     if args.close:
         stream.close()
 

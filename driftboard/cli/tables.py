@@ -2,6 +2,7 @@
 
 import logging
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -103,10 +104,11 @@ def repair_clock(spark: SparkSession, args: Namespace) -> None:
     report(loads.filter("shifted").orderBy("stored_loaded_at"), args)
 
 
-@command(TOPIC, BRONZE, TABLE)
+@command(TOPIC, BRONZE, TABLE, option("--since", "first day to look at", type=date.fromisoformat))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep a copy of bronze in few large files, rewriting only the hours that have changed."""
-    compaction.compact(spark, args.bronze, args.table, schemas.MESSAGE_KINDS[args.topic])
+    kind = schemas.MESSAGE_KINDS[args.topic]
+    compaction.compact(spark, args.bronze, args.table, kind, args.since)
 
 
 @command(

@@ -60,14 +60,19 @@ def compact(
     source: str,
     destination: str,
     kind: MessageKind = schemas.ARRIVAL,
+    since: date | None = None,
     max_file_bytes: int = MAX_FILE_BYTES,
 ) -> list[Hour]:
-    """Bring the compacted table up to date with ``source`` and list the hours rewritten."""
+    """Bring the compacted table up to date with ``source`` and list the hours rewritten.
+
+    Days before ``since`` aren't even opened, which keeps a scheduled run cheap and protects hours
+    that a replay has rebuilt.
+    """
     storage.make_folder(spark, destination)
-    published = _sizes(spark, destination, kind)
+    published = _sizes(spark, destination, kind, since)
     due = {
         hour: size
-        for hour, size in _sizes(spark, source, kind).items()
+        for hour, size in _sizes(spark, source, kind, since).items()
         if hour not in published or published[hour].n_rows != size.n_rows
     }
     if not due:
@@ -77,7 +82,7 @@ def compact(
     rows = spark.read.schema(kind.bronze).parquet(source)
     _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_HOUR).parquet(staging)
 
-    staged = {hour: size.n_rows for hour, size in _sizes(spark, staging, kind).items()}
+    staged = {hour: size.n_rows for hour, size in _sizes(spark, staging, kind, since).items()}
     for hour, size in due.items():
         require_equal(f"rows in {_folder(hour)}", size.n_rows, staged.get(hour))
 
@@ -112,11 +117,14 @@ def compaction_report(spark: SparkSession, source: str, destination: str) -> Dat
     return lookup(after, before, _HOUR).select(*_HOUR, *totals, "files_before", "files_after")
 
 
-def _sizes(spark: SparkSession, table: str, kind: MessageKind) -> dict[Hour, HourSize]:
+def _sizes(
+    spark: SparkSession, table: str, kind: MessageKind, since: date | None
+) -> dict[Hour, HourSize]:
     """One entry per hour, so 8,760 a year at any volume."""
-    return {
-        (day, hour): HourSize(*size) for day, hour, *size in inventory(spark, table, kind).collect()
-    }
+    hours = inventory(spark, table, kind)
+    if since is not None:
+        hours = hours.filter(F.isnull("date") | (F.col("date") >= since))
+    return {(day, hour): HourSize(*size) for day, hour, *size in hours.collect()}
 
 
 def _folder(hour: Hour) -> str:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftboard.functions.measures import total
-from driftboard.operators import polls
+from driftboard.operators import messages, polls
 from driftboard.sources import schemas
 from driftboard.sources.message_log import MessageLog
+from driftboard.sources.parquet import empty_frame
 from driftboard.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
@@ -33,22 +34,32 @@ class Published:
 def publish(responses: DataFrame, topic: str, log: MessageLog, rejects: str) -> Published:
     """Send the messages in a batch of responses to a log, and append its rejects to a folder.
 
+    Every prediction is sent; a status or disruption only if the log doesn't hold its content yet.
     Messages are stored before they are sent, so a task that is retried sends the same ones again.
     """
-    outbox, rejected = _sort_out(responses, topic)
+    if topic == schemas.ARRIVAL.topic:
+        outbox, rejected = _every_prediction(responses)
+    else:
+        outbox, rejected = _new_contents(responses, topic, log)
     rejected.write.mode("append").parquet(rejects)
-    log.append(outbox)
+    log.append(outbox.messages)
+    logger.info("%s: %d messages sent, %d repeats skipped", topic, outbox.n_sent, outbox.n_skipped)
+    return outbox
 
-    skipped = total("n_skipped") if "n_skipped" in outbox.columns else F.lit(0)
-    n_sent, n_skipped = outbox.agg(F.count("*"), skipped).first()
-    logger.info("%s: %d messages sent, %d repeats skipped", topic, n_sent, n_skipped)
-    return Published(outbox, n_sent, n_skipped)
 
+def _every_prediction(responses: DataFrame) -> tuple[Published, DataFrame]:
+    """Predictions are the bulk of the feed, so one parse serves both messages and rejects."""
+    drafts = materialise(polls.arrival_drafts(responses), "outbox")
+    accepted = polls.accepted(drafts)
+    return Published(accepted, accepted.count(), 0), polls.rejected(drafts, polls.ARRIVALS)
 
-def _sort_out(responses: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
-    """The stored messages and the rejects. Predictions, the bulk of the feed, are parsed once."""
-    if topic == schemas.ARRIVAL.topic:
-        drafts = materialise(polls.arrival_drafts(responses), "outbox")
-        return polls.accepted(drafts), polls.rejected(drafts, polls.ARRIVALS)
+
+def _new_contents(responses: DataFrame, topic: str, log: MessageLog) -> tuple[Published, DataFrame]:
+    spark = responses.sparkSession
     endpoint, distinct_messages = _SENT_ONCE[topic]
-    return materialise(distinct_messages(responses), "outbox"), polls.rejects(responses, endpoint)
+    logged = log.read(spark) if log.exists(spark) else empty_frame(spark, schemas.LOG_RECORD)
+    marked = messages.mark_logged(distinct_messages(responses), logged, endpoint.kind)
+    drafts, is_logged = materialise(marked, "outbox"), F.col("is_logged")
+    counts = drafts.agg(F.count_if(~is_logged), total("n_skipped") + F.count_if(is_logged)).first()
+    new = drafts.filter(~is_logged).drop("is_logged")
+    return Published(new, *counts), polls.rejects(responses, endpoint)

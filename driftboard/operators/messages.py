@@ -83,9 +83,13 @@ def bronze_rows(records: DataFrame, kind: MessageKind) -> DataFrame:
 
 
 def as_quarantined(parsed: DataFrame) -> DataFrame:
-    """The flawed rows of :func:`parse_records` as the quarantine table stores them."""
+    """The flawed rows of :func:`parse_records` as the quarantine table stores them.
+
+    Bytes that aren't UTF-8 become replacement characters, or other tools couldn't read the table.
+    """
+    text = F.make_valid_utf8("value_str").alias("value_str")
     return parsed.filter(F.isnotnull("flaw")).select(
-        "msg_partition", "msg_offset", "msg_ts", "value_str", F.col("flaw").alias("reason")
+        "msg_partition", "msg_offset", "msg_ts", text, F.col("flaw").alias("reason")
     )
 
 
@@ -123,3 +127,17 @@ def mark_repeats(fingerprints: DataFrame) -> DataFrame:
     offset = F.col("msg_offset")
     firsts = with_group_minimum(fingerprints, ["topic", "fingerprint"], offset, "first_offset")
     return firsts.withColumn("is_new", offset == F.col("first_offset"))
+
+
+def mark_logged(drafts: DataFrame, records: DataFrame, kind: MessageKind) -> DataFrame:
+    """Add ``is_logged``: whether a log's records already hold a message with the same payload."""
+    payload = kind.payload.names
+    fingerprint = content_fingerprint(payload).alias("fingerprint")
+    logged = (
+        parse_records(records, kind, payload)
+        .filter(F.col("event_type") == kind.event_type)
+        .select(fingerprint, F.lit(True).alias("is_logged"))
+        .distinct()
+    )
+    marked = drafts.select("*", fingerprint).join(logged, "fingerprint", "left")
+    return marked.fillna(False, ["is_logged"]).drop("fingerprint")

@@ -13,6 +13,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Percentile buffers of whole seconds are small, so a task can hold many before it sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs and micro-batches repeat the same stages. These three let them share compiled code,
+    # which each stream would otherwise generate anew in a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

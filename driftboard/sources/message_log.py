@@ -17,6 +17,9 @@ _KAFKA_SCHEME = "kafka://"
 class MessageLog(Protocol):
     """An append-only log whose records have the columns of ``schemas.LOG_RECORD``."""
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the log can be read yet."""
+
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         """The retained records as a batch: all of them, or those sent on one UTC day."""
 
@@ -29,11 +32,14 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A topic on a broker. Needs Spark's Kafka connector on the class path."""
+    """An existing topic on a broker. Needs Spark's Kafka connector on the class path."""
 
     servers: str
     topic: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        return True
+
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         options = self.read_options(spark, day=day)
         return _sent_on(from_kafka(spark.read.format("kafka").options(**options).load()), day)
@@ -80,6 +86,9 @@ class FolderLog:
     partitions: int = 11
     records_per_file: int = 100_000
 
+    def exists(self, spark: SparkSession) -> bool:
+        return storage.exists(spark, self.path)
+
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         return _sent_on(parquet.read(spark, self.path, schemas.LOG_RECORD), day)
 

@@ -69,6 +69,17 @@ def wait_for(*queries: StreamingQuery) -> None:
             running = [query for query in running if not query.awaitTermination(_FAILURE_POLL_S)]
 
 
+def follow(start: Callable[[Pace], StreamingQuery], pace: Pace) -> None:
+    """Run a stream that has a watermark until it ends.
+
+    A live stream first takes whatever waited while it was down as one batch, so that none of that
+    is dropped for being out of order.
+    """
+    if pace.interval is not None:
+        wait_for(start(BACKLOG))
+    wait_for(start(pace))
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Block until a running query has processed everything delivered before this call."""
     # The first wait can be ended by a trigger that listed its input before the delivery.

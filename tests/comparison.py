@@ -44,9 +44,9 @@ def records_of(result: DataFrame | pa.Table) -> list[SimpleNamespace]:
     return [SimpleNamespace(**dict(zip(names, row))) for row in rows_of(result)]
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same multiset of rows, floats up to their last digits."""
-    assert actual.columns == list(expected.schema.names)
+    assert actual.schema.names == expected.schema.names
     found, wanted = rows_of(actual), rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):

@@ -44,6 +44,11 @@ def test_compaction_keeps_every_row_and_redoes_only_changed_hours(spark, bronze,
     assert_same_rows(stored(spark, compacted), stored(spark, bronze))
 
 
+def test_compaction_can_leave_earlier_days_alone(spark, bronze, compacted):
+    tomorrow = at(24 * HOUR_S).date()
+    assert compaction.compact(spark, str(bronze), str(compacted), since=tomorrow) == [(None, None)]
+
+
 def test_a_large_hour_of_equal_rows_is_split_into_several_files(spark, bronze, compacted):
     n_bytes = sum(path.stat().st_size for path in (bronze / NOON_FOLDER).iterdir())
     compaction.compact(spark, str(bronze), str(compacted), max_file_bytes=n_bytes // 2 + 1)

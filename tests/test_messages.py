@@ -37,6 +37,14 @@ def test_each_bad_record_is_quarantined_with_its_first_flaw_and_its_text(spark):
     assert messages.bronze_rows(records, schemas.ARRIVAL).count() == 1
 
 
+def test_a_record_cut_inside_a_character_is_quarantined_as_readable_text(spark):
+    # Cut off on purpose, for the test.
+    cut = {**log_records([None])[0], "msg_value": '{"towards": "Ö'.encode()[:-1]}
+    records = frame(spark, [cut], schemas.LOG_RECORD)
+    (row,) = records_of(messages.quarantined_records(records, schemas.ARRIVAL))
+    assert (row.value_str, row.reason) == ('{"towards": "\ufffd', "not_object")
+
+
 def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     countdowns = ["due", "30", 1.5, 2**40, True, [30], {"s": 30}]
     records = log_of(spark, [board_row(0, time_to_station=bad, id=17) for bad in countdowns])

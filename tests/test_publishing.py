@@ -6,6 +6,7 @@ from driftboard.jobs.publishing import publish
 from driftboard.operators import messages, polls, status
 from driftboard.plans import ingestion
 from driftboard.sources import schemas
+from driftboard.sources.dataset import Dataset
 from driftboard.sources.message_log import FolderLog
 from tests import feed
 from tests.comparison import assert_same_rows, records_of, rows_of, stated
@@ -75,6 +76,23 @@ def test_status_content_is_published_once_and_reads_back_unchanged(spark, log, t
     assert rows_of(log.read(spark).select("msg_key")) == [(b"amber",)] * 3
 
 
+def test_a_later_run_skips_content_that_the_log_already_holds(spark, log, tmp_path):
+    def counts(*bodies):
+        sent = publish(responses(spark, *bodies), "status", log, f"{tmp_path}/rejects")
+        return sent.n_sent, sent.n_skipped
+
+    assert counts([line(10, None)]) == (2, 0)
+    assert counts([line(10, None)], [line(6, 10)]) == (1, 3)
+    assert log.read(spark).count() == 3
+
+
+def test_publishing_the_same_disruptions_again_sends_nothing(spark, log, tmp_path, data_dir):
+    polled = Dataset(spark, data_dir).read("disruption_polls")
+    first, again = (publish(polled, "disruptions", log, f"{tmp_path}/rejects") for _ in range(2))
+    assert first.n_sent > 0
+    assert (again.n_sent, again.n_skipped) == (0, first.n_sent + first.n_skipped)
+
+
 def test_a_disruption_gets_the_polled_line_and_keeps_its_lists(spark, log, tmp_path):
     stops = [{"naptanId": "S1", "commonName": "Mill Lane", "$type": "Stop"}]
     body = [

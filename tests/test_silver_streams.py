@@ -12,7 +12,7 @@ from driftboard.sources import schemas
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import rehearsals
 from driftboard.streaming.dedupe import PredictionStream
-from driftboard.streaming.runner import BACKLOG, wait_for
+from driftboard.streaming.runner import BACKLOG, Pace, follow, wait_for
 from driftboard.streaming.silver import ArrivalStream, WindowStream
 from tests import odd_feed
 from tests.comparison import assert_same_rows, records_of, rows_of, stated
@@ -58,6 +58,21 @@ def test_a_restart_continues_a_trip_ignores_copies_and_drops_late_rows(spark, fo
     assert written(stream) == [("042", 3)]
 
 
+def test_a_live_stream_loses_nothing_of_a_backlog_that_is_out_of_order(spark, folders, tmp_path):
+    for seconds in (3 * HOUR_S, 2 * HOUR_S, HOUR_S, 0):
+        deliver(tmp_path / "bronze", [board_row(seconds)])
+    stream = ArrivalStream(spark, *folders)
+
+    def start_and_stop_when_idle(pace):
+        query = stream.start(pace)
+        query.processAllAvailable()
+        query.stop()
+        return query
+
+    follow(start_and_stop_when_idle, Pace(timedelta(seconds=1), max_files=1))
+    assert written(stream) == [("042", 1)] * 3
+
+
 def test_draining_releases_held_arrivals_once_and_the_stream_goes_on(spark, folders, resume):
     stream = ArrivalStream(spark, *folders)
     resume(stream, trip(0))
