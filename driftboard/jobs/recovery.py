@@ -20,9 +20,12 @@ from driftboard.sources.splits import spread
 logger = logging.getLogger(__name__)
 
 _PARTITION = schemas.HOUR_PARTITION.names
-_DATA_FILE = schemas.record(
-    schemas.HOUR_PARTITION, path=schemas.TEXT, n_rows=schemas.BIGINT, committed=T.BooleanType()
-)
+
+# A file's path within its table: a folder for each partition column, then its name.
+_PATH_PARTS = len(_PARTITION) + 1
+
+_LISTED_FILE = schemas.record(path=schemas.TEXT, committed=T.BooleanType())
+_DATA_FILE = schemas.record(schemas.HOUR_PARTITION, _LISTED_FILE, n_rows=schemas.BIGINT)
 
 
 def replay(
@@ -74,7 +77,8 @@ def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRI
     """Every Parquet file in a streamed table's folders, its rows, and whether it was committed.
 
     Given the table's root, Spark lists the files in the commit log; given the date folders, those
-    that are really there. A file that was cut off in writing has no readable rows.
+    that are really there. The names are taken from those two listings, because a scan would skip
+    the empty file that a killed task often leaves. A file that was cut off has no readable rows.
     """
     if not storage.has_commit_log(spark, table):
         raise ValueError(f"{table} has no commit log to compare its files with")
@@ -83,22 +87,31 @@ def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRI
     if not days:
         return parquet.empty_frame(spark, _DATA_FILE)
 
-    def reader(file_format: str):
-        return spark.read.format(file_format).options(basePath=table, pathGlobFilter="*.parquet")
-
-    path = F.col("_metadata.file_path").alias("path")
-    hour = [F.col(field.name).cast(field.dataType) for field in schemas.HOUR_PARTITION]
-    listed = reader("binaryFile").load(days).select(*hour, path)
-    logged = reader("binaryFile").load(table).select(path, F.lit(True).alias("committed"))
-    rows = reader("parquet").option("ignoreCorruptFiles", True).schema(kind.bronze).load(days)
+    options = {"basePath": table, "pathGlobFilter": "*.parquet", "ignoreCorruptFiles": True}
+    present = spark.read.schema(kind.bronze).options(**options).parquet(*days)
+    logged = _file_paths(parquet.read(spark, table, kind.bronze))
+    listing = [(path, path in logged) for path in _file_paths(present)]
+
+    scanned_path = F.substring_index("_metadata.file_path", "/", -_PATH_PARTS).alias("path")
+    sizes = present.groupBy(scanned_path).agg(F.count("*").alias("n_rows"))
+    partition = {
+        field.name: F.regexp_extract("path", f"{field.name}=([^/]*)", 1).try_cast(field.dataType)
+        for field in schemas.HOUR_PARTITION
+    }
     return (
-        listed.join(rows.groupBy(path).agg(F.count("*").alias("n_rows")), "path", "left")
-        .join(logged, "path", "left")
-        .fillna({"n_rows": 0, "committed": False})
+        parquet.small_frame(spark, listing, _LISTED_FILE)
+        .join(sizes, "path", "left")
+        .fillna(0, ["n_rows"])
+        .withColumns(partition)
         .select(*_DATA_FILE.names)
     )
 
 
+def _file_paths(scan: DataFrame) -> set[str]:
+    """The files that Spark has listed for a scan, each as its path within the table."""
+    return {"/".join(uri.split("/")[-_PATH_PARTS:]) for uri in scan.inputFiles()}
+
+
 def audit_orphans(
     spark: SparkSession, table: str, copy: str, report: str, kind: MessageKind = schemas.ARRIVAL
 ) -> DataFrame:

@@ -105,11 +105,13 @@ def test_orphan_files_are_reported_left_in_place_and_not_published(spark, tmp_pa
     landing.run(BACKLOG)
     killed = tmp_path / "bronze/arrivals" / NEXT_FOLDER
     deliver(killed, [board_row(HOUR_S)])
-    # A file that is cut off on purpose, for the test.
+    # Two files that are cut off on purpose, for the test.
+    (killed / "empty.parquet").touch()
     (killed / "cut-off.parquet").write_bytes(b"PAR1")
 
     hours = recovery.audit_orphans(spark, landing.table, f"{tmp_path}/copy", f"{tmp_path}/report")
     assert rows_of(hours) == [(DAY, 12, 2, 2, 0, False, 2), (DAY, 13, 2, 1, 1, True, 1)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/report").select("n_rows")) == [(0,), (1,)]
-    assert len(list(killed.glob("*.parquet"))) == 3
+    orphans = dict(rows_of(spark.read.parquet(f"{tmp_path}/report").select("path", "n_rows")))
+    assert sorted(orphans.values()) == [0, 0, 1] and f"{NEXT_FOLDER}/empty.parquet" in orphans
+    assert len(list(killed.glob("*.parquet"))) == 4
     assert_same_rows(stored(spark, tmp_path / "copy"), landing.landed())
