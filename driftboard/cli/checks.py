@@ -3,12 +3,11 @@
 from argparse import Namespace
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.cli.options import (
     BRONZE,
-    FAILED,
     LINES,
     LOG,
     OK,
@@ -17,6 +16,7 @@ from driftboard.cli.options import (
     ROOT,
     command,
     instant,
+    judge,
     option,
     path,
     report,
@@ -25,30 +25,23 @@ from driftboard.jobs import lag, warehouse
 from driftboard.operators import calibration, loads, reconciliation
 from driftboard.operators.data_tests import ERROR
 from driftboard.sources import parquet, schemas
-from driftboard.sources.scratch import materialise
 
 DAY = option("--day", "only this UTC day, as YYYY-MM-DD", type=date.fromisoformat)
 
 
-def _judge(rows: DataFrame, failed: Column, args: Namespace, *order: str) -> int:
-    stored = materialise(rows, "report")
-    report(stored.orderBy(*order), args)
-    return OK if stored.filter(failed).isEmpty() else FAILED
-
-
 @command(RAW, LINES, ROOT, *REPORTING)
 def build_warehouse(spark: SparkSession, args: Namespace) -> int:
     """Build lines, staging and predictions and test them; errors fail, warnings don't."""
     lines = warehouse.read_lines_csv(spark, args.lines)
     tests = warehouse.build_and_test(spark.read.parquet(args.raw), lines, args.root)
-    return _judge(tests, F.col("status") == ERROR, args, "model", "test", "column_name")
+    return judge(tests, F.col("status") == ERROR, args, "model", "test", "column_name")
 
 
 @command(RAW, option("--at", "time of the check; by default now", type=instant), *REPORTING)
 def check_freshness(spark: SparkSession, args: Namespace) -> int:
     """Warn after 30 minutes without a load into the warehouse, and fail after two hours."""
     check = loads.freshness_at(spark.read.parquet(args.raw), args.at or datetime.now(timezone.utc))
-    return _judge(check, F.col("status") == ERROR, args, "checked_at")
+    return judge(check, F.col("status") == ERROR, args, "checked_at")
 
 
 @command(LOG, RAW, DAY, *REPORTING)
@@ -56,7 +49,7 @@ def reconcile(spark: SparkSession, args: Namespace) -> int:
     """Fail unless the log and the warehouse have the same total for the day, or for every day."""
     records, raw = args.log.read(spark, args.day), spark.read.parquet(args.raw)
     verdicts = reconciliation.verdicts(records, raw, args.day)
-    return _judge(verdicts, F.col("exit_code") != OK, args, "day")
+    return judge(verdicts, F.col("exit_code") != OK, args, "day")
 
 
 @command(LOG, RAW, DAY, *REPORTING)
@@ -71,7 +64,7 @@ def reconcile_messages(spark: SparkSession, args: Namespace) -> int:
     """Fail if any good message in the log is missing from the warehouse, and show when."""
     records, raw = args.log.read(spark), spark.read.parquet(args.raw)
     windows = reconciliation.by_message(records, raw, args.day)
-    return _judge(windows, F.col("n_missing") > 0, args, "window_start")
+    return judge(windows, F.col("n_missing") > 0, args, "window_start")
 
 
 @command(RAW, option("--loaded-since", "only rows loaded from then on", type=instant), *REPORTING)

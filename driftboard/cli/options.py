@@ -6,11 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from driftboard import rules
 from driftboard.sources import parquet, schemas
 from driftboard.sources.message_log import open_log
+from driftboard.sources.scratch import materialise
 
 OK, FAILED = 0, 1
 
@@ -105,6 +106,13 @@ def report(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.show, truncate=False)
 
 
+def judge(rows: DataFrame, failed: Column, args: argparse.Namespace, *order: str) -> int:
+    """Give a report in the given order, and then the exit code: a failure if any row failed."""
+    stored = materialise(rows, "report")
+    report(stored.orderBy(*order), args)
+    return OK if stored.filter(failed).isEmpty() else FAILED
+
+
 REPORTING = (
     option("--output", "also store the whole report here, as Parquet", metavar="PATH"),
     option("--show", "print at most so many rows", type=int, default=200, metavar="N"),

@@ -4,7 +4,8 @@ import logging
 from argparse import Namespace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftboard.cli.options import (
     BRONZE,
@@ -19,6 +20,7 @@ from driftboard.cli.options import (
     TOPIC,
     command,
     instant,
+    judge,
     log,
     option,
     past_day,
@@ -36,6 +38,10 @@ logger = logging.getLogger(__name__)
 ARRIVALS = path("--arrivals", "stored arrivals table")
 
 
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return parquet.read(spark, args.arrivals, schemas.ARRIVAL_TRIP)
+
+
 @command(
     TOPIC,
     path("--polls", "Parquet table of API responses"),
@@ -58,7 +64,7 @@ def rebuild_arrivals(spark: SparkSession, args: Namespace) -> None:
 @command(ARRIVALS, TABLE, LENGTH)
 def publish_windows(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the reliability windows from stored arrivals, unless they would lose any."""
-    silver.publish_windows(spark, args.arrivals, args.table, args.length)
+    silver.publish_windows(_arrivals(spark, args), args.table, args.length)
 
 
 @command(LOG, ROOT)
@@ -68,19 +74,18 @@ def log_to_windows(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(ARRIVALS, LINES, ROOT, *REPORTING)
-def publish_marts(spark: SparkSession, args: Namespace) -> None:
-    """Replace the window, hourly and daily tables, and compare their totals with the arrivals."""
+def publish_marts(spark: SparkSession, args: Namespace) -> int:
+    """Replace the window, hourly and daily tables, and fail unless their totals are right."""
     lines = warehouse.read_lines_csv(spark, args.lines)
-    totals = marts.publish_summaries(spark, args.arrivals, lines, args.root)
-    report(totals.orderBy("day", "summary"), args)
+    totals = marts.publish_summaries(_arrivals(spark, args), lines, args.root)
+    return judge(totals, ~F.col("conserved"), args, "day", "summary")
 
 
 @command(ARRIVALS, log("--status-log", "status log"), ROOT)
 def publish_lead_times(spark: SparkSession, args: Namespace) -> None:
     """Replace the status history, and the table of how early the feed saw each disruption."""
     periods = marts.publish_status_history(args.status_log.read(spark), args.root)
-    arrivals = parquet.read(spark, args.arrivals, schemas.ARRIVAL_TRIP)
-    marts.publish_lead_times(arrivals, periods, args.root)
+    marts.publish_lead_times(_arrivals(spark, args), periods, args.root)
 
 
 @command(ROOT)

@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 MAX_FILE_BYTES = 256 * 2**20
 
-_HOUR = schemas.HOUR_PARTITION.names
+_PARTITION = schemas.HOUR_PARTITION.names
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT = schemas.record(schemas.HOUR_PARTITION, first_file=schemas.INT, n_files=schemas.INT)
 
@@ -44,9 +44,9 @@ def inventory(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRIV
     return (
         spark.read.schema(kind.bronze)
         .parquet(table)
-        .groupBy(*_HOUR, "_metadata.file_path", "_metadata.file_size")
+        .groupBy(*_PARTITION, "_metadata.file_path", "_metadata.file_size")
         .count()
-        .groupBy(*_HOUR)
+        .groupBy(*_PARTITION)
         .agg(
             F.count("*").alias("n_files"),
             F.sum("file_size").alias("n_bytes"),
@@ -80,7 +80,7 @@ def compact(
 
     staging = f"{destination.rstrip('/')}.staging/{uuid.uuid4().hex}"
     rows = spark.read.schema(kind.bronze).parquet(source)
-    _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_HOUR).parquet(staging)
+    _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_PARTITION).parquet(staging)
 
     staged = {hour: size.n_rows for hour, size in _sizes(spark, staging, kind, since).items()}
     for hour, size in due.items():
@@ -92,7 +92,7 @@ def compact(
     if outdated := {hour: due[hour] for hour in due.keys() & published.keys()}:
         remaining = spark.read.schema(kind.bronze).parquet(staging)
         replacements = _in_large_files(remaining, outdated, max_file_bytes)
-        parquet.replace_partitions(replacements, destination, _HOUR)
+        parquet.replace_partitions(replacements, destination, _PARTITION)
 
     logger.info("%d hours compacted, %d of them again", len(due), len(outdated))
     return list(due)
@@ -100,12 +100,12 @@ def compact(
 
 def compaction_report(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Per hour of compacted arrival rows, control totals and the files before and after."""
-    before = inventory(spark, source).select(*_HOUR, F.col("n_files").alias("files_before"))
+    before = inventory(spark, source).select(*_PARTITION, F.col("n_files").alias("files_before"))
     totals = ("n_rows", "min_event_ts", "max_event_ts", "sum_tts")
     after = (
         spark.read.schema(schemas.ARRIVAL.bronze)
         .parquet(destination)
-        .groupBy(*_HOUR)
+        .groupBy(*_PARTITION)
         .agg(
             F.count("*").alias("n_rows"),
             F.min("event_ts").alias("min_event_ts"),
@@ -114,7 +114,8 @@ def compaction_report(spark: SparkSession, source: str, destination: str) -> Dat
             F.count_distinct("_metadata.file_name").alias("files_after"),
         )
     )
-    return lookup(after, before, _HOUR).select(*_HOUR, *totals, "files_before", "files_after")
+    both = lookup(after, before, _PARTITION)
+    return both.select(*_PARTITION, *totals, "files_before", "files_after")
 
 
 def _sizes(
@@ -129,7 +130,7 @@ def _sizes(
 
 def _folder(hour: Hour) -> str:
     values = (_NULL_PARTITION if value is None else value for value in hour)
-    return "/".join(f"{name}={value}" for name, value in zip(_HOUR, values))
+    return "/".join(f"{name}={value}" for name, value in zip(_PARTITION, values))
 
 
 def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes: int) -> DataFrame:
@@ -154,11 +155,11 @@ def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes
     placed = lookup(
         rows.filter(on_due_days).withColumn("position", position),
         F.broadcast(parquet.small_frame(spark, layout, _LAYOUT)),
-        _HOUR,
+        _PARTITION,
         "inner",
     )
     return (
         placed.repartitionById(n_tasks, file_no.cast("int"))
         .select(*rows.columns)
-        .sortWithinPartitions(*_HOUR, "line_id", "event_ts")
+        .sortWithinPartitions(*_PARTITION, "line_id", "event_ts")
     )

@@ -105,7 +105,7 @@ class IncrementalWarehouse:
         near, so the days that those span hold all of it, however many midnights it crosses.
         """
         reopened = _is_near(changed)
-        recent = self.arrivals.read().filter(F.col(DAY_COLUMN) >= F.date_sub(F.lit(changed[0]), 1))
+        recent = self.arrivals.read_days(_possible_last_days(changed, self.predictions.days()))
         spanned = F.explode(F.sequence(utc_date("first_event_seen"), DAY_COLUMN))
         days = sorted({*changed, *distinct_days(recent.filter(reopened), spanned)})
         rebuilt = _arrivals(self.predictions.read_days(days)).filter(reopened)
@@ -138,6 +138,16 @@ def _arrivals(predictions: DataFrame) -> DataFrame:
     return arrivals.withColumns(dates).drop("first_loaded_at")
 
 
+def _possible_last_days(changed: Sequence[date], stored: Sequence[date]) -> list[date]:
+    """Where an arrival near a changed day may end: from the day before to the next empty day."""
+    starts = {day.toordinal() - back for day in changed for back in (0, 1)}
+    reached: set[int] = set()
+    for number in map(date.toordinal, stored):
+        if number in starts or number - 1 in reached:
+            reached.add(number)
+    return [date.fromordinal(number) for number in reached]
+
+
 def _is_near(days: Sequence[date]) -> Column:
     earliest = utc_date(shift("first_event_seen", -rules.TRIP_GAP))
     latest = utc_date(shift("last_event_seen", rules.TRIP_GAP))

@@ -1,11 +1,10 @@
 """Replacing the tables that reports read, each in its own folder under ``root``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from driftboard.functions.times import utc_date
 from driftboard.jobs.silver import publish_windows
 from driftboard.operators import reconciliation, reliability, signals, status
-from driftboard.sources import parquet, schemas
 from driftboard.sources.parquet import replace_table
 
 
@@ -19,10 +18,9 @@ def publish_daily(arrivals: DataFrame, lines: DataFrame, root: str) -> DataFrame
     return replace_table(reliability.by_day_with_names(arrivals, lines), f"{root}/mart_daily")
 
 
-def publish_summaries(spark: SparkSession, source: str, lines: DataFrame, root: str) -> DataFrame:
-    """The window, hourly and daily tables; the result compares their totals with ``source``."""
-    arrivals = parquet.read(spark, source, schemas.ARRIVAL_TRIP)
-    windows = publish_windows(spark, source, f"{root}/windows")
+def publish_summaries(arrivals: DataFrame, lines: DataFrame, root: str) -> DataFrame:
+    """The window, hourly and daily tables of stored arrivals; the result compares their totals."""
+    windows = publish_windows(arrivals, f"{root}/windows")
     summaries = {
         "windows": windows.withColumn("day", utc_date("window_start")),
         "mart_hourly": publish_hourly(arrivals, root).withColumn("day", utc_date("hour_start")),

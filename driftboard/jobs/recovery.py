@@ -82,8 +82,7 @@ def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRI
     """
     if not storage.has_commit_log(spark, table):
         raise ValueError(f"{table} has no commit log to compare its files with")
-    names = storage.child_names(spark, table)
-    days = [f"{table}/{name}" for name in names if name.startswith("date=")]
+    days = [f"{table}/date={day}" for day in storage.partition_values(spark, table, "date")]
     if not days:
         return parquet.empty_frame(spark, _DATA_FILE)
 

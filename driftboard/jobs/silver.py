@@ -31,10 +31,9 @@ def rebuild_arrivals(
 
 
 def publish_windows(
-    spark: SparkSession, source: str, destination: str, length: timedelta = rules.WINDOW_LENGTH
+    arrivals: DataFrame, destination: str, length: timedelta = rules.WINDOW_LENGTH
 ) -> DataFrame:
     """Overwrite the window table from stored arrivals, but only if it accounts for all of them."""
-    arrivals = parquet.read(spark, source, schemas.ARRIVAL_TRIP)
     expected = list(arrivals.agg(*arrival_counts("n_total", "n_completed")).first())
     windows = reliability.by_window(arrivals, length)
     n_windows, *found = windows.agg(F.count("*"), total("n_total"), total("n_completed")).first()
@@ -66,4 +65,4 @@ def log_to_windows(spark: SparkSession, log: MessageLog, root: str) -> DataFrame
     if n_predictions > n_kept:
         raise CountMismatch(f"{n_predictions} predictions were made of only {n_kept} bronze rows")
 
-    return publish_windows(spark, silver.table, f"{root}/windows")
+    return publish_windows(silver.read(), f"{root}/windows")

@@ -15,15 +15,12 @@ from driftboard.operators.joins import side_by_side, stack
 from driftboard.operators.messages import good_messages, quarantined_records
 from driftboard.operators.warehouse import stage
 from driftboard.sources import schemas
+from driftboard.sources.message_log import sent_on
 
 # The fields that tell one arrival message from another.
 _MESSAGE_IDENTITY = (*rules.PREDICTION_KEY, "ingested_at", "platform_name", "time_to_station")
 
 
-def _sent_on(records: DataFrame, day: date | None) -> DataFrame:
-    return records if day is None else records.filter(on_day("msg_ts", day))
-
-
 def _received_on(messages: DataFrame, day: date | None) -> DataFrame:
     received = messages.filter(F.isnotnull("ingested_at"))
     return received if day is None else received.filter(on_day("ingested_at", day))
@@ -31,7 +28,7 @@ def _received_on(messages: DataFrame, day: date | None) -> DataFrame:
 
 def by_hour(records: DataFrame, raw: DataFrame, day: date | None = None) -> DataFrame:
     """Log records by the hour they were sent, beside warehouse rows by the hour of receipt."""
-    sent = _sent_on(records, day).select(F.col("msg_ts").alias("at"), F.lit(1).alias("sent"))
+    sent = sent_on(records, day).select(F.col("msg_ts").alias("at"), F.lit(1).alias("sent"))
     received = _received_on(stage(raw, ["ingested_at"]), day)
     loaded = received.select(F.col("ingested_at").alias("at"), F.lit(1).alias("loaded"))
     return (
@@ -48,7 +45,7 @@ def verdicts(records: DataFrame, raw: DataFrame, day: date | None = None) -> Dat
     Quarantined records and an expired log may explain a mismatch, but never excuse it.
     """
     hours = by_hour(records, raw, day).withColumn("day", utc_date("hour_start"))
-    quarantined = quarantined_records(_sent_on(records, day), schemas.ARRIVAL)
+    quarantined = quarantined_records(sent_on(records, day), schemas.ARRIVAL)
     parts = [hours, quarantined.select(utc_date("msg_ts").alias("day"), "reason")]
     if day is not None:
         parts.append(records.sparkSession.range(1).select(F.lit(day).alias("day")))

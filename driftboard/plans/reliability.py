@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftboard.jobs import marts, silver
+from driftboard.jobs import marts
 from driftboard.operators import collection, network, reliability, sketches
 from driftboard.plans import inputs
 from driftboard.sources.scratch import new_folder
@@ -21,9 +21,8 @@ def mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish windows and marts, and show day by day that each accounts for every arrival."""
-    root = new_folder(spark, "marts")
-    silver.rebuild_arrivals(inputs.rows_by_stop(spark, data_dir), f"{root}/arrivals")
-    return marts.publish_summaries(spark, f"{root}/arrivals", inputs.lines(spark, data_dir), root)
+    arrivals, lines = inputs.stored_arrivals(spark, data_dir), inputs.lines(spark, data_dir)
+    return marts.publish_summaries(arrivals, lines, new_folder(spark, "marts"))
 
 
 def line_reliability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,7 @@ def arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reliability_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the arrivals, then publish their five-minute figures per line and station."""
-    root = new_folder(spark, "silver")
-    silver.rebuild_arrivals(inputs.rows_by_stop(spark, data_dir), f"{root}/arrivals")
-    return silver.publish_windows(spark, f"{root}/arrivals", f"{root}/windows")
+    return silver.publish_windows(arrivals_batch(spark, data_dir), new_folder(spark, "windows"))
 
 
 def silver_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ class KafkaLog:
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
         options = self.read_options(spark, day=day)
-        return _sent_on(from_kafka(spark.read.format("kafka").options(**options).load()), day)
+        return sent_on(from_kafka(spark.read.format("kafka").options(**options).load()), day)
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         options = self.read_options(spark, max_records)
@@ -90,7 +90,7 @@ class FolderLog:
         return storage.exists(spark, self.path)
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        return _sent_on(parquet.read(spark, self.path, schemas.LOG_RECORD), day)
+        return sent_on(parquet.read(spark, self.path, schemas.LOG_RECORD), day)
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         max_files = max_records and max(1, max_records // self.records_per_file)
@@ -135,7 +135,8 @@ def open_log(address: str) -> MessageLog:
     return KafkaLog(servers, topic)
 
 
-def _sent_on(records: DataFrame, day: date | None) -> DataFrame:
+def sent_on(records: DataFrame, day: date | None) -> DataFrame:
+    """The records sent on a UTC day, or all of them if none is given."""
     return records if day is None else records.filter(on_day("msg_ts", day))
 
 

@@ -39,6 +39,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in store.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values, as sorted text, for which a folder has a ``<column>=<value>`` partition."""
+    names = (name.partition("=") for name in child_names(spark, folder))
+    return [value for key, _, value in names if key == column]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     store, location = _locate(spark, folder)

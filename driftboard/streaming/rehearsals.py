@@ -42,8 +42,7 @@ def _deliveries(rows: DataFrame, root: str) -> Iterator[int]:
     """Store rows by their ``delivery`` number, and put one more into the inbox at each step."""
     spark, outbox, inbox = rows.sparkSession, f"{root}/outbox", f"{root}/inbox"
     rows.write.partitionBy("delivery").parquet(outbox)
-    folders = (name.partition("=") for name in storage.child_names(spark, outbox))
-    for number in sorted(int(value) for key, _, value in folders if key == "delivery"):
+    for number in sorted(map(int, storage.partition_values(spark, outbox, "delivery"))):
         storage.move_into_place(spark, f"{outbox}/delivery={number}", f"{inbox}/delivery={number}")
         yield number
 

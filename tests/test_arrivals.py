@@ -117,10 +117,10 @@ def test_rebuilding_replaces_the_table_and_reports_unidentified_rows(spark, tmp_
 def test_windows_that_lose_arrivals_are_not_published(spark, tmp_path, monkeypatch):
     source, table = f"{tmp_path}/arrivals", f"{tmp_path}/windows"
     arrivals_of(spark, [*trip(0), *trip(3000)]).write.parquet(source)
-    published = rows_of(silver.publish_windows(spark, source, table))
+    published = rows_of(silver.publish_windows(spark.read.parquet(source), table))
 
     by_window = reliability.by_window
     monkeypatch.setattr(reliability, "by_window", lambda rows, length: by_window(rows.limit(1)))
     with pytest.raises(CountMismatch):
-        silver.publish_windows(spark, source, table)
+        silver.publish_windows(spark.read.parquet(source), table)
     assert rows_of(spark.read.parquet(table)) == published

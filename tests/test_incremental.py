@@ -27,7 +27,8 @@ def assert_equal_to_a_full_build(tables):
     arrivals = warehouse.arrivals(warehouse.predictions(warehouse.stage(tables.raw)))
     assert_same_rows(tables.arrivals.read().select(arrivals.columns), arrivals)
     assert_same_rows(tables.daily_mart.read(), reliability.by_day(arrivals))
-    assert sum(n for (n,) in rows_of(tables.predictions.read().select("n_copies"))) == len(LOADS)
+    n_loaded = tables.raw.count()
+    assert sum(n for (n,) in rows_of(tables.predictions.read().select("n_copies"))) == n_loaded
 
 
 def test_a_late_row_joins_fragments_across_midnight_and_spares_other_days(tables, tmp_path):
@@ -47,6 +48,16 @@ def test_a_late_row_joins_fragments_across_midnight_and_spares_other_days(tables
     assert_equal_to_a_full_build(tables)
 
 
+def test_a_late_row_extends_a_trip_that_runs_through_several_midnights(spark, tmp_path):
+    endless = [board_row(seconds) for seconds in range(0, 3 * DAY_S, 600)]
+    late = [board_row(-600), board_row(0, event_ts=None)]
+    loads = raw_rows(endless, 3 * DAY_S) + raw_rows(late, 4 * DAY_S)
+    tables = IncrementalWarehouse(frame(spark, loads, schemas.RAW_TEXT_ROW), str(tmp_path))
+    tables.catch_up()
+    assert rows_of(tables.arrivals.read().select("n_predictions")) == [(len(endless) + 1,)]
+    assert_equal_to_a_full_build(tables)
+
+
 def test_a_run_that_dies_between_tables_is_completed_by_the_next(tables, monkeypatch):
     tables.catch_up(DAY_TWO)
     replace_partitions = parquet.replace_partitions
