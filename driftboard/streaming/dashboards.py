@@ -81,9 +81,8 @@ class CurrentStatusStream:
         """Start the stream, or resume it from its checkpoint."""
         records = self.log.read_stream(self.spark, pace.max_records)
         statuses = declared_statuses(records, *schemas.STATUS.payload.names)
-        return for_each_batch(
-            statuses.select(*CURRENT_STATUS.names), self._merge, self.checkpoint, pace
-        )
+        rows = statuses.select(*CURRENT_STATUS.names)
+        return for_each_batch(rows, self._merge, self.checkpoint, pace, condense=newest_statuses)
 
     def read(self) -> DataFrame:
         """The current status of every line."""
@@ -156,15 +155,15 @@ class LineScoreStream:
         """Start the stream, or resume it from its checkpoint."""
         arrivals = finalised_arrivals(kept_rows(self.spark, self.bronze, pace))
         outcomes = arrivals.select("line_id", "last_event_seen", "completed", "delay_s")
-        return for_each_batch(outcomes, self._rescore, self.checkpoint, pace)
+        return for_each_batch(outcomes, self._rescore, self.checkpoint, pace, condense=_tally)
 
     def read(self) -> DataFrame:
         """The latest score of every line."""
         return _upserted_table(self, LINE_SCORE).read()
 
-    def _rescore(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _rescore(self, new_tallies: DataFrame, batch_id: int) -> None:
         carried = CarriedRows(self.spark, f"{self.checkpoint}/recent", _TALLY)
-        tallies = carried.before(batch_id).unionByName(_tally(arrivals))
+        tallies = carried.before(batch_id).unionByName(new_tallies)
         scores = _score(carried.save(batch_id, _latest_period(tallies)))
         _upserted_table(self, LINE_SCORE).rewrite(
             str(batch_id), lambda stored: upsert(stored, scores, ["line_id"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftboard.functions.times import interval
+from driftboard.sources import parquet
 from driftboard.streaming.settings import stream_defaults
 
 _FAILURE_POLL_S = 0.2
@@ -46,18 +47,21 @@ def for_each_batch(
     checkpoint: str,
     pace: Pace,
     mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Pass each non-empty batch, computed once, to ``handle``, which must tolerate a replay."""
+    """Pass each non-empty batch to ``handle``, which must tolerate a replay.
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+    The batch, or what ``condense`` makes of it, is stored first. However often ``handle`` reads it,
+    and whichever executor is lost meanwhile, the stream's own work is then done only once.
+    """
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        needed = condense(batch) if condense else batch
+        stored = parquet.replace_table(needed, f"{checkpoint}/batch")
+        if not stored.isEmpty():
+            handle(stored, batch_id)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_cached)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_stored)
     return _start(rows.sparkSession, writer, checkpoint, pace)
 
 
