@@ -32,12 +32,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame, label: str) -> DataFrame:
+def materialise(frame: DataFrame, label: str, **writer_options: str) -> DataFrame:
     """Compute a frame once and continue from its stored copy.
 
     This cuts lineage in a way that survives lost executors, and gives later joins the table's
     real size to choose a strategy by.
     """
     path = new_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.options(**writer_options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
