@@ -4,6 +4,8 @@ A dataset folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
 ``<table>.parquet``.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from driftboard.llm.decontamination import find_contamination
 from driftboard.llm.language_model import score_texts
 from driftboard.llm.tokenising import tokenizer_path
 from driftboard.llm.url_filter import ALLOW, BLOCK, UrlRule
-from driftboard.llm.words import utf8, word_count
+from driftboard.llm.words import ALPHANUMERIC_WORD, utf8, word_count
 from driftboard.sources.scratch import materialise, new_folder
 
 # The production recipe.
@@ -81,6 +83,39 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same report in DuckDB's SQL, by comparing every window with every position.
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+        '{ALPHANUMERIC_WORD}') AS words
+    FROM (
+        SELECT doc_id AS id, text, true AS is_document FROM documents
+        UNION ALL SELECT item_id, text, false FROM benchmark)),
+windows AS (
+    SELECT id AS item_id, least(len(words), 10) AS width, unnest([
+        array_to_string(words[i:i + 9], ' ')
+        FOR i IN range(1, greatest(len(words) - 8, 2))]) AS passage
+    FROM texts WHERE NOT is_document AND len(words) > 0),
+stretches AS (
+    SELECT id, unnest(range(1, len(words) - width + 2)) AS start, unnest([
+        array_to_string(words[i:i + width - 1], ' ')
+        FOR i IN range(1, len(words) - width + 2)]) AS passage
+    FROM (SELECT id, words, unnest((SELECT list(DISTINCT width) FROM windows)) AS width
+          FROM texts WHERE is_document)),
+hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (SELECT id, item_id, unnest(range(start, start + width)) AS place
+          FROM stretches JOIN windows USING (passage))
+    GROUP BY id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE is_document
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six folds in seven."""
     return score_texts(read_table(spark, data_dir, "documents"), ~_is_held_out(7)).select(

@@ -8,7 +8,7 @@ which gives the same ids several times faster. Any other kind of tokenizer gets
 import json
 import os
 import string
-from itertools import batched, islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -55,7 +55,7 @@ class Encoder:
         pieces = self._cut(texts)
         ids = pa.array(self._encode_distinct(np.asarray(pieces.vocabulary)), pa.large_binary())
         data, offsets = unpack_binary(ids.take(pieces.codes))
-        return [part.tobytes() + self._end for part in np.split(data, offsets[pieces.bounds[1:-1]])]
+        return [data[a:b].tobytes() + self._end for a, b in pairwise(offsets[pieces.bounds])]
 
     def _cut(self, texts: pa.Array) -> Words:
         data, offsets = unpack_binary(texts)
