@@ -40,7 +40,7 @@ def near_pairs(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKE
 
     waiting = materialise(prints.select("fingerprint").distinct(), "distinct-fingerprints")
     waiting, rings, found = waiting.withColumn("ring", F.lit(0)), [(1 << BITS) - 1], []
-    while rings:
+    while True:
         chains = [chain for bits in rings for chain in _chains(bits, n_segments)]
         first = F.col("ring") * n_segments
         entries = waiting.select(
@@ -55,10 +55,12 @@ def near_pairs(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKE
         found.append(_compare(entries.join(crowded, bucket, "left_anti"), chains, budgets))
 
         split = sorted(row.chain for row in crowded.select("chain").distinct().collect())
+        if not split:
+            return reduce(DataFrame.union, found)
         rings = [chains[index][-1] ^ chains[index][key_end] for index in split]
-        ring = F.array_position(F.lit(split).cast("array<int>"), F.col("chain")).cast("int") - 1
-        waiting = entries.join(crowded, bucket, "left_semi").withColumn("ring", ring)
-    return reduce(DataFrame.union, found)
+        ring = F.array_position(_longs(split), F.col("chain")) - 1
+        members = entries.join(crowded, bucket, "left_semi")
+        waiting = materialise(members.select("fingerprint", ring.alias("ring")), "crowded-members")
 
 
 def _chains(bits: int, n_segments: int) -> list[Chain]:
@@ -73,7 +75,11 @@ def _chains(bits: int, n_segments: int) -> list[Chain]:
 def _mask(chains: list[Chain], number: str, end: int) -> Column:
     """The bits of a row's chain up to and including its segment ``end``."""
     signed = [chain[end] - (chain[end] >> (BITS - 1) << BITS) for chain in chains]
-    return F.lit(signed).cast("array<long>")[F.col(number)]
+    return _longs(signed)[F.col(number)]
+
+
+def _longs(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
 def _compare(entries: DataFrame, chains: list[Chain], budgets: list[int]) -> DataFrame:
