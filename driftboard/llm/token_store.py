@@ -6,7 +6,7 @@ back while each can still be read by itself. A store is a folder of:
 * ``<sha256>.dict``: the dictionary, named by its hash;
 * ``*.tok``: a header with the id width and the dictionary's hash, then one frame for each document.
   The files in order of their names hold the documents in order of their ids;
-* ``index``: a Parquet table of each document's file, byte range and number of ids.
+* ``index``: a Parquet table of each document's file, byte range and range of ids.
 """
 
 import hashlib
@@ -30,10 +30,11 @@ from driftboard.llm.frames import bounded_sample
 from driftboard.llm.tokenising import Encoder
 from driftboard.llm.words import even_slices, text_slices, utf8
 from driftboard.sources import storage
+from driftboard.sources.scratch import materialise
 
 _MAGIC = b"TOKZ"
 _HEADER = "<4sB32s"
-_INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long"
+_INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start long"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def write_token_store(
     id are all written, ordered by a hash of their text.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     definition = context.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     address = new_destination(docs.sparkSession, folder)
 
@@ -89,7 +90,17 @@ def write_token_store(
     n_files = max(context.defaultParallelism, math.ceil(text_bytes / settings.text_bytes_per_file))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _INDEX).write.parquet(f"{address}/index")
+    index = _counted_across_files(materialise(ordered.mapInArrow(write, _INDEX), "token-index"))
+    by_file = index.repartitionByRange(n_files, "start").sortWithinPartitions("start")
+    by_file.write.parquet(f"{address}/index")
+
+
+def _counted_across_files(entries: DataFrame) -> DataFrame:
+    """Add the ids of all earlier files to each ``start``; only one row a file is put in order."""
+    files = entries.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
+    before = F.sum("in_file").over(Window.orderBy("file")) - F.col("in_file")
+    placed = entries.join(files.select("file", before.alias("before")), "file")
+    return placed.withColumn("start", F.col("before") + F.col("start")).select(*entries.columns)
 
 
 def _train_dictionary(examples: list[bytes], size: int) -> bytes:
@@ -107,7 +118,7 @@ def _write_frames(
     encoder: Encoder,
     dictionary: bytes,
 ) -> Iterator[pa.RecordBatch]:
-    """Append a frame for each document, and give their index rows."""
+    """Append a frame for each document, and give index rows that count from the file's start."""
     shared = zstandard.ZstdCompressionDict(dictionary)
     compressor = zstandard.ZstdCompressor(
         dict_data=shared, write_checksum=True, write_dict_id=False
@@ -123,7 +134,7 @@ def _write_frames(
             "offset": bytes_before + np.cumsum(lengths) - lengths,
             "length": lengths,
             "n_tokens": n_tokens,
-            "start_in_file": tokens_before + np.cumsum(n_tokens) - n_tokens,
+            "start": tokens_before + np.cumsum(n_tokens) - n_tokens,
         }
         bytes_before, tokens_before = bytes_before + lengths.sum(), tokens_before + n_tokens.sum()
         yield pa.record_batch(entries)
@@ -145,14 +156,8 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
                 yield entries.select(["doc_id", "start"]).append_column("ids", ids)
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-    # One row for each task that wrote, so this is no larger than Spark's own list of the index
-    # files.
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    before = F.sum("in_file").over(Window.orderBy("file")) - F.col("in_file")
-    starts = files.select("file", before.alias("file_start"))
-    wanted = (index if where is None else index.filter(where)).join(F.broadcast(starts), "file")
-    placed = wanted.withColumn("start", F.col("file_start") + F.col("start_in_file"))
-    return placed.mapInArrow(read, "doc_id long, start long, ids binary")
+    wanted = index if where is None else index.filter(where)
+    return wanted.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _adjoining(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
