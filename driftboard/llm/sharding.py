@@ -69,6 +69,15 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write a new folder for each shard, whose files in order of name hold the slots in order.
+
+    Several tasks share a large shard. ``sharded`` is read twice, so it should be a stored table.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def _place_groups(groups: DataFrame, n_shards: int, block_groups: int) -> DataFrame:
     """The ``shard`` of each ``group`` of so many ``bytes``."""
     tiered = groups.withColumn("tier", F.floor(F.log(float(TIER_RATIO), "bytes")))

@@ -3,12 +3,13 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from driftboard.llm import plans
 from driftboard.llm.differencing import largest_differencing
-from driftboard.llm.sharding import assign_shards
+from driftboard.llm.sharding import assign_shards, write_shards
 from tests.comparison import records_of, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
@@ -72,6 +73,14 @@ def test_odd_rows_all_get_a_slot_and_a_giant_gets_a_shard_to_itself(spark):
     assert corpus.untouched(sharded) == set(corpus.CLASHING) - {"shard", "slot"}
 
 
+def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
+    sharded = spark.range(600).selectExpr("int(id % 2) AS shard", "299 - id DIV 2 AS slot")
+    write_shards(sharded, f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(300))
+
+
 def test_the_report_levels_all_shards(spark, sample_dir):
     texts = dict(corpus.stored_rows(sample_dir, "documents", "doc_id", "text"))
     report = records_of(plans.balanced_shards(spark, sample_dir))
