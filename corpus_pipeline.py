@@ -5,10 +5,13 @@ All stages pass every column on, and the last adds ``shard`` and ``slot``. A tab
 stays one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.llm import decontamination, mixing, quality_rules, sharding, simhash
 from driftboard.llm.plans import N_SHARDS, SOURCE_WEIGHTS, read_table
+from driftboard.session import build_session
 from driftboard.sources.scratch import materialise
 
 
@@ -52,3 +55,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a dataset folder and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder for the shards")
+    args = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus pipeline"), args.dataset), args.shards)
+
+
+if __name__ == "__main__":
+    main()
