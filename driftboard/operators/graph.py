@@ -4,18 +4,11 @@ Iterations run until nothing changes, never to a fixed depth, and each is stored
 the plan nor the cost of a lost executor grows with their number.
 """
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftboard.sources.scratch import materialise
 
-# Up to this many links, a few megabytes, a copy of the network goes to every executor.
-BROADCAST_LINK_LIMIT = 100_000
-
 
 def _edges_downwards(a: str, b: str, pairs: DataFrame) -> DataFrame:
     ends = F.greatest(a, b).alias("vertex"), F.least(a, b).alias("component")
@@ -62,70 +55,32 @@ def connected_components(pairs: DataFrame, a: str, b: str) -> DataFrame:
     return edges
 
 
-def shortest_paths(links: DataFrame, broadcast_limit: int = BROADCAST_LINK_LIMIT) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each other ``target`` it can reach.
 
     ``links`` has one row per ``origin`` and ``target`` with a positive ``cost``. ``n_links`` is
     the fewest links among the cheapest paths.
+
+    Each iteration doubles the links that a path may have. A best path that is longer than the reach
+    so far begins with a best path of exactly that reach, so only those are extended, and the search
+    ends when there is none.
     """
-    links = materialise(links.withColumn("cost", F.col("cost").cast("double")), "links")
-    if links.count() <= broadcast_limit:
-        return _search_from_each_origin(links)
-    return _relax_by_joins(links)
-
-
-def _search_from_each_origin(links: DataFrame) -> DataFrame:
-    """Dijkstra's search over a broadcast network, with the origins shared out among tasks."""
-    context = links.sparkSession.sparkContext
-    outgoing = links.groupBy("origin").agg(F.collect_list(F.struct("target", "cost")))
-    network = context.broadcast({origin: dict(out) for origin, out in outgoing.collect()})
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for origin in batch["origin"]:
-                settled, queue = {}, [(0.0, 0, origin)]
-                while queue:
-                    cost, n_links, stop = heapq.heappop(queue)
-                    if stop not in settled:
-                        settled[stop] = (origin, stop, cost, n_links)
-                        for target, step in network.value.get(stop, {}).items():
-                            heapq.heappush(queue, (cost + step, n_links + 1, target))
-                del settled[origin]
-                yield pd.DataFrame(settled.values(), columns=schema.names)
-
-    schema = _as_paths(links).schema
-    origins = links.select("origin").repartition(context.defaultParallelism, "origin").distinct()
-    return origins.mapInPandas(search, schema)
-
-
-def _as_paths(links: DataFrame) -> DataFrame:
-    return links.select("origin", "target", "cost", F.lit(1).alias("n_links"))
-
-
-def _relax_by_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford by joins: each iteration extends only the paths that the last one improved."""
-    steps = links.select(
-        F.col("origin").alias("target"), F.col("target").alias("next"), F.col("cost").alias("step")
-    )
+    cost, n_links = F.col("cost").cast("double"), F.lit(1).alias("n_links")
     leads_elsewhere = F.col("origin") != F.col("target")
-    paths = _as_paths(links).filter(leads_elsewhere).withColumn("improved", F.lit(True))
-    while not paths.filter("improved").isEmpty():
-        longer = (
-            paths.filter("improved")
-            .join(steps, "target")
-            .select(
-                "origin",
-                F.col("next").alias("target"),
-                (F.col("cost") + F.col("step")).alias("cost"),
-                (F.col("n_links") + 1).alias("n_links"),
-                "improved",
-            )
+    paths = links.select("origin", "target", cost, n_links).filter(leads_elsewhere)
+    paths, reach = materialise(paths, "paths"), 1
+    while not (longest := paths.filter(F.col("n_links") == reach)).isEmpty():
+        onward = paths.toDF("target", "next", "next_cost", "next_links")
+        extended = longest.join(onward, "target").select(
+            "origin",
+            F.col("next").alias("target"),
+            (F.col("cost") + F.col("next_cost")).alias("cost"),
+            (F.col("n_links") + F.col("next_links")).alias("n_links"),
         )
         best = (
-            paths.withColumn("improved", F.lit(False))
-            .unionByName(longer.filter(leads_elsewhere))
+            paths.unionByName(extended.filter(leads_elsewhere))
             .groupBy("origin", "target")
-            .agg(F.min(F.struct("cost", "n_links", "improved")).alias("best"))
+            .agg(F.min(F.struct("cost", "n_links")).alias("best"))
         )
-        paths = materialise(best.select("origin", "target", "best.*"), "paths")
-    return paths.drop("improved")
+        paths, reach = materialise(best.select("origin", "target", "best.*"), "paths"), 2 * reach
+    return paths

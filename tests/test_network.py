@@ -33,13 +33,14 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(501, 1000), 500)
 
 
-@pytest.mark.parametrize("broadcast_limit", [graph.BROADCAST_LINK_LIMIT, 0])
-def test_paths_are_shortest_below_and_beyond_the_broadcast_limit(spark, broadcast_limit):
+@pytest.mark.parametrize("n_shortcuts", [2, 30])
+def test_paths_are_shortest_in_long_and_in_dense_networks(spark, n_shortcuts):
     random = Random(2)
-    ends = sorted({tuple(random.sample("ABCDEFGHIJKL", 2)) for _ in range(30)})
+    shortcuts = {tuple(random.sample("ABCDEFGHIJKL", 2)) for _ in range(n_shortcuts)}
+    ends = sorted({*pairwise("ABCDEFGHIJKLMNOPQRS"), *shortcuts})
     links = [(*pair, random.choice([1.0, 1.5, 2.0, 3.0])) for pair in ends]
     stored = parquet.small_frame(spark, links, record(origin=TEXT, target=TEXT, cost=DOUBLE))
-    assert rows_of(graph.shortest_paths(stored, broadcast_limit)) == paths_by_hand(links)
+    assert rows_of(graph.shortest_paths(stored)) == paths_by_hand(links)
 
 
 def test_travel_times_are_the_shortest_paths_over_stretches_seen_twice(spark, data_dir):
