@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _END_KEY = "__end_of_text__"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,8 +38,10 @@ def with_array(rows: DataFrame, text: str, element: T.StructType, name: str) ->
     """Add a JSON array of objects; null unless the text is one complete array.
 
     An element that isn't an object is null. A field declared as a variant tells an absent key
-    (SQL null) from a JSON null.
+    (SQL null) from a JSON null. Of a repeated key the last wins. Spark's variant parser has only a
+    session setting for that, which it may consult until the plan runs, so it is left switched on.
     """
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     values = F.try_parse_json(_with_end_mark(text))
     only_value = F.when(
         F.try_variant_get(name, f"$[1].{_END_KEY}", "boolean"),
