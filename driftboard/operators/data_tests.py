@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftboard.functions.measures import total
 from driftboard.operators.joins import stack
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -56,24 +57,20 @@ def relationship(column: str, parent: DataFrame) -> DataTest:
     """Fails once for each row whose non-null value isn't in the parent's column of that name."""
     marker = f"_parent_has_{column}"
     known = parent.select(column, F.lit(True).alias(marker)).distinct()
-    orphans = F.count_if(F.isnotnull(column) & F.isnull(marker))
-    return DataTest("relationships", column, orphans, parent=known)
+    orphans = total(F.when(F.isnull(marker), F.col("n_rows")))
+    return DataTest("relationships", column, orphans, per_value=True, parent=known)
 
 
 def run_tests(model: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test with its failures and status. All row tests share one pass."""
     row_tests = [test for test in tests if not test.per_value]
-    reports = []
-    if row_tests:
-        rows = table
-        for test in row_tests:
-            if test.parent is not None:
-                rows = rows.join(test.parent, test.column, "left")
-        reports.append(_report(model, rows, row_tests))
+    reports = [_report(model, table, row_tests)] if row_tests else []
     for test in tests:
         if test.per_value:
             present = table.filter(F.isnotnull(test.column))
             values = present.groupBy(test.column).agg(F.count("*").alias("n_rows"))
+            if test.parent is not None:
+                values = values.join(test.parent, test.column, "left")
             reports.append(_report(model, values, [test]))
     return stack(*reports)
 
