@@ -1,7 +1,7 @@
 """Commands that judge the data. Each prints its report first, and only then fails."""
 
 from argparse import Namespace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from driftboard.jobs import lag, warehouse
 from driftboard.operators import calibration, loads, reconciliation
 from driftboard.operators.data_tests import ERROR
 from driftboard.sources import parquet, schemas
+from driftboard.streaming import progress
 
 DAY = option("--day", "only this UTC day, as YYYY-MM-DD", type=date.fromisoformat)
 
@@ -62,7 +63,10 @@ def reconcile_hours(spark: SparkSession, args: Namespace) -> None:
 @command(LOG, RAW, DAY, *REPORTING)
 def reconcile_messages(spark: SparkSession, args: Namespace) -> int:
     """Fail if any good message in the log is missing from the warehouse, and show when."""
-    records, raw = args.log.read(spark), spark.read.parquet(args.raw)
+    records, raw = args.log.read(spark, args.day), spark.read.parquet(args.raw)
+    if args.day is not None:
+        # A message that was received just before midnight may be sent after it.
+        records = records.union(args.log.read(spark, args.day + timedelta(days=1)))
     windows = reconciliation.by_message(records, raw, args.day)
     return judge(windows, F.col("n_missing") > 0, args, "window_start")
 
@@ -86,6 +90,12 @@ def explain_cutoff(spark: SparkSession, args: Namespace) -> None:
     report(calibration.stream_cutoff(rows), args)
 
 
+@command(option("checkpoints", "checkpoints of streams", nargs="+", metavar="PATH"), *REPORTING)
+def stream_progress(spark: SparkSession, args: Namespace) -> None:
+    """Show each stream's rows read, written and dropped, its longest batch and largest state."""
+    report(progress.summarise(progress.read_progress(spark, *args.checkpoints)), args)
+
+
 COMMANDS = (
     build_warehouse,
     check_freshness,
@@ -95,4 +105,5 @@ COMMANDS = (
     load_latency,
     measure_lag,
     explain_cutoff,
+    stream_progress,
 )

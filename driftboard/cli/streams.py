@@ -2,7 +2,6 @@
 
 import argparse
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +30,7 @@ from driftboard.streaming.dashboards import (
     LineScoreStream,
 )
 from driftboard.streaming.dedupe import PredictionStream, StatusContentStream
-from driftboard.streaming.runner import BACKLOG, Pace, follow, wait_for
+from driftboard.streaming.runner import Pace, wait_for
 from driftboard.streaming.silver import SILVER_PACE, ArrivalStream, WindowStream
 
 CHECKPOINT = path("--checkpoint", "folder for the stream's progress; each table needs its own")
@@ -46,12 +45,7 @@ def _paced(default: Pace) -> Option:
         CHECKPOINT(parser)
         mode = parser.add_mutually_exclusive_group()
         option("--every", "time between batches", type=duration, default=default.interval)(mode)
-        option("--once", "catch up batch by batch, then stop", action="store_true")(mode)
-        option(
-            "--backlog",
-            "catch up in one batch, so that no row counts as late, then stop",
-            action="store_true",
-        )(mode)
+        mode.add_argument("--once", "--backlog", action="store_true", help="catch up, then stop")
         option("--max-records", "records a batch", type=int, default=default.max_records)(parser)
         option("--max-files", "bronze files a batch", type=int, default=default.max_files)(parser)
 
@@ -60,10 +54,8 @@ def _paced(default: Pace) -> Option:
 
 def chosen_pace(args: Namespace) -> Pace:
     """The pace that a stream command was asked to run at."""
-    if args.backlog:
-        return BACKLOG
     pace = Pace(args.every, args.max_records, args.max_files)
-    return replace(pace, interval=None) if args.once else pace
+    return pace.once() if args.once else pace
 
 
 @command(TOPIC, LOG, path("--quarantine", "folder for unreadable records"), _paced(LANDING_PACE))
@@ -84,7 +76,7 @@ def load_raw(spark: SparkSession, args: Namespace) -> None:
 def stream_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Append each train arrival to a table once the watermark has finalised it."""
     stream = ArrivalStream(spark, args.bronze, args.table, args.checkpoint, args.delay, args.gap)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
 
 
 @command(BRONZE, TABLE, CHECKPOINT, DELAY, GAP)
@@ -98,42 +90,42 @@ def stream_windows(spark: SparkSession, args: Namespace) -> None:
     """Append each reliability window to a table as soon as it is final."""
     timing = args.delay, args.gap, args.length
     stream = WindowStream(spark, args.bronze, args.table, args.checkpoint, *timing)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
 
 
 @command(BRONZE, _paced(SILVER_PACE), DELAY)
 def stream_predictions(spark: SparkSession, args: Namespace) -> None:
     """Append one row per prediction to a table, however often it was fetched."""
     stream = PredictionStream(spark, args.bronze, args.table, args.checkpoint, args.delay)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
 
 
 @command(BRONZE, _paced(SILVER_PACE))
 def stream_line_scores(spark: SparkSession, args: Namespace) -> None:
     """Keep each line's on-time score over its latest hour."""
     stream = LineScoreStream(spark, args.bronze, args.table, args.checkpoint)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
 
 
 @command(LOG, _paced(LANDING_PACE))
 def stream_status_contents(spark: SparkSession, args: Namespace) -> None:
     """Pass each distinct status content on once a day."""
     stream = StatusContentStream(spark, args.log, args.table, args.checkpoint)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
 
 
 @command(LOG, _paced(MONITORING_PACE))
 def stream_current_status(spark: SparkSession, args: Namespace) -> None:
     """Keep each line's current declared status."""
     stream = CurrentStatusStream(spark, args.log, args.table, args.checkpoint)
-    wait_for(stream.start(chosen_pace(args)))
+    stream.run(chosen_pace(args))
 
 
 @command(LOG, _paced(MONITORING_PACE))
 def stream_feed_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep five-minute counts of the arrival log's good, bad and stale records."""
     stream = FeedQualityStream(spark, args.log, args.table, args.checkpoint)
-    wait_for(stream.start(chosen_pace(args)))
+    stream.run(chosen_pace(args))
 
 
 @command(
@@ -145,9 +137,9 @@ def stream_feed_quality(spark: SparkSession, args: Namespace) -> None:
 def stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each long delay on a line with no recently declared disruption."""
     stream = AlertStream(spark, args.bronze, args.status_log, args.table, args.checkpoint)
-    follow(stream.start, chosen_pace(args))
+    stream.run(chosen_pace(args))
     if args.close:
-        stream.close()
+        stream.close(chosen_pace(args))
 
 
 COMMANDS = (

@@ -19,6 +19,7 @@ from driftboard.cli.options import (
     TABLE,
     TOPIC,
     command,
+    duration,
     instant,
     judge,
     log,
@@ -28,8 +29,10 @@ from driftboard.cli.options import (
     report,
     yesterday,
 )
-from driftboard.jobs import compaction, marts, publishing, recovery, silver, warehouse
-from driftboard.jobs.incremental import IncrementalWarehouse
+from driftboard.jobs import compaction, gap_repair, marts, publishing, recovery, silver, warehouse
+from driftboard.jobs.end_to_end import polls_to_arrivals
+from driftboard.jobs.file_load import FAILED, FileLoad
+from driftboard.jobs.incremental import RECHECK, IncrementalWarehouse
 from driftboard.operators.loads import LOADER_ZONE
 from driftboard.sources import parquet, schemas
 
@@ -94,11 +97,17 @@ def build_warehouse_arrivals(spark: SparkSession, args: Namespace) -> None:
     warehouse.build_arrivals(spark.read.parquet(f"{args.root}/predictions"), args.root)
 
 
-@command(RAW, ROOT, option("--run-date", "last load date; by default yesterday", type=past_day))
+@command(
+    RAW,
+    ROOT,
+    option("--run-date", "last load date; by default yesterday", type=past_day),
+    option("--recheck", "how far back to look for late loads", type=duration, default=RECHECK),
+)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge each day's new loads into predictions, arrivals and the daily mart, oldest first."""
     run_date = args.run_date or yesterday()
-    applied = IncrementalWarehouse(spark.read.parquet(args.raw), args.root).catch_up(run_date)
+    tables = IncrementalWarehouse(spark.read.parquet(args.raw), args.root)
+    applied = tables.catch_up(run_date, args.recheck)
     logger.info("%d load dates taken in, up to %s", len(applied), run_date)
 
 
@@ -121,7 +130,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     LOG,
     TABLE,
     path("--set-aside", "table for what can't be replayed"),
-    option("--since", "spare hours that begin earlier, such as a half-expired one", type=instant),
+    option("--since", "spare hours that begin earlier", type=instant),
     *REPORTING,
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -139,6 +148,26 @@ def audit_orphans(spark: SparkSession, args: Namespace) -> None:
     report(hours.filter("has_orphans").orderBy("date", "hour"), args)
 
 
+@command(BRONZE, ROOT, *REPORTING)
+def load_files(spark: SparkSession, args: Namespace) -> int:
+    """Load each new bronze file, keep a history of the attempts, and fail if any was unreadable."""
+    attempts = FileLoad(spark, args.bronze, args.root).run()
+    return judge(attempts, F.col("status") == FAILED, args, "status", "file_name")
+
+
+@command(LOG, RAW, *REPORTING)
+def repair_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Append to a raw table the messages of the retained log that never reached it."""
+    report(gap_repair.repair_gaps(args.log.read(spark), args.raw).appended, args)
+
+
+@command(path("--polls", "Parquet table of prediction responses"), ROOT, *REPORTING)
+def polls_to_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Take new responses through log, bronze and raw table to arrivals, and compare the counts."""
+    responses = parquet.read(spark, args.polls, schemas.LINE_POLL)
+    report(polls_to_arrivals(responses, args.root).orderBy("line_id"), args)
+
+
 COMMANDS = (
     publish,
     rebuild_arrivals,
@@ -152,4 +181,7 @@ COMMANDS = (
     compact,
     replay,
     audit_orphans,
+    load_files,
+    repair_gaps,
+    polls_to_warehouse,
 )

@@ -2,14 +2,15 @@
 
 The compacted table is a separate one, because the stream's commit log lists the small files by
 name. The source is never changed, so no failure can lose a row, and an hour is compacted again only
-if its row count differs between the two tables.
+if its row count differs between the two tables. An hour that a replay has rebuilt is better than
+its source, so it only gains the rows of files that were landed after the replay.
 """
 
 import logging
 import math
 import uuid
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MAX_FILE_BYTES = 256 * 2**20
 _PARTITION = schemas.HOUR_PARTITION.names
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT = schemas.record(schemas.HOUR_PARTITION, first_file=schemas.INT, n_files=schemas.INT)
+_REPLAY = schemas.record(schemas.HOUR_PARTITION, replayed_at=schemas.INSTANT)
 
 Hour = tuple[date | None, int | None]
 
@@ -65,20 +67,20 @@ def compact(
 ) -> list[Hour]:
     """Bring the compacted table up to date with ``source`` and list the hours rewritten.
 
-    Days before ``since`` aren't even opened, which keeps a scheduled run cheap and protects hours
-    that a replay has rebuilt.
+    Days before ``since`` aren't even opened, which keeps a scheduled run cheap.
     """
     storage.make_folder(spark, destination)
+    replayed = _top_up_replayed(spark, source, destination, kind, since)
     published = _sizes(spark, destination, kind, since)
     due = {
         hour: size
         for hour, size in _sizes(spark, source, kind, since).items()
-        if hour not in published or published[hour].n_rows != size.n_rows
+        if hour not in published or (published[hour].n_rows != size.n_rows and hour not in replayed)
     }
     if not due:
         return []
 
-    staging = f"{destination.rstrip('/')}.staging/{uuid.uuid4().hex}"
+    staging = f"{storage.hidden_beside(destination, 'staging')}/{uuid.uuid4().hex}"
     rows = spark.read.schema(kind.bronze).parquet(source)
     _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_PARTITION).parquet(staging)
 
@@ -98,6 +100,39 @@ def compact(
     return list(due)
 
 
+def note_replay(rows: DataFrame, table: str, started_at: datetime) -> None:
+    """Record that a replay has rebuilt the hours of these rows, so that compaction spares them."""
+    hours = rows.select(*_PARTITION).distinct().withColumn("replayed_at", F.lit(started_at))
+    parquet.append(hours, _replay_notes(table))
+
+
+def _replay_notes(table: str) -> str:
+    return f"{table.rstrip('/')}/_notes/replays"
+
+
+def _top_up_replayed(
+    spark: SparkSession, source: str, destination: str, kind: MessageKind, since: date | None
+) -> set[Hour]:
+    """Add to each replayed hour the rows landed since that it lacks, and give all those hours."""
+    notes = parquet.read_or_empty(spark, _replay_notes(destination), _REPLAY)
+    latest = notes.groupBy(*_PARTITION).agg(F.max("replayed_at").alias("replayed_at"))
+    hours = {(row.date, row.hour) for row in latest.collect()}
+    if days := [day for day, _ in hours if since is None or day >= since]:
+        on_those_days = F.col("date").isin(days)
+        landed = spark.read.schema(kind.bronze).parquet(source).filter(on_those_days)
+        newer = (
+            landed.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+            .join(F.broadcast(latest), _PARTITION)
+            .filter(F.col("landed_at") > F.col("replayed_at"))
+            .select(*kind.bronze.names)
+        )
+        if not newer.isEmpty():
+            stored = parquet.read(spark, destination, kind.bronze).filter(on_those_days)
+            lacking = newer.exceptAll(stored)
+            parquet.append(parquet.cluster_by(lacking, _PARTITION), destination, _PARTITION)
+    return hours
+
+
 def compaction_report(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Per hour of compacted arrival rows, control totals and the files before and after."""
     before = inventory(spark, source).select(*_PARTITION, F.col("n_files").alias("files_before"))

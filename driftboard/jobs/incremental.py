@@ -1,33 +1,35 @@
 """Keeping predictions, arrivals and the daily mart current without rebuilding them.
 
-An increment is everything loaded on one UTC date. All three tables are partitioned by day, and an
+An increment is the new loads of one UTC date. All three tables are partitioned by day, and an
 increment rewrites only the days that it touches, so a run costs as much as its own days and not as
-much as the history. A date is recorded as applied once all tables have taken it in; a run that
+much as the history. An increment is marked as applied once all tables have taken it in; a run that
 stops before that repeats the increment harmlessly.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftboard import rules
-from driftboard.functions.times import DAY, midnight, shift, utc_date
+from driftboard.functions.times import shift, utc_date
+from driftboard.jobs.load_ledger import LoadLedger
 from driftboard.operators import reliability, warehouse
 from driftboard.operators.timeline import distinct_days
 from driftboard.sources import parquet, storage
 from driftboard.sources.scratch import new_folder
-from driftboard.sources.staged import DAY_COLUMN, NewDays, StagedTable, day_folder, stored_days
+from driftboard.sources.staged import DAY_COLUMN, NewDays, StagedTable, stored_days
 
 logger = logging.getLogger(__name__)
 
 # The partition of predictions that have no readable event time.
 _UNDATED = date(1970, 1, 1)
 
-_LOAD_DATE = "load_date"
+# How far before the last applied date a run looks for loads that it has not seen.
+RECHECK = timedelta(days=7)
 
 
 class Layer(IntEnum):
@@ -56,34 +58,32 @@ class IncrementalWarehouse:
         layers = storage.child_names(self.spark, f"{self.root}/applied")
         if layers and layers != [self.top.name.lower()]:
             raise ValueError(f"{self.root} is kept up to {layers[0]}; another layer needs its own")
-        return [date.fromisoformat(name) for name in storage.child_names(self.spark, self._ledger)]
+        return sorted({increment.load_date for increment in self._ledger.applied()})
 
-    def catch_up(self, run_date: date | None = None) -> list[date]:
-        """Apply, oldest first, every increment up to ``run_date`` that is due, and list them.
+    def catch_up(self, run_date: date | None = None, recheck: timedelta = RECHECK) -> list[date]:
+        """Apply every load up to ``run_date`` that is new, and list the dates of those loads.
 
-        An increment is taken in once, so its date must be over: later loads of it would be missed.
+        Loads that committed late are found as far back as ``recheck`` before the last applied date.
         """
-        copies = warehouse.as_copies(self._waiting_rows(run_date))
-        # One pass parses all increments; the folder names then tell their dates and days.
+        applied = self.applied_dates()
+        since = applied[-1] - recheck if applied else None
+        due = self._ledger.plan(warehouse.loaded_between(self.raw, since, run_date))
+        if not due:
+            return []
+
+        dates = [increment.load_date for increment in due]
+        loads = self._ledger.loads_from(due[0])
+        copies = warehouse.as_copies(warehouse.loaded_between(self.raw, min(dates), max(dates)))
+        # One pass parses all increments; the folder names then tell their days.
         inbox = new_folder(self.spark, "increments")
-        dated = copies.withColumns({_LOAD_DATE: utc_date("loaded_at"), DAY_COLUMN: _event_day()})
-        dated.write.partitionBy(_LOAD_DATE, DAY_COLUMN).parquet(inbox)
-
-        due = stored_days(self.spark, inbox, _LOAD_DATE)
-        for load_date in due:
-            folder = day_folder(inbox, load_date, _LOAD_DATE)
-            increment = parquet.read(self.spark, folder, copies.schema)
-            self._apply(load_date.isoformat(), increment, stored_days(self.spark, folder))
-            storage.touch(self.spark, f"{self._ledger}/{load_date.isoformat()}")
-        return due
-
-    def _waiting_rows(self, run_date: date | None) -> DataFrame:
-        waiting = self.raw
-        if applied := self.applied_dates():
-            waiting = waiting.filter(F.col("loaded_at") >= midnight(applied[-1] + DAY))
-        if run_date is not None:
-            waiting = waiting.filter(F.col("loaded_at") < midnight(run_date + DAY))
-        return waiting
+        dated = copies.join(loads, "loaded_at").withColumn(DAY_COLUMN, _event_day())
+        dated.write.partitionBy(*LoadLedger.INCREMENT, DAY_COLUMN).parquet(inbox)
+
+        for increment in due:
+            if days := stored_days(self.spark, folder := f"{inbox}/{increment.folder}"):
+                self._apply(increment.name, parquet.read(self.spark, folder, copies.schema), days)
+            self._ledger.mark(increment)
+        return dates
 
     def _apply(self, change: str, copies: DataFrame, days: list[date]) -> None:
         self.predictions.rewrite_days(change, lambda: self._merged_predictions(copies, days))
@@ -119,8 +119,8 @@ class IncrementalWarehouse:
         return StagedTable(self.spark, path, staging, like.schema)
 
     @property
-    def _ledger(self) -> str:
-        return f"{self.root}/applied/{self.top.name.lower()}"
+    def _ledger(self) -> LoadLedger:
+        return LoadLedger(self.spark, f"{self.root}/applied/{self.top.name.lower()}")
 
 
 def _event_day() -> Column:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from driftboard.functions.measures import total
 from driftboard.operators import messages, polls
-from driftboard.sources import schemas
+from driftboard.sources import parquet, schemas
 from driftboard.sources.message_log import MessageLog
-from driftboard.sources.parquet import empty_frame
 from driftboard.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
@@ -41,12 +40,18 @@ def publish(responses: DataFrame, topic: str, log: MessageLog, rejects: str) ->
         outbox, rejected = _every_prediction(responses)
     else:
         outbox, rejected = _new_contents(responses, topic, log)
-    rejected.write.mode("append").parquet(rejects)
+    keep_rejects(rejected, rejects)
     log.append(outbox.messages)
     logger.info("%s: %d messages sent, %d repeats skipped", topic, outbox.n_sent, outbox.n_skipped)
     return outbox
 
 
+def keep_rejects(rejected: DataFrame, folder: str) -> None:
+    """Append those rejects that the folder doesn't have yet, so that a rerun adds none."""
+    stored = parquet.read_or_empty(rejected.sparkSession, folder, rejected.schema)
+    parquet.append(rejected.join(stored, ["source", "poll_id", "item_no"], "left_anti"), folder)
+
+
 def _every_prediction(responses: DataFrame) -> tuple[Published, DataFrame]:
     """Predictions are the bulk of the feed, so one parse serves both messages and rejects."""
     drafts = materialise(polls.arrival_drafts(responses), "outbox")
@@ -57,7 +62,8 @@ def _every_prediction(responses: DataFrame) -> tuple[Published, DataFrame]:
 def _new_contents(responses: DataFrame, topic: str, log: MessageLog) -> tuple[Published, DataFrame]:
     spark = responses.sparkSession
     endpoint, distinct_messages = _SENT_ONCE[topic]
-    logged = log.read(spark) if log.exists(spark) else empty_frame(spark, schemas.LOG_RECORD)
+    nothing = parquet.empty_frame(spark, schemas.LOG_RECORD)
+    logged = log.read(spark) if log.exists(spark) else nothing
     marked = messages.mark_logged(distinct_messages(responses), logged, endpoint.kind)
     drafts, is_logged = materialise(marked, "outbox"), F.col("is_logged")
     counts = drafts.agg(F.count_if(~is_logged), total("n_skipped") + F.count_if(is_logged)).first()

@@ -1,21 +1,20 @@
 """Putting bronze right after a bug or a killed batch."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from driftboard.functions.measures import total
-from driftboard.functions.times import HOUR, floor_to
+from driftboard.functions.times import HOUR, floor_to, from_micros
+from driftboard.jobs.compaction import note_replay
 from driftboard.operators import messages
 from driftboard.operators.joins import lookup
-from driftboard.sources import parquet, schemas, storage
+from driftboard.sources import listing, parquet, schemas, storage
 from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import MessageKind
 from driftboard.sources.scratch import materialise
-from driftboard.sources.splits import spread
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +23,6 @@ _PARTITION = schemas.HOUR_PARTITION.names
 # A file's path within its table: a folder for each partition column, then its name.
 _PATH_PARTS = len(_PARTITION) + 1
 
-_LISTED_FILE = schemas.record(path=schemas.TEXT, committed=T.BooleanType())
-_DATA_FILE = schemas.record(schemas.HOUR_PARTITION, _LISTED_FILE, n_rows=schemas.BIGINT)
-
 
 def replay(
     spark: SparkSession,
@@ -43,10 +39,11 @@ def replay(
     history, which the log can't restore. ``table`` must be a compacted or published table, not one
     that a stream is writing.
 
-    If part of the log's oldest hour has expired, replacing that hour would lose rows. Hours that
-    begin before ``since`` are left alone.
+    Part of the log's oldest hour may have expired, so stored rows received before the first
+    replayed one stay. Hours that begin before ``since`` are left alone altogether.
     """
-    parsed = messages.parse_records(spread(log.read(spark)), kind)
+    started_at = datetime.now(UTC)
+    parsed = messages.parse_records(log.read(spark), kind)
     flaw = F.coalesce("flaw", F.when(F.isnull("ingested_at"), "no_ingested_at"))
     parsed = parsed.withColumns(
         {"flaw": flaw, "value_str": F.when(flaw.isNotNull(), F.col("value_str"))}
@@ -57,7 +54,9 @@ def replay(
     if since is not None:
         good = good.filter(floor_to("ingested_at", HOUR) >= since)
     rows = messages.with_hour_partition(good)
-    parquet.replace_partitions(parquet.cluster_by(rows, _PARTITION), table, _PARTITION)
+    rebuilt = rows.unionByName(_older_history(rows, table, kind))
+    parquet.replace_partitions(parquet.cluster_by(rebuilt, _PARTITION), table, _PARTITION)
+    note_replay(rows, table, started_at)
     parquet.replace_table(messages.as_quarantined(snapshot), set_aside)
 
     replaced = rows.select(*_PARTITION, F.lit(True).alias("replaced")).distinct()
@@ -73,44 +72,48 @@ def replay(
     return lookup(hours, replaced, _PARTITION).fillna(False, ["replaced"])
 
 
+def _older_history(replayed: DataFrame, table: str, kind: MessageKind) -> DataFrame:
+    """A copy of the stored rows of the oldest replayed hour that precede all replayed rows."""
+    stored = parquet.read_or_empty(replayed.sparkSession, table, kind.bronze)
+    (earliest,) = replayed.agg(F.min(F.unix_micros("ingested_at"))).first()
+    if earliest is None:
+        return stored.limit(0)
+    first = from_micros(earliest)
+    in_that_hour = (F.col("date") == first.date()) & (F.col("hour") == first.hour)
+    return materialise(stored.filter(in_that_hour & (F.col("ingested_at") < first)), "history")
+
+
 def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRIVAL) -> DataFrame:
     """Every Parquet file in a streamed table's folders, its rows, and whether it was committed.
 
-    Given the table's root, Spark lists the files in the commit log; given the date folders, those
-    that are really there. The names are taken from those two listings, because a scan would skip
-    the empty file that a killed task often leaves. A file that was cut off has no readable rows.
+    A file that is empty or was cut off has no readable rows.
     """
-    if not storage.has_commit_log(spark, table):
-        raise ValueError(f"{table} has no commit log to compare its files with")
-    days = [f"{table}/date={day}" for day in storage.partition_values(spark, table, "date")]
-    if not days:
-        return parquet.empty_frame(spark, _DATA_FILE)
 
-    options = {"basePath": table, "pathGlobFilter": "*.parquet", "ignoreCorruptFiles": True}
-    present = spark.read.schema(kind.bronze).options(**options).parquet(*days)
-    logged = _file_paths(parquet.read(spark, table, kind.bronze))
-    listing = [(path, path in logged) for path in _file_paths(present)]
+    def path_in_table(uri: str) -> Column:
+        return F.substring_index(uri, "/", -_PATH_PARTS).alias("path")
 
-    scanned_path = F.substring_index("_metadata.file_path", "/", -_PATH_PARTS).alias("path")
-    sizes = present.groupBy(scanned_path).agg(F.count("*").alias("n_rows"))
+    logged = listing.committed_files(spark, table)
+    logged = logged.select(path_in_table("uri"), F.lit(True).alias("committed"))
+    # Given the date folders and not the table's root, a scan disregards the commit log.
+    days = [f"{table}/date={day}" for day in storage.partition_values(spark, table, "date")]
+    reader = spark.read.schema(kind.fields).option("ignoreCorruptFiles", True)
+    rows = reader.parquet(*days, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    sizes = rows.groupBy(path_in_table("_metadata.file_path")).agg(F.count("*").alias("n_rows"))
     partition = {
         field.name: F.regexp_extract("path", f"{field.name}=([^/]*)", 1).try_cast(field.dataType)
         for field in schemas.HOUR_PARTITION
     }
     return (
-        parquet.small_frame(spark, listing, _LISTED_FILE)
+        listing.parquet_files(spark, table)
+        .select(path_in_table("uri"))
+        .join(logged, "path", "left")
         .join(sizes, "path", "left")
-        .fillna(0, ["n_rows"])
+        .fillna({"committed": False, "n_rows": 0})
         .withColumns(partition)
-        .select(*_DATA_FILE.names)
+        .select(*_PARTITION, "path", "committed", "n_rows")
     )
 
 
-def _file_paths(scan: DataFrame) -> set[str]:
-    """The files that Spark has listed for a scan, each as its path within the table."""
-    return {"/".join(uri.split("/")[-_PATH_PARTS:]) for uri in scan.inputFiles()}
-
-
 def audit_orphans(
     spark: SparkSession, table: str, copy: str, report: str, kind: MessageKind = schemas.ARRIVAL
 ) -> DataFrame:

@@ -1,21 +1,31 @@
 """Rebuilding the arrivals table, and publishing reliability windows from it."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftboard import rules
-from driftboard.functions.measures import arrival_counts, is_kept, is_unattributable, total
+from driftboard.functions.measures import arrival_counts, is_unattributable, total
+from driftboard.functions.times import utc_date
 from driftboard.jobs.conservation import CountMismatch, require_equal
 from driftboard.operators import reliability
 from driftboard.operators.arrivals import arrivals_from_rows
-from driftboard.sources import parquet, schemas
+from driftboard.operators.joins import labels, stack
+from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import MessageLog
-from driftboard.streaming.bronze import BronzeLanding
-from driftboard.streaming.runner import BACKLOG, wait_for
-from driftboard.streaming.silver import ArrivalStream
+from driftboard.sources.scratch import materialise
+from driftboard.sources.staged import DAY_COLUMN, stored_days
+from driftboard.streaming.bronze import (
+    LANDING_PACE,
+    LANDING_STREAM,
+    QUARANTINE_STREAM,
+    BronzeLanding,
+)
+from driftboard.streaming.progress import read_progress, summarise
+from driftboard.streaming.runner import Pace
+from driftboard.streaming.silver import ARRIVALS_STREAM, SILVER_PACE, ArrivalStream
 
 logger = logging.getLogger(__name__)
 
@@ -33,36 +43,65 @@ def rebuild_arrivals(
 def publish_windows(
     arrivals: DataFrame, destination: str, length: timedelta = rules.WINDOW_LENGTH
 ) -> DataFrame:
-    """Overwrite the window table from stored arrivals, but only if it accounts for all of them."""
-    expected = list(arrivals.agg(*arrival_counts("n_total", "n_completed")).first())
+    """Replace the window table from stored arrivals, but only if it accounts for all of them."""
     windows = reliability.by_window(arrivals, length)
-    n_windows, *found = windows.agg(F.count("*"), total("n_total"), total("n_completed")).first()
-    require_equal("arrivals and completed arrivals in the windows", expected, found)
+    return parquet.replace_table(windows, destination, verify=partial(_require_all, arrivals))
 
-    stored = parquet.replace_table(windows, destination)
-    require_equal("windows read back", n_windows, stored.count())
-    logger.info("%d arrivals published in %d windows", expected[0], n_windows)
-    return stored
+
+def _require_all(arrivals: DataFrame, windows: DataFrame) -> None:
+    expected = tuple(arrivals.agg(*arrival_counts("n_total", "n_completed")).first())
+    found = tuple(windows.agg(total("n_total"), total("n_completed")).first())
+    require_equal("arrivals and completed arrivals in the windows", expected, found)
+    logger.info("the windows account for all %d arrivals", expected[0])
 
 
-def log_to_windows(spark: SparkSession, log: MessageLog, root: str) -> DataFrame:
-    """Bring bronze, arrivals and windows under ``root`` up to date with the arrival log.
+class SilverChain:
+    """The arrival log's way through bronze and finalised arrivals to windows, under ``root``.
 
     Each stage reads the table that the one before stored, so a wrong figure can be traced to its
-    stage. The streams resume where they stopped; without new messages nothing changes.
+    stage. The streams resume where they stopped, and a run costs as much as its own days.
     """
-    n_retained = log.read(spark).count()
-    bronze = BronzeLanding.under(root, spark, log, schemas.ARRIVAL)
-    # Bronze outlives the log's retention, and the log may grow meanwhile, so more is no fault.
-    n_accounted_for = sum(bronze.run(BACKLOG))
-    if n_accounted_for < n_retained:
-        raise CountMismatch(f"bronze accounts for {n_accounted_for} of {n_retained} log records")
-
-    silver = ArrivalStream(spark, bronze.table, f"{root}/arrivals", f"{root}/checkpoints/silver")
-    wait_for(silver.start(BACKLOG))
-    n_kept = bronze.landed().filter(is_kept()).count()
-    n_predictions = silver.read().agg(total("n_predictions")).first()[0]
-    if n_predictions > n_kept:
-        raise CountMismatch(f"{n_predictions} predictions were made of only {n_kept} bronze rows")
-
-    return publish_windows(silver.read(), f"{root}/windows")
+
+    def __init__(self, spark: SparkSession, log: MessageLog, root: str):
+        self.spark, self.windows = spark, f"{root}/windows"
+        self.bronze = BronzeLanding.under(root, spark, log, schemas.ARRIVAL)
+        folders = self.bronze.table, f"{root}/arrivals", f"{root}/checkpoints/silver"
+        self.silver = ArrivalStream(spark, *folders)
+
+    def catch_up(self, landing: Pace = LANDING_PACE, building: Pace = SILVER_PACE) -> None:
+        """Run the streams until the log is used up, and check their counts against each other."""
+        good, bad = (stream.totals for stream in self.bronze.run(landing.once()))
+        # After a crash, or while the log grows, the two streams don't read the same records.
+        if good["n_input"] == bad["n_input"]:
+            n_written = good["n_written"] + bad["n_written"]
+            require_equal("log records in bronze and quarantine", good["n_input"], n_written)
+        n_read = self.silver.run(building.once()).totals["n_input"]
+        if n_read < good["n_kept"]:
+            raise CountMismatch(f"arrivals were built from {n_read} of {good['n_kept']} kept rows")
+
+    def publish_windows(self) -> DataFrame:
+        """Rewrite the windows from their last day on, since arrivals finalise in order of time."""
+        reached = f"{self.windows}/_published_until"
+        since = max(map(date.fromisoformat, storage.child_names(self.spark, reached)), default=None)
+        arrivals = self.silver.read(since)
+        windows = materialise(reliability.by_window(arrivals), "windows")
+        _require_all(arrivals, windows)
+        dated = windows.withColumn(DAY_COLUMN, utc_date("window_start"))
+        parquet.replace_partitions(dated, self.windows, [DAY_COLUMN])
+        # Noted last, so that an interrupted run is repeated from the same day.
+        if days := stored_days(self.spark, self.windows):
+            storage.touch(self.spark, f"{reached}/{days[-1]}")
+        return parquet.read_or_empty(self.spark, self.windows, schemas.RELIABILITY_WINDOW)
+
+    def progress(self) -> DataFrame:
+        """One row for each of the three streams, summing up all batches that it ever finished."""
+        records = read_progress(self.spark, *self.bronze.checkpoints, self.silver.checkpoint)
+        names = [LANDING_STREAM, QUARANTINE_STREAM, ARRIVALS_STREAM]
+        return summarise(stack(records, labels(self.spark, "stream_name", names)))
+
+
+def log_to_windows(spark: SparkSession, log: MessageLog, root: str) -> DataFrame:
+    """Bring a :class:`SilverChain` up to date; without new messages, no table's rows change."""
+    chain = SilverChain(spark, log, root)
+    chain.catch_up()
+    return chain.publish_windows()

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftboard.functions.measures import total
 from driftboard.jobs.conservation import require_equal
 from driftboard.operators import data_tests, loads, warehouse
 from driftboard.operators.joins import stack
@@ -64,8 +65,8 @@ def build_arrivals(predictions: DataFrame, root: str) -> DataFrame:
     return parquet.replace_table(warehouse.arrivals(predictions), f"{root}/arrivals")
 
 
-def run_data_tests(raw: DataFrame, lines: DataFrame, predictions: DataFrame) -> DataFrame:
-    """All tests of the staging view and the prediction table; the JSON is parsed once for all."""
+def run_data_tests(staged: DataFrame, lines: DataFrame, predictions: DataFrame) -> DataFrame:
+    """All tests of the staged rows and the prediction table."""
     row_tests = [
         *map(data_tests.not_null, _NEVER_NULL),
         data_tests.relationship("line_id", lines),
@@ -76,10 +77,8 @@ def run_data_tests(raw: DataFrame, lines: DataFrame, predictions: DataFrame) ->
     ]
     no_duplicates = data_tests.unique("row_fingerprint").warn_up_to(TOLERATED_DUPLICATES)
     key_tests = [data_tests.not_null("prediction_key"), data_tests.unique("prediction_key")]
-    tested_fields = warehouse.stage(raw, (*_NEVER_NULL, "event_type"))
     return stack(
-        data_tests.run_tests("staging", tested_fields, row_tests),
-        data_tests.run_tests("staging", warehouse.stage(raw, fields=()), [no_duplicates]),
+        data_tests.run_tests("staging", staged, [*row_tests, no_duplicates]),
         data_tests.run_tests("predictions", predictions, key_tests),
     )
 
@@ -87,17 +86,24 @@ def run_data_tests(raw: DataFrame, lines: DataFrame, predictions: DataFrame) ->
 def build_and_test(raw: DataFrame, lines: DataFrame, root: str) -> DataFrame:
     """Build lines, staging and predictions, and return the report of their tests."""
     stored_lines = load_lines(lines, root)
-    return run_data_tests(raw, stored_lines, build_predictions(expose_staging(raw), root))
+    # The build and all tests share one parse, and see the same rows even while loads go on.
+    staged = materialise(expose_staging(raw), "staged")
+    return run_data_tests(staged, stored_lines, build_predictions(staged, root))
 
 
 def repair_load_clock(raw: DataFrame, destination: str, zone: str = loads.LOADER_ZONE) -> DataFrame:
-    """Store a copy of the raw table with true load times, and return one row per load.
+    """Store the raw table with true load times, and return one row per load.
 
-    The copy keeps the loader's stamps, so repairing it again gives the same times.
+    ``destination`` may be the table itself. It keeps the loader's stamps, which marks its rows as
+    checked, so a second repair shifts nothing.
     """
     diagnosis = materialise(loads.diagnose_clock(raw, zone), "loads")
-    repaired = parquet.replace_table(loads.repair_clock(raw, diagnosis), destination)
-    n_rows, n_shifted = diagnosis.agg(F.sum("n_rows"), F.count_if("shifted")).first()
-    require_equal("rows in the repaired table", n_rows or 0, repaired.count())
+    n_rows, n_shifted = diagnosis.agg(total("n_rows"), F.count_if("shifted")).first()
+    parquet.replace_table(
+        loads.repair_clock(raw, diagnosis),
+        destination,
+        warehouse.date_partitions(raw),
+        verify=lambda stored: require_equal("rows in the repaired table", n_rows, stored.count()),
+    )
     logger.info("%d loads were stamped in %s", n_shifted, zone)
     return diagnosis

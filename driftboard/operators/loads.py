@@ -1,6 +1,6 @@
 """The warehouse's load clock: how fresh it was, how long rows took, and stamps that were wrong."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from driftboard.functions.times import (
     floor_to,
     seconds_between,
     shift,
+    utc_date,
 )
 from driftboard.operators.data_tests import ERROR, PASS, WARN
-from driftboard.operators.warehouse import stage
+from driftboard.operators.joins import stack
+from driftboard.operators.warehouse import loaded_between, stage
 
 STALE_WARNING_S = 1800
 STALE_ERROR_S = 7200
@@ -66,7 +68,8 @@ def freshness_by_hour(raw: DataFrame) -> DataFrame:
 def latency_by_hour(raw: DataFrame, loaded_since: datetime | None = None) -> DataFrame:
     """The seconds from receipt to load, per hour of receipt."""
     if loaded_since is not None:
-        raw = raw.filter(F.col("loaded_at") >= loaded_since)
+        recent = loaded_between(raw, loaded_since.astimezone(UTC).date(), None)
+        raw = recent.filter(F.col("loaded_at") >= loaded_since)
     latency = seconds_between("ingested_at", "loaded_at")
 
     def to_whole_seconds(name: str) -> Column:
@@ -86,20 +89,24 @@ def latency_by_hour(raw: DataFrame, loaded_since: datetime | None = None) -> Dat
     )
 
 
-def _as_first_stamped(raw: DataFrame) -> DataFrame:
-    """Undo an earlier repair, so that repairs always start from the loader's own stamps."""
-    if "stored_loaded_at" not in raw.columns:
+def _with_stored_stamp(raw: DataFrame) -> DataFrame:
+    """``stored_loaded_at`` is the loader's own stamp in rows that a repair has seen, else null."""
+    if "stored_loaded_at" in raw.columns:
         return raw
-    return raw.withColumn("loaded_at", F.col("stored_loaded_at")).drop("stored_loaded_at")
+    return raw.withColumn("stored_loaded_at", F.lit(None).cast("timestamp"))
 
 
 def diagnose_clock(raw: DataFrame, zone: str = LOADER_ZONE) -> DataFrame:
-    """One row per load; a load is shifted if it claims to predate the rows that it holds."""
-    stamp = F.col("loaded_at")
+    """One row per load; a load is shifted if it claims to predate the rows that it holds.
+
+    Rows that an earlier repair has seen are counted, but neither opened nor shifted again.
+    """
+    stamp, is_new = F.col("loaded_at"), F.isnull("stored_loaded_at")
     shifted = F.coalesce(shift(stamp, CLOCK_TOLERANCE) < F.col("newest_receipt"), F.lit(False))
     repaired = F.when(shifted, F.to_utc_timestamp(stamp, zone)).otherwise(stamp)
+    rows = _with_stored_stamp(raw)
     return (
-        stage(_as_first_stamped(raw), ["ingested_at"])
+        stack(stage(rows.filter(is_new), ["ingested_at"]), rows.filter(~is_new).select(stamp))
         .groupBy(stamp)
         .agg(F.max("ingested_at").alias("newest_receipt"), F.count("*").alias("n_rows"))
         .select(
@@ -113,11 +120,13 @@ def diagnose_clock(raw: DataFrame, zone: str = LOADER_ZONE) -> DataFrame:
 
 def repair_clock(raw: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """The raw rows with true load times, and the loader's stamp kept as ``stored_loaded_at``."""
-    corrections = diagnosis.filter("shifted").select("stored_loaded_at", "repaired_loaded_at")
-    return (
-        _as_first_stamped(raw)
-        .withColumnRenamed("loaded_at", "stored_loaded_at")
-        .join(corrections, "stored_loaded_at", "left")
-        .withColumn("loaded_at", F.coalesce("repaired_loaded_at", "stored_loaded_at"))
-        .drop("repaired_loaded_at")
-    )
+    rows = _with_stored_stamp(raw)
+    wrong_stamp = F.col("stored_loaded_at").alias("loaded_at")
+    corrections = diagnosis.filter("shifted").select(wrong_stamp, "repaired_loaded_at")
+    corrected = F.when(F.isnull("stored_loaded_at"), F.col("repaired_loaded_at"))
+    stamps = {
+        "stored_loaded_at": F.coalesce("stored_loaded_at", "loaded_at"),
+        "loaded_at": F.coalesce(corrected, "loaded_at"),
+    }
+    repaired = rows.join(corrections, "loaded_at", "left").withColumns(stamps)
+    return repaired.withColumn("load_date", utc_date("loaded_at")).select(*rows.columns)

@@ -13,7 +13,7 @@ from driftboard.operators import reliability
 from driftboard.operators.arrivals import ARRIVAL_COLUMNS, arrivals_from_rows
 from driftboard.operators.joins import side_by_side, stack
 from driftboard.operators.messages import good_messages, quarantined_records
-from driftboard.operators.warehouse import stage
+from driftboard.operators.warehouse import possibly_received_on, stage
 from driftboard.sources import schemas
 from driftboard.sources.message_log import sent_on
 
@@ -29,7 +29,7 @@ def _received_on(messages: DataFrame, day: date | None) -> DataFrame:
 def by_hour(records: DataFrame, raw: DataFrame, day: date | None = None) -> DataFrame:
     """Log records by the hour they were sent, beside warehouse rows by the hour of receipt."""
     sent = sent_on(records, day).select(F.col("msg_ts").alias("at"), F.lit(1).alias("sent"))
-    received = _received_on(stage(raw, ["ingested_at"]), day)
+    received = _received_on(stage(possibly_received_on(raw, day), ["ingested_at"]), day)
     loaded = received.select(F.col("ingested_at").alias("at"), F.lit(1).alias("loaded"))
     return (
         stack(sent, loaded)
@@ -89,7 +89,7 @@ def by_message(records: DataFrame, raw: DataFrame, day: date | None = None) -> D
     sent, loaded = F.col("sent"), F.col("loaded")
     both = stack(
         good_messages(records, schemas.ARRIVAL, _MESSAGE_IDENTITY).withColumn("sent", F.lit(1)),
-        stage(raw, _MESSAGE_IDENTITY).withColumn("loaded", F.lit(1)),
+        stage(possibly_received_on(raw, day), _MESSAGE_IDENTITY).withColumn("loaded", F.lit(1)),
     )
     return (
         _received_on(both, day)

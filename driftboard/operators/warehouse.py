@@ -1,6 +1,7 @@
 """The warehouse's layers: schemaless raw rows, typed staging rows, predictions and arrivals."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from pyspark.sql import types as T
 from driftboard import rules
 from driftboard.functions.keys import nulls_last, prediction_key
 from driftboard.functions.measures import is_identified
-from driftboard.functions.times import parse_instant, seconds_between
+from driftboard.functions.times import (
+    DAY,
+    format_instant,
+    midnight,
+    parse_instant,
+    seconds_between,
+    utc_date,
+)
 from driftboard.operators.arrivals import arrivals_from_predictions
 from driftboard.operators.messages import with_json_fields
 from driftboard.sources import schemas
@@ -46,17 +54,56 @@ PREDICTION_FACTS = (*rules.PREDICTION_KEY, *SURVIVOR_ORDER)
 COUNTDOWN_TOLERANCE_S = 1
 
 
-def as_raw_rows(rows: DataFrame) -> DataFrame:
-    """Pack each row into one variant, stamped with the time of loading."""
+def as_raw_rows(rows: DataFrame, loaded_at: Column | None = None, *more: Column) -> DataFrame:
+    """Pack each row into one variant, stamped by default with the time of loading."""
+    stamp = F.current_timestamp() if loaded_at is None else loaded_at
     return rows.select(
         F.to_variant_object(F.struct(*rows.columns)).alias("raw"),
-        F.current_timestamp().alias("loaded_at"),
+        stamp.alias("loaded_at"),
+        utc_date(stamp).alias("load_date"),
+        utc_date("ingested_at").alias("receipt_date"),
+        *more,
     )
 
 
+def as_raw_texts(rows: DataFrame, loaded_at: Column) -> DataFrame:
+    """Pack each row into compact JSON with sorted keys, UTC times and no nulls."""
+
+    def value(name: str) -> Column:
+        is_instant = rows.schema[name].dataType == INSTANT
+        return (format_instant(name, " ", "") if is_instant else F.col(name)).alias(name)
+
+    text = F.to_json(F.struct(*map(value, sorted(rows.columns))), {"ignoreNullFields": "true"})
+    return rows.select(text.alias("raw_json"), loaded_at.alias("loaded_at"))
+
+
 def unpack_raw_rows(raw: DataFrame) -> DataFrame:
-    """The exact inverse of :func:`as_raw_rows` for arrival messages, beside the load time."""
-    return raw.select(*map(_unpacked, schemas.ARRIVAL.fields.names), "loaded_at")
+    """Arrival messages in either packed form, exactly as they were landed, beside the load time."""
+    fields = schemas.ARRIVAL.fields
+    if "raw_json" in raw.columns:
+        return with_json_fields(raw, "raw_json", fields).select(*fields.names, "loaded_at")
+    return raw.select(*map(_unpacked, fields.names), "loaded_at")
+
+
+def date_partitions(raw: DataFrame) -> list[str]:
+    """The dates that a raw table is partitioned by; one from another loader may have none."""
+    return [name for name in schemas.RAW_PARTITION.names if name in raw.columns]
+
+
+def loaded_between(raw: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The raw rows loaded from one UTC day to another, by filters that skip all other files."""
+    day = F.col("load_date") if "load_date" in raw.columns else utc_date("loaded_at")
+    if first is not None:
+        raw = raw.filter((day >= first) & (F.col("loaded_at") >= midnight(first)))
+    if last is not None:
+        raw = raw.filter((day <= last) & (F.col("loaded_at") < midnight(last + DAY)))
+    return raw
+
+
+def possibly_received_on(raw: DataFrame, day: date | None) -> DataFrame:
+    """The raw table without partitions of other days of receipt, however late a row was loaded."""
+    can_skip = day is not None and "receipt_date" in raw.columns
+    return raw.filter(F.col("receipt_date") == day) if can_skip else raw
 
 
 def stage(raw: DataFrame, fields: Collection[str] | None = None) -> DataFrame:

@@ -11,19 +11,19 @@ from driftboard.sources.scratch import materialise, new_folder
 
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each line's periods of unchanged severity, marking where a disruption begins."""
-    records = inputs.json_table(spark, data_dir, "status_topic")
+    records = inputs.read_table(spark, data_dir, "status_topic")
     return marts.publish_status_history(records, new_folder(spark, "marts"))
 
 
 def status_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each line spent in each declared status on each day."""
-    records = inputs.json_table(spark, data_dir, "status_topic")
+    records = inputs.read_table(spark, data_dir, "status_topic")
     return status.time_per_day(status.declared_statuses(records))
 
 
 def status_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in a line's polled status, returns to earlier content included."""
-    polled = polls.polled_statuses(inputs.json_table(spark, data_dir, "status_polls"))
+    polled = polls.polled_statuses(inputs.read_table(spark, data_dir, "status_polls"))
     return status.content_changes(polled.filter(F.isnotnull("line_id")))
 
 
@@ -67,5 +67,5 @@ def signal_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disruption_stop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service at each station named in a live notice, half an hour before and after it."""
-    stops = status.noticed_stops(inputs.json_table(spark, data_dir, "disruption_topic"))
+    stops = status.noticed_stops(inputs.read_table(spark, data_dir, "disruption_topic"))
     return status.stop_impact(materialise(stops, "noticed-stops"), inputs.arrivals(spark, data_dir))

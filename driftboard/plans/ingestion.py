@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from driftboard.jobs.publishing import publish
 from driftboard.operators import audits, messages, polls
 from driftboard.operators.joins import stack
-from driftboard.plans.inputs import json_table, lines
+from driftboard.plans.inputs import read_table, lines
 from driftboard.sources import schemas
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.message_log import FolderLog
 from driftboard.sources.scratch import materialise, new_folder
-from driftboard.streaming.bronze import BronzeLanding
-from driftboard.streaming.runner import BACKLOG
+from driftboard.streaming.bronze import LANDING_PACE, BronzeLanding
 
 _POLLS = {
     "arrival_polls": polls.ARRIVALS,
@@ -27,19 +26,19 @@ _TOPICS = {
 
 
 def _responses(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, polls.Endpoint]]:
-    return [(json_table(spark, data_dir, table), endpoint) for table, endpoint in _POLLS.items()]
+    return [(read_table(spark, data_dir, table), endpoint) for table, endpoint in _POLLS.items()]
 
 
 def _published(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     root, topic = new_folder(spark, "publish"), _POLLS[table].kind.topic
-    responses = json_table(spark, data_dir, table)
+    responses = read_table(spark, data_dir, table)
     return publish(responses, topic, FolderLog(f"{root}/log"), f"{root}/rejects").messages
 
 
 def _landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     log = Dataset(spark, data_dir).log(table)
     landing = BronzeLanding.under(new_folder(spark, "landing"), spark, log, _TOPICS[table])
-    landing.run(BACKLOG)
+    landing.run(LANDING_PACE.once())
     return landing.landed()
 
 
@@ -89,7 +88,7 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the three logs that bronze would quarantine, and why."""
 
     def of_topic(table: str, kind: schemas.MessageKind) -> DataFrame:
-        flawed = messages.quarantined_records(json_table(spark, data_dir, table), kind)
+        flawed = messages.quarantined_records(read_table(spark, data_dir, table), kind)
         return flawed.select(F.lit(kind.topic).alias("topic"), "*")
 
     return stack(*(of_topic(table, kind) for table, kind in _TOPICS.items()))
@@ -97,18 +96,18 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_contract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schema version, the missing, null, mistyped and undeclared fields of arrival messages."""
-    return audits.message_contract(json_table(spark, data_dir, "arrival_topic"))
+    return audits.message_contract(read_table(spark, data_dir, "arrival_topic"))
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival-log records by partition and event type, which shows junk and uneven partitions."""
-    return audits.event_type_counts(json_table(spark, data_dir, "arrival_topic"))
+    return audits.event_type_counts(read_table(spark, data_dir, "arrival_topic"))
 
 
 def content_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of each status and disruption message, and whether its content is new."""
     fingerprints = [
-        messages.fingerprinted(json_table(spark, data_dir, table), _TOPICS[table])
+        messages.fingerprinted(read_table(spark, data_dir, table), _TOPICS[table])
         for table in ("status_topic", "disruption_topic")
     ]
     return messages.mark_repeats(materialise(stack(*fingerprints), "fingerprints"))

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftboard import rules
 from driftboard.operators import status
 from driftboard.operators.arrivals import arrivals_from_predictions, predictions_from_rows
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.scratch import materialise
-from driftboard.sources.splits import spread_by
 
 
 def board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,24 +13,19 @@ def board_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("board_rows")
 
 
-def rows_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed arrival messages, for a plan that sorts or groups them by train and station."""
-    return spread_by(board_rows(spark, data_dir), *rules.STOP_KEY)
-
-
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of lines."""
     return Dataset(spark, data_dir).read("transit_lines")
 
 
-def json_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of polls, log records or raw warehouse rows that is about to be parsed."""
-    return Dataset(spark, data_dir).read_for_parsing(table)
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Any table of the dataset."""
+    return Dataset(spark, data_dir).read(table)
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct predictions for identified trains."""
-    return predictions_from_rows(rows_by_stop(spark, data_dir))
+    return predictions_from_rows(board_rows(spark, data_dir))
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +40,4 @@ def stored_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's periods of unchanged declared severity."""
-    return status.history(status.declared_statuses(json_table(spark, data_dir, "status_topic")))
+    return status.history(status.declared_statuses(read_table(spark, data_dir, "status_topic")))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftboard.jobs.end_to_end import polls_to_arrivals
 from driftboard.jobs.warehouse import repair_load_clock
 from driftboard.operators import loads, messages, reconciliation, warehouse
 from driftboard.operators.arrivals import SOURCE_FIELDS, arrivals_from_rows
-from driftboard.plans.inputs import json_table
+from driftboard.plans.inputs import read_table
 from driftboard.sources import schemas
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.scratch import materialise, new_folder
@@ -18,31 +19,31 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of receipt, the seconds that rows took to reach the warehouse."""
-    return loads.latency_by_hour(json_table(spark, data_dir, "warehouse_raw"))
+    return loads.latency_by_hour(read_table(spark, data_dir, "warehouse_raw"))
 
 
 def load_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a raw table whose local-time load stamps are corrected, and list every load."""
-    return repair_load_clock(json_table(spark, data_dir, "warehouse_raw"), new_folder(spark, "raw"))
+    return repair_load_clock(read_table(spark, data_dir, "warehouse_raw"), new_folder(spark, "raw"))
 
 
 def reconcile_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the messages sent to the log beside the rows that reached the warehouse."""
     records = Dataset(spark, data_dir).read("arrival_topic")
-    raw = json_table(spark, data_dir, "warehouse_raw")
+    raw = read_table(spark, data_dir, "warehouse_raw")
     return reconciliation.by_hour(records, raw).orderBy("hour_start")
 
 
 def reconcile_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether log and warehouse totals match, and what might explain a mismatch."""
-    records = json_table(spark, data_dir, "arrival_topic")
-    return reconciliation.verdicts(records, json_table(spark, data_dir, "warehouse_raw"))
+    records = read_table(spark, data_dir, "arrival_topic")
+    return reconciliation.verdicts(records, read_table(spark, data_dir, "warehouse_raw"))
 
 
 def reconcile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five minutes, the messages that never reached the warehouse or reached it too often."""
-    records = json_table(spark, data_dir, "arrival_topic")
-    return reconciliation.by_message(records, json_table(spark, data_dir, "warehouse_raw"))
+    records = read_table(spark, data_dir, "arrival_topic")
+    return reconciliation.by_message(records, read_table(spark, data_dir, "warehouse_raw"))
 
 
 def offset_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def offset_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count at each stage from log to windows and warehouse, so that silent loss shows."""
-    records = json_table(spark, data_dir, "arrival_topic")
+    records = read_table(spark, data_dir, "arrival_topic")
     parsed = messages.parse_records(records, schemas.ARRIVAL, SOURCE_FIELDS)
     stored = materialise(parsed.select("flaw", *SOURCE_FIELDS), "parsed")
     return reconciliation.stage_counts(stored, Dataset(spark, data_dir).read("warehouse_raw"))
@@ -60,9 +61,15 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engines_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals built from the log beside those built in the warehouse, and where they differ."""
-    records = json_table(spark, data_dir, "arrival_topic")
-    copies = warehouse.as_copies(json_table(spark, data_dir, "warehouse_raw"))
+    records = read_table(spark, data_dir, "arrival_topic")
+    copies = warehouse.as_copies(read_table(spark, data_dir, "warehouse_raw"))
     return reconciliation.compare_arrivals(
         arrivals_from_rows(messages.good_messages(records, schemas.ARRIVAL, SOURCE_FIELDS)),
         warehouse.arrivals(warehouse.merge_predictions(copies)),
     )
+
+
+def polls_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run polled predictions all the way to warehouse arrivals, and count each line on the way."""
+    responses = read_table(spark, data_dir, "arrival_polls")
+    return polls_to_arrivals(responses, new_folder(spark, "end-to-end"))

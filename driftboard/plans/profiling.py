@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.jobs.lag import measure_lag
 from driftboard.operators import calibration, collection, profiling, sketches
-from driftboard.plans.inputs import board_rows, json_table, predictions, rows_by_stop
+from driftboard.plans.inputs import board_rows, predictions, read_table
 from driftboard.sources.scratch import new_folder
 
 
 def skew_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far receipt lags behind event time in the arrival log: the basis for the watermark."""
-    records = json_table(spark, data_dir, "arrival_topic")
+    records = read_table(spark, data_dir, "arrival_topic")
     return measure_lag(records, new_folder(spark, "event-types"))
 
 
@@ -31,17 +31,17 @@ def watermark_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_cutoff_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the stream has fewer arrivals than the batch: those it still holds."""
-    return calibration.stream_cutoff(rows_by_stop(spark, data_dir))
+    return calibration.stream_cutoff(board_rows(spark, data_dir))
 
 
 def key_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences between a train's predictions for a station: the basis for the trip gap."""
-    return calibration.prediction_gaps(rows_by_stop(spark, data_dir))
+    return calibration.prediction_gaps(board_rows(spark, data_dir))
 
 
 def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival counts and delays with trips split after 5, 10 and 15 minutes of silence."""
-    return calibration.gap_sensitivity(rows_by_stop(spark, data_dir))
+    return calibration.gap_sensitivity(board_rows(spark, data_dir))
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +86,12 @@ def busiest_id_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows share a value of each candidate key for a prediction."""
-    return profiling.key_multiplicity(rows_by_stop(spark, data_dir))
+    return profiling.key_multiplicity(board_rows(spark, data_dir))
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's surplus rows by cause: other platforms, repeated fetches and plain copies."""
-    return profiling.duplicate_causes(rows_by_stop(spark, data_dir))
+    return profiling.duplicate_causes(board_rows(spark, data_dir))
 
 
 def collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:

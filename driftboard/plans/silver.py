@@ -8,20 +8,19 @@ from driftboard.jobs import silver
 from driftboard.plans import inputs
 from driftboard.sources.dataset import Dataset
 from driftboard.sources.scratch import new_folder
-from driftboard.streaming.runner import BACKLOG, wait_for
-from driftboard.streaming.silver import ArrivalStream
+from driftboard.streaming.silver import SILVER_PACE, ArrivalStream
 
 
 def _caught_up_stream(spark: SparkSession, data_dir: str) -> ArrivalStream:
     root, bronze = new_folder(spark, "silver"), Dataset(spark, data_dir).path("board_rows")
     stream = ArrivalStream(spark, bronze, f"{root}/arrivals", f"{root}/checkpoint")
-    wait_for(stream.start(BACKLOG))
+    stream.run(SILVER_PACE.once())
     return stream
 
 
 def arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store every train arrival, with its completion flag and forecast drift."""
-    rows = inputs.rows_by_stop(spark, data_dir)
+    rows = inputs.board_rows(spark, data_dir)
     return silver.rebuild_arrivals(rows, new_folder(spark, "arrivals"))
 
 

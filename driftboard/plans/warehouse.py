@@ -14,7 +14,7 @@ _PREDICTION = ("prediction_key", *warehouse.PREDICTION_FACTS)
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.json_table(spark, data_dir, "warehouse_raw")
+    return inputs.read_table(spark, data_dir, "warehouse_raw")
 
 
 def _caught_up(spark: SparkSession, data_dir: str, top: Layer) -> IncrementalWarehouse:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.sources import parquet, schemas
 from driftboard.sources.message_log import FolderLog
-from driftboard.sources.splits import spread
 
 TABLES = {
     "board_rows": schemas.ARRIVAL.fields,
@@ -36,10 +35,6 @@ class Dataset:
         """A table with its declared schema."""
         return parquet.read(self.spark, self.path(table), TABLES[table])
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """A table of JSON texts, laid out so that all cores share the parsing."""
-        return spread(self.read(table))
-
     def log(self, table: str) -> FolderLog:
         """A topic table as a message log."""
         return FolderLog(self.path(table))

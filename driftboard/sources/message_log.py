@@ -1,5 +1,6 @@
 """Keyed message logs: a Kafka topic, or a Parquet folder with the same record layout."""
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -7,9 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftboard.functions.times import DAY, HOUR, MILLISECOND, floor_to, midnight, on_day
+from driftboard.functions.times import DAY, MILLISECOND, floor_to, midnight, on_day
 from driftboard.sources import parquet, schemas, storage
-from driftboard.sources.splits import spread_by
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -27,7 +27,12 @@ class MessageLog(Protocol):
         """Every retained and future record, in batches of about ``max_records``."""
 
     def append(self, messages: DataFrame) -> None:
-        """Send rows of ``msg_key`` and ``msg_value``, stamped with their ``ingested_at``."""
+        """Send rows of ``msg_key`` and ``msg_value``.
+
+        A folder stamps each record with its ``ingested_at``. Spark's Kafka sink can't set a stamp,
+        so there it is the time of sending, and polls must be published promptly to reconcile by
+        day.
+        """
 
 
 @dataclass(frozen=True)
@@ -90,18 +95,17 @@ class FolderLog:
         return storage.exists(spark, self.path)
 
     def read(self, spark: SparkSession, day: date | None = None) -> DataFrame:
-        return sent_on(parquet.read(spark, self.path, schemas.LOG_RECORD), day)
+        reader = spark.read.schema(schemas.LOG_RECORD).option("recursiveFileLookup", True)
+        return sent_on(reader.parquet(self.path), day)
 
     def read_stream(self, spark: SparkSession, max_records: int | None = None) -> DataFrame:
         max_files = max_records and max(1, max_records // self.records_per_file)
-        records = parquet.read_stream(spark, self.path, schemas.LOG_RECORD, max_files)
-        if not storage.is_file(spark, self.path):
-            return records
-        # An hour's records stay together, so that bronze gets one file for them and not one a core.
-        return spread_by(records, floor_to("msg_ts", HOUR), like=self.read(spark))
+        return parquet.read_stream(spark, self.path, schemas.LOG_RECORD, max_files)
 
-    def append(self, messages: DataFrame) -> None:
-        stored = parquet.read_or_empty(messages.sparkSession, self.path, schemas.LOG_RECORD)
+    def append(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Add the messages all at once, as a folder that is named ``batch`` or else at random."""
+        storage.make_folder(messages.sparkSession, self.path)
+        stored = self.read(messages.sparkSession)
         next_offset = stored.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
         records = messages.select(
             (F.monotonically_increasing_id() + next_offset).alias("msg_offset"),
@@ -110,8 +114,10 @@ class FolderLog:
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
         )
-        writer = records.write.mode("append").option("maxRecordsPerFile", self.records_per_file)
-        writer.parquet(self.path)
+        staged = f"{storage.hidden_beside(self.path, 'staging')}/{uuid.uuid4().hex}"
+        records.write.option("maxRecordsPerFile", self.records_per_file).parquet(staged)
+        target = f"{self.path}/{batch or uuid.uuid4().hex}"
+        storage.move_into_place(messages.sparkSession, staged, target)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading and replacing plain Parquet tables."""
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from driftboard.sources import storage
 
+_VERSION_FOLDERS = ("staging", "replaced")
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame with the given columns that the optimizer knows to be empty."""
@@ -52,12 +56,47 @@ def read_stream(
     return reader.parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a whole table and return it as stored."""
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    verify: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Put a new version of a table in its place, and return it as stored.
+
+    The rows are written beside the table and shown to ``verify``. Only then do the folders change
+    names, so a failure leaves the old table, and ``rows`` may be made from it. The old version is
+    kept in ``.<name>.replaced``.
+    """
+    spark, version = rows.sparkSession, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    _refuse_streamed(spark, path)
+    staged, retired = (f"{storage.hidden_beside(path, use)}/{version}" for use in _VERSION_FOLDERS)
+    rows.write.partitionBy(*partition_by).parquet(staged)
+    if verify:
+        verify(read(spark, staged, rows.schema))
+    if storage.exists(spark, path):
+        storage.move_into_place(spark, path, retired)
+    try:
+        storage.move_into_place(spark, staged, path)
+    except BaseException:
+        if storage.exists(spark, retired) and not storage.exists(spark, path):
+            storage.move_into_place(spark, retired, path)
+        raise
+    return read(spark, path, rows.schema)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write over a working table that its job can make again after a failure, and return it."""
     _overwrite(rows, path, partition_by, "static")
     return read(rows.sparkSession, path, rows.schema)
 
 
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table that no stream writes."""
+    _refuse_streamed(rows.sparkSession, path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions that ``rows`` fall in and leave all others alone."""
     _overwrite(rows, path, partition_by, "dynamic")
@@ -68,8 +107,12 @@ def cluster_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def _refuse_streamed(spark: SparkSession, path: str) -> None:
+    if storage.has_commit_log(spark, path):
+        raise ValueError(f"{path} is written by a stream, and a batch would bypass its commit log")
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    if storage.has_commit_log(rows.sparkSession, path):
-        raise ValueError(f"{path} is written by a stream; overwriting would break its commit log")
+    _refuse_streamed(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)

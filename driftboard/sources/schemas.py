@@ -155,7 +155,8 @@ QUARANTINED = record(
 )
 HOUR_PARTITION = record(date=T.DateType(), hour=INT)
 RAW_TEXT_ROW = record(raw_json=TEXT, loaded_at=INSTANT)
-RAW_VARIANT_ROW = record(raw=JSON, loaded_at=INSTANT)
+RAW_PARTITION = record(load_date=T.DateType(), receipt_date=T.DateType())
+RAW_VARIANT_ROW = record(record(raw=JSON, loaded_at=INSTANT), RAW_PARTITION)
 LINE = record(line_id=TEXT, line_name=TEXT, mode_name=TEXT)
 LINE_SEED = record(line_id=TEXT, line_name=TEXT, mode=TEXT)
 ARRIVAL_TRIP = record(

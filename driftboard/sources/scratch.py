@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.session import is_single_machine
+from driftboard.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,10 +18,22 @@ def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="driftboard-", ignore_cleanup_errors=True)
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse, on a cluster, a folder among this machine's temporary files.
+
+    Any other folder on a mounted disk is trusted to be a network share.
+    """
+    if not is_single_machine(spark):
+        temporary = storage.qualified(spark, Path(tempfile.gettempdir()).as_uri())
+        if f"{storage.qualified(spark, folder)}/".startswith(f"{temporary}/"):
+            raise RuntimeError(f"{folder} is on this machine alone, but all executors need it")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a local session may fall back on a temporary one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder := configured or spark.sparkContext.getCheckpointDir():
+        require_shared(spark, folder)
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

@@ -63,8 +63,26 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def write_once(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file unless it exists; no reader ever sees only a part of it."""
+    if not exists(spark, path):
+        store, draft = _locate(spark, hidden_beside(path, "draft"))
+        file = store.create(draft, True)
+        try:
+            file.write(content)
+        finally:
+            file.close()
+        move_into_place(spark, draft.toString(), path)
+
+
+def hidden_beside(path: str, purpose: str) -> str:
+    """A path next to another, under a name that Spark's readers skip."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}.{name}.{purpose}"
+
+
 def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a freshly written folder its final name, which must not be taken yet."""
+    """Give a file or folder another name, which must not be taken yet."""
     store, source = _locate(spark, staged)
     _, destination = _locate(spark, target)
     if store.exists(destination):

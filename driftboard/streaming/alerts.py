@@ -1,9 +1,9 @@
 """Alerts for trains that slip badly on a line with no recently declared disruption.
 
 A stream-stream join would pair every late train with every status message of its line, in one task
-per line. Instead one query reads both streams and carries a small table between batches: how far
-the status stream has come, the late trains that still wait for it to reach their time, and one row
-of declared cover per line and half hour.
+per line. Instead the two streams take turns at a small table: the late trains that wait for a
+decision, one row of declared cover per line and half hour, and how far each stream has come. The
+status stream is always read to its end before a train is decided.
 """
 
 from dataclasses import dataclass
@@ -12,36 +12,45 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from driftboard import rules
 from driftboard.functions.measures import is_long_delay
-from driftboard.functions.times import from_micros, micros
+from driftboard.functions.times import micros, shift, utc_date
 from driftboard.operators import signals
-from driftboard.operators.joins import stack
+from driftboard.operators.joins import lookup, stack
 from driftboard.operators.status import declared_statuses
 from driftboard.sources import parquet, schemas
 from driftboard.sources.message_log import MessageLog
-from driftboard.sources.schemas import INSTANT, TEXT
+from driftboard.sources.schemas import INSTANT
+from driftboard.sources.staged import DAY_COLUMN, append_unseen
 from driftboard.streaming.carried import CarriedRows
-from driftboard.streaming.runner import Pace, for_each_batch
-from driftboard.streaming.silver import finalised_arrivals, kept_rows
+from driftboard.streaming.ordering import OrderedFeed
+from driftboard.streaming.runner import Pace, RunningStream, finish, for_each_batch
+from driftboard.streaming.silver import finalised_arrivals
 
 ALERTING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000, max_files=200)
 
 ALERT = T.StructType(
     [schemas.ARRIVAL_TRIP[name] for name in (*rules.ARRIVAL_KEY, "last_event_seen", "delay_s")]
 )
-_COVER = schemas.record(line_id=TEXT, slot=INSTANT, covered_from=INSTANT, covered_until=INSTANT)
-_CLOCK = schemas.record(event_ts=INSTANT)
-_CARRIED = T.StructType([*ALERT, *_COVER.fields[1:], *_CLOCK])
+CARRIED = schemas.record(
+    ALERT,
+    waiting_since=INSTANT,
+    slot=INSTANT,
+    covered_from=INSTANT,
+    covered_until=INSTANT,
+    declared_until=INSTANT,
+    finalised_until=INSTANT,
+)
 
 
 @dataclass(frozen=True)
 class AlertStream:
     """Writes each unexplained long delay once to ``table``.
 
-    A late train is decided when the status stream is ``patience`` past it, or by :meth:`close`.
+    A log keeps only each line's own messages in order. A late train is therefore decided once its
+    own line has a status ``patience`` after it. On a silent line it is decided when it has waited
+    that long by the clock, or by :meth:`close`.
     """
 
     spark: SparkSession
@@ -51,65 +60,82 @@ class AlertStream:
     checkpoint: str
     patience: timedelta = rules.WATERMARK_DELAY
 
-    def start(self, pace: Pace = ALERTING_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
-        arrivals = finalised_arrivals(kept_rows(self.spark, self.bronze, pace))
-        statuses = declared_statuses(self.status_log.read_stream(self.spark, pace.max_records))
-        both = stack(
-            arrivals.filter(is_long_delay()).select(*ALERT.names),
-            statuses.select("line_id", "event_ts", "status_severity"),
-        )
-        return for_each_batch(both, self._take_in, self.checkpoint, pace)
-
-    def close(self) -> None:
-        """Decide the trains that still wait, once the stream has used up both its inputs."""
-        last_step = self._carried.last_step()
-        if last_step is not None and last_step % 2 == 0:
-            step = last_step + 1
-            known = self._carried.before(step)
-            self._raise_alerts(_late_trains(known), _cover(known), step)
-            self._carried.save(step, known.filter(F.isnull("last_event_seen")))
-
-    def read(self) -> DataFrame:
-        """The alerts raised so far."""
-        return parquet.read_or_empty(self.spark, self.table, ALERT)
+    def run(self, pace: Pace = ALERTING_PACE) -> RunningStream:
+        """Run the streams until they end, resuming from their checkpoints."""
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches take the even steps, which leaves one after each for closing.
-        step = 2 * batch_id
-        known = stack(self._carried.before(step), batch, signals.declared_cover(batch))
-        seen = F.unix_micros("last_event_seen")
-        clock, oldest, newest = known.agg(
-            F.max(F.unix_micros("event_ts")), F.min(seen), F.max(seen)
-        ).first()
-        waiting, cover = _late_trains(known), _cover(known)
-
-        if clock is not None and oldest is not None:
-            decided_until = clock - micros(self.patience)
-            if oldest <= decided_until:
-                self._raise_alerts(waiting.filter(seen <= decided_until), cover, step)
-                waiting = waiting.filter(seen > decided_until)
-            # Arrivals finalise in order of time, so none still to come is older than the newest.
-            needed_from = from_micros(min(decided_until, newest)) - rules.DECLARATION_HORIZON
-            cover = cover.filter(F.col("slot") > needed_from)
-
-        reached = [] if clock is None else [(from_micros(clock),)]
-        kept = stack(waiting, cover, parquet.small_frame(self.spark, reached, _CLOCK))
-        self._carried.save(step, kept)
-
-    def _raise_alerts(self, candidates: DataFrame, cover: DataFrame, step: int) -> None:
-        alerts = signals.unexplained(candidates, cover).withColumn("step", F.lit(step))
-        parquet.replace_partitions(alerts, self.table, ["step"])
+        def take_in(batch: DataFrame, _batch_id: int) -> None:
+            self._add_arrivals(batch)
+            self._decide(pace)
 
-    @property
-    def _carried(self) -> CarriedRows:
-        return CarriedRows(self.spark, f"{self.checkpoint}/carried", _CARRIED)
+        def start(rows: DataFrame, own_pace: Pace) -> RunningStream:
+            arrivals = finalised_arrivals(rows)
+            return for_each_batch(
+                "alerts", arrivals, take_in, self.checkpoint, own_pace, condense=_late_or_latest
+            )
 
+        stream = OrderedFeed(self.spark, self.bronze, self.checkpoint).run(start, pace)
+        self._decide(pace)
+        return stream
 
-def _late_trains(known: DataFrame) -> DataFrame:
-    on_a_line = F.isnotnull("last_event_seen") & F.isnotnull("line_id")
-    return known.filter(on_a_line).select(*ALERT.names)
+    def close(self, pace: Pace = ALERTING_PACE) -> None:
+        """Decide all trains that still wait, once no more statuses are to come."""
+        self._decide(pace, all_waiting=True)
 
+    def read(self) -> DataFrame:
+        """The alerts raised so far."""
+        return parquet.read_or_empty(self.spark, self.table, ALERT)
 
-def _cover(known: DataFrame) -> DataFrame:
-    return signals.merge_cover(known.filter(F.isnotnull("slot")))
+    @property
+    def carried(self) -> CarriedRows:
+        """The table that the streams share."""
+        return CarriedRows(self.spark, f"{self.checkpoint}/carried", CARRIED)
+
+    def _add_arrivals(self, batch: DataFrame) -> None:
+        # Arrivals finalise in order of time, so a replayed batch has nothing newer than is known.
+        known = self.carried.latest()
+        (reached,) = known.agg(F.max(F.unix_micros("finalised_until"))).first()
+        if reached is not None:
+            batch = batch.filter(F.unix_micros("finalised_until") > reached)
+        self.carried.advance(stack(known, batch))
+
+    def _add_statuses(self, batch: DataFrame, _batch_id: int) -> None:
+        clocks = batch.groupBy("line_id").agg(F.max("event_ts").alias("declared_until"))
+        self.carried.advance(stack(self.carried.latest(), clocks, signals.declared_cover(batch)))
+
+    def _decide(self, pace: Pace, all_waiting: bool = False) -> None:
+        records = self.status_log.read_stream(self.spark, pace.max_records)
+        statuses = declared_statuses(records).select("line_id", "event_ts", "status_severity")
+        folder = f"{self.checkpoint}/statuses"
+        finish(for_each_batch("alert_statuses", statuses, self._add_statuses, folder, pace.once()))
+
+        known = self.carried.latest()
+        cover = signals.merge_cover(known.filter(F.isnotnull("slot")))
+        clocks = known.groupBy("line_id").agg(F.max("declared_until").alias("declared_until"))
+        line_has_passed = F.col("declared_until") >= shift("last_event_seen", self.patience)
+        has_waited = F.current_timestamp() >= shift("waiting_since", self.patience)
+        is_due = (F.lit(all_waiting) | line_has_passed | has_waited).eqNullSafe(True)
+        trains = known.filter(F.isnotnull("last_event_seen")).select(*ALERT.names, "waiting_since")
+        trains = lookup(trains, clocks, ["line_id"]).withColumn("is_due", is_due)
+        trains = parquet.overwrite_table(trains.drop("declared_until"), f"{self.checkpoint}/trains")
+
+        alerts = signals.unexplained(trains.filter("is_due").select(*ALERT.names), cover)
+        dated = alerts.withColumn(DAY_COLUMN, utc_date("last_event_seen"))
+        append_unseen(dated, self.table, rules.ARRIVAL_KEY)
+
+        reached = known.agg(F.max("finalised_until").alias("finalised_until"))
+        still_open = stack(trains.filter(~F.col("is_due")), reached)
+        earliest = F.min(F.unix_micros(F.coalesce("last_event_seen", "finalised_until")))
+        if (needed_from := still_open.agg(earliest).first()[0]) is not None:
+            slot_end = F.unix_micros("slot") + micros(rules.DECLARATION_HORIZON)
+            cover = cover.filter(slot_end > needed_from)
+        self.carried.advance(stack(still_open, cover, clocks.dropna()))
+
+
+def _late_or_latest(arrivals: DataFrame) -> DataFrame:
+    """A row for each late train, and one that stands for all other arrivals."""
+    late_train = F.when(is_long_delay() & F.isnotnull("line_id"), F.struct(*ALERT.names))
+    return (
+        arrivals.groupBy(late_train.alias("train"))
+        .agg(F.max("last_event_seen").alias("finalised_until"))
+        .select("train.*", "finalised_until", F.current_timestamp().alias("waiting_since"))
+    )

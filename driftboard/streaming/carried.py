@@ -22,9 +22,13 @@ class CarriedRows:
     folder: str
     schema: T.StructType
 
-    def last_step(self) -> int | None:
-        """The latest step that saved its rows."""
-        return max(self._saved(), default=None)
+    def latest(self) -> DataFrame:
+        """The rows saved last; none at the start."""
+        return self.before(self._next_step())
+
+    def advance(self, rows: DataFrame) -> None:
+        """Save rows as one more step, for changes that are harmless when they are repeated."""
+        self.save(self._next_step(), rows)
 
     def before(self, step: int) -> DataFrame:
         """The rows saved by the latest step before this one; none at the start."""
@@ -37,10 +41,13 @@ class CarriedRows:
         """Keep rows for later steps and return them as stored."""
         previous = self._folder_before(step)
         target = next(side for side in self._sides() if side != previous)
-        stored = parquet.replace_table(rows.select(*self.schema.names), target)
+        stored = parquet.overwrite_table(rows.select(*self.schema.names), target)
         storage.touch(self.spark, f"{target}/{_MARK}{step}")
         return stored
 
+    def _next_step(self) -> int:
+        return max(self._saved(), default=-1) + 1
+
     def _sides(self) -> tuple[str, str]:
         return f"{self.folder}/a", f"{self.folder}/b"
 

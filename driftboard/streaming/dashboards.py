@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from driftboard import rules
 from driftboard.functions.measures import (
@@ -25,8 +24,9 @@ from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import BIGINT, DOUBLE, INSTANT, TEXT
 from driftboard.sources.staged import StagedTable
 from driftboard.streaming.carried import CarriedRows
-from driftboard.streaming.runner import Pace, for_each_batch
-from driftboard.streaming.silver import SILVER_PACE, finalised_arrivals, kept_rows
+from driftboard.streaming.ordering import OrderedFeed
+from driftboard.streaming.runner import Pace, RunningStream, finish, for_each_batch
+from driftboard.streaming.silver import SILVER_PACE, finalised_arrivals
 
 MONITORING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000)
 
@@ -77,12 +77,15 @@ class CurrentStatusStream:
     table: str
     checkpoint: str
 
-    def start(self, pace: Pace = MONITORING_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
+    def run(self, pace: Pace = MONITORING_PACE) -> RunningStream:
+        """Run the stream until it ends, resuming from its checkpoint."""
         records = self.log.read_stream(self.spark, pace.max_records)
         statuses = declared_statuses(records, *schemas.STATUS.payload.names)
         rows = statuses.select(*CURRENT_STATUS.names)
-        return for_each_batch(rows, self._merge, self.checkpoint, pace, condense=newest_statuses)
+        stream = for_each_batch(
+            "current_status", rows, self._merge, self.checkpoint, pace, condense=newest_statuses
+        )
+        return finish(stream)
 
     def read(self) -> DataFrame:
         """The current status of every line."""
@@ -124,10 +127,13 @@ class FeedQualityStream:
     table: str
     checkpoint: str
 
-    def start(self, pace: Pace = MONITORING_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
+    def run(self, pace: Pace = MONITORING_PACE) -> RunningStream:
+        """Run the stream until it ends, resuming from its checkpoint."""
         windows = feed_quality(self.log.read_stream(self.spark, pace.max_records))
-        return for_each_batch(windows, self._merge, self.checkpoint, pace, mode="update")
+        stream = for_each_batch(
+            "feed_quality", windows, self._merge, self.checkpoint, pace, mode="update"
+        )
+        return finish(stream)
 
     def read(self) -> DataFrame:
         """The counts of every window so far."""
@@ -151,16 +157,21 @@ class LineScoreStream:
     table: str
     checkpoint: str
 
-    def start(self, pace: Pace = SILVER_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
-        arrivals = finalised_arrivals(kept_rows(self.spark, self.bronze, pace))
-        outcomes = arrivals.select("line_id", "last_event_seen", "completed", "delay_s")
-        return for_each_batch(outcomes, self._rescore, self.checkpoint, pace, condense=_tally)
+    def run(self, pace: Pace = SILVER_PACE) -> RunningStream:
+        """Run the stream until it ends, resuming from its checkpoint."""
+        return OrderedFeed(self.spark, self.bronze, self.checkpoint).run(self._start, pace)
 
     def read(self) -> DataFrame:
         """The latest score of every line."""
         return _upserted_table(self, LINE_SCORE).read()
 
+    def _start(self, rows: DataFrame, pace: Pace) -> RunningStream:
+        arrivals = finalised_arrivals(rows)
+        outcomes = arrivals.select("line_id", "last_event_seen", "completed", "delay_s")
+        return for_each_batch(
+            "line_scores", outcomes, self._rescore, self.checkpoint, pace, condense=_tally
+        )
+
     def _rescore(self, new_tallies: DataFrame, batch_id: int) -> None:
         carried = CarriedRows(self.spark, f"{self.checkpoint}/recent", _TALLY)
         tallies = carried.before(batch_id).unionByName(new_tallies)

@@ -1,23 +1,21 @@
 """Streams that pass each prediction, or each day's status content, on once and at once."""
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from driftboard import rules
-from driftboard.functions.keys import content_fingerprint
-from driftboard.functions.times import DAY, floor_to, interval, utc_date
+from driftboard.functions.times import interval, utc_date
 from driftboard.operators.messages import messages_of_kind
 from driftboard.sources import parquet, schemas
 from driftboard.sources.message_log import MessageLog
+from driftboard.sources.staged import DAY_COLUMN, append_unseen
 from driftboard.streaming.bronze import LANDING_PACE
-from driftboard.streaming.runner import Pace, append_to_table
-from driftboard.streaming.silver import SILVER_PACE, kept_rows
+from driftboard.streaming.ordering import OrderedFeed
+from driftboard.streaming.runner import Pace, RunningStream, append_to_table, for_each_batch, finish
+from driftboard.streaming.silver import SILVER_PACE
 
 _PREDICTION_DETAILS = ("ingested_at", "platform_name", "time_to_station", "expected_arrival")
 PREDICTION = T.StructType(
@@ -31,21 +29,9 @@ PASSED_STATUS = schemas.record(
 )
 
 
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch of each input split.
-
-    Spark's streaming deduplication doesn't combine map-side, so without this every copy of a hot
-    key would be shuffled to the one task that holds its state.
-    """
-    names = list(keys)
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("_row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+def one_per_prediction(rows: DataFrame) -> DataFrame:
+    """Any one row of each prediction, in a batch or in a stream."""
+    return rows.dropDuplicates(list(reversed(rules.PREDICTION_KEY)))
 
 
 @dataclass(frozen=True)
@@ -58,27 +44,28 @@ class PredictionStream:
     checkpoint: str
     delay: timedelta = rules.WATERMARK_DELAY
 
-    def start(self, pace: Pace = SILVER_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
-        rows = kept_rows(self.spark, self.bronze, pace).select(*PREDICTION.names)
-        predictions = (
-            thin_copies(rows, rules.PREDICTION_KEY)
-            .withWatermark("event_ts", interval(self.delay))
-            .dropDuplicates(list(rules.PREDICTION_KEY))
-        )
-        return append_to_table(predictions, self.table, self.checkpoint, pace)
+    def run(self, pace: Pace = SILVER_PACE) -> RunningStream:
+        """Run the stream until it ends, resuming from its checkpoint."""
+        # Only a batch combines copies before its shuffle, so a hot key is thinned at the intake.
+        feed = OrderedFeed(self.spark, self.bronze, self.checkpoint, thin=one_per_prediction)
+        return feed.run(self._start, pace)
 
     def read(self) -> DataFrame:
         """The predictions written so far."""
-        return parquet.read(self.spark, self.table, PREDICTION)
+        return parquet.read_or_empty(self.spark, self.table, PREDICTION)
+
+    def _start(self, rows: DataFrame, pace: Pace) -> RunningStream:
+        predictions = one_per_prediction(rows.withWatermark("event_ts", interval(self.delay)))
+        predictions = predictions.select(*PREDICTION.names)
+        return append_to_table("predictions", predictions, self.table, self.checkpoint, pace)
 
 
 @dataclass(frozen=True)
 class StatusContentStream:
     """Appends each distinct status content to ``table`` once per UTC day on which it was sent.
 
-    A day is forgotten when the second day after it begins, which leaves a whole day for records
-    that the log delivers out of order.
+    The table is the memory. A batch consults only the days of its own records, so nothing is held
+    for past days, and no record can come too late.
     """
 
     spark: SparkSession
@@ -86,24 +73,22 @@ class StatusContentStream:
     table: str
     checkpoint: str
 
-    def start(self, pace: Pace = LANDING_PACE) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
+    def run(self, pace: Pace = LANDING_PACE) -> RunningStream:
+        """Run the stream until it ends, resuming from its checkpoint."""
         content = schemas.STATUS.payload.names
         records = self.log.read_stream(self.spark, pace.max_records)
-        keyed = messages_of_kind(records, schemas.STATUS, content).select(
-            floor_to("msg_ts", DAY).alias("midnight"),
-            content_fingerprint(content).alias("fingerprint"),
-            *PASSED_STATUS.names[1:],
-        )
-        key = ["midnight", "fingerprint"]
-        passed = (
-            thin_copies(keyed, key)
-            .withWatermark("midnight", interval(2 * DAY))
-            .dropDuplicates(key)
-            .select(utc_date("midnight").alias("day"), *PASSED_STATUS.names[1:])
+        statuses = messages_of_kind(records, schemas.STATUS, content)
+        dated = statuses.withColumn(DAY_COLUMN, utc_date("msg_ts")).select(*PASSED_STATUS.names)
+        stream = for_each_batch(
+            "status_contents",
+            dated,
+            lambda batch, _: append_unseen(batch, self.table, content),
+            self.checkpoint,
+            pace,
+            condense=lambda batch: batch.dropDuplicates([DAY_COLUMN, *content]),
         )
-        return append_to_table(passed, self.table, self.checkpoint, pace)
+        return finish(stream)
 
     def read(self) -> DataFrame:
         """The messages passed so far."""
-        return parquet.read(self.spark, self.table, PASSED_STATUS)
+        return parquet.read_or_empty(self.spark, self.table, PASSED_STATUS)

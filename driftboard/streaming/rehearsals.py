@@ -1,134 +1,107 @@
 """Rehearsals that feed stored history through the live streams, in the order it first came.
 
-They show what a backlog run can't: which rows the watermark drops, and how long a message takes to
-become queryable.
+They show what a backlog run can't: how many rows the watermark drops, and how long a message takes
+to become queryable. History is delivered by clock slots of receipt time, each when the streams are
+idle.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftboard import rules
 from driftboard.functions.measures import is_arrival_message, is_kept
-from driftboard.functions.times import MILLISECOND, MINUTE, floor_to, micros_between, shift
+from driftboard.functions.times import ceil_to, floor_to, from_micros, micros, micros_between, shift
 from driftboard.operators import percentiles, warehouse
-from driftboard.operators.arrivals import SOURCE_FIELDS
-from driftboard.operators.calibration import fronts, receipt_skew
+from driftboard.operators.calibration import receipt_skew
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
-from driftboard.sources.schemas import BIGINT, INSTANT, INT
-from driftboard.sources.scratch import materialise
-from driftboard.streaming.bronze import BronzeLanding, RawLoad
-from driftboard.streaming.runner import Pace, catch_up, stopping
-from driftboard.streaming.silver import SILVER_PACE, ArrivalStream
+from driftboard.sources.schemas import BIGINT, INSTANT
+from driftboard.streaming.bronze import LANDING_PACE, LOADING_PACE, BronzeLanding, RawLoad
+from driftboard.streaming.ordering import FED_ROW, hand_over
+from driftboard.streaming.progress import read_progress
+from driftboard.streaming.runner import EAGER, RunningStream, stopping
+from driftboard.streaming.silver import ArrivalStream
 
-# Start the next batch as soon as there is input.
-_EAGER = Pace(interval=timedelta(0))
+_DROPS = schemas.record(received_from=INSTANT, watermark=INSTANT, n_rows=BIGINT, n_dropped=BIGINT)
 
-_DROPS = schemas.record(delivery=INT, watermark=INSTANT, n_dropped_predictions=BIGINT)
 
-
-def _part_number(rows: DataFrame, time: str, n_parts: int) -> Column:
-    """Which of about equal parts, cut at whole minutes and numbered from 1, a row falls in."""
-    minute = F.unix_seconds(floor_to(time, MINUTE))
-    fractions = [(part + 1) / n_parts for part in range(n_parts)]
-    ends = rows.agg(F.percentile(minute, fractions)).first()[0] or []
-    return sum(((minute > end).cast("int") for end in ends), F.lit(1))
-
-
-def _deliveries(rows: DataFrame, root: str) -> Iterator[int]:
-    """Store rows by their ``delivery`` number, and put one more into the inbox at each step."""
-    spark, outbox, inbox = rows.sparkSession, f"{root}/outbox", f"{root}/inbox"
-    rows.write.partitionBy("delivery").parquet(outbox)
-    for number in sorted(map(int, storage.partition_values(spark, outbox, "delivery"))):
-        storage.move_into_place(spark, f"{outbox}/delivery={number}", f"{inbox}/delivery={number}")
-        yield number
-
-
-def _in_merged_batches(board_rows: DataFrame, n_parts: int, delay: timedelta) -> DataFrame:
-    """Number the kept rows' deliveries so that the same rows are late as in live running.
-
-    Live, the stream takes a batch every ten seconds, 8,640 a day. Merging batches changes nothing
-    for a row that was in time, but would let a late one through. Such a row therefore waits for the
-    next delivery, by which time the watermark has passed it here as well.
-    """
-    kept = board_rows.filter(is_kept())
-    rows = kept.withColumn("received", F.coalesce("ingested_at", "event_ts"))
-    live_batches = fronts(rows, "received", SILVER_PACE.interval)
-    live_watermark = shift(floor_to("front", MILLISECOND), -delay)
-    waits = F.when(F.col("event_ts") <= live_watermark, 1).otherwise(0)
-    return (
-        rows.withColumn("slot", floor_to("received", SILVER_PACE.interval))
-        .join(materialise(live_batches, "fronts"), "slot")
-        .select(*SOURCE_FIELDS, (_part_number(rows, "received", n_parts) + waits).alias("delivery"))
-    )
+def _store_deliveries(rows: DataFrame, received: Column, length: timedelta, root: str) -> None:
+    lots = rows.withColumn("lot", F.unix_micros(floor_to(received, length)))
+    parquet.cluster_by(lots, ["lot"]).write.partitionBy("lot").parquet(f"{root}/outbox")
+    storage.make_folder(rows.sparkSession, f"{root}/inbox")
 
 
 def late_row_drops(
-    board_rows: DataFrame, root: str, n_parts: int = 2, delay: timedelta = rules.WATERMARK_DELAY
+    board_rows: DataFrame,
+    root: str,
+    delivery: timedelta = LANDING_PACE.interval,
+    delay: timedelta = rules.WATERMARK_DELAY,
 ) -> DataFrame:
-    """Run the arrivals stream in order of receipt and report, per delivery, what it dropped.
+    """Run the arrivals stream in order of receipt and report its own counts for each delivery.
 
-    The stream drops the same rows as it would have live, and leaves the same arrivals in
-    ``<root>/arrivals``. ``watermark`` is the one in force when a delivery came, ``n_dropped_rows``
-    counts the rows at or behind it, and ``n_dropped_predictions`` is the stream's own count, which
-    it takes after merging copies.
+    A delivery holds the kept rows received in one slot of length ``delivery``, by default that of a
+    live landing; a row without a receipt time comes at its event time. A longer slot needs fewer
+    batches and drops fewer rows, because no row is late for its own delivery. ``watermark`` is the
+    one that the delivery met, and ``n_dropped`` counts the copies of a prediction once. The
+    arrivals are left in ``<root>/arrivals``.
     """
     spark, inbox = board_rows.sparkSession, f"{root}/inbox"
-    storage.make_folder(spark, inbox)
-    stream = ArrivalStream(spark, inbox, f"{root}/arrivals", f"{root}/checkpoint", delay)
-    query = stream.start(_EAGER)
-    drops, reported = [], -1
-    with stopping(query):
-        for number in _deliveries(_in_merged_batches(board_rows, n_parts, delay), root):
-            catch_up(query)
-            batches = [p for p in query.recentProgress if p.batchId > reported and p.numInputRows]
-            watermark = datetime.fromisoformat(batches[0].eventTime["watermark"])
-            dropped = sum(op.numRowsDroppedByWatermark for p in batches for op in p.stateOperators)
-            drops.append((number, watermark if drops else None, dropped))
-            reported = batches[-1].batchId
-
-    return (
-        parquet.read(spark, inbox, schemas.record(schemas.ARRIVAL.fields, delivery=INT))
-        .join(parquet.small_frame(spark, drops, _DROPS), "delivery")
-        .groupBy(*_DROPS.names)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("event_ts") <= F.col("watermark")).alias("n_dropped_rows"),
-        )
-        .select("delivery", "watermark", "n_rows", "n_dropped_rows", "n_dropped_predictions")
-    )
-
-
-def event_to_warehouse_latency(records: DataFrame, root: str, n_parts: int = 3) -> DataFrame:
+    kept = board_rows.filter(is_kept()).select(*FED_ROW.names)
+    _store_deliveries(kept, F.coalesce("ingested_at", "event_ts"), delivery, root)
+    arrivals = ArrivalStream(spark, inbox, f"{root}/arrivals", f"{root}/checkpoint", delay)
+    stream = arrivals.start(parquet.read_stream(spark, inbox, FED_ROW), EAGER)
+    report, before, watermark = [], stream.totals.copy(), None
+    with stopping(stream):
+        for start in hand_over(f"{root}/outbox", inbox, "delivery", stream):
+            added, before = stream.totals - before, stream.totals.copy()
+            report.append((from_micros(start), watermark, added["n_input"], added["n_dropped"]))
+            reached = stream.last_batch.watermark
+            watermark = reached and datetime.fromisoformat(reached)
+    return parquet.small_frame(spark, report, _DROPS)
+
+
+def event_to_warehouse_latency(
+    records: DataFrame,
+    root: str,
+    delivery: timedelta = LANDING_PACE.interval,
+    land_every: timedelta = LANDING_PACE.interval,
+    load_every: timedelta = LOADING_PACE.interval,
+) -> DataFrame:
     """Run bronze and the warehouse load side by side, and describe the time from event to query.
 
-    A row's latency is its recorded lag from event to receipt, plus the measured time from its
-    delivery to the log until that delivery could be queried in the warehouse. Batches start at
-    once, so the wait for a trigger in live running comes on top.
+    There is one row for each ``part`` of that time, and one for their ``total``. ``receipt_lag`` is
+    recorded in each message. ``processing`` is the median batch of both streams as they measured it
+    on deliveries of length ``delivery``. ``trigger_wait`` isn't sat out but computed: a trigger
+    fires at whole multiples of its interval, so a message's receipt time tells which ones take it.
     """
     spark, inbox = records.sparkSession, f"{root}/inbox"
-    storage.make_folder(spark, inbox)
+    _store_deliveries(records, F.col("msg_ts"), delivery, root)
     bronze = BronzeLanding.under(root, spark, FolderLog(inbox), schemas.ARRIVAL)
     load = RawLoad(spark, bronze.table, f"{root}/raw", f"{root}/checkpoints/raw")
-    numbered = records.withColumn("delivery", _part_number(records, "msg_ts", n_parts))
-    transit = F.lit(None).cast("long")
-
-    landing, quarantining = bronze.start(_EAGER)
-    with stopping(landing, quarantining):
-        loading = load.start(_EAGER)
-        with stopping(loading):
-            for _ in _deliveries(numbered, root):
-                sent_at = F.lit(datetime.now(timezone.utc))
-                catch_up(landing)
-                catch_up(loading)
-                took = micros_between(sent_at, F.lit(datetime.now(timezone.utc)))
-                transit = F.when(F.col("loaded_at") >= sent_at, took).otherwise(transit)
-            catch_up(quarantining)
-
-    loaded = warehouse.unpack_raw_rows(load.read()).filter(is_arrival_message())
+    landing, quarantining = bronze.start(EAGER)
+    with stopping(landing, quarantining), stopping(loading := load.start(EAGER)):
+        list(hand_over(f"{root}/outbox", inbox, "delivery", landing, quarantining, loading))
+
+    landing_takes, loading_takes = _median_batch(landing), _median_batch(loading)
+    landed = shift(ceil_to("ingested_at", land_every), landing_takes)
+    queryable = shift(ceil_to(landed, load_every), loading_takes)
+    processing = micros(landing_takes + loading_takes)
+    parts = {
+        "receipt_lag": receipt_skew(),
+        "trigger_wait": micros_between("ingested_at", queryable) - processing,
+        "processing": F.lit(processing).cast("long"),
+        "total": micros_between("event_ts", queryable),
+    }
+    loaded = warehouse.unpack_raw_rows(load.read())
+    timed = loaded.filter(is_arrival_message() & F.isnotnull("ingested_at")).withColumns(parts)
+    durations = timed.unpivot([], list(parts), "part", "duration")
     fractions = {"p50_s": 0.5, "p95_s": 0.95}
-    described = percentiles.describe(loaded, [], receipt_skew() + transit, fractions)
-    return described.select(F.col("n").alias("n_rows"), "min_s", *fractions, "max_s")
+    described = percentiles.describe(durations, ["part"], F.col("duration"), fractions)
+    return described.select("part", F.col("n").alias("n_rows"), "min_s", *fractions, "max_s")
+
+
+def _median_batch(stream: RunningStream) -> timedelta:
+    (seconds,) = read_progress(stream.spark, stream.checkpoint).agg(F.median("batch_s")).first()
+    return timedelta(seconds=seconds or 0)

@@ -1,18 +1,28 @@
-"""Starting, pacing and waiting for streaming queries."""
+"""Starting, pacing and waiting for named streaming queries."""
 
+import json
+import logging
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import takewhile
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftboard.functions.times import interval
 from driftboard.sources import parquet
+from driftboard.streaming.progress import BatchRecord, observed_counts
 from driftboard.streaming.settings import stream_defaults
 
-_FAILURE_POLL_S = 0.2
+logger = logging.getLogger(__name__)
+
+_POLL_S = 0.2
 
 
 @dataclass(frozen=True)
@@ -27,28 +37,102 @@ class Pace:
     max_records: int | None = None
     max_files: int | None = None
 
+    def once(self) -> "Pace":
+        """Catch up in batches of the same size, and then stop."""
+        return replace(self, interval=None)
+
+
+# Start the next batch as soon as there is input.
+EAGER = Pace(interval=timedelta(0))
+
 
-# Take all waiting input as one batch and stop. The watermark then moves only afterwards, so no row
-# of a backlog counts as late, whatever order its files are in.
-BACKLOG = Pace()
+class RunningStream:
+    """A started query that stores a record of each batch and warns of rows that it drops.
+
+    ``totals`` adds up this run's ``n_input``, ``n_dropped`` and observed counts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, writer: DataStreamWriter, checkpoint: str, pace: Pace
+    ):
+        self.spark, self.name, self.checkpoint = spark, name, checkpoint
+        self.totals: Counter[str] = Counter()
+        self.last_batch: BatchRecord | None = None
+        if pace.interval is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=interval(pace.interval))
+        # A session's active queries need different names, also where one job runs for two tables.
+        writer = writer.queryName(f"{name}_{zlib.crc32(checkpoint.encode()):08x}")
+        with stream_defaults(spark, checkpoint):
+            self.query = writer.option("checkpointLocation", checkpoint).start()
+
+    def has_ended(self) -> bool:
+        """Wait a moment for the stream to end, and raise its error if it has failed."""
+        with self._watching():
+            return self.query.awaitTermination(_POLL_S)
+
+    def catch_up(self) -> None:
+        """Block until the stream has processed everything delivered before this call."""
+        with self._watching():
+            # The first wait can be ended by a trigger that listed its input before the delivery.
+            self.query.processAllAvailable()
+            self.query.processAllAvailable()
+        if not self.query.isActive:
+            raise RuntimeError(f"the stream {self.name} was stopped before it had caught up")
+
+    def stop(self) -> None:
+        """Stop the stream; its checkpoint lets it resume."""
+        self.query.stop()
+        self._record_batches()
+        logger.info("%s has ended: %s", self.name, dict(self.totals))
+
+    @contextmanager
+    def _watching(self) -> Iterator[None]:
+        try:
+            yield
+        except StreamingQueryException as error:
+            error.add_note(f"The stream {self.name} failed.")
+            raise
+        finally:
+            self._record_batches()
+
+    def _record_batches(self) -> None:
+        known = self.last_batch.batch_id if self.last_batch else -1
+        # The public property converts all hundred reports field by field, too slowly for polling.
+        newest_first = (json.loads(p.json()) for p in reversed(self.query._jsq.recentProgress()))
+        for progress in reversed(list(takewhile(lambda p: p["batchId"] > known, newest_first))):
+            if "addBatch" in progress["durationMs"]:
+                self.last_batch = batch = BatchRecord.of(self.name, progress)
+                batch.store(self.spark, self.checkpoint)
+                counts = observed_counts(progress)
+                self.totals.update(counts, n_input=batch.n_input, n_dropped=batch.n_dropped)
+                if batch.n_dropped:
+                    logger.warning("%s dropped %d late rows", self.name, batch.n_dropped)
 
 
 def append_to_table(
-    rows: DataFrame, path: str, checkpoint: str, pace: Pace, partition_by: Sequence[str] = ()
-) -> StreamingQuery:
+    name: str,
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    pace: Pace,
+    partition_by: Sequence[str] = (),
+) -> RunningStream:
     """Append a stream to a Parquet table, exactly once by the table's commit log."""
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, checkpoint, pace)
+    writer = _counted(rows).format("parquet").option("path", path).partitionBy(*partition_by)
+    return RunningStream(rows.sparkSession, name, writer, checkpoint, pace)
 
 
 def for_each_batch(
+    name: str,
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     pace: Pace,
     mode: str = "append",
     condense: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamingQuery:
+) -> RunningStream:
     """Pass each non-empty batch to ``handle``, which must tolerate a replay.
 
     The batch, or what ``condense`` makes of it, is stored first. However often ``handle`` reads it,
@@ -57,56 +141,37 @@ def for_each_batch(
 
     def handle_stored(batch: DataFrame, batch_id: int) -> None:
         needed = condense(batch) if condense else batch
-        stored = parquet.replace_table(needed, f"{checkpoint}/batch")
+        stored = parquet.overwrite_table(needed, f"{checkpoint}/batch")
         if not stored.isEmpty():
             handle(stored, batch_id)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_stored)
-    return _start(rows.sparkSession, writer, checkpoint, pace)
+    writer = _counted(rows).outputMode(mode).foreachBatch(handle_stored)
+    return RunningStream(rows.sparkSession, name, writer, checkpoint, pace)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    with stopping(*queries):
-        running = list(queries)
+def wait_for(*streams: RunningStream) -> None:
+    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+    with stopping(*streams):
+        running = list(streams)
         while running:
-            running = [query for query in running if not query.awaitTermination(_FAILURE_POLL_S)]
-
-
-def follow(start: Callable[[Pace], StreamingQuery], pace: Pace) -> None:
-    """Run a stream that has a watermark until it ends.
-
-    A live stream first takes whatever waited while it was down as one batch, so that none of that
-    is dropped for being out of order.
-    """
-    if pace.interval is not None:
-        wait_for(start(BACKLOG))
-    wait_for(start(pace))
+            running = [stream for stream in running if not stream.has_ended()]
 
 
-def catch_up(query: StreamingQuery) -> None:
-    """Block until a running query has processed everything delivered before this call."""
-    # The first wait can be ended by a trigger that listed its input before the delivery.
-    query.processAllAvailable()
-    query.processAllAvailable()
+def finish(stream: RunningStream) -> RunningStream:
+    """Block until a stream has ended, and return it."""
+    wait_for(stream)
+    return stream
 
 
 @contextmanager
-def stopping(*queries: StreamingQuery) -> Iterator[None]:
-    """Stop the queries when the block is left, however that happens."""
+def stopping(*streams: RunningStream) -> Iterator[None]:
+    """Stop the streams when the block is left, however that happens."""
     try:
         yield
     finally:
-        for query in queries:
-            query.stop()
-
-
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    if pace.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval(pace.interval))
-    with stream_defaults(spark, checkpoint):
-        return writer.option("checkpointLocation", checkpoint).start()
+        for stream in streams:
+            stream.stop()
+
+
+def _counted(rows: DataFrame) -> DataStreamWriter:
+    return rows.observe("output", F.count("*").alias("n_written")).writeStream

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from driftboard.session import is_single_machine
 from driftboard.sources import storage
+from driftboard.sources.scratch import require_shared
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -14,8 +15,6 @@ STATE_SETTINGS = {
     # State is kept off the heap, so its size isn't limited by memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in state costs a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so a hot key arrives small.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -32,9 +31,9 @@ LOCAL_DISK_SETTINGS = {
 def stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Apply the defaults while a query starts; it copies them, so the session is then put back."""
     defaults = dict(STATE_SETTINGS)
-    if storage.is_local(spark, checkpoint):
-        defaults |= LOCAL_DISK_SETTINGS
+    require_shared(spark, checkpoint)
     if is_single_machine(spark):
+        defaults |= LOCAL_DISK_SETTINGS if storage.is_local(spark, checkpoint) else {}
         # Each partition keeps a store of its own, and nothing coalesces them as in a batch.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
 

@@ -12,7 +12,7 @@ from driftboard.sources import schemas
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import rehearsals
 from driftboard.streaming.bronze import BronzeLanding, RawLoad
-from driftboard.streaming.runner import BACKLOG, Pace, wait_for
+from driftboard.streaming.runner import Pace, wait_for
 from tests.comparison import assert_same_rows, records_of, rows_of
 from tests.feed import DAY_S, HOUR_S, board_row, deliver, frame, log_records, raw_rows
 
@@ -27,14 +27,17 @@ def send(tmp_path, values, first_offset=0):
 
 
 def test_every_record_lands_or_is_quarantined_once_across_restarts(landing, tmp_path):
+    def written(pace=Pace()):
+        return tuple(stream.totals["n_written"] for stream in landing.run(pace))
+
     # The junk values are made up for the test.
     send(tmp_path, [board_row(0), board_row(0), "junk\non two lines"])
-    assert landing.run(BACKLOG) == (2, 1)
+    assert written() == (2, 1)
 
     send(tmp_path, [board_row(HOUR_S), None], first_offset=3)
     send(tmp_path, [board_row(0, ingested_at=None)], first_offset=5)
-    assert landing.run(Pace(max_records=1)) == (4, 2)
-    assert landing.run(BACKLOG) == (4, 2)
+    assert written(Pace(max_records=1)) == (2, 1)
+    assert written() == (0, 0)
 
     assert rows_of(landing.landed().select("hour")) == [(12,), (12,), (13,), (None,)]
     assert (tmp_path / "bronze/arrivals/date=2025-03-03/hour=13").is_dir()
@@ -47,7 +50,7 @@ def test_landing_stops_when_its_quarantine_fails(spark, landing, tmp_path, monke
 
     monkeypatch.setattr(messages, "quarantined_records", failing)
     send(tmp_path, [board_row(0)])
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="The stream bronze_quarantine failed"):
         landing.run(Pace(interval=timedelta(seconds=1)))
     assert spark.streams.active == []
 
@@ -59,8 +62,8 @@ def test_each_parquet_file_is_loaded_once_with_one_load_time(spark, tmp_path):
     for rows in deliveries:
         deliver(tmp_path / "landing/date=2025-03-03/hour=12", rows)
         (tmp_path / "landing/notes.txt").write_text("not a table")
-        wait_for(load.start(BACKLOG))
-    wait_for(load.start(BACKLOG))
+        wait_for(load.start(Pace()))
+    wait_for(load.start(Pace()))
 
     landed = [row for rows in deliveries for row in rows]
     loaded = warehouse.unpack_raw_rows(load.read())
@@ -81,17 +84,23 @@ def test_a_backfilled_file_is_loaded_however_old_it_is(spark, tmp_path):
     landing = tmp_path / "landing"
     load = RawLoad(spark, str(landing), f"{tmp_path}/raw", f"{tmp_path}/checkpoint")
     deliver(landing, [board_row(0)])
-    wait_for(load.start(BACKLOG))
+    wait_for(load.start(Pace()))
     deliver(landing / "backfill", [board_row(60)])
     a_year_ago = time.time() - 365 * DAY_S
     os.utime(next((landing / "backfill").iterdir()), (a_year_ago, a_year_ago))
-    wait_for(load.start(BACKLOG))
+    wait_for(load.start(Pace()))
     assert load.read().count() == 2
 
 
-def test_latency_covers_every_message_and_exceeds_its_receipt_lag(spark, tmp_path):
-    values = [*(board_row(600 * step) for step in range(6)), None]
+@pytest.mark.parametrize("minutes", [5, 20])
+def test_latency_is_the_sum_of_its_parts_and_rises_with_the_trigger(spark, tmp_path, minutes):
+    values = [*(board_row(HOUR_S * (step % 2)) for step in range(6)), None]
     records = frame(spark, log_records(values), schemas.LOG_RECORD)
-    (latency,) = records_of(rehearsals.event_to_warehouse_latency(records, str(tmp_path), 2))
-    assert latency.n_rows == 6
-    assert 5 < latency.min_s <= latency.p50_s <= latency.p95_s <= latency.max_s
+    every = timedelta(minutes=minutes)
+    report = rehearsals.event_to_warehouse_latency(records, str(tmp_path), land_every=every)
+    assert {row.n_rows for row in records_of(report)} == {6}
+    p95 = dict(rows_of(report.select("part", "p95_s")))
+    assert p95.pop("total") == pytest.approx(sum(p95.values()))
+    assert p95["receipt_lag"] == 5 and p95["processing"] > 0
+    # A message just misses a landing, and its landed file just misses a load.
+    assert 60 * minutes - 5 < p95["trigger_wait"] < 60 * minutes + 55

@@ -7,7 +7,7 @@ from driftboard.jobs.conservation import CountMismatch
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming.bronze import BronzeLanding
-from driftboard.streaming.runner import BACKLOG
+from driftboard.streaming.runner import Pace
 from tests.comparison import assert_same_rows, rows_of
 from tests.feed import HOUR_S, NOON, at, board_row, deliver, log_records
 
@@ -78,7 +78,8 @@ def test_a_rewrite_that_loses_rows_is_not_published(spark, bronze, compacted, mo
 
 
 def test_a_replay_replaces_only_the_hours_that_the_log_covers(spark, bronze, tmp_path):
-    values = [board_row(7), board_row(7), board_row(9, ingested_at=None), None]
+    replayed = board_row(7, ingested_at=at(5))
+    values = [replayed, replayed, board_row(9, ingested_at=None), None]
     log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
     for _ in range(2):
         assert rows_of(recovery.replay(spark, log, str(bronze), f"{tmp_path}/aside")) == [
@@ -90,6 +91,28 @@ def test_a_replay_replaces_only_the_hours_that_the_log_covers(spark, bronze, tmp
     assert rows_of(reasons) == [("empty",), ("no_ingested_at",)]
 
 
+def test_a_replay_keeps_the_older_history_of_its_oldest_hour(spark, bronze, tmp_path):
+    log = FolderLog(deliver(tmp_path / "log", log_records([board_row(7)]), schemas.LOG_RECORD))
+    for _ in range(2):
+        hours = recovery.replay(spark, log, str(bronze), f"{tmp_path}/aside")
+        assert rows_of(hours)[0] == (DAY, 12, 81, 1, at(7), True)
+
+
+def test_compaction_keeps_replayed_rows_and_adds_later_ones(spark, bronze, compacted, tmp_path):
+    replayed = [board_row(HOUR_S + step, vehicle_id="7") for step in range(3)]
+    log = FolderLog(deliver(tmp_path / "log", log_records(replayed), schemas.LOG_RECORD))
+
+    def compacted_vehicles():
+        compaction.compact(spark, str(bronze), str(compacted))
+        return rows_of(stored(spark, compacted).filter("hour = 13").select("vehicle_id"))
+
+    assert compacted_vehicles() == [("042",)] * 4
+    recovery.replay(spark, log, str(compacted), f"{tmp_path}/aside")
+    assert compacted_vehicles() == [("7",)] * 3
+    deliver(bronze / NEXT_FOLDER, [replayed[2], board_row(HOUR_S + 9, vehicle_id="8")])
+    assert compacted_vehicles() == compacted_vehicles() == [("7",)] * 3 + [("8",)]
+
+
 def test_a_replay_can_spare_an_hour_that_has_partly_expired(spark, bronze, tmp_path):
     values = [board_row(3000), board_row(HOUR_S)]
     log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
@@ -102,7 +125,7 @@ def test_orphan_files_are_reported_left_in_place_and_not_published(spark, tmp_pa
     values = [board_row(0), board_row(0), board_row(HOUR_S)]
     log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
     landing = BronzeLanding.under(str(tmp_path), spark, log, schemas.ARRIVAL)
-    landing.run(BACKLOG)
+    landing.run(Pace())
     killed = tmp_path / "bronze/arrivals" / NEXT_FOLDER
     deliver(killed, [board_row(HOUR_S)])
     # Two files that are cut off on purpose, for the test.

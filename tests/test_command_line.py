@@ -1,11 +1,13 @@
-from datetime import timedelta
+from datetime import UTC, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftboard import cli
 from driftboard.cli.streams import chosen_pace
-from driftboard.sources import schemas
-from driftboard.streaming.runner import BACKLOG, Pace
+from driftboard.operators.warehouse import as_raw_rows
+from driftboard.sources import parquet, schemas
+from driftboard.streaming.runner import Pace
 from tests import feed
 from tests.comparison import rows_of
 from tests.feed import DAY_S, HOUR_S, at, board_row, deliver, iso, log_records, raw_rows, trip
@@ -32,7 +34,7 @@ def test_streams_have_their_own_default_pace():
     assert pace_of("stream-arrivals --bronze b") == Pace(timedelta(seconds=10), max_files=200)
     assert pace_of("stream-arrivals --bronze b --once --max-files 3") == Pace(max_files=3)
     assert pace_of("stream-arrivals --bronze b --every 2m").interval == timedelta(minutes=2)
-    assert pace_of("stream-arrivals --bronze b --backlog") == BACKLOG
+    assert pace_of("stream-arrivals --bronze b --backlog") == Pace(max_files=200)
 
 
 def test_a_day_that_is_not_over_cannot_be_refreshed():
@@ -67,11 +69,15 @@ def test_polled_responses_become_windows_marts_and_warehouse_arrivals(run, store
         "check-freshness --raw @raw",
         "reconcile --log @log --raw @raw",
         "reconcile-messages --log @log --raw @raw",
+        "stream-progress @c1/good @c2 --output @progress",
+        "load-files --bronze @bronze --root @by-file",
     ):
         assert run(line) == 0, line
     assert stored("windows", "window_end", "avg_delay_s") == [(at(900), 30)]
     assert stored("marts/mart_daily", "line_name", "avg_delay_s") == [("Amber", 30)]
     assert stored("warehouse/arrivals", "delay_s") == [(30,)]
+    assert stored("progress", "n_input", "n_written") == [(2, 2), (3, 1)]
+    assert stored("by-file/history", "status", "row_count") == [("loaded", 2)]
 
 
 @pytest.mark.parametrize(
@@ -106,6 +112,7 @@ def test_upkeep_commands_work_on_the_tables_of_the_chain(run, stored, tmp_path):
         "explain-cutoff --bronze @bronze --output @cutoff",
         "measure-lag --log @log --event-types @types --output @lag",
         "repair-clock --raw @raw --table @repaired",
+        "repair-gaps --log @log --raw @raw --output @appended",
     ):
         assert run(line) == 0, line
     assert stored("arrivals", "n_predictions") == [(1,)] * 3
@@ -113,6 +120,7 @@ def test_upkeep_commands_work_on_the_tables_of_the_chain(run, stored, tmp_path):
     assert stored("cutoff", "n_final", "n_held") == [(1, 1)]
     assert (stored("lag", "p99_s"), stored("types", "*")) == ([(5,)], [("arrival", 3)])
     assert stored("repaired", "loaded_at") == [(at(0),)] * 2
+    assert stored("appended", "event_ts") == [(at(HOUR_S),)]
 
 
 def test_reconciling_a_day_ends_with_that_days_exit_code(run, stored, tmp_path):
@@ -125,6 +133,30 @@ def test_reconciling_a_day_ends_with_that_days_exit_code(run, stored, tmp_path):
     assert stored("hours", "hour_start", "diff") == [(at(0), 1), (at(HOUR_S), -1)]
 
 
+def test_daily_jobs_skip_other_days_files_and_still_find_late_loads(spark, run, stored, tmp_path):
+    def load(row, loaded_s):
+        rows = feed.frame(spark, [row], schemas.ARRIVAL.fields)
+        raw = as_raw_rows(rows, F.lit(at(loaded_s).replace(tzinfo=UTC)))
+        parquet.append(raw, f"{tmp_path}/raw", schemas.RAW_PARTITION.names)
+
+    on_time, loaded_late = board_row(0), board_row(60)
+    deliver(tmp_path / "log", log_records([on_time, loaded_late]), schemas.LOG_RECORD)
+    for days_ago in (40, 30):
+        load(board_row(-days_ago * DAY_S), -days_ago * DAY_S)
+    load(on_time, 60)
+    assert run("refresh --raw @raw --root @tables") == 0
+    load(loaded_late, 2 * DAY_S)
+    # An old file is spoilt on purpose, so that any job which opens it fails.
+    (old_file,) = tmp_path.glob(f"raw/load_date={at(-30 * DAY_S).date()}/*/*.parquet")
+    old_file.write_bytes(b"spoilt")
+
+    for check in ("reconcile", "reconcile-messages"):
+        assert run(f"{check} --log @log --raw @raw --day 2025-03-03 --output @report") == 0
+        assert stored("report", "n_topic", "n_warehouse") == [(2, 2)]
+    assert run("refresh --raw @raw --root @tables") == 0
+    assert stored("tables/arrivals", "n_predictions") == [(1,), (1,), (2,)]
+
+
 def test_the_warehouse_build_fails_on_errors_but_not_on_warnings(run, tmp_path, capsys):
     build = "build-warehouse --raw @raw --lines @lines.csv --root @warehouse"
     deliver(tmp_path / "raw", raw_rows([board_row(0)] * 2, 60), schemas.RAW_TEXT_ROW)

@@ -1,5 +1,6 @@
 import pytest
 
+from driftboard.jobs.conservation import CountMismatch
 from driftboard.jobs.incremental import IncrementalWarehouse
 from driftboard.operators import reliability, warehouse
 from driftboard.sources import parquet, schemas
@@ -73,3 +74,16 @@ def test_a_run_that_dies_between_tables_is_completed_by_the_next(tables, monkeyp
     assert tables.applied_dates() == [DAY_TWO]
     assert tables.catch_up() == [DAY_THREE]
     assert_equal_to_a_full_build(tables)
+
+
+def test_a_late_load_of_an_applied_date_is_taken_in_once(spark, tables):
+    tables.catch_up()
+
+    def with_more(rows):
+        return IncrementalWarehouse(frame(spark, LOADS + rows, schemas.RAW_TEXT_ROW), tables.root)
+
+    later = with_more(raw_rows([BRIDGE, board_row(0)], DAY_S + 60))
+    assert (later.catch_up(), later.catch_up()) == ([DAY_TWO], [])
+    assert_equal_to_a_full_build(later)
+    with pytest.raises(CountMismatch):
+        with_more(raw_rows([board_row(0)], DAY_S)).catch_up()

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from driftboard.sources.message_log import FolderLog
 from driftboard.streaming.alerts import AlertStream
 from driftboard.streaming.dashboards import CurrentStatusStream, FeedQualityStream, LineScoreStream
 from driftboard.streaming.dedupe import StatusContentStream
-from driftboard.streaming.runner import BACKLOG, wait_for
+from driftboard.streaming.runner import Pace
 from tests.comparison import records_of, rows_of, stated
 from tests.feed import DAY_S, HOUR_S, at, board_row, deliver, log_records, status, trip
 
@@ -28,9 +29,7 @@ class Site:
             self.n_sent += len(messages)
         if rows:
             deliver(self.root / "bronze", rows)
-        query = stream.start(BACKLOG)
-        wait_for(query)
-        return query
+        return stream.run(Pace(max_records=1))
 
     def replay_last_batch(self, stream):
         """Restart as if the stream had died after writing a batch and before committing it."""
@@ -39,7 +38,7 @@ class Site:
         for path in commits.iterdir():
             if path.name.strip(".").partition(".")[0] == str(last):
                 path.unlink()
-        assert self.resume(stream).recentProgress[0].batchId == last
+        assert self.resume(stream).query.recentProgress[0].batchId == last
 
 
 @pytest.fixture
@@ -81,13 +80,22 @@ def test_a_line_is_scored_over_its_own_latest_hour(spark, site):
 def test_status_content_passes_once_a_day_across_restarts(spark, site):
     stream = StatusContentStream(spark, site.log, *site.outputs)
     site.resume(stream, [status(0, 10), status(60, 10), status(120, 10, reason="")])
-    query = site.resume(stream, [status(180, 10), status(3 * DAY_S, 10)])
+    run = site.resume(stream, [status(180, 10), status(3 * DAY_S, 10)])
+    site.replay_last_batch(stream)
     assert rows_of(stream.read().select("day", "reason")) == [
         (at(0).date(), ""),
         (at(0).date(), None),
         (at(3 * DAY_S).date(), None),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+    assert run.last_batch.state_rows == 0
+
+
+def test_status_content_of_any_day_passes_whatever_batch_it_comes_in(spark, site):
+    for day in (9, 6, 3, 0, 9):
+        deliver(site.root / "log", log_records([status(day * DAY_S, 10)]), schemas.LOG_RECORD)
+    stream = StatusContentStream(spark, site.log, *site.outputs)
+    assert site.resume(stream).last_batch.batch_id >= 4
+    assert rows_of(stream.read().select("event_ts")) == [(at(n * DAY_S),) for n in (0, 3, 6, 9)]
 
 
 def test_one_real_copy_of_each_days_content_passes(spark, data_dir):
@@ -112,12 +120,13 @@ LATE_TRAINS = [
     *trip(3 * HOUR_S, 301, vehicle_id="after the last status"),
     board_row(4 * HOUR_S),
 ]
+PATIENCE = timedelta(minutes=30)
 STATUSES = [status(-DAY_S, 6), status(0, 6), status(2 * HOUR_S, 10)]
 
 
 @pytest.mark.parametrize("statuses_first", [True, False])
 def test_alerts_do_not_depend_on_which_stream_is_ahead(spark, site, statuses_first):
-    stream = AlertStream(spark, site.bronze, site.log, *site.outputs)
+    stream = AlertStream(spark, site.bronze, site.log, *site.outputs, patience=PATIENCE)
     deliveries = [{"messages": STATUSES}, {"rows": LATE_TRAINS}]
     for delivery in deliveries if statuses_first else reversed(deliveries):
         site.resume(stream, **delivery)
@@ -126,8 +135,26 @@ def test_alerts_do_not_depend_on_which_stream_is_ahead(spark, site, statuses_fir
     def alerted():
         return sorted(alert.vehicle_id for alert in records_of(stream.read()))
 
-    assert alerted() == ["before", "other line", "too long after"]
+    assert alerted() == ["before", "too long after"]
     stream.close()
     stream.close()
     site.resume(stream, [status(5 * HOUR_S, 10)])
     assert alerted() == ["after the last status", "before", "other line", "too long after"]
+
+
+def test_another_lines_status_does_not_decide_a_train_before_its_own_comes(spark, site):
+    stream = AlertStream(spark, site.bronze, site.log, *site.outputs, patience=PATIENCE)
+    ahead = status(2 * HOUR_S, 10, line_id="teal")
+    site.resume(stream, [ahead], [*trip(60, 301), board_row(2 * HOUR_S)])
+    deliver(site.root / "log", log_records([status(0, 6)], 1), schemas.LOG_RECORD)
+    stream.close()
+    assert rows_of(stream.read()) == []
+
+
+def test_a_silent_line_raises_its_alert_and_cover_shrinks_as_arrivals_pass(spark, site):
+    stream = AlertStream(spark, site.bronze, site.log, *site.outputs, patience=timedelta(0))
+    hourly = [status(hour * HOUR_S, 6) for hour in range(200)]
+    site.resume(stream, hourly, [board_row(198 * HOUR_S), *trip(199 * HOUR_S, 301, line_id="teal")])
+    assert stream.carried.latest().filter("slot IS NOT NULL").count() == 4
+    site.resume(stream, rows=[board_row(200 * HOUR_S)])
+    assert rows_of(stream.read().select("line_id")) == [("teal",)]

@@ -115,3 +115,21 @@ def test_a_return_to_earlier_content_is_a_change(spark):
         (2, 2, 6, False),
         (4, 1, 10, True),
     ]
+
+
+def test_a_rerun_adds_no_rejects(spark, log, tmp_path):
+    for _ in range(2):
+        publish(responses(spark, None, [7]), "status", log, f"{tmp_path}/rejects")
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 2
+
+
+def test_a_repeated_key_loses_no_element_and_its_last_value_wins(spark):
+    session = spark.newSession()
+    body = json.dumps([prediction_element(id=name) for name in "abc"])
+    repeated = body.replace('"id": "b"', '"$type": 1, "$type": 2, "id": "first", "id": "b"')
+    sent = polls.accepted(polls.arrival_drafts(responses(session, repeated)))
+    assert rows_of(sent.select("id")) == [("a",), ("b",), ("c",)]
+
+    nested = '[{"id": "amber", "lineStatuses": [{"statusSeverity": 1, "statusSeverity": 6}]}]'
+    statuses = polls.polled_statuses(responses(session, nested))
+    assert rows_of(statuses.select("status_severity")) == [(6,)]

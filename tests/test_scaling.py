@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from driftboard import rules
 from driftboard.operators import calibration, network, reliability, status, timeline, warehouse
 from driftboard.operators.arrivals import arrivals_from_rows, predictions_from_rows
+from driftboard.plans import inputs
 from driftboard.sources.dataset import Dataset
-from driftboard.sources.splits import spread_by
-from driftboard.streaming.dedupe import thin_copies
+from driftboard.streaming.dedupe import one_per_prediction
+from tests.feed import board_row, deliver
 
 N_ROWS = 40_000
 
@@ -89,8 +90,15 @@ def test_one_trains_history_is_shared_among_tasks(session):
 
 def test_copies_of_one_prediction_are_thinned_where_they_are_read(session):
     copies = one_train(session).withColumn("event_ts", F.timestamp_seconds(F.lit(0)))
-    assert 1 <= thin_copies(copies, rules.PREDICTION_KEY).count() <= 4
+    assert "Aggregate" in before_first_shuffle(one_per_prediction(copies))
 
 
-def test_an_input_of_several_splits_is_never_gathered_by_key(session):
-    assert largest_partition(spread_by(one_train(session), "line_id")) == N_ROWS / 4
+def test_arrivals_have_the_same_shuffles_for_one_file_and_for_many(session, tmp_path):
+    def shuffles():
+        return plan_of(inputs.arrivals(session, str(tmp_path))).count(") Exchange")
+
+    deliver(tmp_path / "board_rows.parquet", [board_row(0)])
+    for_one_file = shuffles()
+    for _ in range(20):
+        deliver(tmp_path / "board_rows.parquet", [board_row(0)])
+    assert shuffles() == for_one_file

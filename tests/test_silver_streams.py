@@ -1,22 +1,29 @@
-from collections import defaultdict
-from datetime import datetime, timedelta
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from driftboard.jobs.silver import log_to_windows
+from driftboard.jobs.silver import SilverChain, log_to_windows
+from driftboard.operators import arrivals as arrival_rules
 from driftboard.operators import reliability
 from driftboard.operators.arrivals import arrivals_from_rows
 from driftboard.plans import live
-from driftboard.sources import schemas
+from driftboard.sources import schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import rehearsals
+from driftboard.streaming.dashboards import LineScoreStream
 from driftboard.streaming.dedupe import PredictionStream
-from driftboard.streaming.runner import BACKLOG, Pace, follow, wait_for
+from driftboard.streaming.progress import read_progress, summarise
+from driftboard.streaming.runner import Pace
 from driftboard.streaming.silver import ArrivalStream, WindowStream
 from tests import odd_feed
 from tests.comparison import assert_same_rows, records_of, rows_of, stated
-from tests.feed import HOUR_S, at, board_row, deliver, frame, log_records, trip
+from tests.feed import DAY_S, HOUR_S, at, board_row, deliver, frame, log_records, trip
 
 
 @pytest.fixture
@@ -30,9 +37,7 @@ def resume(tmp_path):
 
     def run(stream, rows):
         deliver(tmp_path / "bronze", rows)
-        query = stream.start(BACKLOG)
-        wait_for(query)
-        return query
+        return stream.run(Pace())
 
     return run
 
@@ -50,12 +55,15 @@ def test_an_arrival_is_held_until_the_watermark_reaches_its_session_end(spark, f
     assert written(stream) == [("042", 1)]
 
 
-def test_a_restart_continues_a_trip_ignores_copies_and_drops_late_rows(spark, folders, resume):
+def test_a_restart_continues_a_trip_ignores_copies_and_drops_late_rows(
+    spark, folders, resume, caplog
+):
     stream = ArrivalStream(spark, *folders)
     resume(stream, [board_row(0), board_row(300)])
     late, copy, in_time = board_row(100), board_row(300), board_row(200)
     resume(stream, [late, copy, in_time, board_row(HOUR_S, vehicle_id="7")])
     assert written(stream) == [("042", 3)]
+    assert "silver_arrivals dropped 1 late rows" in caplog.text
 
 
 def test_a_live_stream_loses_nothing_of_a_backlog_that_is_out_of_order(spark, folders, tmp_path):
@@ -63,16 +71,82 @@ def test_a_live_stream_loses_nothing_of_a_backlog_that_is_out_of_order(spark, fo
         deliver(tmp_path / "bronze", [board_row(seconds)])
     stream = ArrivalStream(spark, *folders)
 
-    def start_and_stop_when_idle(pace):
-        query = stream.start(pace)
-        query.processAllAvailable()
-        query.stop()
-        return query
-
-    follow(start_and_stop_when_idle, Pace(timedelta(seconds=1), max_files=1))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream.run, Pace(timedelta(seconds=1), max_files=1))
+        deadline = time.monotonic() + 120
+        while not running.done() and time.monotonic() < deadline and len(written(stream)) < 3:
+            time.sleep(1)
+        for query in spark.streams.active:
+            query.stop()
     assert written(stream) == [("042", 1)] * 3
 
 
+@pytest.fixture(scope="module")
+def shuffled_dir(tmp_path_factory):
+    """A dataset whose board rows lie at random in twelve files."""
+    folder, rows = tmp_path_factory.mktemp("shuffled"), odd_feed.board_rows(Random(4), 150)
+    Random(5).shuffle(rows)
+    for number in range(12):
+        deliver(folder / "board_rows.parquet", rows[number::12])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("stream_type", "statement"),
+    [
+        (ArrivalStream, "silver_arrivals_stream"),
+        (WindowStream, "stream_reliability_windows"),
+        (LineScoreStream, "stream_live_line_scores"),
+        (PredictionStream, "kept_rows"),
+    ],
+)
+def test_shuffled_files_in_capped_batches_give_the_batch_answer_with_little_state(
+    spark, shuffled_dir, folders, stream_type, statement
+):
+    stream = stream_type(spark, f"{shuffled_dir}/board_rows.parquet", *folders[1:])
+    stream.run(Pace(max_files=3))
+    key = ["line_id", "vehicle_id", "naptan_id", "event_ts"]
+    predictions = stated(shuffled_dir, "kept_rows").group_by(key).aggregate([])
+    if stream_type is PredictionStream:
+        assert_same_rows(stream.read().select(key), predictions)
+    else:
+        assert_same_rows(stream.read(), stated(shuffled_dir, statement))
+
+    batches = read_progress(spark, stream.checkpoint)
+    (totals,) = records_of(summarise(batches))
+    assert totals.n_dropped == 0
+    assert 0 < totals.peak_state_rows < len(predictions) / 2
+    assert max(batch.n_input for batch in records_of(batches)) < totals.n_input / 3
+
+
+def test_a_catch_up_that_dies_between_lots_resumes_without_loss(
+    spark, shuffled_dir, folders, monkeypatch
+):
+    move_into_place = storage.move_into_place
+
+    def die_at_the_third_lot(session, staged, target):
+        if staged.endswith("lot=2"):
+            raise ConnectionError
+        move_into_place(session, staged, target)
+
+    stream = ArrivalStream(spark, f"{shuffled_dir}/board_rows.parquet", *folders[1:])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="intake"):
+        patch.setattr(storage, "move_into_place", die_at_the_third_lot)
+        stream.run(Pace(max_files=4))
+    stream.run(Pace(max_files=4))
+    assert_same_rows(stream.read(), stated(shuffled_dir, "silver_arrivals_stream"))
+
+
+def test_a_failing_stream_is_named_and_stops_its_intake(spark, folders, resume, monkeypatch):
+    def failing(trips):
+        return trips.withColumns(dict.fromkeys(["completed", "delay_s"], F.raise_error("no") > 0))
+
+    monkeypatch.setattr(arrival_rules, "with_outcome", failing)
+    with pytest.raises(StreamingQueryException, match="The stream silver_arrivals failed"):
+        resume(ArrivalStream(spark, *folders), [board_row(0), board_row(HOUR_S)])
+    assert spark.streams.active == []
+
+
 def test_draining_releases_held_arrivals_once_and_the_stream_goes_on(spark, folders, resume):
     stream = ArrivalStream(spark, *folders)
     resume(stream, trip(0))
@@ -101,9 +175,9 @@ def test_a_prediction_passes_once_across_a_restart_and_is_then_forgotten(spark,
     stream = PredictionStream(spark, *folders)
     first = board_row(0, line_id=None)
     resume(stream, [first, first, board_row(0.000001, line_id=None)])
-    query = resume(stream, [{**first, "platform_name": "Platform 2"}, board_row(HOUR_S)])
+    run = resume(stream, [{**first, "platform_name": "Platform 2"}, board_row(HOUR_S)])
     assert rows_of(stream.read().select("event_ts")) == [(at(0),), (at(0.000001),), (at(HOUR_S),)]
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+    assert run.last_batch.state_rows == 1
 
 
 def test_streamed_predictions_are_whole_rows_and_one_per_key(spark, data_dir):
@@ -123,36 +197,60 @@ def test_the_chain_changes_nothing_without_new_messages(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/bronze/arrivals").count() == 5
 
 
-def test_a_rehearsal_drops_the_same_rows_as_a_live_run(spark, folders, resume, tmp_path):
-    events_by_receipt = {0: [0], 400: [400], 420: [280, 280, 281], 900: [100, 890], 9000: [9000]}
-    batches = [
-        [board_row(seconds, ingested_at=at(received)) for seconds in events]
+def test_the_chain_rewrites_only_its_latest_days_and_records_each_batch_once(spark, tmp_path):
+    chain = SilverChain(spark, FolderLog(f"{tmp_path}/log"), str(tmp_path))
+
+    def send_and_run(values):
+        deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD)
+        chain.catch_up()
+        return rows_of(chain.publish_windows().select("window_start"))
+
+    send_and_run([board_row(0), board_row(DAY_S), board_row(DAY_S + HOUR_S), None])
+    first_day = list(tmp_path.glob("windows/day=2025-03-03/*.parquet"))
+    windows = send_and_run([board_row(2 * DAY_S), board_row(0, vehicle_id="000")])
+    assert windows == [(at(0),), (at(DAY_S),), (at(DAY_S + HOUR_S),)]
+    assert first_day and all(path.exists() for path in first_day)
+    assert [row[:5] for row in rows_of(chain.progress())] == [
+        ("bronze_good", 6, 5, 0, None),
+        ("bronze_quarantine", 6, 1, 0, None),
+        ("silver_arrivals", 4, 3, 0, at(2 * DAY_S - 120)),
+    ]
+
+
+def test_the_progress_report_agrees_with_the_tables(spark, data_dir):
+    good, bad, arrivals = records_of(live.stream_progress_report(spark, data_dir))
+    landed = records_of(stated(data_dir, "bronze_arrivals_stream"))
+    kept = [r for r in landed if r.event_type == "arrival" and r.vehicle_id not in (None, "000")]
+    assert good.n_input == bad.n_input == len(stated(data_dir, "arrival_records"))
+    assert (good.n_written, bad.n_written) == (len(landed), good.n_input - len(landed))
+    n_final = sum(stated(data_dir, "topic_to_reliability")["n_total"].to_pylist())
+    assert (arrivals.n_input, arrivals.n_written, arrivals.n_dropped) == (len(kept), n_final, 0)
+
+
+def test_a_rehearsal_reports_the_drops_worked_out_by_hand(spark, tmp_path):
+    # The first five minutes bring the event at 290 s, so the next meet a watermark of 170 s. That
+    # costs the event at 170 s, which came twice, and the one at 100 s, but not the one at 171 s.
+    # The event at 0 s is as stale, but shares a delivery with the one that overtook it.
+    events_by_receipt = {295: [290], 299: [0], 300: [100, 170, 170, 171], 9000: [9000]}
+    rows = [
+        board_row(seconds, ingested_at=at(received))
         for received, events in events_by_receipt.items()
+        for seconds in events
     ]
-    live_stream = ArrivalStream(spark, *folders)
-    for batch in batches:
-        resume(live_stream, batch)
-    assert written(live_stream) == [("042", 4)]
-
-    rows = frame(spark, [row for batch in batches for row in batch], schemas.ARRIVAL.fields)
-    report = rehearsals.late_row_drops(rows, f"{tmp_path}/rehearsal")
-    totals = report.groupBy().sum("n_rows", "n_dropped_rows", "n_dropped_predictions")
-    assert rows_of(totals) == [(8, 3, 2)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rehearsal/arrivals"), live_stream.read())
-
-
-def test_dropped_rows_are_those_behind_the_watermark_of_their_live_batch(spark, data_dir):
-    batches = defaultdict(list)
-    for row in records_of(stated(data_dir, "kept_rows")):
-        received = row.ingested_at or row.event_ts
-        batches[(received - at(0)) // timedelta(seconds=10)].append(row.event_ts)
-    watermark, n_late = datetime.min, 0
-    for _, events in sorted(batches.items()):
-        n_late += sum(event <= watermark for event in events)
-        newest = max(events) - timedelta(microseconds=max(events).microsecond % 1000)
-        watermark = max(watermark, newest - timedelta(minutes=2))
-
-    report = records_of(live.stream_late_row_drops(spark, data_dir))
-    assert sum(row.n_rows for row in report) == sum(map(len, batches.values()))
-    assert sum(row.n_dropped_rows for row in report) == n_late
-    assert 0 < sum(row.n_dropped_predictions for row in report) <= n_late
+    report = rehearsals.late_row_drops(frame(spark, rows, schemas.ARRIVAL.fields), str(tmp_path))
+    assert rows_of(report) == [
+        (at(0), None, 2, 0),
+        (at(300), at(170), 4, 2),
+        (at(9000), at(170), 1, 0),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/arrivals").select("n_predictions")) == [(3,)]
+
+
+def test_a_rehearsal_delivers_every_kept_row_in_its_hour_of_receipt(spark, sample_dir):
+    hours = Counter(
+        (row.ingested_at or row.event_ts).replace(minute=0, second=0, microsecond=0)
+        for row in records_of(stated(sample_dir, "kept_rows"))
+    )
+    report = records_of(live.stream_late_row_drops(spark, sample_dir))
+    assert {row.received_from: row.n_rows for row in report} == hours
+    assert sum(row.n_dropped for row in report) > 0

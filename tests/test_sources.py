@@ -1,8 +1,10 @@
+import tempfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from driftboard.sources import parquet, schemas, scratch
+from driftboard.sources import parquet, schemas, scratch, storage
 from driftboard.sources.message_log import FolderLog, KafkaLog, from_kafka, open_log
 from driftboard.sources.schemas import BIGINT, BYTES, INSTANT, INT, TEXT, record
 from tests.comparison import rows_of
@@ -49,6 +51,26 @@ def test_a_table_that_a_stream_writes_is_never_overwritten(spark, tmp_path):
         parquet.replace_table(spark.range(1), str(tmp_path))
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    path, move_into_place = f"{tmp_path}/table", storage.move_into_place
+    parquet.replace_table(spark.range(3), path)
+
+    def refuse(*_):
+        raise ConnectionError
+
+    def refuse_the_new_version(session, source, target):
+        (refuse if ".staging" in source else move_into_place)(session, source, target)
+
+    with pytest.raises(Exception, match="disk full"):
+        parquet.replace_table(spark.range(1).filter(F.raise_error("disk full") > 0), path)
+    with pytest.raises(ConnectionError):
+        parquet.replace_table(spark.range(1), path, verify=refuse)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move_into_place", refuse_the_new_version)
+        parquet.replace_table(spark.range(1), path)
+    assert rows_of(parquet.replace_table(spark.read.parquet(path), path)) == [(0,), (1,), (2,)]
+
+
 def test_working_tables_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     files = scratch.materialise(spark.range(3), "numbers").inputFiles()
@@ -61,3 +83,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors"):
         scratch.shared_root(spark)
+
+
+def test_a_machines_temporary_folder_is_refused_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    scratch.require_shared(spark, "file:///mnt/share/working")
+    with pytest.raises(RuntimeError, match="this machine alone"):
+        scratch.require_shared(spark, f"{tempfile.gettempdir()}/working")

@@ -7,7 +7,7 @@ from driftboard.operators import data_tests, loads, reconciliation, reliability,
 from driftboard.operators.arrivals import arrivals_from_rows
 from driftboard.plans.warehouse import raw_sample_rows
 from driftboard.sources import schemas
-from tests.comparison import assert_same_rows, records_of, rows_of, stated
+from tests.comparison import records_of, rows_of, stated
 from tests.feed import DAY_S, HOUR_S, NOON, at, board_row, frame, log_records, raw_rows, trip
 
 
@@ -69,10 +69,11 @@ def test_wall_clock_stamps_are_repaired_once_also_at_clock_changes(spark, tmp_pa
     report = builds.repair_load_clock(raw_table(spark, rows), f"{tmp_path}/once")
     assert dict(rows_of(report.select("stored_loaded_at", "repaired_loaded_at"))) == repairs
 
-    once = spark.read.parquet(f"{tmp_path}/once")
-    builds.repair_load_clock(once, f"{tmp_path}/twice")
-    assert [row.loaded_at for row in records_of(once)] == list(repairs.values())
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/twice"), once)
+    once = rows_of(table := spark.read.parquet(f"{tmp_path}/once"))
+    assert [row.loaded_at for row in records_of(table)] == list(repairs.values())
+    in_place = builds.repair_load_clock(table, f"{tmp_path}/once")
+    assert rows_of(in_place.select("shifted")) == [(False,)] * 4
+    assert rows_of(spark.read.parquet(f"{tmp_path}/once")) == once
 
 
 def test_a_lost_message_and_a_doubled_one_do_not_cancel_out(spark):
