@@ -6,7 +6,7 @@ shorter history and pays the backoff weight; the empty history has an arc for ev
 Mohri and Roark, "Generalized Algorithms for Constructing Statistical Language Models", 2003).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,28 +54,31 @@ class TokenStream:
         self.is_token = np.diff(self.owners, prepend=-1) == 0
 
     def distinct_ngrams(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct n-gram hashes, and each occurrence's start and place among them."""
+        """The distinct n-gram hashes, and each occurrence's start and place among them."""
         starts, keys = ngrams(self.hashes, self.owners, width)
-        distinct, places = np.unique(keys, return_inverse=True)
+        places, distinct = pd.factorize(keys)
         return distinct, starts, places
 
 
 class BackoffAutomaton:
     """The part of a corpus's automaton that one token stream can reach.
 
-    ``counts`` holds, for each width from 1, the corpus's count of each of the stream's distinct
-    n-grams. ``unigram_total`` is the number of training tokens, plus one for each distinct token
-    and one for all unknown ones.
+    ``corpus_counts`` gives the training counts of the stream's distinct n-grams of a width, from
+    their hashes. ``unigram_total`` is the number of training tokens, plus one for each distinct
+    token and one for all unknown ones.
     """
 
     def __init__(
         self,
         stream: TokenStream,
-        counts: Sequence[np.ndarray],
+        order: int,
+        corpus_counts: Callable[[int, np.ndarray], np.ndarray],
         unigram_total: int,
         smoothing: Smoothing,
     ):
-        self.order = len(counts)
+        self.order = order
+        found = [stream.distinct_ngrams(width) for width in range(1, order + 1)]
+        counts = [corpus_counts(width, keys) for width, (keys, _, _) in enumerate(found, 1)]
         # The n-grams are numbered from 1 by width. Each names its arc, and the state it leads to.
         count = np.concatenate([[0], *counts])
         backoff, probability = smoothing.backoff(count), np.ones(len(count))
@@ -85,13 +88,13 @@ class BackoffAutomaton:
         shorter = np.full(len(stream.hashes) + 1, _EMPTY_HISTORY)
         first = 1
         for width, seen in enumerate(counts, 1):
-            _, starts, places = stream.distinct_ngrams(width)
+            _, starts, places = found[width - 1]
             example = np.empty(len(seen), np.int64)
             example[places] = starts
             history, suffix, last = shorter[example], shorter[example + 1], example + width - 1
             grams = np.arange(first, first + len(seen))
             if width == 1:
-                self.labels = places
+                self.labels, self.token_counts = places, seen[places]
                 probability[grams] = (seen + 1) / unigram_total
             else:
                 inherited = backoff[history] * probability[suffix]

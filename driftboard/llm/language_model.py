@@ -12,13 +12,22 @@ from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
-from driftboard.llm.words import lists_of, one_list, split_words, text_slices, utf8
+from driftboard.llm.words import (
+    one_list,
+    pack_binary,
+    split_words,
+    text_slices,
+    unpack_binary,
+    utf8,
+)
 from driftboard.sources.scratch import materialise
 
 ORDER = 3
@@ -26,10 +35,13 @@ ORDER = 3
 # A range of hashes holds at most about this many n-grams of one width.
 NGRAMS_PER_RANGE = 500_000
 
+# Arrays with an entry for each token or n-gram travel as bytes, which Spark needn't take apart.
 _BLOCK = (
-    "doc_ids array<long>, trains array<boolean>, n_words array<long>, vocabulary array<long>, "
-    "codes array<int>, n_tokens long, train_tokens long"
+    "doc_ids array<long>, trains array<boolean>, n_words array<long>, vocabulary binary, "
+    "codes binary, n_tokens long, train_tokens long"
 )
+_QUESTION = "block long, range long, keys binary, small_counts binary, large_counts binary"
+_ANSWER = "block long, range long, n_distinct long, small_counts binary, large_counts binary"
 _SCORE = (
     "doc_id long, trains boolean, n_tokens long, n_known long, unigram_score double, score double"
 )
@@ -40,6 +52,7 @@ _LARGE_ROWS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
+_LARGE_COUNT = np.iinfo(np.uint8).max
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,14 +84,15 @@ def score_texts(
     unigram_total = train_tokens + _total(counts[-1], "n_distinct") + 1
 
     def score_block(own: pa.Table, answers: pa.Table) -> pa.Table:
+        def corpus_counts(width: int, keys: np.ndarray) -> np.ndarray:
+            received = answers.filter(pc.equal(answers["width"], width)).sort_by("range")
+            totals = np.empty(len(keys), np.int64)
+            totals[_by_range(keys, n_ranges)[0]] = _unpack_counts(received)
+            return totals
+
         block = own.to_struct_array()[0]
-        stream, answers = _token_stream(block), answers.sort_by("range")
-        seen = [
-            pc.list_flatten(answers.filter(pc.field("width") == width)["counts"]).to_numpy()
-            for width in range(1, order + 1)
-        ]
-        automaton = BackoffAutomaton(stream, seen, unigram_total, smoothing)
-        unigram_counts = seen[0][automaton.labels]
+        stream = _token_stream(block)
+        automaton = BackoffAutomaton(stream, order, corpus_counts, unigram_total, smoothing)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(stream.owners, values * stream.is_token)
@@ -87,8 +101,8 @@ def score_texts(
             "doc_id": block["doc_ids"].values,
             "trains": block["trains"].values,
             "n_tokens": _array(block, "n_words") + 1,
-            "n_known": per_text(unigram_counts > 0).astype(np.int64),
-            "unigram_score": per_text(np.log10((unigram_counts + 1) / unigram_total)),
+            "n_known": per_text(automaton.token_counts > 0).astype(np.int64),
+            "unigram_score": per_text(np.log10((automaton.token_counts + 1) / unigram_total)),
             "score": per_text(automaton.traverse()),
         }
         return pa.table(scores)
@@ -106,17 +120,17 @@ def _as_blocks(docs: DataFrame, trains: Column) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 words, learnt = split_words(batch["text"][rows]), batch["trains"][rows]
-                lists = {
-                    "doc_ids": batch["doc_id"][rows],
-                    "trains": learnt,
-                    "n_words": words.lengths,
-                    "vocabulary": words.vocabulary_hashes().view(np.int64),
-                    "codes": words.codes,
+                n_tokens = words.lengths + 1
+                block = {
+                    "doc_ids": one_list(batch["doc_id"][rows]),
+                    "trains": one_list(learnt),
+                    "n_words": one_list(words.lengths),
+                    "vocabulary": [words.vocabulary_hashes().tobytes()],
+                    "codes": [_compress(words.codes)],
+                    "n_tokens": [n_tokens.sum()],
+                    "train_tokens": [n_tokens @ np.asarray(learnt)],
                 }
-                tokens = words.lengths + 1
-                totals = {"n_tokens": [tokens.sum()], "train_tokens": [tokens @ np.asarray(learnt)]}
-                packed = {name: one_list(values) for name, values in lists.items()}
-                yield pa.record_batch(packed | totals)
+                yield pa.record_batch(block)
 
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -127,7 +141,7 @@ def _as_blocks(docs: DataFrame, trains: Column) -> DataFrame:
 
 
 def _corpus_counts(blocks: DataFrame, width: int, n_ranges: int) -> DataFrame:
-    """For each ``block`` and ``range``, the training ``counts`` of its n-grams in hash order.
+    """For each ``block`` and ``range``, the training counts of the n-grams that it sent.
 
     ``n_distinct`` adds up to the number of distinct n-grams seen in training.
     """
@@ -139,34 +153,64 @@ def _corpus_counts(blocks: DataFrame, width: int, n_ranges: int) -> DataFrame:
                 keys, starts, places = stream.distinct_ngrams(width)
                 is_learnt = _array(block, "trains")[stream.owners] & stream.is_token
                 counts = np.bincount(places[is_learnt[starts + width - 1]], minlength=len(keys))
-                ranges, sizes = np.unique((keys >> 32) * n_ranges >> 32, return_counts=True)
+                sent, ranges = _by_range(keys, n_ranges)
+                firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
+                offsets = np.append(firsts, len(keys))
                 questions = {
-                    "block": np.full(len(ranges), block["block"].as_py()),
-                    "range": ranges.astype(np.int32),
-                    "keys": lists_of(sizes, keys.view(np.int64)),
-                    "counts": lists_of(sizes, counts.astype(np.int32)),
+                    "block": np.full(len(firsts), block["block"].as_py()),
+                    "range": ranges[firsts],
+                    "keys": pack_binary(keys[sent], offsets).cast(pa.binary()),
                 }
-                yield pa.record_batch(questions)
+                yield pa.record_batch(questions | _pack_counts(counts[sent], offsets))
 
     def answer(questions: pa.Table) -> pa.Table:
-        keys, counts = (pc.list_flatten(questions[name]).to_numpy() for name in ("keys", "counts"))
-        places = pa.array(keys).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(places, counts).astype(np.int64)
-        sizes = pc.list_value_length(questions["keys"]).to_numpy()
+        keys, offsets = unpack_binary(questions["keys"].combine_chunks())
+        places, _ = pd.factorize(keys.view(np.uint64))
+        totals = np.bincount(places, _unpack_counts(questions)).astype(np.int64)
         answers = {
             "block": questions["block"],
             "range": questions["range"],
-            "counts": lists_of(sizes, totals[places]),
-            "n_distinct": np.count_nonzero(totals) * (np.arange(len(sizes)) == 0),
+            "n_distinct": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
         }
-        return pa.table(answers)
+        return pa.table(answers | _pack_counts(totals[places], offsets // 8))
 
-    return (
-        blocks.mapInArrow(ask, "block long, range int, keys array<long>, counts array<int>")
-        .groupBy("range")
-        .applyInArrow(answer, "block long, range int, counts array<long>, n_distinct long")
-        .withColumn("width", F.lit(width))
-    )
+    questions = blocks.mapInArrow(ask, _QUESTION).groupBy("range")
+    return questions.applyInArrow(answer, _ANSWER).withColumn("width", F.lit(width))
+
+
+def _by_range(keys: np.ndarray, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends its hashes, and their ranges in that order."""
+    ranges = ((keys >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
+    order = np.argsort(ranges, kind="stable")
+    return order, ranges[order].astype(np.int64)
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Rows of counts at one byte each, with the few that don't fit in it spelt out beside them."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    parts = {
+        "small_counts": pack_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
+        "large_counts": pack_binary(counts[large], np.searchsorted(large, offsets)),
+    }
+    return {name: rows.cast(pa.binary()) for name, rows in parts.items()}
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    small, _ = unpack_binary(rows["small_counts"].combine_chunks())
+    large, _ = unpack_binary(rows["large_counts"].combine_chunks())
+    counts = small.astype(np.int64)
+    counts[small == _LARGE_COUNT] = large.view(np.int64)
+    return counts
+
+
+def _compress(codes: np.ndarray) -> bytes:
+    """Bytes of equal significance are put together first, since the high ones are mostly zero."""
+    return zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _decompress(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return planes.T.ravel().view(np.int32)
 
 
 def _array(block: pa.StructScalar, name: str) -> np.ndarray:
@@ -174,8 +218,8 @@ def _array(block: pa.StructScalar, name: str) -> np.ndarray:
 
 
 def _token_stream(block: pa.StructScalar) -> TokenStream:
-    hashes = _array(block, "vocabulary").view(np.uint64)
-    return TokenStream(hashes[_array(block, "codes")], _array(block, "n_words"))
+    hashes = np.frombuffer(block["vocabulary"].as_py(), np.uint64)
+    return TokenStream(hashes[_decompress(block["codes"].as_py())], _array(block, "n_words"))
 
 
 def _total(rows: DataFrame, column: str) -> int:

@@ -72,6 +72,12 @@ def unpack_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of an array between consecutive offsets, each as one binary value."""
+    buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Words:
     """Some texts as words: text ``i`` is ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -83,8 +89,7 @@ class Words:
     @classmethod
     def cut(cls, data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> "Words":
         """The words that cutting ``data`` before each of ``starts`` gives."""
-        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        encoded = pack_binary(data, np.append(starts, len(data))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
     @property
