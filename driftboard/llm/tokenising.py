@@ -1,33 +1,37 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library.
 
-A byte-level tokenizer never merges across the space before a word, nor from a letter into a full
-stop or comma. Texts are cut at such places, and the library sees each distinct piece only once,
-which gives the same ids several times faster. Any other kind of tokenizer gets whole texts.
+A byte-level tokenizer never merges across the start of white space, a lone line break, or the step
+from a letter to a full stop or comma. Texts are cut at such places, and the library sees each
+distinct piece only once, which gives the same ids several times faster. Any other kind of tokenizer
+gets whole texts.
 """
 
 import json
 import os
-import string
-from itertools import batched, islice, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from driftboard.llm.words import Words, unpack_binary
+from driftboard.llm.words import Words, pack_binary, unpack_binary
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A task remembers this many short pieces, in about 150 MB. Frequent ones are among the first.
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 64
+# A task stops remembering new pieces once it holds this many bytes of them. Frequent ones come
+# early.
+_MAX_REMEMBERED_BYTES = 16 << 20
 
-# U+3000 is the last white space character.
-_LAST_BYTES_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-_ENDS_NO_SPACE = np.array([byte not in _LAST_BYTES_OF_SPACES for byte in range(256)])
-_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
-_CUT_BEFORE = {" ": _ENDS_NO_SPACE, ".": _IS_LETTER, ",": _IS_LETTER}
+# New pieces go to the library strung together, about this many in a text.
+_PIECES_PER_TEXT = 64
+
+_CUT_CHARACTERS = " \n.,"
+
+# Up to here, every version of Unicode agrees on what is a letter.
+_END_OF_LATIN = 0x250
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -44,55 +48,94 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        highest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each UTF-8 text, as the bytes of an array of ``id_type``."""
-        pieces = self._cut(texts)
-        ids = pa.array(self._encode_distinct(np.asarray(pieces.vocabulary)), pa.large_binary())
-        data, offsets = unpack_binary(ids.take(pieces.codes))
-        return [data[a:b].tobytes() + self._end for a, b in pairwise(offsets[pieces.bounds])]
+        self._may_cut = _is_plain_byte_level(json.loads(definition))
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+        # A byte-level token spells each byte as one character; an added token is plain text.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
 
-    def _cut(self, texts: pa.Array) -> Words:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, which must be valid UTF-8, as the bytes of an ``id_type`` array."""
         data, offsets = unpack_binary(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            for character, may_precede in _CUT_BEFORE.items():
-                places = np.flatnonzero(data == ord(character))
-                begins[places] = may_precede[data[places - 1]]
+        if not self._may_cut:
+            whole = self._by_library(data, offsets)
+            return [np.array(ids, self.id_type).tobytes() + self._end for ids in whole]
+        begins = _safe_cuts(data)
         begins[offsets] = True
         starts = np.flatnonzero(begins[:-1])
-        return Words.cut(data, starts, np.searchsorted(starts, offsets))
-
-    def _encode_distinct(self, pieces: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, 1024):
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = np.array(result.ids, self.id_type).tobytes()
-        short = (place for place in missing if len(pieces[place]) <= _MAX_REMEMBERED_BYTES)
-        for place in islice(short, _MAX_REMEMBERED - len(self._known)):
-            self._known[pieces[place]] = encoded[place]
-        return encoded
+        pieces = Words.cut(data, starts, np.searchsorted(starts, offsets))
+        ids, ends = unpack_binary(self._recall(pieces.vocabulary).take(pieces.codes))
+        return [ids[a:b].tobytes() + self._end for a, b in pairwise(ends[pieces.bounds])]
+
+    def _by_library(self, data: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
+        texts = (str(data[a:b], "utf-8") for a, b in pairwise(offsets))
+        encode = self._tokenizer.encode_batch_fast
+        return [encode([text], add_special_tokens=False)[0].ids for text in texts]
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, from memory where possible."""
+        ids = self._piece_ids.take(pc.index_in(pieces, self._pieces))
+        new = pieces.filter(ids.is_null())
+        new_ids = self._encode_pieces(new)
+        if self._pieces.nbytes < _MAX_REMEMBERED_BYTES:
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """String pieces together where a cut is safe, and share the ids out by their lengths."""
+        data, offsets = unpack_binary(pieces)
+        breaks = ~_safe_cuts(data)[offsets]
+        breaks[::_PIECES_PER_TEXT] = breaks[-1] = True
+        encoded = self._by_library(data, offsets[breaks])
+        ids = np.fromiter(chain.from_iterable(encoded), self.id_type)
+        bytes_before = np.append(0, np.cumsum(self._token_bytes[ids]))
+        return pack_binary(ids, np.searchsorted(bytes_before, offsets))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 text, whether no byte-level token can reach across it.
+
+    Only neighbours of one or two bytes are recognised; next to longer ones, nothing is cut.
+    """
+    characters = [chr(code) for code in range(0x800)]
+    is_visible = np.array([not character.isspace() for character in characters])
+    is_letter = np.array([character.isalpha() for character in characters])
+    is_letter[_END_OF_LATIN:] = False
+    padded = np.pad(data, (0, 3), constant_values=ord(" "))
+
+    def code(single: np.ndarray, lead: np.ndarray) -> np.ndarray:
+        first, second = padded[lead].astype(np.int32), padded[lead + 1]
+        double = np.where(first >> 5 == 0b110, (first & 0x1F) << 6 | second & 0x3F, ord(" "))
+        return np.where(padded[single] < 0x80, padded[single], double)
+
+    cuts = np.zeros(len(data) + 1, bool)
+    for character in _CUT_CHARACTERS:
+        places = np.flatnonzero(data == ord(character))
+        may_precede = is_visible if character.isspace() else is_letter
+        places = places[may_precede[code(places - 1, places - 2)]]
+        cuts[places] = True
+        if character == "\n":
+            cuts[places + 1] |= is_visible[code(places + 1, places + 1)]
+    return cuts
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     looks_across_cuts = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_CUT_BEFORE)
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_CUT_CHARACTERS)
         for token in definition.get("added_tokens", [])
     )
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not looks_across_cuts
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not (splitter["add_prefix_space"] or definition.get("normalizer") or looks_across_cuts)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )

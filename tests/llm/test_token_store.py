@@ -20,7 +20,7 @@ from tests.comparison import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table
 
-FRAGMENTS = [*" \n\t.,'sa1é-à😀\u00a0\u2003\u3000\x1c\x85", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'sa1é×à😀\u00a0\u2003\u3000\x1c\x85", "  ", "the", "'ll", "<|endoftext|>"]
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
