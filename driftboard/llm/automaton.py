@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from driftboard.llm.words import ngrams, owners_of
+from driftboard.llm.batches import owners_of
+from driftboard.llm.words import ngrams
 
 # Stands for the end of a text as a token, and for its start as a history.
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)

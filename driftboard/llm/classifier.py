@@ -17,17 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import lists_of, one_list, owners_of, per_text, utf8
 from driftboard.llm.frames import bounded_sample
-from driftboard.llm.words import (
-    SCRAMBLER,
-    lists_of,
-    ngrams,
-    one_list,
-    owners_of,
-    per_text,
-    split_words,
-    utf8,
-)
+from driftboard.llm.words import SCRAMBLER, ngrams, split_words
 from driftboard.sources.scratch import materialise
 
 

@@ -18,18 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import lists_of, owners_of, per_text
 from driftboard.llm.bloom import broadcast_filter, passing
 from driftboard.llm.frames import document_key, salted_join, unused_name
-from driftboard.llm.words import (
-    ALPHANUMERIC_WORD,
-    Words,
-    lists_of,
-    lower_ascii,
-    ngrams,
-    owners_of,
-    per_text,
-    split_words,
-)
+from driftboard.llm.words import ALPHANUMERIC_WORD, Words, lower_ascii, ngrams, split_words
 from driftboard.sources.scratch import materialise
 
 WINDOW_WORDS = 10

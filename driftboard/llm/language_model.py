@@ -20,14 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
-from driftboard.llm.words import (
-    one_list,
-    pack_binary,
-    split_words,
-    text_slices,
-    unpack_binary,
-    utf8,
-)
+from driftboard.llm.batches import one_list, pack_binary, text_slices, unpack_binary, utf8
+from driftboard.llm.words import split_words
 from driftboard.sources.scratch import materialise
 
 ORDER = 3

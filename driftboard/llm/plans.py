@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.llm import mixing, quality_rules, sharding, simhash, token_store, url_filter, warc
+from driftboard.llm.batches import utf8
 from driftboard.llm.classifier import train_classifier
 from driftboard.llm.decontamination import find_contamination
 from driftboard.llm.language_model import score_texts
 from driftboard.llm.tokenising import tokenizer_path
 from driftboard.llm.url_filter import ALLOW, BLOCK, UrlRule
-from driftboard.llm.words import ALPHANUMERIC_WORD, utf8, word_count
+from driftboard.llm.words import ALPHANUMERIC_WORD, word_count
 from driftboard.sources.scratch import materialise, new_folder
 
 # The production recipe.
@@ -192,3 +193,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         ((n_words < quality_rules.MIN_WORDS) | repeats).alias("base_failed"),
         F.isnull("rejected_by").alias("kept"),
     )
+
+
+REPORTS = (
+    quality_scores,
+    simhash_groups,
+    source_mix,
+    benchmark_overlap,
+    language_model_scores,
+    balanced_shards,
+    warc_round_trip,
+    token_round_trip,
+    url_verdicts,
+    quality_verdicts,
+)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import per_text, utf8
 from driftboard.llm.frames import bounded_sample
-from driftboard.llm.words import per_text, utf8
 
 SAMPLE_SIZE = 1_000
 REPEAT_WINDOW = 5

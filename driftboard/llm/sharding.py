@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import utf8
 from driftboard.llm.differencing import largest_differencing
 from driftboard.llm.frames import salted, unused_name
-from driftboard.llm.words import utf8
 from driftboard.sources.scratch import materialise
 
 # What a stored document takes besides its text: a length prefix.

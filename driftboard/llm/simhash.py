@@ -8,9 +8,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import per_text
 from driftboard.llm.frames import document_key, salted_join, unused_name
 from driftboard.llm.pigeonring import near_pairs
-from driftboard.llm.words import per_text
 from driftboard.operators.graph import connected_components
 from driftboard.sources.scratch import materialise
 

@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import even_slices, text_slices, utf8
 from driftboard.llm.files import create, new_destination, open_seekable
 from driftboard.llm.frames import bounded_sample
 from driftboard.llm.tokenising import Encoder
-from driftboard.llm.words import even_slices, text_slices, utf8
 from driftboard.sources import storage
 from driftboard.sources.scratch import materialise
 

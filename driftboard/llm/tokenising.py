@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from driftboard.llm.words import Words, pack_binary, unpack_binary
+from driftboard.llm.batches import pack_binary, unpack_binary
+from driftboard.llm.words import Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 

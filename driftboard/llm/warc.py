@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from driftboard.llm.batches import utf8
 from driftboard.llm.files import create, new_destination, open_seekable
 from driftboard.llm.frames import salted
 from driftboard.llm.seekable import SeekableReader, SeekableWriter
 from driftboard.llm.warc_records import RECORD, format_record, parse_records
-from driftboard.llm.words import utf8
 from driftboard.sources import storage
 from driftboard.sources.scratch import materialise
 

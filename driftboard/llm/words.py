@@ -2,24 +2,20 @@
 
 import re
 import string
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftboard.llm.batches import pack_binary, unpack_binary
+
 # What a word is: anything between ASCII white space, or a run of a-z, 0-9 and non-ASCII characters.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# Tasks work on about this much text at a time, which bounds their working arrays.
-SLICE_BYTES = 4 << 20
-
 # 2**64 divided by the golden ratio; multiplying by it spreads small numbers over all bits.
 SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,50 +30,6 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(SPACED_WORD)), F.lit(0)).cast("long")
 
 
-def utf8(text: Column | str) -> Column:
-    """The text's bytes; a null text has none."""
-    return F.coalesce(text, F.lit("")).cast("binary")
-
-
-def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
-    """The column that ``function`` computes from slices of texts, which it gets as UTF-8 bytes."""
-
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts):
-                yield function(texts[rows])
-
-    return F.arrow_udf(over_slices, result)(utf8(text))
-
-
-def even_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive row ranges of similar total size, which is at most ``limit`` plus one row."""
-    ends = np.cumsum(sizes + 1)
-    total = int(ends[-1]) if len(ends) else 0
-    marks = np.linspace(0, total, -(-total // limit) + 1)
-    cuts = np.unique(np.searchsorted(ends, marks, side="right"))
-    return [slice(start, stop) for start, stop in pairwise(cuts.tolist())]
-
-
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Row ranges that each hold a few megabytes of whole texts."""
-    return even_slices(pc.binary_length(texts).to_numpy())
-
-
-def unpack_binary(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and the offsets between them. No value may be null."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def pack_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The stretches of an array between consecutive offsets, each as one binary value."""
-    buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 @dataclass(frozen=True)
 class Words:
     """Some texts as words: text ``i`` is ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -116,11 +68,6 @@ def split_words(texts: pa.Array, word: str = SPACED_WORD, lower: bool = True) ->
     return Words.cut(np.frombuffer(raw, np.uint8)[inside], np.flatnonzero(begins[inside]), bounds)
 
 
-def owners_of(lengths: np.ndarray) -> np.ndarray:
-    """For sequences laid end to end, the sequence that each element belongs to."""
-    return np.repeat(np.arange(len(lengths)), lengths)
-
-
 def ngrams(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The first position and a 64-bit hash of every run of ``width`` elements with one owner."""
     count = max(0, len(hashes) - width + 1)
@@ -129,13 +76,3 @@ def ngrams(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarr
         keys = (keys ^ (keys >> 29)) * SCRAMBLER + hashes[step : step + count]
     starts = np.flatnonzero(owners[:count] == owners[width - 1 :])
     return starts, keys[starts]
-
-
-def lists_of(lengths: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
-    """The values cut into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
-def one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
-    """A single row that holds all the values."""
-    return lists_of(np.array([len(values)]), values)

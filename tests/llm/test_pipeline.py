@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from driftboard.llm import plans
+from driftboard.llm.__main__ import main
 from driftboard.sources.schemas import BIGINT, INT, record
 from driftboard.sources.scratch import materialise
 from tests.comparison import rows_of
@@ -17,19 +18,7 @@ TABLES = {
     "pages": corpus.PAGE,
     "labels": record(doc_id=BIGINT, quality=INT),
 }
-REPORTS = (
-    plans.quality_scores,
-    plans.simhash_groups,
-    plans.source_mix,
-    plans.benchmark_overlap,
-    plans.language_model_scores,
-    plans.balanced_shards,
-    plans.warc_round_trip,
-    plans.token_round_trip,
-    plans.url_verdicts,
-    plans.quality_verdicts,
-    corpus_pipeline.run,
-)
+REPORTS = (*plans.REPORTS, corpus_pipeline.run)
 
 CLEAN = [(n, prose(n, 2000 if n == 0 else 60), f"source {n % 2}") for n in range(40)]
 JUNK = (100, "buy now " * 30, "source 0")
@@ -80,3 +69,9 @@ def test_a_run_gives_each_copy_of_a_clean_document_its_own_slot(spark, planted_d
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert rows_of(report(spark, dataset(tmp_path))) == []
+
+
+def test_the_command_stores_a_report(spark, planted_dir):
+    main(["quality_verdicts", planted_dir, f"{planted_dir}/report"], spark)
+    rejected = spark.read.parquet(f"{planted_dir}/report").filter("NOT kept")
+    assert rows_of(rejected.select("doc_id")) == [JUNK[:1]]

@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftboard.llm.words import ALPHANUMERIC_WORD, SPACED_WORD, even_slices, split_words
+from driftboard.llm.batches import even_slices
+from driftboard.llm.words import ALPHANUMERIC_WORD, SPACED_WORD, split_words
 
 TEXTS = st.lists(st.text("aZ9 \t\n\x0b\x00,_é\u00a0😀", max_size=12), max_size=6)
 
