@@ -27,6 +27,9 @@ from driftboard.sources.scratch import materialise
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
+# A passage that many documents share is checked in up to this many tasks.
+_SALTS = 256
+
 _PROBE = "struct<token: long, position: int, context_start: int, context: array<binary>>"
 
 
@@ -91,7 +94,7 @@ def _search(
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
     stretch = F.slice("context", start - F.col("context_start") + 1, length)
     occurrences = (
-        salted_join(probes, prefixes, "token", "document", "inner", salts=256)
+        salted_join(probes, prefixes, "token", "document", "inner", _SALTS)
         .filter(F.when(fits, stretch == F.col("window")))
         .select("document", "item_id", start.alias("start"), length.alias("length"))
     )
