@@ -17,7 +17,7 @@ def parquet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``uri`` of every Parquet file below a folder, whatever a commit log says.
 
     A scan would skip the empty file that a killed task often leaves, so names come from listings.
-    The driver holds those of one subfolder, such as a date, at a time.
+    They are listed one subfolder, such as a date, at a time, and stored as they come.
     """
 
     def uris() -> Iterator[str]:
@@ -47,5 +47,10 @@ def committed_files(spark: SparkSession, table: str) -> DataFrame:
     }
     # A compacted entry repeats all entries before it.
     first = max((number for number, name in batches.items() if not name.isdigit()), default=0)
-    entries = [f"{log}/{name}" for number, name in batches.items() if number >= first]
+    # Spark's readers refuse any path inside a commit log, so they get a copy of these few entries.
+    entries = new_folder(spark, "commit-log")
+    storage.make_folder(spark, entries)
+    for number, name in batches.items():
+        if number >= first:
+            storage.copy(spark, f"{log}/{name}", f"{entries}/{name}")
     return spark.read.schema("path string").json(entries).dropna().toDF("uri")

@@ -75,6 +75,12 @@ def write_once(spark: SparkSession, path: str, content: bytes) -> None:
         move_into_place(spark, draft.toString(), path)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, which may be to another store."""
+    ends = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def hidden_beside(path: str, purpose: str) -> str:
     """A path next to another, under a name that Spark's readers skip."""
     folder, slash, name = path.rstrip("/").rpartition("/")
