@@ -38,6 +38,10 @@ ATTEMPT = schemas.record(
 )
 _RAW_ROW = schemas.record(schemas.RAW_VARIANT_ROW, file_name=TEXT, batch=INT)
 
+# The Parquet types that each field can be read from.
+_PHYSICAL = {INT: {"INT32"}, TEXT: {"BYTE_ARRAY"}, INSTANT: {"INT64", "INT96"}}
+_STORED_AS = {field.name: _PHYSICAL[field.dataType] for field in schemas.ARRIVAL.fields}
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -95,13 +99,19 @@ class FileLoad:
 def _inspect(spark: SparkSession, uris: list[str]) -> dict[str, tuple[int, str | None]]:
     """Each file's rows, or its error. Spark could only skip a bad file, or load a part of it."""
 
+    def count_rows(content: pa.Buffer) -> int:
+        file = pq.ParquetFile(pa.BufferReader(content))
+        for column in file.schema:
+            if column.path in _STORED_AS and column.physical_type not in _STORED_AS[column.path]:
+                raise TypeError(f"{column.path} is stored as {column.physical_type}")
+        return sum(map(len, file.iter_batches(use_threads=False)))
+
     def read_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri, content in zip(batch["uri"], batch["content"]):
                 try:
-                    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-                    n_rows, error = sum(map(len, file.iter_batches(use_threads=False))), ""
-                except (pa.ArrowException, OSError) as failure:
+                    n_rows, error = count_rows(content.as_buffer()), ""
+                except (pa.ArrowException, OSError, TypeError) as failure:
                     n_rows, error = 0, f"{type(failure).__name__}: {failure}"
                 yield pa.record_batch({"uri": [uri], "n_rows": [n_rows], "error": [error]})
 

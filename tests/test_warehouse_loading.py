@@ -46,6 +46,12 @@ def test_unreadable_files_stop_no_other_and_are_loaded_once_they_are_whole(spark
     assert rows_of(load.raw().groupBy("file_name").count()) == rows_of(loaded)
 
 
+def test_a_file_of_another_shape_fails_by_itself(spark, tmp_path):
+    landing = deliver(tmp_path / "landing", [{"line_id": 7}], schemas.record(line_id=schemas.INT))
+    (attempt,) = records_of(FileLoad(spark, landing, str(tmp_path)).run())
+    assert attempt.first_error_message == "TypeError: line_id is stored as INT32"
+
+
 def test_history_and_raw_table_agree_after_a_load_has_died(spark, tmp_path, monkeypatch):
     load = FileLoad(spark, deliver(tmp_path / "landing", [board_row(0)]), str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
