@@ -85,7 +85,9 @@ class RunningStream:
         """Stop the stream; its checkpoint lets it resume."""
         self.query.stop()
         self._record_batches()
-        logger.info("%s has ended: %s", self.name, dict(self.totals))
+        if "n_written" in self.totals:
+            counts = (self.totals[name] for name in ("n_input", "n_written", "n_dropped"))
+            logger.info("%s read %d rows, wrote %d and dropped %d", self.name, *counts)
 
     @contextmanager
     def _watching(self) -> Iterator[None]:
