@@ -3,7 +3,7 @@
 Differencing is sequential, so it runs on blocks of groups. Groups are put into tiers by size, and
 the tiers are placed from the heaviest down. Within a tier all blocks run at once, and each starts
 from its share of the imbalance that the heavier tiers left. Light groups thus fill in around heavy
-ones, as they would in one run over all groups, while the driver sees only one total per shard.
+ones, as they would in one run over all groups, while only one total per shard is collected.
 """
 
 from functools import reduce
@@ -80,8 +80,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _place_groups(groups: DataFrame, n_shards: int, block_groups: int) -> DataFrame:
     """The ``shard`` of each ``group`` of so many ``bytes``."""
-    tiered = groups.withColumn("tier", F.floor(F.log(float(TIER_RATIO), "bytes")))
-    tiered = materialise(tiered, "groups")
+    # Counted from the least possible size, the lightest tier has enough groups to level the shards.
+    tier_of_group = F.floor(F.log(float(TIER_RATIO), F.col("bytes") / RECORD_OVERHEAD))
+    tiered = materialise(groups.withColumn("tier", tier_of_group), "groups")
     tiers = tiered.groupBy("tier").agg(F.count("*"), F.sum("bytes")).collect()
     loads = np.zeros(n_shards, np.int64)
     placed = [tiered.select("group", F.lit(0).alias("shard")).limit(0)]
