@@ -20,7 +20,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or repeated. It is never null itself."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the very type that it has once stored, a join and a window on it share one shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def uniform(*seeds: Column | str) -> Column:

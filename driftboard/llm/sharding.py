@@ -47,8 +47,9 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")
-    # Texts whose hashes collide only share a shard needlessly.
-    cell_of_row = salted(F.xxhash64(utf8("text")), "doc_id")
+    # Texts whose hashes collide only share a shard needlessly. The cast gives a cell the type that
+    # it has once stored, so that the join and the window below share one shuffle.
+    cell_of_row = salted(F.xxhash64(utf8("text")), "doc_id").cast("struct<key: long, salt: long>")
     totals = F.count("*").alias("n_rows"), F.sum(stored_size("text")).alias("bytes")
     cells = materialise(docs.groupBy(cell_of_row.alias("cell")).agg(*totals), "cells")
     cells = cells.withColumn("group", F.col("cell.key"))
