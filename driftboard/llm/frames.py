@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftboard.sources.scratch import materialise
+
 # A hot key's rows are dealt to this many cells. Cells without rows cost nothing.
 SALTS = 65_536
 
@@ -52,10 +54,11 @@ def salted_join(
     """Join on a ``key`` that may be the same in most ``rows``; null matches null.
 
     The table's rows are copied to the cells that occur, so ``rows`` is read twice, the first time
-    only for ``key`` and ``spread``.
+    only for ``key`` and ``spread``. The copies are stored, so that Spark knows their size and
+    leaves ``rows`` in place if they are few.
     """
     cell = unused_name(rows, "cell")
     rows = rows.withColumn(cell, salted(F.col(key), spread, salts))
     same_key = F.col(f"{cell}.key").eqNullSafe(F.col(key))
     copies = rows.select(cell).distinct().join(table, same_key).drop(key)
-    return rows.join(copies, cell, how).drop(cell)
+    return rows.join(materialise(copies, "salted-table"), cell, how).drop(cell)
