@@ -15,7 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -78,13 +78,13 @@ def write_token_store(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
-        if (first := next(slices, None)) is None:
-            return
-        name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.tok"
-        with create(f"{address}/{name}") as file:
-            file.write(header)
-            own_encoder = Encoder(definition.value, settings.end_id)
-            yield from _write_frames(chain([first], slices), file, name, own_encoder, dictionary)
+        # One group and file for a task that has rows, and none for one that hasn't.
+        for number, docs_of_file in groupby(slices, lambda _: TaskContext.get().partitionId()):
+            name = f"{number:08d}-{uuid.uuid4().hex}.tok"
+            with create(f"{address}/{name}") as file:
+                file.write(header)
+                own_encoder = Encoder(definition.value, settings.end_id)
+                yield from _write_frames(docs_of_file, file, name, own_encoder, dictionary)
 
     text_bytes = texts.count() * sum(sample["size"].to_pylist()) / max(len(sample), 1)
     n_files = max(context.defaultParallelism, math.ceil(text_bytes / settings.text_bytes_per_file))

@@ -24,7 +24,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A task stops remembering new pieces once it holds this many bytes of them. Frequent ones come
 # early.
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 8 << 20
 
 # New pieces go to the library strung together, about this many in a text.
 _PIECES_PER_TEXT = 64
@@ -87,6 +87,8 @@ class Encoder:
         if self._pieces.nbytes < _MAX_REMEMBERED_BYTES:
             self._pieces = pa.concat_arrays([self._pieces, new])
             self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
+        # Each lookup builds a large hash table, which Arrow's allocator would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
