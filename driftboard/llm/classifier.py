@@ -9,6 +9,7 @@ Several tasks each run stochastic gradient descent over their share of a bounded
 models are averaged after each pass. Scoring is one scan without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,9 @@ from driftboard.llm.frames import bounded_sample
 from driftboard.llm.words import SCRAMBLER, ngrams, split_words
 from driftboard.sources.scratch import materialise
 
+# All examples share the output layer, so it takes much smaller steps than the rows of one text.
+_OUTPUT_STEP = 0.02
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -152,8 +156,10 @@ def _averaged_pass(model: SubwordClassifier, examples: DataFrame, number: int) -
     settings = model.settings
     start = examples.sparkSession.sparkContext.broadcast((model.embeddings, model.output))
 
-    def descend(share: pa.Table) -> pa.Table:
-        share = share.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        share = pa.Table.from_batches(received)
         texts, labels = share["text"].combine_chunks(), share["label"].to_pylist()
         bags = [Features(texts[row : row + 1], settings).bag() for row in range(len(texts))]
         embeddings, output = (weights.copy() for weights in start.value)
@@ -162,16 +168,15 @@ def _averaged_pass(model: SubwordClassifier, examples: DataFrame, number: int) -
         for step, turn in enumerate(turns):
             rate = settings.learning_rate * (1 - (number + step / n_steps) / settings.passes)
             _learn(embeddings, output, *bags[turn], labels[turn], rate)
-        weights = np.append(embeddings, output)
-        return pa.table({"worker": share["worker"][:1], "weights": one_list(weights)})
+        yield pa.record_batch({"weights": one_list(np.append(embeddings, output))})
 
-    # A count of its own keeps Spark from merging these few, small partitions into one task.
-    shares = examples.repartition(4 * settings.workers, "worker").groupBy("worker")
-    learnt = shares.applyInArrow(descend, "worker long, weights array<float>").toArrow()
+    shares = examples.repartitionById(settings.workers, F.col("worker").cast("int"))
+    in_order = shares.sortWithinPartitions("doc_id", "label")
+    learnt = in_order.mapInArrow(descend, "weights array<float>").toArrow()
     start.unpersist()
     if not len(learnt):
         return model
-    weights = pc.list_flatten(learnt.sort_by("worker")["weights"]).to_numpy()
+    weights = pc.list_flatten(learnt["weights"]).to_numpy()
     mean = weights.reshape(len(learnt), -1).mean(axis=0)
     embeddings, output = np.split(mean, [model.embeddings.size])
     return SubwordClassifier(
@@ -179,10 +184,6 @@ def _averaged_pass(model: SubwordClassifier, examples: DataFrame, number: int) -
     )
 
 
-# All examples share the output layer, so it takes much smaller steps than the rows of one text.
-_OUTPUT_STEP = 0.02
-
-
 def _learn(
     embeddings: np.ndarray,
     output: np.ndarray,
