@@ -49,8 +49,8 @@ class AlertStream:
     """Writes each unexplained long delay once to ``table``.
 
     A log keeps only each line's own messages in order. A late train is therefore decided once its
-    own line has a status ``patience`` after it. On a silent line it is decided when it has waited
-    that long by the clock, or by :meth:`close`.
+    own line has a status ``patience`` after it. On a silent line it is decided in the first batch
+    after it has waited that long by the clock, or by :meth:`close`.
     """
 
     spark: SparkSession
