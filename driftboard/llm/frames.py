@@ -8,6 +8,9 @@ from driftboard.sources.scratch import materialise
 # A hot key's rows are dealt to this many cells. Cells without rows cost nothing.
 SALTS = 65_536
 
+# A cell of up to this many rows is never worth cutting.
+_CELL_ROWS = 1_024
+
 # A sample is drawn this much too large and then cut, so that it seldom falls short of its bound.
 _OVERDRAW = 1.2
 
@@ -43,6 +46,41 @@ def salted(key: Column, spread: Column | str, salts: int = SALTS) -> Column:
     return F.struct(key.alias("key"), F.pmod(F.xxhash64(spread), F.lit(salts)).alias("salt"))
 
 
+def deal_into_cells(
+    rows: DataFrame, name: str, cell: Column, *totals: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their :func:`salted` cell as ``name``, and each cell's ``n_rows`` and totals.
+
+    No salt can tell repeated rows apart. A cell with more than its share of all rows is therefore
+    cut by position, and a third field, ``part``, numbers its pieces. Positions differ from one read
+    to the next, so the rows of such cells are stored. All other rows are read twice.
+    """
+
+    def totalled(dealt: DataFrame) -> DataFrame:
+        return materialise(dealt.groupBy(name).agg(F.count("*").alias("n_rows"), *totals), "cells")
+
+    whole = cell.withField("part", F.lit(0).cast("long"))
+    # With the very type that it has once stored, a join and a window on it share one shuffle.
+    rows = rows.withColumn(name, whole.cast(rows.select(whole).schema[0].dataType.simpleString()))
+    cells = totalled(rows)
+    n_rows, largest = (n or 0 for n in cells.agg(F.sum("n_rows"), F.max("n_rows")).first())
+    share = max(_CELL_ROWS, n_rows // SALTS)
+    if largest <= share:
+        return rows, cells
+
+    is_crowded, n_parts = F.col("n_rows") > share, unused_name(rows, "n_parts")
+    crowded = cells.filter(is_crowded).select(name, F.ceil(F.col("n_rows") / share).alias(n_parts))
+    # Each of these cells has more than one in SALTS of all rows, so there are fewer than SALTS.
+    crowded = F.broadcast(crowded)
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(n_parts))
+    cut = rows.join(crowded, name).withColumn(name, F.col(name).withField("part", part))
+    cut = materialise(cut.drop(n_parts), "crowded-rows")
+    return (
+        rows.join(crowded, name, "left_anti").unionByName(cut),
+        cells.filter(~is_crowded).unionByName(totalled(cut)),
+    )
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftboard.llm.batches import utf8
 from driftboard.llm.differencing import largest_differencing
-from driftboard.llm.frames import salted, unused_name
+from driftboard.llm.frames import deal_into_cells, salted, unused_name
 from driftboard.sources.scratch import materialise
 
 # What a stored document takes besides its text: a length prefix.
@@ -43,27 +43,26 @@ def assign_shards(
     Equal texts share a shard, and a null text equals an empty one. A group that is heavier than a
     shard's share gets a shard to itself, and the other shards are levelled. Slots follow a hash of
     text and id, so a shard is read in shuffled order. Repeated rows and rows without an id each get
-    a slot. The result doesn't depend on how the input is ordered or partitioned.
+    a slot. How the input is ordered or partitioned changes no shard, and changes slots only in a
+    shard where one row is repeated so often that several tasks must number it.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")
-    # Texts whose hashes collide only share a shard needlessly. The cast gives a cell the type that
-    # it has once stored, so that the join and the window below share one shuffle.
-    cell_of_row = salted(F.xxhash64(utf8("text")), "doc_id").cast("struct<key: long, salt: long>")
-    totals = F.count("*").alias("n_rows"), F.sum(stored_size("text")).alias("bytes")
-    cells = materialise(docs.groupBy(cell_of_row.alias("cell")).agg(*totals), "cells")
-    cells = cells.withColumn("group", F.col("cell.key"))
+    cell, place = unused_name(docs, "cell"), unused_name(docs, "place")
+    # Texts whose hashes collide only share a shard needlessly.
+    cell_of_row = salted(F.xxhash64(utf8("text")), "doc_id")
+    n_bytes = F.sum(stored_size("text")).alias("bytes")
+    dealt, cells = deal_into_cells(docs, cell, cell_of_row, n_bytes)
+    cells = cells.withColumnRenamed(cell, "cell").withColumn("group", F.col("cell.key"))
     groups = cells.groupBy("group").agg(F.sum("bytes").alias("bytes"))
     shards = _place_groups(groups, n_shards, n_shards * block_groups_per_shard)
 
-    cell, place = unused_name(docs, "cell"), unused_name(docs, "place")
     places = _with_first_slot(cells.join(shards, "group")).select(
         F.col("cell").alias(cell), F.struct("shard", "first_slot").alias(place)
     )
     earlier_in_cell = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id")) - 1
     return (
-        docs.withColumn(cell, cell_of_row)
-        .join(places, cell)
+        dealt.join(places, cell)
         .withColumn("shard", F.col(place)["shard"])
         .withColumn("slot", F.col(place)["first_slot"] + earlier_in_cell)
         .drop(cell, place)

@@ -52,6 +52,13 @@ def table(spark: SparkSession, rows: list[tuple], schema=DOCUMENT) -> DataFrame:
     return frame(spark, [dict(zip(schema.names, row)) for row in rows], schema).repartition(3)
 
 
+def with_many_tasks(spark: SparkSession) -> SparkSession:
+    """A session that keeps small shuffle partitions apart, so that uneven tasks show."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that are named like the operators' own."""
     return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))

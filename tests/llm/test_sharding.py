@@ -6,6 +6,7 @@ from random import Random
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from driftboard.llm import plans
 from driftboard.llm.differencing import largest_differencing
@@ -73,6 +74,19 @@ def test_odd_rows_all_get_a_slot_and_a_giant_gets_a_shard_to_itself(spark):
     assert corpus.untouched(sharded) == set(corpus.CLASHING) - {"shard", "slot"}
 
 
+def test_a_mass_of_one_repeated_row_is_numbered_in_several_tasks(spark):
+    rows = [*ODD_DOCUMENTS, *[(None, "again and again", "web")] * 30_000]
+    docs = corpus.with_clashes(table(corpus.with_many_tasks(spark), rows))
+    sharded = assign_shards(docs, 3)
+    placed = rows_of(
+        sharded.select("doc_id", "text", "source", "shard", "slot", F.spark_partition_id())
+    )
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    checked_loads((text, shard, slot) for _, text, _, shard, slot, _ in placed)
+    assert max(Counter(row[-1] for row in placed).values()) < len(rows) / 2
+    assert corpus.untouched(sharded) == set(corpus.CLASHING) - {"shard", "slot"}
+
+
 def test_a_shards_files_hold_its_slots_in_order(spark, tmp_path):
     sharded = spark.range(600).selectExpr("int(id % 2) AS shard", "299 - id DIV 2 AS slot")
     write_shards(sharded, f"{tmp_path}/shards")
