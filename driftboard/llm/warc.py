@@ -19,11 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftboard.llm.batches import utf8
 from driftboard.llm.files import create, new_destination, open_seekable
-from driftboard.llm.frames import salted
+from driftboard.llm.frames import deal_into_cells, salted
 from driftboard.llm.seekable import SeekableReader, SeekableWriter
 from driftboard.llm.warc_records import RECORD, format_record, parse_records
 from driftboard.sources import storage
-from driftboard.sources.scratch import materialise
 
 INDEX = pa.schema(
     {
@@ -127,40 +126,45 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page its record's identifier, and that of the response which it revisits."""
-    # SHA-1 collisions can be made on purpose, so SHA-256 decides which payloads are equal.
     payloads = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         utf8("html").alias("payload"),
-        salted(F.unhex(F.sha2(utf8("html"), 256)), "page_id").alias("cell"),
     )
-    cells = materialise(payloads.groupBy("cell").agg(F.min("page_id").alias("least")), "payloads")
-    cells = cells.withColumn("key", F.col("cell.key"))
-    firsts = cells.groupBy("key").agg(F.min("least").alias("first_id"))
-    originals = cells.join(firsts, "key").select("cell", "first_id")
+    # SHA-1 collisions can be made on purpose, so SHA-256 decides which payloads are equal.
+    cell = salted(F.unhex(F.sha2("payload", 256)), "page_id")
+    payloads, cells = deal_into_cells(payloads, "cell", cell, F.min("page_id").alias("first_id"))
+    cells = cells.withColumns({"key": F.col("cell.key"), "first_part": F.col("cell.part")})
+    preference = F.struct(F.isnull("first_id"), "first_id", "first_part")
+    firsts = cells.groupBy("key").agg(F.min(preference).alias("first"))
+    originals = cells.join(firsts, "key").select("cell", "first.first_id", "first.first_part")
 
     same_page = Window.partitionBy("cell", "page_id").orderBy("url")
-    is_first = F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("repeat") == 1)
+    own = F.col("page_id"), F.col("cell.part"), F.col("repeat")
+    first = F.col("first_id"), F.col("first_part"), F.lit(1)
+    # Inside arrays, a null id equals a null id.
+    is_first = F.array(*own) == F.array(*first)
     revisits = ~is_first & (F.octet_length("payload") >= min_revisit_bytes)
     return (
         payloads.join(originals, "cell")
         .withColumn("repeat", F.row_number().over(same_page))
         .select(
-            _record_id(F.col("page_id"), F.col("repeat")).alias("record_id"),
+            _record_id(*own).alias("record_id"),
             "page_id",
             "url",
             F.when(~revisits, F.col("payload")).alias("payload"),
             F.octet_length("payload").alias("payload_bytes"),
             F.unhex(F.sha1("payload")).alias("sha1"),
-            F.when(revisits, _record_id(F.col("first_id"), F.lit(1))).alias("refers_to_record"),
+            F.when(revisits, _record_id(*first)).alias("refers_to_record"),
             F.when(revisits, F.col("first_id")).alias("refers_to"),
         )
     )
 
 
-def _record_id(page_id: Column, repeat: Column) -> Column:
+def _record_id(page_id: Column, part: Column, repeat: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without meeting it."""
-    name = F.concat_ws("/", F.hex("cell.key"), repeat.cast("string"), page_id.cast("string"))
+    numbers = (number.cast("string") for number in (part, repeat, page_id))
+    name = F.concat_ws("/", F.hex("cell.key"), *numbers)
     groups = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
     return F.regexp_replace(F.md5(name), groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 

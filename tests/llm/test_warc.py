@@ -88,6 +88,20 @@ def test_payloads_below_the_threshold_are_all_responses(spark, tmp_path):
     assert rows_of(records) == [(1, None), (2, None), (3, None), (4, 3)]
 
 
+def test_a_mass_of_one_repeated_page_is_shared_among_bundles_and_has_one_response(spark, tmp_path):
+    rows = [*[(7, "", "same")] * 30_000, (8, "", "same"), *[(None, "", "same")] * 3_000]
+    folder = f"{tmp_path}/archive"
+    warc.write_archive(table(corpus.with_many_tasks(spark), rows, PAGE), folder)
+    records = warc.read_archive(spark, folder).toArrow().to_pylist()
+    (response,) = (record for record in records if record["record_type"] == "response")
+    assert response["page_id"] == 7
+    assert Counter(record["page_id"] for record in records) == Counter(row[0] for row in rows)
+    assert len({record["record_id"] for record in records}) == len(rows)
+    assert {record["refers_to_record"] for record in records} == {None, response["record_id"]}
+    bundles = rows_of(warc.read_index(spark, folder).groupBy("bundle").count())
+    assert max(n_records for _, n_records in bundles) < len(rows) / 2
+
+
 def test_an_existing_folder_is_refused(spark, archive):
     with pytest.raises(FileExistsError):
         warc.write_archive(table(spark, [], PAGE), archive)
