@@ -89,7 +89,10 @@ def write_token_store(
     text_bytes = texts.count() * sum(sample["size"].to_pylist()) / max(len(sample), 1)
     n_files = max(context.defaultParallelism, math.ceil(text_bytes / settings.text_bytes_per_file))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    # Repeats of a row may come in any order, so the partition that they are from splits a mass.
+    traced = texts.withColumn("origin", F.spark_partition_id())
+    ranges = traced.repartitionByRange(n_files, *order, "origin").drop("origin")
+    ordered = ranges.sortWithinPartitions(*order)
     index = _counted_across_files(materialise(ordered.mapInArrow(write, _INDEX), "token-index"))
     by_file = index.repartitionByRange(n_files, "start").sortWithinPartitions("start")
     by_file.write.parquet(f"{address}/index")

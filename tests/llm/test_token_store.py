@@ -89,3 +89,13 @@ def test_the_report_equals_encoding_whole_texts(spark, sample_dir, path):
     sizes = [len(ids) // 4 for ids in arrays]
     expected = zip(doc_ids, accumulate(sizes, initial=0), sizes, map(zlib.crc32, arrays))
     assert rows_of(plans.token_round_trip(spark, sample_dir)) == list(expected)
+
+
+def test_a_mass_of_one_repeated_row_is_shared_among_files(spark, tmp_path, path):
+    docs = table(spark, [(1, "Hello"), *[(2, "Hello")] * 3_000, (3, "Hello")])
+    folder = f"{tmp_path}/store"
+    write_token_store(docs, folder, path)
+    stored = rows_of(read_token_store(spark, folder).select("start", "doc_id"))
+    assert stored == list(zip(range(0, 6_004, 2), [1, *[2] * 3_000, 3]))
+    files = rows_of(spark.read.parquet(f"{folder}/index").groupBy("file").count())
+    assert max(n_docs for _, n_docs in files) < 1_500
