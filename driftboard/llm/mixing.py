@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftboard.llm.frames import salted_join, uniform, unused_name
+from driftboard.llm.frames import document_key, salted_join, uniform, unused_name
 from driftboard.llm.words import word_count
 from driftboard.operators.joins import lookup
 from driftboard.operators.ranking import with_global_rank
@@ -75,18 +75,19 @@ def with_copies(
     docs: DataFrame,
     weights: DataFrame,
     size: Column,
+    identity: Column,
     settings: MixSettings = MixSettings(),
     name: str = "mix",
 ) -> DataFrame:
     """Add a struct with the fields of :func:`source_rates` and the document's number of ``copies``.
 
     That is the whole part of the rate, plus one with the probability of its fraction. The draw is
-    a hash of the seed and ``doc_id``, so reruns agree, and so do rows with the same or no id.
+    a hash of the seed and ``identity``, so reruns agree, and so do rows of the same identity.
     """
     rates = source_rates(docs, weights, size, settings)
     packed = rates.select("source", F.struct("source_size", "target", "rate").alias(name))
     rate = F.col(name)["rate"]
-    wins_draw = uniform(F.lit("mix"), F.lit(settings.seed), "doc_id") < rate - F.floor(rate)
+    wins_draw = uniform(F.lit("mix"), F.lit(settings.seed), identity) < rate - F.floor(rate)
     copies = (F.floor(rate) + wins_draw.cast("int")).cast("int")
     rated = salted_join(docs.drop(name), packed, "source", "doc_id", salts=_SALTS)
     return rated.withColumn(name, F.col(name).withField("copies", copies))
@@ -97,9 +98,9 @@ def mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings
 
     ``weights`` has a ``source`` and a ``weight``. A null source is a source like any other. Null
     and blank texts have no words, and are repeated at their source's rate. Repeated rows each
-    count.
+    count and share a draw; different texts under the same or no id are drawn separately.
     """
     plan, copy = unused_name(docs, "mix"), unused_name(docs, "copy")
-    planned = with_copies(docs, weights, word_count("text"), settings, plan)
+    planned = with_copies(docs, weights, word_count("text"), document_key(), settings, plan)
     repeats = F.array_repeat(F.lit(0), F.col(plan)["copies"])
     return planned.withColumn(copy, F.explode(repeats)).drop(plan, copy)

@@ -13,6 +13,7 @@ from driftboard.llm import mixing, quality_rules, sharding, simhash, token_store
 from driftboard.llm.batches import utf8
 from driftboard.llm.classifier import train_classifier
 from driftboard.llm.decontamination import find_contamination
+from driftboard.llm.frames import document_key
 from driftboard.llm.language_model import score_texts
 from driftboard.llm.tokenising import tokenizer_path
 from driftboard.llm.url_filter import ALLOW, BLOCK, UrlRule
@@ -62,8 +63,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix takes from each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialise(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    planned = mixing.with_copies(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), F.col("size"))
+    measures = word_count("text").alias("size"), document_key().alias("document")
+    sizes = materialise(docs.select("doc_id", "source", *measures), "sizes")
+    weights = mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)
+    planned = mixing.with_copies(sizes, weights, F.col("size"), F.col("document"))
     taken = (F.col("size") * F.col("mix.copies")).alias("taken")
     return planned.select(
         "doc_id", "size", "mix.source_size", "mix.target", taken, "source", "mix.rate", "mix.copies"

@@ -48,6 +48,13 @@ def test_each_document_comes_its_whole_rate_of_times_or_once_more(spark):
     assert rows_of(mixing.mix(docs.repartition(5), weights, settings)) == mixed
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_still_reach_their_target(spark, doc_id):
+    docs = table(spark, [(doc_id, f"text {n}", "web") for n in range(2000)])
+    mixed = mixing.mix(docs, table(spark, [("web", 1)], WEIGHT))
+    assert mixed.count() == pytest.approx(3000, abs=100)
+
+
 def test_odd_rows_are_repeated_with_their_source_and_keep_other_columns(spark):
     rows = [*ODD_DOCUMENTS, (1, corpus.LONG_TEXT, "web")]
     docs = corpus.with_clashes(table(spark, rows))
