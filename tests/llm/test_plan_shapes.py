@@ -26,3 +26,9 @@ def test_a_stage_shuffles_the_texts_at_most_once(spark, sample_dir, stage, n_shu
 def test_mixing_and_url_filtering_run_no_python(spark, sample_dir, report):
     plan = plan_of(report(spark, sample_dir))
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|html", plan)
+
+
+def test_repeated_rows_are_thinned_before_near_duplicates_are_shuffled(spark, sample_dir):
+    docs = plans.read_table(spark, sample_dir, "documents")
+    plan = plan_of(corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir))
+    assert "row_number(), 1, Partial" in plan
