@@ -55,6 +55,8 @@ def find_contamination(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_positions"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    # Spark splits a hot key of a join only if no aggregation shares that join's shuffle.
+    hits = materialise(hits, "hits")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_positions", "item_ids"))
     return scanned.join(hits, "document", "left").select("document.doc_id", "n_words", *lists)
 

@@ -90,3 +90,15 @@ def test_the_report_equals_its_statement(spark, sample_dir):
         expected = connection.sql(plans.BENCHMARK_OVERLAP_SQL).to_arrow_table()
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(plans.benchmark_overlap(spark, sample_dir), expected)
+
+
+def test_a_mass_of_one_repeated_row_gets_its_hits_in_several_tasks(spark):
+    session = corpus.with_many_tasks(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    docs = table(session, [*ODD_DOCUMENTS, *[(1, "a leaked answer")] * 30_000])
+    found = find_contamination(docs, table(session, [(5, "leaked answer")], corpus.ITEM))
+    rows = rows_of(found.selectExpr("size(hit_positions)", "spark_partition_id()"))
+    per_task = Counter(task for n_hit, task in rows if n_hit == 2)
+    assert per_task.total() == 30_000 and max(per_task.values()) < 15_000
