@@ -39,7 +39,7 @@ _INDEX = "doc_id long, file string, offset long, length long, n_tokens long, sta
 
 @dataclass(frozen=True)
 class StoreSettings:
-    """The id that ends each document, how much text goes to one file, and the dictionary.
+    """The id that ends each document, about the most text for one file, and the dictionary.
 
     That is trained on the texts of up to ``short_text_bytes`` among ``sample_size`` documents.
     """
@@ -87,7 +87,9 @@ def write_token_store(
                 yield from _write_frames(docs_of_file, file, name, own_encoder, dictionary)
 
     text_bytes = texts.count() * sum(sample["size"].to_pylist()) / max(len(sample), 1)
-    n_files = max(context.defaultParallelism, math.ceil(text_bytes / settings.text_bytes_per_file))
+    # Every core gets equally many files, so that none idles while the last ones are written.
+    n_cores = context.defaultParallelism
+    n_files = n_cores * max(1, math.ceil(text_bytes / settings.text_bytes_per_file / n_cores))
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     # Repeats of a row may come in any order, so the partition that they are from splits a mass.
     traced = texts.withColumn("origin", F.spark_partition_id())
