@@ -29,6 +29,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
+def materialise_large_rows(rows: DataFrame, label: str) -> DataFrame:
+    """Store rows of a megabyte or so in small row groups, since readers hold a group at once."""
+    small_groups = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+    return materialise(rows, label, compression="zstd", **small_groups)
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but is the same whenever a task is run again."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

@@ -1,10 +1,10 @@
 """Scoring texts by an n-gram model that is counted over a whole corpus, with nothing pruned.
 
 Such a model fits on no single machine, so it is never assembled. Texts are stored in blocks of a
-few megabytes. Each block sends its distinct n-grams with their training counts to the task that
-owns their range of hashes, and gets the corpus's totals back. From these it builds the part of the
-backoff automaton that its own texts can reach, and walks it. However frequent a word is, a block
-sends it once. Words and n-grams are identified by 64-bit hashes.
+few megabytes. Each block sends its distinct n-grams with their training counts to a
+:class:`~driftboard.llm.tally.Tally`, and gets the corpus's totals back. From these it builds the
+part of the backoff automaton that its own texts can reach, and walks it. However frequent a word
+is, a block sends it once. Words and n-grams are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -20,38 +19,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
-from driftboard.llm.batches import one_list, pack_binary, text_slices, unpack_binary, utf8
+from driftboard.llm.batches import one_list, text_slices, utf8
+from driftboard.llm.frames import materialise_large_rows
+from driftboard.llm.tally import PANEL_SIZE, QUESTION, Tally
 from driftboard.llm.words import split_words
-from driftboard.sources.scratch import materialise
 
 ORDER = 3
 
-# A range of hashes holds at most about this many n-grams of one width.
-NGRAMS_PER_RANGE = 500_000
-
-# Arrays with an entry for each token or n-gram travel as bytes, which Spark needn't take apart.
+# Arrays with an entry for each token travel as bytes, which Spark needn't take apart.
 _BLOCK = (
     "doc_ids array<long>, trains array<boolean>, n_words array<long>, vocabulary binary, "
     "codes binary, n_tokens long, train_tokens long"
 )
-_QUESTION = "block long, range long, keys binary, small_counts binary, large_counts binary"
-_ANSWER = "block long, range long, n_distinct long, small_counts binary, large_counts binary"
 _SCORE = (
     "doc_id long, trains boolean, n_tokens long, n_known long, unigram_score double, score double"
 )
 
-# A row here can be a megabyte, and readers hold a row group at once, so row groups are kept small.
-_LARGE_ROWS = {
-    "compression": "zstd",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
-_LARGE_COUNT = np.iinfo(np.uint8).max
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def score_texts(
-    docs: DataFrame, trains: Column, order: int = ORDER, smoothing: Smoothing = Smoothing()
+    docs: DataFrame,
+    trains: Column,
+    order: int = ORDER,
+    smoothing: Smoothing = Smoothing(),
+    panel_size: int = PANEL_SIZE,
 ) -> DataFrame:
     """Score every row by a model of the rows for which ``trains`` is true.
 
@@ -62,27 +54,26 @@ def score_texts(
 
     A null or blank text is its end alone, and a null ``trains`` is false. Repeated rows each count
     and each get a row, as do rows without an id. With nothing to train on, every score is 0.
+    ``panel_size`` bounds how many blocks' counts meet in one task, and changes no score.
     """
     if order < 1:
         raise ValueError(f"order must be positive, got {order}")
     spark = docs.sparkSession
-    blocks = materialise(_as_blocks(docs, trains), "token-blocks", **_LARGE_ROWS)
-    n_tokens, train_tokens = (_total(blocks, name) for name in ("n_tokens", "train_tokens"))
+    blocks = materialise_large_rows(_as_blocks(docs, trains), "token-blocks")
+    sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+    n_blocks, n_tokens, train_tokens = (size or 0 for size in sizes)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(4 * n_tasks, n_tokens // NGRAMS_PER_RANGE)
+    tally = Tally.sized_for(n_blocks, n_tokens, 4 * n_tasks, panel_size)
     with _releasing_shuffles(spark):
         counts = [
-            materialise(_corpus_counts(blocks, width, n_ranges), "ngram-counts", **_LARGE_ROWS)
+            materialise_large_rows(_corpus_counts(blocks, width, tally), "ngram-counts")
             for width in range(order, 0, -1)
         ]
     unigram_total = train_tokens + _total(counts[-1], "n_distinct") + 1
 
     def score_block(own: pa.Table, answers: pa.Table) -> pa.Table:
         def corpus_counts(width: int, keys: np.ndarray) -> np.ndarray:
-            received = answers.filter(pc.equal(answers["width"], width)).sort_by("range")
-            totals = np.empty(len(keys), np.int64)
-            totals[_by_range(keys, n_ranges)[0]] = _unpack_counts(received)
-            return totals
+            return tally.totals(keys, answers.filter(pc.equal(answers["width"], width)))
 
         block = own.to_struct_array()[0]
         stream = _token_stream(block)
@@ -102,7 +93,7 @@ def score_texts(
         return pa.table(scores)
 
     answers = reduce(DataFrame.union, counts).drop("n_distinct")
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    paired = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     scored = paired.applyInArrow(score_block, _SCORE)
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
@@ -134,11 +125,8 @@ def _as_blocks(docs: DataFrame, trains: Column) -> DataFrame:
     return texts.mapInArrow(pack, _BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def _corpus_counts(blocks: DataFrame, width: int, n_ranges: int) -> DataFrame:
-    """For each ``block`` and ``range``, the training counts of the n-grams that it sent.
-
-    ``n_distinct`` adds up to the number of distinct n-grams seen in training.
-    """
+def _corpus_counts(blocks: DataFrame, width: int, tally: Tally) -> DataFrame:
+    """The tally's answers to each block, about the training counts of its n-grams of a width."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,54 +135,9 @@ def _corpus_counts(blocks: DataFrame, width: int, n_ranges: int) -> DataFrame:
                 keys, starts, places = stream.distinct_ngrams(width)
                 is_learnt = _array(block, "trains")[stream.owners] & stream.is_token
                 counts = np.bincount(places[is_learnt[starts + width - 1]], minlength=len(keys))
-                sent, ranges = _by_range(keys, n_ranges)
-                firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
-                offsets = np.append(firsts, len(keys))
-                questions = {
-                    "block": np.full(len(firsts), block["block"].as_py()),
-                    "range": ranges[firsts],
-                    "keys": pack_binary(keys[sent], offsets).cast(pa.binary()),
-                }
-                yield pa.record_batch(questions | _pack_counts(counts[sent], offsets))
-
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, offsets = unpack_binary(questions["keys"].combine_chunks())
-        places, _ = pd.factorize(keys.view(np.uint64))
-        totals = np.bincount(places, _unpack_counts(questions)).astype(np.int64)
-        answers = {
-            "block": questions["block"],
-            "range": questions["range"],
-            "n_distinct": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
-        }
-        return pa.table(answers | _pack_counts(totals[places], offsets // 8))
-
-    questions = blocks.mapInArrow(ask, _QUESTION).groupBy("range")
-    return questions.applyInArrow(answer, _ANSWER).withColumn("width", F.lit(width))
-
-
-def _by_range(keys: np.ndarray, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its hashes, and their ranges in that order."""
-    ranges = ((keys >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
-    order = np.argsort(ranges, kind="stable")
-    return order, ranges[order].astype(np.int64)
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """Rows of counts at one byte each, with the few that don't fit in it spelt out beside them."""
-    large = np.flatnonzero(counts >= _LARGE_COUNT)
-    parts = {
-        "small_counts": pack_binary(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), offsets),
-        "large_counts": pack_binary(counts[large], np.searchsorted(large, offsets)),
-    }
-    return {name: rows.cast(pa.binary()) for name, rows in parts.items()}
-
+                yield tally.questions(block["block"].as_py(), keys, counts)
 
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    small, _ = unpack_binary(rows["small_counts"].combine_chunks())
-    large, _ = unpack_binary(rows["large_counts"].combine_chunks())
-    counts = small.astype(np.int64)
-    counts[small == _LARGE_COUNT] = large.view(np.int64)
-    return counts
+    return tally.answers(blocks.mapInArrow(ask, QUESTION)).withColumn("width", F.lit(width))
 
 
 def _compress(codes: np.ndarray) -> bytes:

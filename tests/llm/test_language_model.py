@@ -65,6 +65,13 @@ def test_the_automaton_gives_the_scores_of_the_recursive_definition(spark, order
     assert_close(rows_of(scores), expected)
 
 
+def test_scores_are_the_same_when_blocks_take_several_panels(spark):
+    rows = [*ODD_DOCUMENTS, *((n, prose(n, 400, vocabulary=3 + n), "web") for n in range(12))]
+    scores = score_texts(table(spark, rows).repartition(4), from_the_web(), panel_size=2)
+    expected = brute_force([(id_, text, source == "web") for id_, text, source in rows])
+    assert_close(rows_of(scores), expected)
+
+
 def test_a_text_longer_than_a_block_is_scored_whole(spark):
     rows = [(1, corpus.LONG_TEXT, "new"), (2, corpus.LONG_TEXT[-3000:], "web")]
     expected = brute_force([(id_, text, source == "web") for id_, text, source in rows], 2)
