@@ -6,13 +6,16 @@ stays one.
 """
 
 import argparse
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftboard.llm import decontamination, mixing, quality_rules, sharding, simhash
 from driftboard.llm.plans import N_SHARDS, SOURCE_WEIGHTS, read_table
 from driftboard.session import build_session
-from driftboard.sources.scratch import materialise
+from driftboard.sources import storage
+from driftboard.sources.scratch import new_folder, require_shared
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again."""
+    return run_in(spark, sf_dir, new_folder(spark, "corpus-pipeline"))
+
+
+def run_in(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like :func:`run`, but keep the stages' results in ``work`` and reuse the finished ones.
+
+    A run that was interrupted thus loses only its last stage. Each attempt writes to a new folder
+    and counts once it is marked, so nothing is overwritten or read half written. Results are kept
+    apart by the dataset's path; if its rows or the stages change, take a new ``work`` folder.
+    """
+    require_shared(spark, work)
+    dataset = hashlib.sha256(storage.qualified(spark, str(sf_dir)).encode()).hexdigest()[:16]
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{work}/{dataset}/{number}-{name}"
+        attempt = min(storage.child_names(spark, f"{folder}/finished"), default=None)
+        if attempt is None:
+            attempt = uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+            storage.touch(spark, f"{folder}/finished/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{attempt}")
     return docs
 
 
@@ -62,8 +83,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("shards", help="new folder for the shards")
+    parser.add_argument("--work", help="shared folder of stage results; name it again to resume")
     args = parser.parse_args()
-    sharding.write_shards(run(build_session("corpus pipeline"), args.dataset), args.shards)
+    spark = build_session("corpus pipeline")
+    if storage.exists(spark, args.shards):
+        parser.error(f"{args.shards} exists already")
+    sharded = run_in(spark, args.dataset, args.work) if args.work else run(spark, args.dataset)
+    sharding.write_shards(sharded, args.shards)
 
 
 if __name__ == "__main__":
