@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from driftboard.llm import plans
@@ -66,6 +67,30 @@ def test_a_run_gives_each_copy_of_a_clean_document_its_own_slot(spark, planted_d
     assert len({row[3:] for row in rows}) == len(rows) > len(CLEAN)
 
 
+def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_clean(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.filter("doc_id < 100")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        survives = (F.col("doc_id") != 7) | F.lit(calls.count("second") > 1)
+        return docs.filter(F.isnull(F.assert_true(survives, "interrupted")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_clean), ("second", fail_once)])
+    planted, work = dataset(tmp_path / "planted", documents=PLANTED), str(tmp_path / "work")
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run_in(spark, planted, work)
+    assert rows_of(corpus_pipeline.run_in(spark, planted, work)) == CLEAN
+    assert rows_of(corpus_pipeline.run_in(spark, f"{planted}/", work)) == CLEAN
+    assert calls == ["first", "second", "second"]
+
+    other = dataset(tmp_path / "other", documents=CLEAN[:3])
+    assert rows_of(corpus_pipeline.run_in(spark, other, work)) == CLEAN[:3]
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert rows_of(report(spark, dataset(tmp_path))) == []
