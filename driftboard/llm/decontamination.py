@@ -69,7 +69,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` hits no word, with all their columns."""
     key = unused_name(docs, "document")
-    _, occurrences = _search(docs, benchmark, window_words, shingle_words)
+    # Under one id, a window that many items share is compared with each document only once.
+    pooled = benchmark.select(F.lit(0).alias("item_id"), "text")
+    _, occurrences = _search(docs, pooled, window_words, shingle_words)
     # Once stored, the list has a known size, and Spark leaves the texts in place if it is small.
     leaks = materialise(occurrences.select(F.col("document").alias(key)).distinct(), "leaks")
     return docs.withColumn(key, document_key()).join(leaks, key, "left_anti").drop(key)

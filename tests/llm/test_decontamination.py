@@ -5,8 +5,9 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from driftboard.llm import bloom, plans
+from driftboard.llm import bloom, decontamination, plans
 from driftboard.llm.decontamination import drop_contaminated, find_contamination
+from driftboard.llm.frames import salted_join
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ITEM, ODD_DOCUMENTS, prose, table
@@ -83,6 +84,20 @@ def test_only_rows_with_a_hit_are_dropped(spark, items):
     assert corpus.untouched(kept) == set(corpus.CLASHING)
 
 
+def test_dropping_joins_a_window_once_however_many_items_share_it(spark, monkeypatch):
+    n_windows = []
+
+    def counting_join(probes, windows, *rest):
+        n_windows.append(windows.count())
+        return salted_join(probes, windows, *rest)
+
+    monkeypatch.setattr(decontamination, "salted_join", counting_join)
+    items = table(spark, [(n, " ".join(PASSAGE)) for n in range(500)], ITEM)
+    kept = drop_contaminated(table(spark, [(1, " ".join(PASSAGE)), (2, prose(2, 30))]), items)
+    assert rows_of(kept.select("doc_id")) == [(2,)]
+    assert n_windows == [len(PASSAGE) - 9]
+
+
 def test_the_report_equals_its_statement(spark, sample_dir):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
