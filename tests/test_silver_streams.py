@@ -23,7 +23,17 @@ from driftboard.streaming.runner import Pace
 from driftboard.streaming.silver import ArrivalStream, WindowStream
 from tests import odd_feed
 from tests.comparison import assert_same_rows, records_of, rows_of, stated
-from tests.feed import DAY_S, HOUR_S, at, board_row, deliver, frame, log_records, trip
+from tests.feed import (
+    DAY_S,
+    HOUR_S,
+    at,
+    board_row,
+    deliver,
+    frame,
+    log_records,
+    trip,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -246,11 +256,16 @@ def test_a_rehearsal_reports_the_drops_worked_out_by_hand(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/arrivals").select("n_predictions")) == [(3,)]
 
 
-def test_a_rehearsal_delivers_every_kept_row_in_its_hour_of_receipt(spark, sample_dir):
-    hours = Counter(
-        (row.ingested_at or row.event_ts).replace(minute=0, second=0, microsecond=0)
-        for row in records_of(stated(sample_dir, "kept_rows"))
-    )
+def test_the_drop_report_counts_a_row_that_is_late_within_its_hour(spark, tmp_path):
+    rows = [board_row(290), board_row(100, ingested_at=at(400))]
+    report = live.stream_late_row_drops(spark, write_dataset(tmp_path, board_rows=rows))
+    assert rows_of(report) == [(at(0), None, 1, 0), (at(300), at(170), 1, 1)]
+
+
+def test_a_rehearsal_delivers_every_kept_row_in_its_five_minutes_of_receipt(spark, sample_dir):
+    kept = records_of(stated(sample_dir, "kept_rows"))
+    receipts = (row.ingested_at or row.event_ts for row in kept)
+    slots = Counter(received - (received - at(0)) % timedelta(minutes=5) for received in receipts)
     report = records_of(live.stream_late_row_drops(spark, sample_dir))
-    assert {row.received_from: row.n_rows for row in report} == hours
+    assert {row.received_from: row.n_rows for row in report} == slots
     assert sum(row.n_dropped for row in report) > 0
