@@ -5,9 +5,11 @@ to become queryable. History is delivered by clock slots of receipt time, each w
 idle.
 """
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftboard import rules
@@ -19,13 +21,16 @@ from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.sources.schemas import BIGINT, INSTANT
 from driftboard.streaming.bronze import LANDING_PACE, LOADING_PACE, BronzeLanding, RawLoad
-from driftboard.streaming.ordering import FED_ROW, hand_over
+from driftboard.streaming.ordering import FED_ROW
 from driftboard.streaming.progress import read_progress
 from driftboard.streaming.runner import EAGER, RunningStream, stopping
 from driftboard.streaming.silver import ArrivalStream
 
 _DROPS = schemas.record(received_from=INSTANT, watermark=INSTANT, n_rows=BIGINT, n_dropped=BIGINT)
 
+# With more than 32 folders in the inbox, Spark would start a job for each listing of it.
+_DELIVERIES_PER_STRETCH = 32
+
 
 def _store_deliveries(rows: DataFrame, received: Column, length: timedelta, root: str) -> None:
     lots = rows.withColumn("lot", F.unix_micros(floor_to(received, length)))
@@ -33,6 +38,26 @@ def _store_deliveries(rows: DataFrame, received: Column, length: timedelta, root
     storage.make_folder(rows.sparkSession, f"{root}/inbox")
 
 
+def _stretches(spark: SparkSession, root: str) -> Iterator[tuple[int, ...]]:
+    """All stored deliveries in order, in one or more groups; stop the streams after each group.
+
+    The inbox is emptied then, so that looking for a delivery never lists all history. It can't be
+    emptied under a running stream, which fails if a folder goes while it is being listed.
+    """
+    lots = sorted(map(int, storage.partition_values(spark, f"{root}/outbox", "lot")))
+    for stretch in list(batched(lots, _DELIVERIES_PER_STRETCH)) or [()]:
+        yield stretch
+        for name in storage.child_names(spark, f"{root}/inbox"):
+            storage.move_into_place(spark, f"{root}/inbox/{name}", f"{root}/inbox-done/{name}")
+
+
+def _deliver(root: str, lot: int, *streams: RunningStream) -> None:
+    waiting, delivered = f"{root}/outbox/lot={lot}", f"{root}/inbox/delivery-{lot}"
+    storage.move_into_place(streams[0].spark, waiting, delivered)
+    for stream in streams:
+        stream.catch_up()
+
+
 def late_row_drops(
     board_rows: DataFrame,
     root: str,
@@ -51,14 +76,16 @@ def late_row_drops(
     kept = board_rows.filter(is_kept()).select(*FED_ROW.names)
     _store_deliveries(kept, F.coalesce("ingested_at", "event_ts"), delivery, root)
     arrivals = ArrivalStream(spark, inbox, f"{root}/arrivals", f"{root}/checkpoint", delay)
-    stream = arrivals.start(parquet.read_stream(spark, inbox, FED_ROW), EAGER)
-    report, before, watermark = [], stream.totals.copy(), None
-    with stopping(stream):
-        for start in hand_over(f"{root}/outbox", inbox, "delivery", stream):
-            added, before = stream.totals - before, stream.totals.copy()
-            report.append((from_micros(start), watermark, added["n_input"], added["n_dropped"]))
-            reached = stream.last_batch.watermark
-            watermark = reached and datetime.fromisoformat(reached)
+    report, watermark = [], None
+    for stretch in _stretches(spark, root):
+        with stopping(stream := arrivals.start(parquet.read_stream(spark, inbox, FED_ROW), EAGER)):
+            for start in stretch:
+                before = stream.totals.copy()
+                _deliver(root, start, stream)
+                added = stream.totals - before
+                report.append((from_micros(start), watermark, added["n_input"], added["n_dropped"]))
+                reached = stream.last_batch.watermark
+                watermark = reached and datetime.fromisoformat(reached)
     return parquet.small_frame(spark, report, _DROPS)
 
 
@@ -80,9 +107,11 @@ def event_to_warehouse_latency(
     _store_deliveries(records, F.col("msg_ts"), delivery, root)
     bronze = BronzeLanding.under(root, spark, FolderLog(inbox), schemas.ARRIVAL)
     load = RawLoad(spark, bronze.table, f"{root}/raw", f"{root}/checkpoints/raw")
-    landing, quarantining = bronze.start(EAGER)
-    with stopping(landing, quarantining), stopping(loading := load.start(EAGER)):
-        list(hand_over(f"{root}/outbox", inbox, "delivery", landing, quarantining, loading))
+    for stretch in _stretches(spark, root):
+        landing, quarantining = bronze.start(EAGER)
+        with stopping(landing, quarantining), stopping(loading := load.start(EAGER)):
+            for start in stretch:
+                _deliver(root, start, landing, quarantining, loading)
 
     landing_takes, loading_takes = _median_batch(landing), _median_batch(loading)
     landed = shift(ceil_to("ingested_at", land_every), landing_takes)

@@ -256,6 +256,24 @@ def test_a_rehearsal_reports_the_drops_worked_out_by_hand(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/arrivals").select("n_predictions")) == [(3,)]
 
 
+def test_a_rehearsal_empties_its_inbox_only_while_stopped_and_keeps_its_watermark(
+    spark, tmp_path, monkeypatch
+):
+    move, n_running = storage.move_into_place, []
+
+    def watched(session, source, target):
+        if "/inbox/" in source:
+            n_running.append(len(session.streams.active))
+        move(session, source, target)
+
+    monkeypatch.setattr(storage, "move_into_place", watched)
+    monkeypatch.setattr(rehearsals, "_DELIVERIES_PER_STRETCH", 1)
+    rows = [board_row(290), board_row(100, ingested_at=at(400))]
+    report = rehearsals.late_row_drops(frame(spark, rows, schemas.ARRIVAL.fields), str(tmp_path))
+    assert rows_of(report) == [(at(0), None, 1, 0), (at(300), at(170), 1, 1)]
+    assert n_running == [0, 0]
+
+
 def test_the_drop_report_counts_a_row_that_is_late_within_its_hour(spark, tmp_path):
     rows = [board_row(290), board_row(100, ingested_at=at(400))]
     report = live.stream_late_row_drops(spark, write_dataset(tmp_path, board_rows=rows))
