@@ -24,6 +24,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from driftboard.llm.batches import even_slices, text_slices, utf8
 from driftboard.llm.files import create, new_destination, open_seekable
@@ -64,10 +65,9 @@ def write_token_store(
     definition = context.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     address = new_destination(docs.sparkSession, folder)
 
-    size = F.octet_length("text")
-    short_text = F.when(size <= settings.short_text_bytes, F.col("text"))
+    short_text = F.when(F.octet_length("text") <= settings.short_text_bytes, F.col("text"))
     sample = bounded_sample(texts, settings.sample_size, "doc_id", "text")
-    sample = sample.select(size.alias("size"), short_text.alias("text")).toArrow()
+    sample = sample.select(short_text.alias("text")).toArrow()
     encoder = Encoder(definition.value, settings.end_id)
     examples = encoder.encode(sample["text"].combine_chunks().drop_null())
     dictionary = _train_dictionary(examples, settings.dictionary_bytes)
@@ -86,20 +86,61 @@ def write_token_store(
                 own_encoder = Encoder(definition.value, settings.end_id)
                 yield from _write_frames(docs_of_file, file, name, own_encoder, dictionary)
 
-    text_bytes = texts.count() * sum(sample["size"].to_pylist()) / max(len(sample), 1)
-    # Every core gets equally many files, so that none idles while the last ones are written.
-    n_cores = context.defaultParallelism
-    n_files = n_cores * max(1, math.ceil(text_bytes / settings.text_bytes_per_file / n_cores))
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    # Repeats of a row may come in any order, so the partition that they are from splits a mass.
-    traced = texts.withColumn("origin", F.spark_partition_id())
-    ranges = traced.repartitionByRange(n_files, *order, "origin").drop("origin")
-    ordered = ranges.sortWithinPartitions(*order)
+    ranges, n_files = _in_ranges_of_even_bytes(texts, settings.text_bytes_per_file)
+    ordered = ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     index = _counted_across_files(materialise(ordered.mapInArrow(write, _INDEX), "token-index"))
     by_file = index.repartitionByRange(n_files, "start").sortWithinPartitions("start")
     by_file.write.parquet(f"{address}/index")
 
 
+def _in_ranges_of_even_bytes(texts: DataFrame, most_bytes: int) -> tuple[DataFrame, int]:
+    """The rows in partitions that follow the order of ids, and the number of partitions.
+
+    Only its last document, with that row's repeats from one input partition, can take a
+    partition's text beyond ``most_bytes``.
+    """
+    # Repeats of a row may come in any order, so the partition that they are from splits a mass.
+    key = F.struct(
+        F.isnull("doc_id").alias("no_id"),
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.spark_partition_id().alias("origin"),
+    )
+    keyed = texts.withColumn("key", key)
+    # The end id counts as a byte, so that empty texts are spread too.
+    sizes = keyed.select("key", (F.octet_length("text") + 1).alias("size"))
+    sizes = materialise(sizes.groupBy("key").agg(F.sum("size").alias("size")), "text-sizes")
+    text_bytes = sizes.agg(F.sum("size")).first()[0] or 1
+    # Every core gets equally many files, so that none idles while the last ones are written.
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_shares = n_cores * math.ceil(text_bytes / most_bytes / n_cores)
+    firsts = _first_keys(sizes, math.ceil(text_bytes / n_shares))
+    n_ranges = max(1, len(firsts))
+
+    # A binary search finds the last range that starts at or before a row.
+    starts = F.from_json(F.lit(f"[{','.join(firsts)}]"), T.ArrayType(sizes.schema["key"].dataType))
+    steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(starts, found + step) <= F.col("key"), found + step).otherwise(found)
+
+    numbered = keyed.select(*texts.columns, F.aggregate(steps, F.lit(0), advance).alias("range"))
+    return numbered.repartitionById(n_ranges, "range").drop("range"), n_ranges
+
+
+def _first_keys(sizes: DataFrame, share: int) -> list[str]:
+    """In order and as JSON, the first ``key`` that starts in each ``share`` of summed sizes."""
+    parted = sizes.repartitionByRange("key").withColumn("part", F.spark_partition_id())
+    parted = materialise(parted, "ordered-text-sizes")
+    parts = parted.groupBy("part").agg(F.sum("size").alias("in_part"))
+    earlier = F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")
+    placed = parted.join(F.broadcast(parts.select("part", earlier.alias("earlier"))), "part")
+    within = F.sum("size").over(Window.partitionBy("part").orderBy("key")) - F.col("size")
+    shared = placed.withColumn("share", F.floor((F.col("earlier") + within) / share))
+    firsts = shared.groupBy("share").agg(F.to_json(F.min("key")))
+    return [first for _, first in sorted(firsts.collect())]
+
+
 def _counted_across_files(entries: DataFrame) -> DataFrame:
     """Add the ids of all earlier files to each ``start``; only one row a file is put in order."""
     files = entries.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))

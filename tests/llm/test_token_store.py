@@ -99,3 +99,20 @@ def test_a_mass_of_one_repeated_row_is_shared_among_files(spark, tmp_path, path)
     assert stored == list(zip(range(0, 6_004, 2), [1, *[2] * 3_000, 3]))
     files = rows_of(spark.read.parquet(f"{folder}/index").groupBy("file").count())
     assert max(n_docs for _, n_docs in files) < 1_500
+
+
+def test_rare_long_documents_do_not_overfill_a_file(spark, tmp_path, path):
+    texts = [*["Hello"] * 3_000, *(prose(n, 2_000) for n in range(60))]
+    folder, limits = f"{tmp_path}/store", StoreSettings(text_bytes_per_file=30_000, sample_size=5)
+    write_token_store(table(spark, list(enumerate(texts))), folder, path, limits)
+    index = rows_of(spark.read.parquet(f"{folder}/index").select("start", "doc_id", "file"))
+    assert [doc_id for _, doc_id, _ in index] == list(range(len(texts)))
+    filled = Counter()
+    for _, doc_id, file in index:
+        filled[file] += len(texts[doc_id])
+    assert max(filled.values()) < limits.text_bytes_per_file + max(map(len, texts))
+
+
+def test_no_documents_make_an_empty_store(spark, tmp_path, path):
+    write_token_store(table(spark, [(1, "Hello")]).limit(0), f"{tmp_path}/store", path)
+    assert rows_of(read_token_store(spark, f"{tmp_path}/store")) == []
