@@ -9,12 +9,12 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftboard import rules
 from driftboard.functions.measures import is_arrival_message, is_kept
-from driftboard.functions.times import ceil_to, floor_to, from_micros, micros, micros_between, shift
+from driftboard.functions.times import ceil_to, floor_to, from_micros, micros, micros_between
 from driftboard.operators import percentiles, warehouse
 from driftboard.operators.calibration import receipt_skew
 from driftboard.sources import parquet, schemas, storage
@@ -22,11 +22,11 @@ from driftboard.sources.message_log import FolderLog
 from driftboard.sources.schemas import BIGINT, INSTANT
 from driftboard.streaming.bronze import LANDING_PACE, LOADING_PACE, BronzeLanding, RawLoad
 from driftboard.streaming.ordering import FED_ROW
-from driftboard.streaming.progress import read_progress
 from driftboard.streaming.runner import EAGER, RunningStream, stopping
 from driftboard.streaming.silver import ArrivalStream
 
 _DROPS = schemas.record(received_from=INSTANT, watermark=INSTANT, n_rows=BIGINT, n_dropped=BIGINT)
+_BATCH_TIMES = schemas.record(load_batch=BIGINT, landing_micros=BIGINT, loading_micros=BIGINT)
 
 # With more than 32 folders in the inbox, Spark would start a job for each listing of it.
 _DELIVERIES_PER_STRETCH = 32
@@ -99,31 +99,35 @@ def event_to_warehouse_latency(
     """Run bronze and the warehouse load side by side, and describe the time from event to query.
 
     There is one row for each ``part`` of that time, and one for their ``total``. ``receipt_lag`` is
-    recorded in each message. ``processing`` is the median batch of both streams as they measured it
-    on deliveries of length ``delivery``. ``trigger_wait`` isn't sat out but computed: a trigger
-    fires at whole multiples of its interval, so a message's receipt time tells which ones take it.
+    recorded in each message. ``processing`` is what the message's own landing and loading batches
+    took, on deliveries of length ``delivery``. ``trigger_wait`` isn't sat out but computed: a
+    trigger fires at whole multiples of its interval, so a receipt time tells which ones take it.
     """
     spark, inbox = records.sparkSession, f"{root}/inbox"
     _store_deliveries(records, F.col("msg_ts"), delivery, root)
     bronze = BronzeLanding.under(root, spark, FolderLog(inbox), schemas.ARRIVAL)
     load = RawLoad(spark, bronze.table, f"{root}/raw", f"{root}/checkpoints/raw")
+    batch_times = []
     for stretch in _stretches(spark, root):
         landing, quarantining = bronze.start(EAGER)
         with stopping(landing, quarantining), stopping(loading := load.start(EAGER)):
             for start in stretch:
                 _deliver(root, start, landing, quarantining, loading)
-
-    landing_takes, loading_takes = _median_batch(landing), _median_batch(loading)
-    landed = shift(ceil_to("ingested_at", land_every), landing_takes)
-    queryable = shift(ceil_to(landed, load_every), loading_takes)
-    processing = micros(landing_takes + loading_takes)
+                # A delivery is one batch of each stream, unless it lands nothing to load.
+                if landing.last_batch.n_written:
+                    took = _last_batch_micros(landing), _last_batch_micros(loading)
+                    batch_times.append((loading.last_batch.batch_id, *took))
+
+    landed = _after_next_batch("ingested_at", land_every, "landing_micros")
+    queryable = _after_next_batch(landed, load_every, "loading_micros")
+    processing = F.col("landing_micros") + F.col("loading_micros")
     parts = {
         "receipt_lag": receipt_skew(),
         "trigger_wait": micros_between("ingested_at", queryable) - processing,
-        "processing": F.lit(processing).cast("long"),
+        "processing": processing,
         "total": micros_between("event_ts", queryable),
     }
-    loaded = warehouse.unpack_raw_rows(load.read())
+    loaded = _with_batch_times(warehouse.unpack_raw_rows(load.read()), batch_times)
     timed = loaded.filter(is_arrival_message() & F.isnotnull("ingested_at")).withColumns(parts)
     durations = timed.unpivot([], list(parts), "part", "duration")
     fractions = {"p50_s": 0.5, "p95_s": 0.95}
@@ -131,6 +135,17 @@ def event_to_warehouse_latency(
     return described.select("part", F.col("n").alias("n_rows"), "min_s", *fractions, "max_s")
 
 
-def _median_batch(stream: RunningStream) -> timedelta:
-    (seconds,) = read_progress(stream.spark, stream.checkpoint).agg(F.median("batch_s")).first()
-    return timedelta(seconds=seconds or 0)
+def _last_batch_micros(stream: RunningStream) -> int:
+    return micros(timedelta(seconds=stream.last_batch.batch_s))
+
+
+def _after_next_batch(ready: Column | str, every: timedelta, batch_micros: str) -> Column:
+    return F.timestamp_micros(F.unix_micros(ceil_to(ready, every)) + F.col(batch_micros))
+
+
+def _with_batch_times(loaded: DataFrame, batch_times: list[tuple]) -> DataFrame:
+    """Give rows the times of their own batches; each loading batch has its own ``loaded_at``."""
+    number = F.row_number().over(Window.orderBy("loaded_at")) - 1
+    loads = loaded.select("loaded_at").distinct().withColumn("load_batch", number)
+    times = parquet.small_frame(loaded.sparkSession, batch_times, _BATCH_TIMES)
+    return loaded.join(F.broadcast(loads.join(times, "load_batch")), "loaded_at")

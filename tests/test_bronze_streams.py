@@ -8,13 +8,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from driftboard.operators import messages, warehouse
+from driftboard.plans import live
 from driftboard.sources import schemas
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import rehearsals
 from driftboard.streaming.bronze import BronzeLanding, RawLoad
+from driftboard.streaming.progress import read_progress
 from driftboard.streaming.runner import Pace, wait_for
 from tests.comparison import assert_same_rows, records_of, rows_of
-from tests.feed import DAY_S, HOUR_S, board_row, deliver, frame, log_records, raw_rows
+from tests.feed import (
+    DAY_S,
+    HOUR_S,
+    at,
+    board_row,
+    deliver,
+    frame,
+    log_records,
+    raw_rows,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -99,8 +111,30 @@ def test_latency_is_the_sum_of_its_parts_and_rises_with_the_trigger(spark, tmp_p
     every = timedelta(minutes=minutes)
     report = rehearsals.event_to_warehouse_latency(records, str(tmp_path), land_every=every)
     assert {row.n_rows for row in records_of(report)} == {6}
-    p95 = dict(rows_of(report.select("part", "p95_s")))
-    assert p95.pop("total") == pytest.approx(sum(p95.values()))
+    # Percentiles don't add up, but over two equally large batches the median is the mean.
+    p50, p95 = (dict(rows_of(report.select("part", name))) for name in ("p50_s", "p95_s"))
+    assert p50.pop("total") == pytest.approx(sum(p50.values()))
+    loads = records_of(read_progress(spark, f"{tmp_path}/checkpoints/raw"))
+    assert p95["total"] == pytest.approx(60 * minutes + 60 + max(load.batch_s for load in loads))
     assert p95["receipt_lag"] == 5 and p95["processing"] > 0
     # A message just misses a landing, and its landed file just misses a load.
     assert 60 * minutes - 5 < p95["trigger_wait"] < 60 * minutes + 55
+
+
+def test_latency_takes_each_message_s_own_five_minute_batches(spark, tmp_path, monkeypatch):
+    # The second delivery is a broken message, made up for the test, so it has no loading batch.
+    values = [board_row(0), {"ingested_at": at(305)}, *[board_row(600)] * 3, board_row(900)]
+    data_dir, root = write_dataset(tmp_path, arrival_topic=log_records(values)), f"{tmp_path}/run"
+    monkeypatch.setattr(live, "new_folder", lambda *_: root)
+    report = records_of(live.stream_event_to_warehouse_latency(spark, data_dir))
+
+    def batch_seconds(stream):
+        batches = read_progress(spark, f"{root}/checkpoints/{stream}").filter("n_written > 0")
+        return [batch.batch_s for batch in records_of(batches)]
+
+    landing, loading = batch_seconds(f"{schemas.ARRIVAL.topic}/good"), batch_seconds("raw")
+    assert len(landing) == len(loading) == 3
+    took = [sum(pair) for pair in zip(landing, loading)]
+    (found,) = [(row.min_s, row.p50_s, row.max_s) for row in report if row.part == "processing"]
+    assert found == pytest.approx((min(took), took[1], max(took)))
+    assert {row.n_rows for row in report} == {5}
