@@ -1,4 +1,5 @@
 import os
+import threading
 import time
 from collections import defaultdict
 from datetime import timedelta
@@ -138,3 +139,30 @@ def test_latency_takes_each_message_s_own_five_minute_batches(spark, tmp_path, m
     (found,) = [(row.min_s, row.p50_s, row.max_s) for row in report if row.part == "processing"]
     assert found == pytest.approx((min(took), took[1], max(took)))
     assert {row.n_rows for row in report} == {5}
+
+
+def test_latency_lanes_run_side_by_side_and_keep_their_own_batch_times(
+    spark, tmp_path, monkeypatch
+):
+    hand_in, both_lanes = rehearsals._Lane.deliver, threading.Barrier(2, timeout=120)
+
+    def together(*arguments):
+        both_lanes.wait()
+        hand_in(*arguments)
+
+    monkeypatch.setattr(rehearsals._Lane, "deliver", together)
+    monkeypatch.setattr(rehearsals, "_DELIVERIES_WORTH_A_LANE", 1)
+    monkeypatch.setattr(rehearsals, "_lanes_at_once", lambda _: 2)
+    records = frame(spark, log_records([board_row(0), *[board_row(600)] * 2]), schemas.LOG_RECORD)
+    settings = spark.conf.getAll
+    report = records_of(rehearsals.event_to_warehouse_latency(records, str(tmp_path)))
+    assert spark.conf.getAll == settings and spark.streams.active == []
+
+    def seconds(folder):
+        streams = (f"{folder}/checkpoints/{name}" for name in ("arrivals/good", "raw"))
+        return sum(batch.batch_s for batch in records_of(read_progress(spark, *streams)))
+
+    took = [seconds(tmp_path), seconds(tmp_path / "lanes/1")]
+    (found,) = [(row.min_s, row.p50_s, row.max_s) for row in report if row.part == "processing"]
+    assert found == pytest.approx((min(took), took[1], max(took)))
+    assert {row.n_rows for row in report} == {3}
