@@ -287,3 +287,29 @@ def test_a_rehearsal_delivers_every_kept_row_in_its_five_minutes_of_receipt(spar
     report = records_of(live.stream_late_row_drops(spark, sample_dir))
     assert {row.received_from: row.n_rows for row in report} == slots
     assert sum(row.n_dropped for row in report) > 0
+
+
+def test_a_rehearsal_is_cut_only_at_silences_and_equals_one_unbroken_stream(
+    spark, tmp_path, monkeypatch
+):
+    # A silence of exactly the gap, up to 600 s, is no cut. Nor is the one before 2000 s, because
+    # the event at 100 s is still to come. The one before 9000 s is.
+    events_by_receipt = {5: [0], 605: [600], 2005: [2000, 100], 9005: [9000], 9305: [8800]}
+    rows = [
+        board_row(seconds, ingested_at=at(received))
+        for received, events in events_by_receipt.items()
+        for seconds in events
+    ]
+    monkeypatch.setattr(rehearsals, "_DELIVERIES_WORTH_A_LANE", 1)
+    report = rehearsals.late_row_drops(frame(spark, rows, schemas.ARRIVAL.fields), str(tmp_path))
+    assert rows_of(report) == [
+        (at(0), None, 1, 0),
+        (at(600), at(-120), 1, 0),
+        (at(1800), at(480), 2, 1),
+        (at(9000), at(1880), 1, 0),
+        (at(9300), at(8880), 1, 1),
+    ]
+    arrivals = spark.read.parquet(f"{tmp_path}/arrivals").select("last_event_seen", "n_predictions")
+    assert rows_of(arrivals) == [(at(600), 2), (at(2000), 1)]
+    assert [lane.name for lane in (tmp_path / "lanes").iterdir()] == ["1"]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 1
