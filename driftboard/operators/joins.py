@@ -22,8 +22,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``updates`` plus the stored rows whose key they don't have."""
-    return lookup(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
+    """``updates`` plus the stored rows whose key they don't have.
+
+    Streams do this after every batch, so it is one shuffle. A join would broadcast each time.
+    """
+    is_update = F.col("_is_update")
+    old = stored.withColumn("_is_update", F.lit(False))
+    both = old.unionByName(updates.withColumn("_is_update", F.lit(True)))
+    is_current = is_update == F.max(is_update).over(Window.partitionBy(*keys))
+    return both.withColumn("_is_current", is_current).filter("_is_current").select(*stored.columns)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

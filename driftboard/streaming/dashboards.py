@@ -19,6 +19,7 @@ from driftboard.operators.calibration import receipt_skew
 from driftboard.operators.joins import lookup, upsert
 from driftboard.operators.messages import parse_records
 from driftboard.operators.status import declared_statuses
+from driftboard.session import applied
 from driftboard.sources import schemas
 from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import BIGINT, DOUBLE, INSTANT, TEXT
@@ -26,6 +27,7 @@ from driftboard.sources.staged import StagedTable
 from driftboard.streaming.carried import CarriedRows
 from driftboard.streaming.ordering import OrderedFeed
 from driftboard.streaming.runner import Pace, RunningStream, finish, for_each_batch
+from driftboard.streaming.settings import PARTITIONS
 from driftboard.streaming.silver import SILVER_PACE, finalised_arrivals
 
 MONITORING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000)
@@ -33,6 +35,9 @@ MONITORING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000)
 # A line's score covers this much time up to its newest finalised arrival.
 SCORED_PERIOD = HOUR
 
+# Enough for years of five-minute windows; each further store would cost a task in every batch.
+_WINDOW_STORES = 4
+
 CURRENT_STATUS = schemas.record(schemas.STATUS.payload, event_ts=INSTANT, msg_offset=BIGINT)
 FEED_QUALITY = schemas.record(
     window_start=INSTANT,
@@ -130,9 +135,10 @@ class FeedQualityStream:
     def run(self, pace: Pace = MONITORING_PACE) -> RunningStream:
         """Run the stream until it ends, resuming from its checkpoint."""
         windows = feed_quality(self.log.read_stream(self.spark, pace.max_records))
-        stream = for_each_batch(
-            "feed_quality", windows, self._merge, self.checkpoint, pace, mode="update"
-        )
+        with applied(self.spark, {PARTITIONS: str(_WINDOW_STORES)}):
+            stream = for_each_batch(
+                "feed_quality", windows, self._merge, self.checkpoint, pace, mode="update"
+            )
         return finish(stream)
 
     def read(self) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from driftboard import rules
 from driftboard.operators import calibration, network, reliability, status, timeline, warehouse
 from driftboard.operators.arrivals import arrivals_from_rows, predictions_from_rows
+from driftboard.operators.joins import upsert
 from driftboard.plans import inputs
 from driftboard.sources.dataset import Dataset
 from driftboard.streaming.dedupe import one_per_prediction
+from tests.comparison import rows_of
 from tests.feed import board_row, deliver
 
 N_ROWS = 40_000
@@ -102,3 +104,11 @@ def test_arrivals_have_the_same_shuffles_for_one_file_and_for_many(session, tmp_
     for _ in range(20):
         deliver(tmp_path / "board_rows.parquet", [board_row(0)])
     assert shuffles() == for_one_file
+
+
+def test_an_upsert_broadcasts_nothing_however_small_its_tables(spark):
+    stored = spark.sql("SELECT * FROM VALUES (1, 'old'), (2, 'old'), (NULL, 'old') t(key, value)")
+    updates = spark.sql("SELECT * FROM VALUES (2, 'new'), (3, 'new'), (NULL, 'new') t(key, value)")
+    merged = upsert(stored, updates, ["key"])
+    assert "Broadcast" not in plan_of(merged)
+    assert rows_of(merged) == [(1, "old"), (2, "new"), (3, "new"), (None, "new")]
