@@ -24,9 +24,12 @@ logger = logging.getLogger(__name__)
 
 MAX_FILE_BYTES = 256 * 2**20
 
+# Small hours share a task up to this size. Rows are many times larger in a shuffle than in a file.
+_ROWS_PER_TASK = 250_000
+
 _PARTITION = schemas.HOUR_PARTITION.names
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LAYOUT = schemas.record(schemas.HOUR_PARTITION, first_file=schemas.INT, n_files=schemas.INT)
+_LAYOUT = schemas.record(schemas.HOUR_PARTITION, first_task=schemas.INT, n_files=schemas.INT)
 _REPLAY = schemas.record(schemas.HOUR_PARTITION, replayed_at=schemas.INSTANT)
 
 Hour = tuple[date | None, int | None]
@@ -175,18 +178,20 @@ def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes
     and a retried task deals the same way.
     """
     spark = rows.sparkSession
-    layout, n_planned = [], 0
+    n_rows = sum(size.n_rows for size in hours.values())
+    rows_per_task = min(_ROWS_PER_TASK, math.ceil(n_rows / spark.sparkContext.defaultParallelism))
+    layout, n_tasks, room = [], 0, 0
     for hour, size in hours.items():
         n_files = min(size.n_files, math.ceil(size.n_bytes / max_file_bytes))
-        layout.append((*hour, n_planned, n_files))
-        n_planned += n_files
-    n_full_files = math.ceil(sum(size.n_bytes for size in hours.values()) / max_file_bytes)
-    n_tasks = max(n_full_files, spark.sparkContext.defaultParallelism)
+        if n_files > 1 or size.n_rows > room:
+            n_tasks, room = n_tasks + n_files, rows_per_task
+        room -= size.n_rows
+        layout.append((*hour, n_tasks - n_files, n_files))
 
     days = {day for day, _ in hours}
     on_due_days = F.col("date").isin(list(days - {None})) | (F.isnull("date") & F.lit(None in days))
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    file_no = F.col("first_file") + F.pmod("position", "n_files")
+    task_no = F.col("first_task") + F.pmod("position", "n_files")
     placed = lookup(
         rows.filter(on_due_days).withColumn("position", position),
         F.broadcast(parquet.small_frame(spark, layout, _LAYOUT)),
@@ -194,7 +199,7 @@ def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes
         "inner",
     )
     return (
-        placed.repartitionById(n_tasks, file_no.cast("int"))
+        placed.repartitionById(n_tasks, task_no.cast("int"))
         .select(*rows.columns)
         .sortWithinPartitions(*_PARTITION, "line_id", "event_ts")
     )

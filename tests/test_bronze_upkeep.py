@@ -1,6 +1,7 @@
 from datetime import timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftboard.jobs import compaction, recovery
 from driftboard.jobs.conservation import CountMismatch
@@ -138,3 +139,15 @@ def test_orphan_files_are_reported_left_in_place_and_not_published(spark, tmp_pa
     assert sorted(orphans.values()) == [0, 0, 1] and f"{NEXT_FOLDER}/empty.parquet" in orphans
     assert len(list(killed.glob("*.parquet"))) == 4
     assert_same_rows(stored(spark, tmp_path / "copy"), landing.landed())
+
+
+def test_more_hours_make_more_compacting_tasks_and_no_larger_ones(spark, tmp_path, monkeypatch):
+    for number in range(3 * spark.sparkContext.defaultParallelism):
+        received = at(number * HOUR_S)
+        deliver(tmp_path / f"date={received.date()}/hour={received.hour}", [board_row(0)] * 5)
+    monkeypatch.setattr(compaction, "_ROWS_PER_TASK", 10)
+    hours = compaction._sizes(spark, str(tmp_path), schemas.ARRIVAL, None)
+    rows = spark.read.schema(schemas.ARRIVAL.bronze).parquet(str(tmp_path))
+    dealt = compaction._in_large_files(rows, hours, compaction.MAX_FILE_BYTES)
+    sizes = [size for _, size in rows_of(dealt.groupBy(F.spark_partition_id()).count())]
+    assert (max(sizes), sum(sizes)) == (10, 5 * len(hours))
