@@ -166,3 +166,14 @@ def test_latency_lanes_run_side_by_side_and_keep_their_own_batch_times(
     (found,) = [(row.min_s, row.p50_s, row.max_s) for row in report if row.part == "processing"]
     assert found == pytest.approx((min(took), took[1], max(took)))
     assert {row.n_rows for row in report} == {3}
+
+
+def test_a_catch_up_shares_one_log_file_among_all_cores_and_counts_it_once(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    log = FolderLog(f"{tmp_path}/log", records_per_file=4 * n_cores)
+    landing = BronzeLanding.under(str(tmp_path), spark, log, schemas.ARRIVAL)
+    send(tmp_path, [*(board_row(second) for second in range(4 * n_cores)), None])
+    good, bad = (stream.totals for stream in landing.run(Pace(max_records=200_000)))
+    assert good["n_input"] == bad["n_input"] == 4 * n_cores + 1
+    assert (good["n_written"], bad["n_written"]) == (4 * n_cores, 1)
+    assert len(landing.landed().inputFiles()) == n_cores
