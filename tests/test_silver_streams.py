@@ -13,9 +13,9 @@ from driftboard.operators import arrivals as arrival_rules
 from driftboard.operators import reliability
 from driftboard.operators.arrivals import arrivals_from_rows
 from driftboard.plans import live
-from driftboard.sources import schemas, storage
+from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
-from driftboard.streaming import rehearsals
+from driftboard.streaming import ordering, rehearsals
 from driftboard.streaming.dashboards import LineScoreStream
 from driftboard.streaming.dedupe import PredictionStream
 from driftboard.streaming.progress import read_progress, summarise
@@ -313,3 +313,21 @@ def test_a_rehearsal_is_cut_only_at_silences_and_equals_one_unbroken_stream(
     assert rows_of(arrivals) == [(at(600), 2), (at(2000), 1)]
     assert [lane.name for lane in (tmp_path / "lanes").iterdir()] == ["1"]
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 1
+
+
+def test_copies_are_thinned_in_tasks_of_bounded_size(spark, folders, resume, monkeypatch):
+    replace_table, seen = parquet.replace_table, []
+
+    def watched(rows, *arguments):
+        split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        seen.append((split, rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return replace_table(rows, *arguments)
+
+    monkeypatch.setattr(parquet, "replace_table", watched)
+    monkeypatch.setattr(ordering, "_ROWS_THINNED_PER_TASK", 2)
+    n_predictions, before = spark.sparkContext.defaultParallelism + 9, spark.conf.getAll
+    stream = PredictionStream(spark, *folders)
+    resume(stream, [board_row(second) for second in range(n_predictions)] * 2)
+    assert seen == [(str(16 * 2**20), str(n_predictions))]
+    assert stream.read().count() == n_predictions
+    assert spark.conf.getAll == before
