@@ -16,6 +16,7 @@ from driftboard.plans import live
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import ordering, rehearsals
+from driftboard.streaming.alerts import AlertStream
 from driftboard.streaming.dashboards import LineScoreStream
 from driftboard.streaming.dedupe import PredictionStream
 from driftboard.streaming.progress import read_progress, summarise
@@ -331,3 +332,23 @@ def test_copies_are_thinned_in_tasks_of_bounded_size(spark, folders, resume, mon
     assert seen == [(str(16 * 2**20), str(n_predictions))]
     assert stream.read().count() == n_predictions
     assert spark.conf.getAll == before
+
+
+@pytest.fixture
+def large_files(spark, monkeypatch):
+    """Let every file count as large, and refuse to shuffle rows into their lots."""
+    monkeypatch.setattr(ordering, "_ROWS_WORTH_A_FILE", 1)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", None)
+
+
+def test_alerts_come_from_unordered_large_files_without_a_shuffle_at_the_intake(
+    spark, folders, tmp_path, large_files
+):
+    deliver(tmp_path / "bronze", [*trip(2 * HOUR_S, 301), *trip(0, 301)])
+    deliver(tmp_path / "bronze", [*trip(3 * HOUR_S), *trip(HOUR_S, 301)])
+    log = FolderLog(deliver(tmp_path / "log", [], schemas.LOG_RECORD))
+    stream = AlertStream(spark, folders[0], log, *folders[1:], patience=timedelta(0))
+    stream.run(Pace(max_files=1))
+    assert rows_of(stream.read().select("last_event_seen")) == [(at(n * HOUR_S),) for n in range(3)]
+    batches = read_progress(spark, stream.checkpoint).filter("n_input > 0")
+    assert rows_of(batches.select("n_input", "n_dropped")) == [(4, 0), (4, 0)]
