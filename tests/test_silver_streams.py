@@ -13,6 +13,7 @@ from driftboard.operators import arrivals as arrival_rules
 from driftboard.operators import reliability
 from driftboard.operators.arrivals import arrivals_from_rows
 from driftboard.plans import live
+from driftboard.session import applied
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming import ordering, rehearsals
@@ -352,3 +353,14 @@ def test_alerts_come_from_unordered_large_files_without_a_shuffle_at_the_intake(
     assert rows_of(stream.read().select("last_event_seen")) == [(at(n * HOUR_S),) for n in range(3)]
     batches = read_progress(spark, stream.checkpoint).filter("n_input > 0")
     assert rows_of(batches.select("n_input", "n_dropped")) == [(4, 0), (4, 0)]
+
+
+def test_a_backlog_of_small_batches_gets_no_more_stores_than_cores(spark, folders, tmp_path):
+    for seconds in (HOUR_S, 0):
+        deliver(tmp_path / "bronze", [board_row(seconds)])
+    stream, n_cores = ArrivalStream(spark, *folders), spark.sparkContext.defaultParallelism
+    with applied(spark, {"spark.sql.shuffle.partitions": str(3 * n_cores)}):
+        stream.run(Pace(max_files=1))
+        stream.drain()
+    assert written(stream) == [("042", 1)] * 2
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == n_cores
