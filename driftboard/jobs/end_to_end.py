@@ -20,6 +20,10 @@ from driftboard.streaming.runner import wait_for
 
 _PUBLISHED_POLL = schemas.record(poll_id=schemas.BIGINT)
 
+# What the rejects and the log need of a draft; its typed fields are read from the log later.
+_REJECT_COLUMNS = ("poll_id", "item_no", "missing_key", "n_following")
+_MESSAGE_COLUMNS = ("msg_key", "msg_value", "ingested_at")
+
 
 def polls_to_arrivals(responses: DataFrame, root: str) -> DataFrame:
     """Take new responses through every table under ``root``, and count each line in each table.
@@ -67,7 +71,8 @@ def _publish_new(responses: DataFrame, log: FolderLog, root: str) -> None:
     published = spark.read.schema(_PUBLISHED_POLL).parquet(*lists)
     new = responses.join(published, "poll_id", "left_anti")
     if not new.isEmpty():
-        drafts = materialise(polls.arrival_drafts(new), "outbox")
+        needed = polls.arrival_drafts(new).select(*_REJECT_COLUMNS, *_MESSAGE_COLUMNS)
+        drafts = materialise(needed, "outbox")
         publishing.keep_rejects(polls.rejected(drafts, polls.ARRIVALS), f"{root}/rejects")
         new.select("poll_id").write.parquet(f"{root}/published_polls/{batch}")
         log.append(polls.accepted(drafts), batch)

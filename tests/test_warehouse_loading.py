@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from driftboard.jobs import end_to_end
 from driftboard.jobs.conservation import CountMismatch
 from driftboard.jobs.end_to_end import polls_to_arrivals
 from driftboard.jobs.file_load import FileLoad
@@ -112,3 +113,20 @@ def test_polls_reach_the_warehouse_once_however_runs_divide_them(spark, tmp_path
     monkeypatch.setattr(RawLoad, "read", lambda load: read(load).limit(2))
     with pytest.raises(CountMismatch):
         run(polls)
+
+
+def test_messages_wait_for_the_log_without_a_typed_copy_of_their_fields(
+    spark, tmp_path, monkeypatch
+):
+    materialise, stored = end_to_end.materialise, set()
+
+    def watched(rows, label):
+        stored.update(rows.columns)
+        return materialise(rows, label)
+
+    monkeypatch.setattr(end_to_end, "materialise", watched)
+    responses = frame(spark, feed.polls([feed.prediction_element(), 7]), schemas.LINE_POLL)
+    log = FolderLog(f"{tmp_path}/log")
+    end_to_end._publish_new(responses, log, str(tmp_path))
+    assert (log.read(spark).count(), spark.read.parquet(f"{tmp_path}/rejects").count()) == (1, 1)
+    assert "msg_value" in stored and stored.isdisjoint(schemas.ARRIVAL.payload.names)
