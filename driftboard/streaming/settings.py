@@ -13,6 +13,7 @@ from driftboard.sources.scratch import require_shared
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 PARTITIONS = "spark.sql.shuffle.partitions"
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # A store costs a task and a commit in every batch, however few rows it gets.
 ROWS_WORTH_A_STORE = 100_000
@@ -20,7 +21,7 @@ ROWS_WORTH_A_STORE = 100_000
 STATE_SETTINGS = {
     # State is kept off the heap, so its size isn't limited by memory.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _LOG_CHANGES: "true",
     # Sessions are merged before the shuffle, so a hot key arrives small.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -46,11 +47,17 @@ def backlog_settings(spark: SparkSession, n_rows: int, n_batches: int) -> dict[s
 
     A session's partitions suit a whole table. Where that is several batches, the stores are
     fitted to one batch, or tasks would multiply with both the batches and the partitions.
+
+    A large batch adds and removes far more state than it leaves. A restart would have to replay
+    all of that from a log of changes, so such batches save snapshots instead.
     """
-    if n_batches == 1:
-        return {}
-    n_stores = stores_for(spark, n_rows // n_batches, spark.sparkContext.defaultParallelism)
-    return {PARTITIONS: str(n_stores)}
+    batch_rows, settings = n_rows // n_batches, {}
+    n_cores = spark.sparkContext.defaultParallelism
+    if n_batches > 1:
+        settings[PARTITIONS] = str(stores_for(spark, batch_rows, at_least=n_cores))
+    if batch_rows >= n_cores * ROWS_WORTH_A_STORE:
+        settings |= unless_chosen(spark, {_LOG_CHANGES: "false"})
+    return settings
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from driftboard.plans import live
 from driftboard.session import applied
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
-from driftboard.streaming import ordering, rehearsals
+from driftboard.streaming import ordering, rehearsals, settings
 from driftboard.streaming.alerts import AlertStream
 from driftboard.streaming.dashboards import LineScoreStream
 from driftboard.streaming.dedupe import PredictionStream
@@ -364,3 +364,15 @@ def test_a_backlog_of_small_batches_gets_no_more_stores_than_cores(spark, folder
         stream.drain()
     assert written(stream) == [("042", 1)] * 2
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == n_cores
+
+
+def test_a_drain_after_a_large_backlog_has_no_changes_to_replay(
+    spark, folders, resume, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(settings, "ROWS_WORTH_A_STORE", 1)
+    stream = ArrivalStream(spark, *folders)
+    resume(stream, [*trip(0), *trip(HOUR_S)] * spark.sparkContext.defaultParallelism)
+    saved = {path.suffix for path in tmp_path.glob("checkpoint/state/*/*/*")}
+    assert ".zip" in saved and ".changelog" not in saved
+    stream.drain()
+    assert written(stream) == [("042", 2)] * 2
