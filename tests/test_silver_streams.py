@@ -376,3 +376,14 @@ def test_a_drain_after_a_large_backlog_has_no_changes_to_replay(
     assert ".zip" in saved and ".changelog" not in saved
     stream.drain()
     assert written(stream) == [("042", 2)] * 2
+
+
+def test_line_scores_from_unordered_large_files_are_those_of_the_batch(
+    spark, shuffled_dir, folders, large_files
+):
+    stream = LineScoreStream(spark, f"{shuffled_dir}/board_rows.parquet", *folders[1:])
+    totals = stream.run(Pace(max_files=4)).totals
+    assert_same_rows(stream.read(), stated(shuffled_dir, "stream_live_line_scores"))
+    batches = records_of(read_progress(spark, stream.checkpoint))
+    assert totals["n_dropped"] == 0
+    assert max(batch.n_input for batch in batches) < totals["n_input"] / 2
