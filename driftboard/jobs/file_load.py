@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from driftboard.jobs.conservation import require_equal
 from driftboard.operators import warehouse
+from driftboard.session import applied, small_tasks
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.listing import parquet_files
 from driftboard.sources.schemas import BIGINT, INSTANT, INT, TEXT
@@ -84,7 +85,9 @@ class FileLoad:
         rows = self.spark.read.schema(schemas.ARRIVAL.fields).parquet(*readable)
         file_name = F.col("_metadata.file_path").alias("file_name")
         raw, dates = warehouse.as_raw_rows(rows, F.lit(now), file_name), schemas.RAW_PARTITION.names
-        stored = parquet.overwrite_table(raw, f"{self.root}/raw/{folder}", dates)
+        codec = {"spark.sql.parquet.compression.codec": warehouse.RAW_CODEC}
+        with applied(self.spark, small_tasks(self.spark) | codec):
+            stored = parquet.overwrite_table(raw, f"{self.root}/raw/{folder}", dates)
         require_equal("rows loaded", sum(n_rows for n_rows, _ in outcomes.values()), stored.count())
 
         attempts = [

@@ -53,6 +53,9 @@ PREDICTION_FACTS = (*rules.PREDICTION_KEY, *SURVIVOR_ORDER)
 # The source cuts its times to whole seconds, so a forecast may be off by this much.
 COUNTDOWN_TOLERANCE_S = 1
 
+# Every raw row repeats its field names and most texts, which only a strong codec takes out again.
+RAW_CODEC = "zstd"
+
 
 def as_raw_rows(rows: DataFrame, loaded_at: Column | None = None, *more: Column) -> DataFrame:
     """Pack each row into one variant, stamped by default with the time of loading."""

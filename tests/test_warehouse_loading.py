@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from driftboard.jobs import end_to_end
@@ -130,3 +131,13 @@ def test_messages_wait_for_the_log_without_a_typed_copy_of_their_fields(
     end_to_end._publish_new(responses, log, str(tmp_path))
     assert (log.read(spark).count(), spark.read.parquet(f"{tmp_path}/rejects").count()) == (1, 1)
     assert "msg_value" in stored and stored.isdisjoint(schemas.ARRIVAL.payload.names)
+
+
+def test_loaded_files_are_stored_tightly_and_leave_the_session_as_it_was(spark, tmp_path):
+    landing = deliver(tmp_path / "landing", [board_row(0), board_row(feed.DAY_S), board_row(1)])
+    before = spark.conf.getAll
+    FileLoad(spark, landing, str(tmp_path)).run()
+    groups = [pq.read_metadata(path).row_group(0) for path in tmp_path.glob("raw/**/*.parquet")]
+    found = sorted((group.num_rows, group.column(0).compression) for group in groups)
+    assert found == [(1, "ZSTD"), (2, "ZSTD")]
+    assert spark.conf.getAll == before
