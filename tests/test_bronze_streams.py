@@ -177,3 +177,18 @@ def test_a_catch_up_shares_one_log_file_among_all_cores_and_counts_it_once(spark
     assert good["n_input"] == bad["n_input"] == 4 * n_cores + 1
     assert (good["n_written"], bad["n_written"]) == (4 * n_cores, 1)
     assert len(landing.landed().inputFiles()) == n_cores
+
+
+def test_the_loader_runs_small_tasks_that_do_not_sort_until_it_stops(spark, tmp_path):
+    rows = [board_row(0), board_row(DAY_S), board_row(1)]
+    landing, before = deliver(tmp_path / "landing", rows), spark.conf.getAll
+    load = RawLoad(spark, landing, f"{tmp_path}/raw", f"{tmp_path}/checkpoint")
+    stream = load.start(Pace())
+    meanwhile = spark.conf.getAll
+    wait_for(stream)
+    assert int(meanwhile["spark.sql.files.maxPartitionBytes"]) == 16 * 2**20
+    assert int(meanwhile["spark.sql.maxConcurrentOutputFileWriters"]) > 32
+    assert spark.conf.getAll == before
+    loaded = warehouse.unpack_raw_rows(load.read()).drop("loaded_at")
+    assert_same_rows(loaded, frame(spark, rows, schemas.ARRIVAL.fields))
+    assert len(loaded.inputFiles()) == 2
