@@ -24,9 +24,8 @@ from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import INSTANT
 from driftboard.sources.staged import DAY_COLUMN, append_unseen
 from driftboard.streaming.carried import CarriedRows
-from driftboard.streaming.ordering import OrderedFeed
 from driftboard.streaming.runner import Pace, RunningStream, finish, for_each_batch
-from driftboard.streaming.silver import finalised_arrivals
+from driftboard.streaming.silver import arrival_feed, finalised_arrivals
 
 ALERTING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000, max_files=200)
 
@@ -73,7 +72,7 @@ class AlertStream:
                 "alerts", arrivals, take_in, self.checkpoint, own_pace, condense=_late_or_latest
             )
 
-        stream = OrderedFeed(self.spark, self.bronze, self.checkpoint).run(start, pace)
+        stream = arrival_feed(self.spark, self.bronze, self.checkpoint).run(start, pace)
         self._decide(pace)
         return stream
 

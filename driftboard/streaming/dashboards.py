@@ -25,10 +25,9 @@ from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import BIGINT, DOUBLE, INSTANT, TEXT
 from driftboard.sources.staged import StagedTable
 from driftboard.streaming.carried import CarriedRows
-from driftboard.streaming.ordering import OrderedFeed
 from driftboard.streaming.runner import Pace, RunningStream, finish, for_each_batch
 from driftboard.streaming.settings import PARTITIONS
-from driftboard.streaming.silver import SILVER_PACE, finalised_arrivals
+from driftboard.streaming.silver import SILVER_PACE, arrival_feed, finalised_arrivals
 
 MONITORING_PACE = Pace(interval=timedelta(seconds=30), max_records=200_000)
 
@@ -165,7 +164,7 @@ class LineScoreStream:
 
     def run(self, pace: Pace = SILVER_PACE) -> RunningStream:
         """Run the stream until it ends, resuming from its checkpoint."""
-        return OrderedFeed(self.spark, self.bronze, self.checkpoint).run(self._start, pace)
+        return arrival_feed(self.spark, self.bronze, self.checkpoint).run(self._start, pace)
 
     def read(self) -> DataFrame:
         """The latest score of every line."""
