Write compacted hours without a sort in bronze_compaction

Symptom: Compaction held all rows of an output file in one task, so a busy hour spilled to disk.
Evidence: The rewrite sorted whole rows by hour, line and event time; on 4 million rows that stage held 126 MB in a task, the most of any stage.
Fix: Rows now pass straight into at most eight open files a task, from reads sized by row count. Files hold the same rows but are no longer ordered by line and event time.
Effect: at 1 GB of input CPU 1076 -> 1090 s, shuffle 8.16 -> 8.16 GB, spill 3.32 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 940 -> 319 MB; at 6 GB of input CPU 4609 -> 4738 s, shuffle 49.28 -> 49.27 GB, spill 24.86 -> 0.00 GB, read 7.34 -> 7.35 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 1141 -> 453 MB; with hot keys, at 1 GB of input CPU 1110 -> 992 s, shuffle 8.27 -> 8.27 GB, spill 3.34 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 940 -> 319 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from driftboard.jobs.conservation import require_equal
 from driftboard.operators.joins import lookup
+from driftboard.session import applied, unsorted_writes
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.schemas import MessageKind
 
@@ -27,6 +28,9 @@ MAX_FILE_BYTES = 256 * 2**20
 # Small hours share a task up to this size. Rows are many times larger in a shuffle than in a file.
 _ROWS_PER_TASK = 250_000
 
+# A task keeps a file open for each of its hours, and each file has some megabytes of buffers.
+_HOURS_PER_TASK = 8
+
 _PARTITION = schemas.HOUR_PARTITION.names
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LAYOUT = schemas.record(schemas.HOUR_PARTITION, first_task=schemas.INT, n_files=schemas.INT)
@@ -75,9 +79,10 @@ def compact(
     storage.make_folder(spark, destination)
     replayed = _top_up_replayed(spark, source, destination, kind, since)
     published = _sizes(spark, destination, kind, since)
+    landed = _sizes(spark, source, kind, since)
     due = {
         hour: size
-        for hour, size in _sizes(spark, source, kind, since).items()
+        for hour, size in landed.items()
         if hour not in published or (published[hour].n_rows != size.n_rows and hour not in replayed)
     }
     if not due:
@@ -85,7 +90,9 @@ def compact(
 
     staging = f"{storage.hidden_beside(destination, 'staging')}/{uuid.uuid4().hex}"
     rows = spark.read.schema(kind.bronze).parquet(source)
-    _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_PARTITION).parquet(staging)
+    settings = _rewrite_settings(spark, landed)
+    with applied(spark, settings):
+        _in_large_files(rows, due, max_file_bytes).write.partitionBy(*_PARTITION).parquet(staging)
 
     staged = {hour: size.n_rows for hour, size in _sizes(spark, staging, kind, since).items()}
     for hour, size in due.items():
@@ -97,7 +104,8 @@ def compact(
     if outdated := {hour: due[hour] for hour in due.keys() & published.keys()}:
         remaining = spark.read.schema(kind.bronze).parquet(staging)
         replacements = _in_large_files(remaining, outdated, max_file_bytes)
-        parquet.replace_partitions(replacements, destination, _PARTITION)
+        with applied(spark, settings):
+            parquet.replace_partitions(replacements, destination, _PARTITION)
 
     logger.info("%d hours compacted, %d of them again", len(due), len(outdated))
     return list(due)
@@ -171,21 +179,29 @@ def _folder(hour: Hour) -> str:
     return "/".join(f"{name}={value}" for name, value in zip(_PARTITION, values))
 
 
+def _rewrite_settings(spark: SparkSession, hours: dict[Hour, HourSize]) -> dict[str, str]:
+    """A task that feeds a wide shuffle holds all that it reads, so its share is set by rows."""
+    n_bytes = sum(size.n_bytes for size in hours.values())
+    n_rows = sum(size.n_rows for size in hours.values())
+    return unsorted_writes(spark, max_bytes=math.ceil(_ROWS_PER_TASK * n_bytes / n_rows))
+
+
 def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes: int) -> DataFrame:
     """The rows of the given hours, dealt out so that each task makes one file of an hour.
 
     A row's file follows from its position in the source, so a mass of equal rows spreads evenly
-    and a retried task deals the same way.
+    and a retried task deals the same way. The rows are left unsorted, because those of one full
+    file take gigabytes of memory.
     """
     spark = rows.sparkSession
     n_rows = sum(size.n_rows for size in hours.values())
     rows_per_task = min(_ROWS_PER_TASK, math.ceil(n_rows / spark.sparkContext.defaultParallelism))
-    layout, n_tasks, room = [], 0, 0
+    layout, n_tasks, room, n_hours = [], 0, 0, 0
     for hour, size in hours.items():
         n_files = min(size.n_files, math.ceil(size.n_bytes / max_file_bytes))
-        if n_files > 1 or size.n_rows > room:
-            n_tasks, room = n_tasks + n_files, rows_per_task
-        room -= size.n_rows
+        if n_files > 1 or size.n_rows > room or n_hours == _HOURS_PER_TASK:
+            n_tasks, room, n_hours = n_tasks + n_files, rows_per_task, 0
+        room, n_hours = room - size.n_rows, n_hours + 1
         layout.append((*hour, n_tasks - n_files, n_files))
 
     days = {day for day, _ in hours}
@@ -198,8 +214,4 @@ def _in_large_files(rows: DataFrame, hours: dict[Hour, HourSize], max_file_bytes
         _PARTITION,
         "inner",
     )
-    return (
-        placed.repartitionById(n_tasks, task_no.cast("int"))
-        .select(*rows.columns)
-        .sortWithinPartitions(*_PARTITION, "line_id", "event_ts")
-    )
+    return placed.repartitionById(n_tasks, task_no.cast("int")).select(*rows.columns)

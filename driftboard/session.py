@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 # The feed repeats itself, so its rows are 20 to 70 times larger in memory than in a file.
 _LARGEST_SIZES = {
     "spark.sql.files.maxPartitionBytes": 16 * 2**20,
@@ -89,3 +93,20 @@ def small_tasks(spark: SparkSession) -> dict[str, str]:
     }
     writers = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
     return sizes | unless_chosen(spark, writers)
+
+
+def unsorted_writes(
+    spark: SparkSession, max_bytes: int = _LARGEST_SIZES[_TASK_BYTES], max_files: int = 32
+) -> dict[str, str]:
+    """Settings by which a task keeps a file open for each partition instead of sorting its rows.
+
+    A task reads at most so many bytes and files. Unlike with :func:`small_tasks`, it is never
+    given more small files than the session's own limit.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    task_bytes, open_cost = (as_bytes(spark.conf.get(key)) for key in (_TASK_BYTES, _OPEN_COST))
+    n_bytes = min(max_bytes, task_bytes)
+    share_of_a_file = max(1 / max_files, open_cost / task_bytes)
+    sizes = {_TASK_BYTES: str(n_bytes), _OPEN_COST: str(math.ceil(n_bytes * share_of_a_file))}
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+    return sizes | unless_chosen(spark, writers)

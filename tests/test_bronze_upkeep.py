@@ -1,10 +1,13 @@
 from datetime import timezone
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from driftboard.jobs import compaction, recovery
 from driftboard.jobs.conservation import CountMismatch
+from driftboard.session import applied
 from driftboard.sources import parquet, schemas, storage
 from driftboard.sources.message_log import FolderLog
 from driftboard.streaming.bronze import BronzeLanding
@@ -32,6 +35,27 @@ def compacted(tmp_path):
     return tmp_path / "compacted"
 
 
+@pytest.fixture
+def hourly_writes(spark, monkeypatch):
+    """For each write of hourly partitions, whether it sorts or shuffles, and its rows."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        if columns:
+            plan = writer._df._jdf.queryExecution().executedPlan().toString()
+            files = writer._df.groupBy(F.spark_partition_id().alias("task"), *columns).count()
+            tasks = rows_of(files.groupBy("task").agg(F.count("*"), F.sum("count")))
+            # Spark sorts whatever is left once a task has this many files open.
+            limit = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            sorts = "Sort" in plan or any(n_files >= limit for _, n_files, _ in tasks)
+            n_rows = sum(n_rows for *_, n_rows in tasks)
+            writes.append(SimpleNamespace(sorts=sorts, shuffles="Exchange" in plan, n_rows=n_rows))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return writes
+
+
 def stored(spark, table):
     return parquet.read(spark, str(table), schemas.ARRIVAL.bronze)
 
@@ -151,3 +175,45 @@ def test_more_hours_make_more_compacting_tasks_and_no_larger_ones(spark, tmp_pat
     dealt = compaction._in_large_files(rows, hours, compaction.MAX_FILE_BYTES)
     sizes = [size for _, size in rows_of(dealt.groupBy(F.spark_partition_id()).count())]
     assert (max(sizes), sum(sizes)) == (10, 5 * len(hours))
+
+
+def test_compaction_sorts_nothing_however_many_hours_are_small(
+    spark, bronze, compacted, hourly_writes
+):
+    deliver(bronze / NOON_FOLDER, [board_row(0)] * 100 * spark.sparkContext.defaultParallelism)
+    for number in range(85):
+        received = at(number * HOUR_S)
+        deliver(bronze / f"date={received.date()}/hour={received.hour}", [board_row(0)])
+    settings = spark.conf.getAll
+    compaction.compact(spark, str(bronze), str(compacted))
+    deliver(bronze / NEXT_FOLDER, [board_row(HOUR_S)])
+    compaction.compact(spark, str(bronze), str(compacted))
+
+    assert [write.sorts for write in hourly_writes] == [False] * 3
+    assert len(list(compacted.glob("*/*/*.parquet"))) == 86
+    assert spark.conf.getAll == settings
+
+
+def test_compaction_reads_a_bounded_number_of_rows_in_each_task(spark, tmp_path, monkeypatch):
+    for _ in range(12):
+        deliver(tmp_path / "bronze" / NOON_FOLDER, [board_row(0)] * 5)
+    sizes, in_large_files = [], compaction._in_large_files
+
+    def record(rows, *layout):
+        sizes.extend(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return in_large_files(rows, *layout)
+
+    monkeypatch.setattr(compaction, "_ROWS_PER_TASK", 12)
+    monkeypatch.setattr(compaction, "_in_large_files", record)
+    with applied(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        compaction.compact(spark, f"{tmp_path}/bronze", f"{tmp_path}/compacted")
+    assert max(sizes) <= 12 and sum(sizes) == 60
+
+
+def test_compaction_keeps_null_empty_and_repeated_rows(spark, bronze, compacted):
+    odd = [board_row(0, None, line_id=None), board_row(0, line_id=""), {}] * 2
+    for folder in (NOON_FOLDER, NULL_FOLDER):
+        deliver(bronze / folder, odd)
+    deliver(bronze / f"date={DAY}/hour=14", [])
+    assert len(compaction.compact(spark, str(bronze), str(compacted))) == 3
+    assert_same_rows(stored(spark, compacted), stored(spark, bronze))
