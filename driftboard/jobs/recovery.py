@@ -11,6 +11,7 @@ from driftboard.functions.times import HOUR, floor_to, from_micros
 from driftboard.jobs.compaction import note_replay
 from driftboard.operators import messages
 from driftboard.operators.joins import lookup
+from driftboard.session import applied, unsorted_writes
 from driftboard.sources import listing, parquet, schemas, storage
 from driftboard.sources.message_log import MessageLog
 from driftboard.sources.schemas import MessageKind
@@ -23,6 +24,9 @@ _PARTITION = schemas.HOUR_PARTITION.names
 # A file's path within its table: a folder for each partition column, then its name.
 _PATH_PARTS = len(_PARTITION) + 1
 
+# A bronze file holds one hour, so a task that copies this many has no more than that open.
+_FILES_PER_COPY = 8
+
 
 def replay(
     spark: SparkSession,
@@ -127,7 +131,8 @@ def audit_orphans(
     orphans = parquet.replace_table(files.filter(is_orphan).drop("committed"), report)
     logger.info("%d orphan files in %s", orphans.count(), table)
 
-    published = parquet.replace_table(parquet.read(spark, table, kind.bronze), copy, _PARTITION)
+    with applied(spark, unsorted_writes(spark, max_files=_FILES_PER_COPY)):
+        published = parquet.replace_table(parquet.read(spark, table, kind.bronze), copy, _PARTITION)
     hours = files.groupBy(*_PARTITION).agg(
         F.sum("n_rows").alias("n_listed"),
         total(F.when(~is_orphan, F.col("n_rows"))).alias("n_committed"),

@@ -217,3 +217,19 @@ def test_compaction_keeps_null_empty_and_repeated_rows(spark, bronze, compacted)
     deliver(bronze / f"date={DAY}/hour=14", [])
     assert len(compaction.compact(spark, str(bronze), str(compacted))) == 3
     assert_same_rows(stored(spark, compacted), stored(spark, bronze))
+
+
+def test_an_audit_publishes_many_hours_and_odd_rows_without_a_sort(spark, tmp_path, hourly_writes):
+    odd = [board_row(0, ingested_at=None), board_row(0, line_id=None), board_row(0, line_id="")]
+    values = [board_row(number * HOUR_S) for number in range(45)] + odd * 2
+    log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
+    landing = BronzeLanding.under(str(tmp_path), spark, log, schemas.ARRIVAL)
+    landing.run(Pace())
+
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    with applied(spark, one_task):
+        settings = spark.conf.getAll
+        recovery.audit_orphans(spark, landing.table, f"{tmp_path}/copy", f"{tmp_path}/report")
+        assert spark.conf.getAll == settings
+    assert [write.sorts for write in hourly_writes] == [False]
+    assert_same_rows(stored(spark, tmp_path / "copy"), landing.landed())
