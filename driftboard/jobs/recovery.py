@@ -1,9 +1,10 @@
 """Putting bronze right after a bug or a killed batch."""
 
 import logging
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftboard.functions.measures import total
@@ -27,6 +28,11 @@ _PATH_PARTS = len(_PARTITION) + 1
 # A bronze file holds one hour, so a task that copies this many has no more than that open.
 _FILES_PER_COPY = 8
 
+# A replay stores the parsed log in stretches, a file each. The task that writes out a stretch keeps
+# a file open for each hour, up to this many.
+_ROWS_PER_STRETCH = 100_000
+_HOURS_PER_STRETCH = 16
+
 
 def replay(
     spark: SparkSession,
@@ -52,18 +58,20 @@ def replay(
     parsed = parsed.withColumns(
         {"flaw": flaw, "value_str": F.when(flaw.isNotNull(), F.col("value_str"))}
     )
-    snapshot = materialise(parsed, "replay")
+    snapshot = materialise(parsed, "replay", maxRecordsPerFile=str(_ROWS_PER_STRETCH))
 
     good = snapshot.filter(F.isnull("flaw")).select(*kind.fields.names)
     if since is not None:
         good = good.filter(floor_to("ingested_at", HOUR) >= since)
     rows = messages.with_hour_partition(good)
     rebuilt = rows.unionByName(_older_history(rows, table, kind))
-    parquet.replace_partitions(parquet.cluster_by(rebuilt, _PARTITION), table, _PARTITION)
-    note_replay(rows, table, started_at)
+    lies_together = _hour_layout(rows)
+    _replace_hours(rebuilt, table, lies_together)
+    covered = _as_partitions(spark, lies_together.keys())
+    note_replay(covered, table, started_at)
     parquet.replace_table(messages.as_quarantined(snapshot), set_aside)
 
-    replaced = rows.select(*_PARTITION, F.lit(True).alias("replaced")).distinct()
+    replaced = covered.withColumn("replaced", F.lit(True))
     hours = (
         parquet.read(spark, table, kind.bronze)
         .groupBy(*_PARTITION)
@@ -87,6 +95,46 @@ def _older_history(replayed: DataFrame, table: str, kind: MessageKind) -> DataFr
     return materialise(stored.filter(in_that_hour & (F.col("ingested_at") < first)), "history")
 
 
+def _hour_number() -> Column:
+    """A row's partition as hours since the epoch, which also suits dates that Python lacks."""
+    return F.unix_date("date").cast("bigint") * 24 + F.col("hour")
+
+
+def _as_partitions(spark: SparkSession, hour_numbers: Iterable[int]) -> DataFrame:
+    """The date and hour for each :func:`_hour_number`."""
+    numbers = parquet.small_frame(spark, list(zip(hour_numbers)), schemas.record(n=schemas.BIGINT))
+    starts = numbers.select(F.timestamp_seconds(F.col("n") * 3600).alias("ingested_at"))
+    return messages.with_hour_partition(starts).select(*_PARTITION)
+
+
+def _hour_layout(replayed: DataFrame) -> dict[int, bool]:
+    """For each replayed hour's number, whether its rows lie together; 8,760 entries a year.
+
+    They do if they are in few stretches for their number, and among the largest hours of each.
+    """
+    pieces = replayed.groupBy("_metadata.file_name", _hour_number().alias("number")).count()
+    largest_first = Window.partitionBy("file_name").orderBy(F.desc("count"), "number")
+    pieces = pieces.withColumn("rank", F.row_number().over(largest_first))
+    # An hour may begin and end anywhere, but has to fill half of its other stretches on average.
+    in_few_stretches = F.count("*") <= 2 + F.sum("count") / (_ROWS_PER_STRETCH / 2)
+    among_largest = F.max("rank") <= _HOURS_PER_STRETCH
+    return dict(pieces.groupBy("number").agg(in_few_stretches & among_largest).collect())
+
+
+def _replace_hours(rows: DataFrame, table: str, lies_together: dict[int, bool]) -> None:
+    """Write hours from where they lie, and shuffle only those that would give many small files.
+
+    A log grows in order of receipt, so it has mostly done the gathering already.
+    """
+    spark = rows.sparkSession
+    in_place = _hour_number().isin([hour for hour, together in lies_together.items() if together])
+    with applied(spark, unsorted_writes(spark, max_files=1)):
+        parquet.replace_partitions(rows.filter(in_place), table, _PARTITION)
+    if not all(lies_together.values()):
+        gathered = parquet.cluster_by(rows.filter(~in_place), _PARTITION)
+        parquet.replace_partitions(gathered, table, _PARTITION)
+
+
 def data_files(spark: SparkSession, table: str, kind: MessageKind = schemas.ARRIVAL) -> DataFrame:
     """Every Parquet file in a streamed table's folders, its rows, and whether it was committed.
 

@@ -13,7 +13,7 @@ from driftboard.sources.message_log import FolderLog
 from driftboard.streaming.bronze import BronzeLanding
 from driftboard.streaming.runner import Pace
 from tests.comparison import assert_same_rows, rows_of
-from tests.feed import HOUR_S, NOON, at, board_row, deliver, log_records
+from tests.feed import HOUR_S, NOON, as_json, at, board_row, deliver, log_records
 
 DAY = NOON.date()
 NOON_FOLDER, NEXT_FOLDER = f"date={DAY}/hour=12", f"date={DAY}/hour=13"
@@ -233,3 +233,48 @@ def test_an_audit_publishes_many_hours_and_odd_rows_without_a_sort(spark, tmp_pa
         assert spark.conf.getAll == settings
     assert [write.sorts for write in hourly_writes] == [False]
     assert_same_rows(stored(spark, tmp_path / "copy"), landing.landed())
+
+
+def replay_values(spark, values, table):
+    log = FolderLog(deliver(table.parent / "log", log_records(values), schemas.LOG_RECORD))
+    return recovery.replay(spark, log, str(table), f"{table.parent}/aside")
+
+
+def test_a_replay_shuffles_only_scattered_hours(spark, compacted, hourly_writes, monkeypatch):
+    monkeypatch.setattr(recovery, "_ROWS_PER_STRETCH", 10)
+    hours = replay_values(spark, ([board_row(0)] * 9 + [board_row(HOUR_S)]) * 4, compacted)
+    assert rows_of(hours.select("hour", "n_rows", "replaced")) == [(12, 36, True), (13, 4, True)]
+    assert [(write.shuffles, write.n_rows) for write in hourly_writes] == [(False, 36), (True, 4)]
+    assert len(list((compacted / NEXT_FOLDER).glob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("n_hours, n_moved", [(10, 0), (50, 34)])
+def test_a_replay_in_order_moves_only_the_hours_that_a_task_cannot_keep_open(
+    spark, compacted, hourly_writes, n_hours, n_moved
+):
+    replay_values(spark, [board_row(number * HOUR_S) for number in range(n_hours)], compacted)
+    assert sum(write.n_rows for write in hourly_writes if write.shuffles or write.sorts) == n_moved
+    assert len(list(compacted.glob("date=*/*/*.parquet"))) == n_hours
+
+
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_a_replay_keeps_odd_rows_whether_or_not_they_lie_together(spark, bronze, tmp_path, n_files):
+    # Made up for the test: a row filed under the wrong hour, and a receipt in the year 10000.
+    deliver(bronze / NOON_FOLDER, [board_row(-HOUR_S)])
+    far_off = {**board_row(0), "ingested_at": "9999-12-31T23:30:00-05:00"}
+    values = [board_row(7, line_id=None), board_row(7, line_id=""), as_json(far_off), None, ""]
+    for _ in range(n_files):
+        log = FolderLog(deliver(tmp_path / "log", log_records(values), schemas.LOG_RECORD))
+    for _ in range(2):
+        hours = recovery.replay(spark, log, str(bronze), f"{tmp_path}/aside")
+        assert rows_of(hours.select(F.year("date"), "hour", "n_rows", "n_lines", "replaced")) == [
+            (2025, 12, 81 + 2 * n_files, 2, True),
+            (2025, 13, 4, 1, False),
+            (10000, 4, n_files, 1, True),
+            (None, None, 4, 1, False),
+        ]
+
+
+def test_a_replay_of_an_empty_log_replaces_nothing(spark, bronze):
+    hours = replay_values(spark, [], bronze)
+    assert rows_of(hours.select("n_rows", "replaced")) == [(4, False), (4, False), (80, False)]
